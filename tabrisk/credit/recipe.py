@@ -147,11 +147,14 @@ SHIPPED = Settings(
 )
 
 # The same recipe with two small candidates per search, for a first look that takes a minute instead of hours.
+# A short run of boosting needs shallower trees and longer steps to get as far as a long one.
+_SMALL_FORESTS = {"max_depth": [5, 6], "n_trees": [40, 50]}
+_SHORT_BOOSTING = {"max_depth": [2, 3], "n_trees": [15, 20], "learning_rate": [0.2, 0.25, 0.3]}
 QUICK = SHIPPED.updated(
     {
         "searches": {
-            "forest": {"n_candidates": 2, "grid": {**SEARCHES["forest"].grid, "n_trees": [50, 60]}},
-            "boosted": {"n_candidates": 2, "grid": {**SEARCHES["boosted"].grid, "n_trees": [15, 20]}},
+            "forest": {"n_candidates": 2, "grid": {**SEARCHES["forest"].grid, **_SMALL_FORESTS}},
+            "boosted": {"n_candidates": 2, "grid": {**SEARCHES["boosted"].grid, **_SHORT_BOOSTING}},
         }
     }
 )

@@ -1,19 +1,29 @@
 """Row-level expressions: ratios, flags, code mappings, number parsing and casts. Odd values give null."""
 
+import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
+from tabrisk.functions import sql
+
 INTEGER_PATTERN = r"[+-]?[0-9]++"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _BLANKS = r"[\s\p{Z}\x1c-\x1f\x85]*+"
 
 CAST_TYPES = {"int": "bigint", "float": "double", "str": "string", "bool": "boolean"}
 
+_TEXT = StringType()
+
+
+def constant(values: Sequence[Any], data_type: str) -> Column:
+    """A list, nested or of dicts, as one literal. ``lit`` would call the JVM once for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), data_type)
+
 
 def finite(value: Column) -> Column:
     """Null in place of NaN and the infinities."""
@@ -36,35 +46,34 @@ def differs_flag(column: str, value: Any) -> Column:
     return 1 - equals_flag(column, value)
 
 
-def clip(value: Column, lower: float | None, upper: float | None) -> Column:
+def clip(value: Column, lower: Column | float | None, upper: Column | float | None) -> Column:
     """Move values beyond a bound onto it, as doubles. Null stays null; an absent bound does nothing."""
     number = F.nanvl(value.cast("double"), F.lit(None))
     return F.when(number.isNotNull(), F.least(F.greatest(number, F.lit(lower)), F.lit(upper)))
 
 
-def lookup(value: Column, mapping: Mapping[Any, Any], value_type: DataType = StringType()) -> Column:
+def lookup(value: Column, mapping: Mapping[Any, Any], value_type: DataType = _TEXT) -> Column:
     """Map listed values and make all others null. The result has the type of the replacements."""
-    replacements = {code: _replacement(new) for code, new in mapping.items()}
+    replacements = {code: F.expr(_replacement(new)) for code, new in mapping.items()}
     return _first_match(value, value_type, replacements, F.lit(None))
 
 
-def replace_values(value: Column, mapping: Mapping[Any, Any], value_type: DataType = StringType()) -> Column:
+def replace_values(value: Column, mapping: Mapping[Any, Any], value_type: DataType = _TEXT) -> Column:
     """Map listed values and pass all others through. The result keeps the column's type."""
-    replacements = {code: _replacement(new).cast(value_type) for code, new in mapping.items()}
+    type_name = value_type.simpleString()
+    replacements = {code: F.expr(f"CAST({_replacement(new)} AS {type_name})") for code, new in mapping.items()}
     return _first_match(value, value_type, replacements, value)
 
 
-def _replacement(value: Any) -> Column:
-    if value is None or str(value).lower() == "nan":
-        return F.lit(None)
-    return F.lit(value).cast("bigint") if type(value) is int else F.lit(value)
+def _replacement(value: Any) -> str:
+    return sql.literal(None if str(value).lower() == "nan" else value)
 
 
 def _first_match(value: Column, value_type: DataType, replacements: Mapping[Any, Column], otherwise: Column) -> Column:
     cases = None
     for code, replacement in replacements.items():
         # Codes go through text, because a settings file in JSON can only have text keys.
-        matches = value == F.lit(str(code)).try_cast(value_type)
+        matches = value == F.expr(f"TRY_CAST({sql.literal(str(code))} AS {value_type.simpleString()})")
         cases = F.when(matches, replacement) if cases is None else cases.when(matches, replacement)
     return otherwise if cases is None else cases.otherwise(otherwise)
 

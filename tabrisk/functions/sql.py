@@ -1,10 +1,11 @@
 """SQL text for steps that touch every column of a wide table.
 
-One ``selectExpr`` is planned far faster than hundreds of ``Column`` calls. Only names and numbers become
-text here; text values always travel as ``lit`` columns, so data is never parsed as SQL.
+One ``selectExpr`` is planned far faster than hundreds of ``Column`` calls.
 """
 
+import math
 from collections.abc import Iterable
+from typing import Any
 
 
 def quoted(name: str) -> str:
@@ -16,7 +17,20 @@ def number(value: float | None) -> str:
     """An exact literal: bigint for an integer, double for a float or ``None``."""
     if value is None:
         return "double(NULL)"
-    return f"bigint('{value}')" if isinstance(value, int) else f"double('{float(value)!r}')"
+    if isinstance(value, int):
+        return f"({value:d}L)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def literal(value: Any) -> str:
+    """An exact literal of any scalar. Text is spelled as its bytes, so data is never parsed as SQL."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return str(value)
+    if isinstance(value, (int, float)):
+        return number(value)
+    return f"string(X'{str(value).encode().hex()}')"
 
 
 def array(elements: Iterable[str]) -> str:
@@ -24,11 +38,6 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
-def numbers_struct(**fields: float | None) -> str:
-    """A struct literal of named numbers."""
-    return f"struct({', '.join(f'{number(value)} AS {name}' for name, value in fields.items())})"
-
-
 def as_double(name: str) -> str:
     """A column as a double, with true as 1, false as 0 and NaN as null."""
     return f"nanvl(double({quoted(name)}), NULL)"

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 from tabrisk.models.linear import LogisticModel, PriorGuesser
-from tabrisk.models.preparation import TrainingSet
+from tabrisk.models.training_set import TrainingSet
 from tabrisk.models.trees import TreeEnsemble, fit_boosted, fit_forest
 
 Classifier = PriorGuesser | LogisticModel | TreeEnsemble

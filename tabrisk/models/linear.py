@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions import sql
 from tabrisk.functions.draws import uniform
-from tabrisk.models.preparation import ModelInputs, TrainingSet
+from tabrisk.functions.scalars import constant
+from tabrisk.models.training_set import ModelInputs, TrainingSet
 from tabrisk.operators.frames import column
 from tabrisk.operators.sampling import ClassSizes
 
@@ -29,11 +29,11 @@ class PriorGuesser:
     @classmethod
     def fit(cls, sizes: ClassSizes, key: str, seed: int) -> "PriorGuesser":
         """Take the prior from the class sizes after resampling."""
-        return cls(sizes.n_positive / sizes.total, key, seed)
+        return cls(sizes.positive_rate, key, seed)
 
-    def score(self, matrix: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``."""
-        return matrix.withColumn("score", (uniform(column(self.key), "guess", self.seed) < self.prior).cast("double"))
+        return rows.withColumn("score", (uniform(column(self.key), "guess", self.seed) < self.prior).cast("double"))
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class LogisticModel:
     def fit(cls, training: TrainingSet, c: float, class_weight: str | None = "balanced") -> "LogisticModel":
         """Take Newton steps, each from one aggregation, and halve any step that overshoots."""
         examples = training.examples(class_weight)
-        centre = np.array(list(training.inputs.fills.values()))
+        centre = np.array([training.inputs.fills[name] for name in training.inputs.names])
         penalised = np.append(np.ones(len(centre)), 0.0)
         terms, step, best = np.zeros(len(penalised)), np.zeros(len(penalised)), np.inf
         for _ in range(MAX_NEWTON_PASSES):
@@ -75,15 +75,17 @@ class LogisticModel:
         """The intercept and each feature's coefficient, in the feature's own units."""
         return [("intercept", self.intercept), *zip(self.inputs.names, self.coefficients)]
 
-    def score(self, matrix: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of a positive."""
-        coefficients = F.expr(sql.array(map(sql.number, self.coefficients)))
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the probability of a positive, to assembled rows."""
+        coefficients = constant(self.coefficients, "array<double>")
         products = F.zip_with(self.inputs.values(), coefficients, lambda value, coefficient: value * coefficient)
         log_odds = F.aggregate(products, F.lit(self.intercept), lambda total, product: total + product)
-        return matrix.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
-def _loss_derivatives(examples: DataFrame, centre: np.ndarray, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _loss_derivatives(
+    examples: DataFrame, centre: np.ndarray, terms: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The weighted log loss at ``terms`` with its gradient and curvature, summed per task and then per entry."""
     width = len(terms)
 

@@ -4,28 +4,22 @@ Training and scoring differ on purpose. Training rows are cross-fitted, so that
 encoding, and are then resampled. Scored rows are encoded from all training rows and are never resampled.
 """
 
-import math
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tabrisk.functions import sql
 from tabrisk.functions.scalars import lookup
 from tabrisk.models.settings import Resampling, Settings
-from tabrisk.operators.cleaning import Cleaner, clean
+from tabrisk.models.training_set import ASSEMBLED, TrainingSet, assemble
+from tabrisk.operators.batches import batch_columns, batch_number
+from tabrisk.operators.cleaning import Cleaner, clean, surviving_rows
 from tabrisk.operators.encoding import TableEncoder
 from tabrisk.operators.frames import column
-from tabrisk.operators.imputation import means
-from tabrisk.operators.neighbors import as_points, point_columns
+from tabrisk.operators.neighbors import as_points
 from tabrisk.operators.oversampling import oversample_and_clean
 from tabrisk.operators.sampling import ClassSizes, Folds, choose_undersample, deal_folds
-from tabrisk.runtime import checkpoint, materialize
-
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 500_000
-SMALL_FIT_TASKS = 64
+from tabrisk.runtime import checkpoint, concurrently, for_each
 
 
 def recode_label(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -36,115 +30,94 @@ def recode_label(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.withColumn(label, lookup(column(label), settings.label_codes, rows.schema[label].dataType))
 
 
+def clean_batch(rows: DataFrame, settings: Settings, n_batches: int = 1) -> DataFrame:
+    """Clean rows with their own statistics. This needs no model, so it can run while one is trained."""
+    return clean(rows, settings.cleaning, settings.key, settings.label, settings.seed, n_batches)
+
+
 @dataclass(frozen=True)
 class Preparation:
     """The cleaning statistics and encodings learned from a training table."""
 
     cleaner: Cleaner
     encoder: TableEncoder
+    key: str
+    label: str
     seed: int
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: Settings) -> "Preparation":
-        """Learn from all of ``train``. Use ``PreparedTable`` to go on and fit a model."""
-        cleaner = Cleaner.fit(train, settings.cleaning, settings.key, settings.label, settings.seed)
-        encoder = TableEncoder.fit(cleaner.transform(train), settings.encoding, settings.key, settings.label)
-        return cls(cleaner, encoder, settings.seed)
+    def fit_transform(cls, train: DataFrame, settings: Settings) -> tuple["Preparation", DataFrame]:
+        """Learn from all of ``train``, and return its matrix too. Use ``PreparedTable`` to go on and fit a model."""
+        key, label, seed = settings.key, settings.label, settings.seed
+        cleaner = Cleaner.fit(train, settings.cleaning, key, label, seed)
+        cleaned = cleaner.transform(train)
+        encoder = TableEncoder.fit(cleaned, settings.encoding, key, label)
+        return cls(cleaner, encoder, key, label, seed), encoder.transform(cleaned)
 
     def matrix(self, rows: DataFrame, *, frozen: bool = False) -> DataFrame:
         """Clean and encode a batch: cleaned with its own statistics, or with those of training if ``frozen``."""
-        cleaner = self.cleaner
-        cleaned = cleaner.transform(rows) if frozen else clean(rows, cleaner.rules, cleaner.key, cleaner.label, self.seed)
-        return self.encoder.transform(cleaned)
-
-
-@dataclass(frozen=True)
-class ModelInputs:
-    """The features that a model receives, in order, each with the training mean that stands in for a gap."""
-
-    fills: Mapping[str, float]
-
-    @property
-    def names(self) -> list[str]:
-        """The feature names."""
-        return list(self.fills)
-
-    def values(self) -> Column:
-        """A matrix row as an array without gaps."""
-        return F.expr(sql.array(f"coalesce({sql.quoted(name)}, {sql.number(fill)})" for name, fill in self.fills.items()))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """The resampled rows that a model is fitted on."""
-
-    rows: DataFrame
-    key: str
-    label: str
-    sizes: ClassSizes
-    inputs: ModelInputs
-
-    @classmethod
-    def of(
-        cls, matrix: DataFrame, features: Iterable[str], key: str, label: str, sizes: ClassSizes | None = None
-    ) -> "TrainingSet":
-        """Store a matrix in a layout that depends only on its rows, so that seeded learners are repeatable."""
-        sizes = sizes or ClassSizes.of(matrix, label)
-        sizes.require_both()
-        n_tasks = max(
-            min(math.ceil(sizes.total / MIN_ROWS_PER_TASK), SMALL_FIT_TASKS), math.ceil(sizes.total / MAX_ROWS_PER_TASK)
-        )
-        rows = checkpoint(matrix.repartition(n_tasks, column(key)).sortWithinPartitions(column(key)))
-        fills = {name: mean or 0.0 for name, mean in means(rows, list(features)).items()}
-        return cls(rows, key, label, sizes, ModelInputs(fills))
-
-    def without(self, features: Iterable[str]) -> "TrainingSet":
-        """The same rows with some features hidden from the model."""
-        hidden = set(features)
-        return replace(self, inputs=ModelInputs({n: fill for n, fill in self.inputs.fills.items() if n not in hidden}))
-
-    def examples(self, class_weight: str | None) -> DataFrame:
-        """The columns ``label``, ``weight`` and ``values``. 'balanced' weights give both classes the same total."""
-        if class_weight not in ("balanced", None):
-            raise ValueError(f"The class weight must be 'balanced' or None, not {class_weight!r}")
-        weight = self.sizes.balanced_weight(self.label) if class_weight else F.lit(1.0)
-        label = column(self.label).cast("double")
-        return self.rows.select(label.alias("label"), weight.alias("weight"), self.inputs.values().alias("values"))
+        cleaner = self.cleaner if frozen else Cleaner.fit(rows, self.cleaner.rules, self.key, self.label, self.seed)
+        return self.encoder.transform(cleaner.transform(rows))
 
 
 @dataclass(frozen=True)
 class PreparedTable:
-    """A training table after cleaning, with its fitted preparation and the folds that cross-fit its encodings."""
+    """A training table after cleaning, with its fitted preparation and the folds that cross-fit its encodings.
+
+    ``labels`` holds the key, label and batch of the cleaned rows, for the passes that need nothing else.
+    """
 
     settings: Settings
     preparation: Preparation
     cleaned: DataFrame
+    labels: DataFrame
     folds: Folds
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: Settings) -> "PreparedTable":
-        """Learn cleaning and encodings from ``train``, which should be cheap to scan."""
-        key, label = settings.key, settings.label
-        cleaner = Cleaner.fit(train, settings.cleaning, key, label, settings.seed)
+    def fit(cls, train: DataFrame, settings: Settings, n_batches: int = 1) -> "PreparedTable":
+        """Learn cleaning and encodings from each batch of ``train``, which should be cheap to scan."""
+        key, label, seed = settings.key, settings.label, settings.seed
+        labels = surviving_rows(train, settings.cleaning, [key, label, *batch_columns(n_batches)])
+        cleaner, folds = concurrently(
+            train.sparkSession,
+            lambda: Cleaner.fit(train, settings.cleaning, key, label, seed, n_batches),
+            lambda: deal_folds(labels, key, label, settings.n_folds, seed, n_batches, purpose="cross-fitting"),
+        )
         cleaned = cleaner.transform(train)
-        folds = deal_folds(cleaned, key, label, settings.n_folds, settings.seed, purpose="cross-fitting")
         encoder = TableEncoder.fit(cleaned, settings.encoding, key, label, folds)
-        return cls(settings, Preparation(cleaner, encoder, settings.seed), cleaned, folds)
+        return cls(settings, Preparation(cleaner, encoder, key, label, seed), cleaned, labels, folds)
 
     def cross_fitted_matrix(self) -> DataFrame:
         """All training rows, each encoded from the other folds."""
         return self.preparation.encoder.transform(self.cleaned, self.folds)
 
-    def training_set(self, resampling: Resampling | None = None) -> TrainingSet:
-        """Resample the cross-fitted matrix, by default as the settings say."""
-        resampling = resampling or self.settings.resampling
+    def training_set(self) -> TrainingSet:
+        """The cross-fitted matrix of a single batch, resampled as the settings say."""
+        (training,) = self.training_sets(self.settings.resampling)
+        return training
+
+    def training_sets(self, resampling: Resampling) -> list[TrainingSet]:
+        """The resampled, cross-fitted matrix of each batch."""
+        if resampling.method == "over":
+            return self._oversampled(resampling.ratio)
         key, label, seed = self.settings.key, self.settings.label, self.settings.seed
-        matrix, features = self.cross_fitted_matrix(), self.preparation.encoder.features
-        if resampling.method == "none":
-            return TrainingSet.of(matrix, features, key, label, ClassSizes(*map(sum, self.folds.sizes)))
+        rows, sizes = self.cleaned, [ClassSizes.together(fold_sizes) for fold_sizes in self.folds.sizes]
         if resampling.method == "under":
-            kept, sizes = choose_undersample(self.cleaned, key, label, resampling.ratio, seed)
-            return TrainingSet.of(matrix.where(kept), features, key, label, sizes)
-        points = oversample_and_clean(materialize(as_points(matrix, key, label, features)), resampling.ratio, seed)
-        columns = [f"id AS {sql.quoted(key)}", f"label AS {sql.quoted(label)}", *point_columns(features)]
-        return TrainingSet.of(materialize(points.where("kept").selectExpr(*columns)), features, key, label)
+            is_kept, sizes = choose_undersample(self.labels, key, label, resampling.ratio, seed, self.folds.n_batches)
+            rows = rows.where(is_kept)
+        encoder = self.preparation.encoder
+        assembled = encoder.transform(rows, self.folds).select(*map(column, encoder.carried), assemble(encoder.features))
+        return TrainingSet.of_batches(assembled, encoder.features, key, label, sizes)
+
+    def _oversampled(self, ratio: float) -> list[TrainingSet]:
+        key, label, n_batches = self.settings.key, self.settings.label, self.folds.n_batches
+        matrix, features = self.cross_fitted_matrix(), self.preparation.encoder.features
+        stacked = checkpoint(as_points(matrix, key, label, features, *batch_columns(n_batches)))
+
+        def resample(batch: int) -> TrainingSet:
+            points = stacked.where(f"{batch_number(n_batches)} = {batch}").select("id", "label", "point")
+            kept = oversample_and_clean(checkpoint(points), ratio, self.settings.seed).where("kept")
+            named = [f"id AS {sql.quoted(key)}", f"label AS {sql.quoted(label)}", f"point AS {ASSEMBLED}"]
+            return TrainingSet.of(checkpoint(kept.selectExpr(*named)), features, key, label)
+
+        return list(for_each(matrix.sparkSession, range(n_batches), resample).values())

@@ -7,8 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tabrisk.models.learners import Classifier, applied_parameters, fit_classifier
-from tabrisk.models.preparation import Preparation, PreparedTable, TrainingSet
+from tabrisk.models.preparation import Preparation, PreparedTable
 from tabrisk.models.settings import Settings
+from tabrisk.models.training_set import ASSEMBLED, TrainingSet, assemble
 from tabrisk.models.trees import TreeEnsemble
 from tabrisk.operators.metrics import prediction
 
@@ -41,12 +42,17 @@ class RiskModel:
     @property
     def key(self) -> str:
         """The column that identifies a row."""
-        return self.preparation.encoder.key
+        return self.preparation.key
 
     @property
     def label(self) -> str:
         """The column that the model predicts."""
-        return self.preparation.encoder.label
+        return self.preparation.label
+
+    @property
+    def features(self) -> list[str]:
+        """The columns of the model matrix."""
+        return self.preparation.encoder.features
 
     @property
     def is_explainable(self) -> bool:
@@ -62,4 +68,21 @@ class RiskModel:
 
     def score_matrix(self, matrix: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction`` to rows that are already cleaned and encoded."""
-        return self.classifier.score(matrix).withColumn("prediction", prediction(self.threshold))
+        scored = self.classifier.score(self._assembled(matrix))
+        return scored.drop(ASSEMBLED).withColumn("prediction", prediction(self.threshold))
+
+    def explain(self, matrix: DataFrame) -> DataFrame:
+        """Per matrix row and feature, the exact Shapley contribution to the score."""
+        return self._trees().explain(self._assembled(matrix), self.key)
+
+    def feature_importance(self, matrix: DataFrame, n_top: int = 10) -> DataFrame:
+        """The features with the largest mean absolute contribution over all matrix rows."""
+        return self._trees().feature_importance(self._assembled(matrix), n_top)
+
+    def _assembled(self, matrix: DataFrame) -> DataFrame:
+        return matrix.select("*", assemble(self.features))
+
+    def _trees(self) -> TreeEnsemble:
+        if not isinstance(self.classifier, TreeEnsemble):
+            raise ValueError(f"Only tree models can be explained, not a {self.kind} model")
+        return self.classifier

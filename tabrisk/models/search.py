@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabrisk.models.learners import applied_parameters, unsupported
-from tabrisk.models.preparation import PreparedTable, TrainingSet
+from tabrisk.models.preparation import PreparedTable
 from tabrisk.models.risk_model import RiskModel
 from tabrisk.models.settings import Search, Settings
+from tabrisk.models.training_set import TrainingSet
 from tabrisk.models.validation import Trial, cross_validate, summarize_folds
 from tabrisk.operators.frames import small_table
 from tabrisk.runtime import concurrently, for_each
@@ -25,7 +26,7 @@ log = logging.getLogger(__name__)
 
 def draw_candidates(kind: str, search: Search, fixed: Mapping[str, Any], seed: int) -> list[dict[str, Any]]:
     """The parameter sets to try, as they will really be applied. No two are alike, and the grid is never expanded."""
-    if search.n_candidates is not None and search.n_candidates < 1 or not all(search.grid.values()):
+    if (search.n_candidates is not None and search.n_candidates < 1) or not all(search.grid.values()):
         raise ValueError(f"The search of the {kind} model has no candidates")
     axes = {name: values for name, values in search.grid.items() if not unsupported(kind, [name])}
     points = product(*axes.values()) if search.n_candidates is None else _random_points(list(axes.values()), seed)

@@ -12,20 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabrisk.models.learners import Classifier
-from tabrisk.models.preparation import ModelInputs, Preparation
+from tabrisk.models.preparation import Preparation
 from tabrisk.models.risk_model import RiskModel
+from tabrisk.models.training_set import ModelInputs
+from tabrisk.operators.categories import CategoryValues
 from tabrisk.operators.cleaning import Cleaner, CleaningRules
 from tabrisk.operators.encoding import Encoder, TableEncoder
 from tabrisk.operators.imputation import Imputer, Prior
-from tabrisk.operators.lookup import LookupTable
+from tabrisk.operators.lookup import InlineTable, LookupTable
 from tabrisk.runtime import concurrently
 from tabrisk.sources import files
 
 DESCRIPTION = "fitted.json"
 
 _MLLIB_TYPES = (GBTClassificationModel, RandomForestClassificationModel)
-_OWN_TYPES = (RiskModel, Preparation, ModelInputs, Cleaner, CleaningRules, Imputer, Prior, LookupTable, TableEncoder)
-_TYPES = {known.__name__: known for known in (*_OWN_TYPES, *get_args(Encoder), *get_args(Classifier), *_MLLIB_TYPES)}
+_MODEL_TYPES = (RiskModel, Preparation, ModelInputs, *get_args(Classifier))
+_CLEANING_TYPES = (Cleaner, CleaningRules, Imputer, Prior)
+_ENCODING_TYPES = (TableEncoder, *get_args(Encoder), CategoryValues, InlineTable, LookupTable)
+_TYPES = {known.__name__: known for known in (*_MLLIB_TYPES, *_MODEL_TYPES, *_CLEANING_TYPES, *_ENCODING_TYPES)}
 
 
 def save_fitted(spark: SparkSession, fitted: Any, folder: str) -> None:
@@ -37,9 +41,10 @@ def save_fitted(spark: SparkSession, fitted: Any, folder: str) -> None:
         if isinstance(value, DataFrame):
             writes.append(partial(value.write.parquet, f"{folder}/{part}"))
             return {"@table": part, "schema": value.schema.jsonValue()}
-        if isinstance(value, _MLLIB_TYPES):
-            writes.append(partial(value.save, f"{folder}/{part}"))
-            return {"@mllib": type(value).__name__, "part": part}
+        for known in _MLLIB_TYPES:
+            if isinstance(value, known):
+                writes.append(partial(value.save, f"{folder}/{part}"))
+                return {"@mllib": known.__name__, "part": part}
         if is_dataclass(value) and type(value).__name__ in _TYPES:
             return {"@type": type(value).__name__, **vars(value)}
         raise TypeError(f"Cannot store a {type(value).__name__}")

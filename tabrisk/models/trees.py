@@ -18,12 +18,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.functions.shapley import Leaf, expected_output, shapley_values
-from tabrisk.models.preparation import ModelInputs, TrainingSet
+from tabrisk.models.training_set import ModelInputs, TrainingSet
 from tabrisk.operators.frames import column, small_table, text_at
 from tabrisk.runtime import fresh_folder
 from tabrisk.sources import files
 
 Node = Mapping[str, Any]
+Path = Mapping[int, tuple[float, float, float]]
+
+
+# PySpark wraps each tree of a new model in a Python object, at a hundred JVM calls apiece. In a search that
+# takes longer than many of the fits, so these four classes go without.
+class _ForestModel(RandomForestClassificationModel):
+    trees = None
+
+
+class _BoostedModel(GBTClassificationModel):
+    trees = None
+
+
+class _Forest(RandomForestClassifier):
+    _create_model = _ForestModel
+
+
+class _Boosted(GBTClassifier):
+    _create_model = _BoostedModel
 
 
 def fit_forest(
@@ -40,7 +59,7 @@ def fit_forest(
     class_weight: str | None,
 ) -> "TreeEnsemble":
     """A random forest, whose score is the mean over trees of the reached leaf's weighted share of positives."""
-    learner = RandomForestClassifier(
+    learner = _Forest(
         numTrees=n_trees,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_rows,
@@ -51,7 +70,8 @@ def fit_forest(
         weightCol="weight",
         seed=seed,
     )
-    return TreeEnsemble(training.inputs, learner.fit(_vector_examples(training, class_weight)))
+    # A copy sheds the training summary, which refers to the session and so cannot be sent to executors.
+    return TreeEnsemble(training.inputs, learner.fit(_vector_examples(training, class_weight)).copy())
 
 
 def fit_boosted(
@@ -68,7 +88,7 @@ def fit_boosted(
     class_weight: str | None,
 ) -> "TreeEnsemble":
     """Trees boosted on log loss. Rows are redrawn for every tree, and features for every split."""
-    learner = GBTClassifier(
+    learner = _Boosted(
         maxIter=n_trees,
         maxDepth=max_depth,
         stepSize=learning_rate,
@@ -88,13 +108,16 @@ def _feature_subset(setting: float | str) -> str:
 
 
 def _vector_examples(training: TrainingSet, class_weight: str | None) -> DataFrame:
-    """Examples for MLlib. Declaring the numbers of classes and features saves it a pass to find each."""
+    """Examples for MLlib. Declaring the numbers of classes and features saves it a pass to find each.
+
+    Single precision keeps splits from falling between sums that differ only in the order they were added in.
+    """
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     width = {"ml_attr": {"num_attrs": len(training.inputs.names)}}
     return training.examples(class_weight).select(
         F.col("label").alias("label", metadata=two_classes),
         "weight",
-        array_to_vector("values").alias("features", metadata=width),
+        array_to_vector(F.col("values").cast("array<float>")).alias("features", metadata=width),
     )
 
 
@@ -105,22 +128,20 @@ class TreeEnsemble:
     inputs: ModelInputs
     trees: RandomForestClassificationModel | GBTClassificationModel
 
-    def score(self, matrix: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of a positive."""
-        predicted = self.trees.transform(matrix.withColumn("features", array_to_vector(self.inputs.values())))
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the probability of a positive, to assembled rows."""
+        predicted = self.trees.transform(rows.withColumn("features", array_to_vector(self.inputs.values())))
         scored = predicted.withColumn("score", vector_to_array("probability")[1])
         return scored.drop("features", "rawPrediction", "probability", "prediction")
 
-    def explain(self, matrix: DataFrame, key: str) -> DataFrame:
+    def explain(self, rows: DataFrame, key: str) -> DataFrame:
         """One row per input row and feature: its value, its ``contribution``, the ``base_value`` and the ``score``.
 
         The base value plus a row's contributions is a forest's score, or the log-odds of a boosted score.
         """
-        explained = self._with_contributions(self.score(matrix))
-        cells = explained.select(
-            column(key), "base_value", "score", F.posexplode(F.arrays_zip("values", "contributions")).alias("no", "cell")
-        )
-        return cells.select(
+        explained = self._with_contributions(self.score(rows))
+        cell = F.posexplode(F.arrays_zip("values", "contributions")).alias("no", "cell")
+        return explained.select(column(key), "base_value", "score", cell).select(
             column(key),
             text_at(self.inputs.names, "no").alias("feature"),
             F.col("cell.values").alias("feature_value"),
@@ -129,10 +150,10 @@ class TreeEnsemble:
             "score",
         )
 
-    def feature_importance(self, matrix: DataFrame, n_top: int = 10) -> DataFrame:
-        """The features with the largest mean absolute contribution over all rows; ``importance`` is 1 for the first."""
+    def feature_importance(self, rows: DataFrame, n_top: int = 10) -> DataFrame:
+        """The features with the largest mean absolute contribution; ``importance`` is 1 for the first."""
         strengths = (
-            self._with_contributions(matrix)
+            self._with_contributions(rows)
             .select(F.posexplode("contributions").alias("no", "contribution"))
             .groupBy("no")
             .agg(F.avg(F.abs("contribution")))
@@ -144,7 +165,7 @@ class TreeEnsemble:
             for place, (strength, feature) in enumerate(ranked, 1)
         ]
         schema = "place int, feature string, mean_abs_contribution double, importance double"
-        return small_table(matrix.sparkSession, records, schema)
+        return small_table(rows.sparkSession, records, schema)
 
     def leaves(self, spark: SparkSession) -> list[Leaf]:
         """The leaves of all trees, scaled so that the reached ones add up to the explained output."""
@@ -166,22 +187,19 @@ class TreeEnsemble:
                 leaves.append(Leaf(output, np.array(list(path), int), *np.reshape(list(path.values()), (-1, 3)).T))
         return leaves
 
-    def _with_contributions(self, matrix: DataFrame) -> DataFrame:
-        leaves, width = self.leaves(matrix.sparkSession), len(self.inputs.names)
+    def _with_contributions(self, rows: DataFrame) -> DataFrame:
+        leaves, width = self.leaves(rows.sparkSession), len(self.inputs.names)
 
         @F.arrow_udf("array<double>")
         def contributions(values: pa.Array) -> pa.Array:
             found = shapley_values(leaves, values.flatten().to_numpy().reshape(-1, width))
             return pa.ListArray.from_arrays(np.arange(len(values) + 1) * width, found.ravel())
 
-        return matrix.withColumn("values", self.inputs.values()).withColumns(
+        return rows.withColumn("values", self.inputs.values()).withColumns(
             {"contributions": contributions("values"), "base_value": F.lit(expected_output(leaves))}
         )
 
 
-Path = Mapping[int, tuple[float, float, float]]
-
-
 def _paths(nodes: Mapping[int, Node], node: Node, path: Path) -> Iterator[tuple[Node, Path]]:
     """Each leaf under ``node``, with (above, up to, share of rows) for every feature split on the way."""
     if node["leftChild"] < 0:

@@ -13,13 +13,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions import sql
 from tabrisk.functions.draws import DEFAULT_SEED
-from tabrisk.functions.scalars import clip, coerce, lookup, parse_money, replace_values
+from tabrisk.functions.scalars import clip, coerce, constant, lookup, parse_money, replace_values
+from tabrisk.operators.batches import BATCH, batch_columns, of_batch
+from tabrisk.operators.categories import CategoryValues, by_category
 from tabrisk.operators.frames import column, keep_columns, nan_to_null, require_columns
-from tabrisk.operators.imputation import Imputer
-from tabrisk.operators.lookup import LookupTable, category, category_tables, look_up, stack_categories
-from tabrisk.operators.quantiles import as_fraction, exact_quantiles
+from tabrisk.operators.imputation import Imputer, drop_incomplete, missing_text_to_null, ruled_by
+from tabrisk.operators.quantiles import as_fraction, batch_quantiles, exact_quantiles
+from tabrisk.runtime import checkpoint
 
 Bounds = Sequence[float | None]
 
@@ -52,56 +53,87 @@ class CleaningRules:
         """The same rules without filling and casting, for studying what is missing."""
         return replace(self, fills=None, casts={})
 
+    @property
+    def required(self) -> list[str]:
+        """The columns whose gaps remove a row."""
+        return ruled_by(self.fills or {}, "drop")
+
 
 @dataclass(frozen=True)
 class Cleaner:
-    """Cleaning rules together with the statistics that they took from one table."""
+    """Cleaning rules together with the statistics that they took from each batch of one table.
+
+    ``carried`` names the columns that are no features, such as key and label.
+    """
 
     rules: CleaningRules
-    key: str
-    label: str | None
-    imputer: Imputer | None = None
-    frequent: Mapping[str, LookupTable] = field(default_factory=dict)
-    bounds: Mapping[str, Bounds] = field(default_factory=dict)
+    carried: Sequence[str]
+    imputer: Imputer | None
+    frequent: CategoryValues | None
+    bounds: Mapping[str, Sequence[Bounds]]
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, rules: CleaningRules, key: str, label: str | None = None, seed: int = DEFAULT_SEED
+        cls,
+        rows: DataFrame,
+        rules: CleaningRules,
+        key: str,
+        label: str | None = None,
+        seed: int = DEFAULT_SEED,
+        n_batches: int = 1,
     ) -> "Cleaner":
         """Learn each stage's statistics from the output of the stages before it."""
-        rows = _select_and_map(rows, rules, key, label)
+        carried = [key, *([label] if label else []), *batch_columns(n_batches)]
+        rows = _select_and_map(rows, rules, carried)
         require_columns(rows, rules.rare, "A rare-category rule")
         require_columns(rows, rules.casts, "A cast rule")
-        imputer = None if rules.fills is None else Imputer.fit(rows, rules.fills, key, seed)
+        imputer = None if rules.fills is None else Imputer.fit(rows, rules.fills, key, seed, n_batches)
+
+        rows = keep_columns(rows, [*carried, *rules.required, *rules.rare, *rules.clips])
         rows = parse_money_columns(imputer.transform(rows) if imputer else rows, rules.money)
-        frequent = frequent_categories(rows, {name: percent for name, (percent, _) in rules.rare.items()})
-        rows = coerce_types(_rename_rare(rows, rules.rare, frequent, key), rules.casts)
-        return cls(rules, key, label, imputer, frequent, percentile_bounds(rows, rules.clips))
+        percents = {name: percent for name, (percent, _) in rules.rare.items()}
+        frequent = frequent_categories(rows, percents, key, n_batches) if percents else None
+        casts = {name: target for name, target in rules.casts.items() if name in rules.clips}
+        rows = coerce_types(_rename_rare(rows, rules.rare, frequent), casts)
+        return cls(rules, carried, imputer, frequent, percentile_bounds(rows, rules.clips, n_batches))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Clean rows with the learned statistics. No row's result depends on another's."""
-        rows = _select_and_map(rows, self.rules, self.key, self.label)
+        rows = _select_and_map(rows, self.rules, self.carried)
         rows = parse_money_columns(self.imputer.transform(rows) if self.imputer else rows, self.rules.money)
-        rows = coerce_types(_rename_rare(rows, self.rules.rare, self.frequent, self.key), self.rules.casts)
+        rows = coerce_types(_rename_rare(rows, self.rules.rare, self.frequent), self.rules.casts)
         return clip_to_bounds(rows, self.bounds)
 
 
 def clean(
-    rows: DataFrame, rules: CleaningRules, key: str, label: str | None = None, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    rules: CleaningRules,
+    key: str,
+    label: str | None = None,
+    seed: int = DEFAULT_SEED,
+    n_batches: int = 1,
 ) -> DataFrame:
     """Clean rows with their own statistics. They are scanned several times, so materialize a costly input."""
-    return Cleaner.fit(rows, rules, key, label, seed).transform(rows)
+    return Cleaner.fit(rows, rules, key, label, seed, n_batches).transform(rows)
+
+
+def surviving_rows(rows: DataFrame, rules: CleaningRules, carried: Sequence[str]) -> DataFrame:
+    """The ``carried`` columns of the rows that cleaning keeps, which is known before any statistic is."""
+    if rules.required:
+        rows = drop_incomplete(_select_and_map(rows, rules, carried), rules.required)
+    return keep_columns(rows, carried)
 
 
-def _select_and_map(rows: DataFrame, rules: CleaningRules, key: str, label: str | None) -> DataFrame:
+def _select_and_map(rows: DataFrame, rules: CleaningRules, carried: Sequence[str]) -> DataFrame:
     if rules.keep is not None:
-        rows = keep_columns(rows, [key, label or key, *rules.keep])
+        rows = keep_columns(rows, [*carried, *rules.keep])
     rows = nan_to_null(rows)
+    mapped = {}
     for mappings, apply in ((rules.replacements, replace_values), (rules.lookups, lookup)):
-        names = [name for name in mappings if name in rows.columns and name != label]
-        if names:
-            rows = rows.withColumns({n: apply(column(n), mappings[n], rows.schema[n].dataType) for n in names})
-    return rows
+        for name in mappings.keys() & set(rows.columns) - set(carried):
+            mapped[name] = apply(mapped.get(name, column(name)), mappings[name], rows.schema[name].dataType)
+    rows = rows.withColumns(mapped) if mapped else rows
+    return rows if rules.fills is None else missing_text_to_null(rows)
 
 
 def parse_money_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -117,46 +149,49 @@ def coerce_types(rows: DataFrame, casts: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(cast) if cast else rows
 
 
-def frequent_categories(rows: DataFrame, percents: Mapping[str, float]) -> dict[str, LookupTable]:
-    """The categories above the given percentage of each column's non-null values.
+def frequent_categories(rows: DataFrame, percents: Mapping[str, float], key: str, n_batches: int = 1) -> CategoryValues:
+    """The categories above the given percentage of each column's non-null values, with their counts.
 
     These are kept rather than the rare ones: there are at most 100 / percent of them, and a category never
     seen before counts as rare.
     """
-    if not percents:
-        return {}
-    names = list(percents)
-    totals = rows.agg(*(F.count(category(rows, name)) for name in names)).collect()[0]
-    limits = (math.floor(as_fraction(percent) * total / 100) for percent, total in zip(percents.values(), totals))
-    counts = stack_categories(rows, names).dropna().groupBy("series", "entry").count()
-    frequent = counts.where(f"count > {sql.array(map(sql.number, limits))}[series]")
-    return category_tables(frequent.withColumnRenamed("count", "value"), names)
-
-
-def _rename_rare(
-    rows: DataFrame, rules: Mapping[str, tuple[float, Any]], frequent: Mapping[str, LookupTable], key: str
-) -> DataFrame:
-    if not rules:
+    counts = checkpoint(by_category(rows, list(percents), n_batches).agg(F.count("*").alias("value")).dropna())
+    shares = [as_fraction(percent) / 100 for percent in percents.values()]
+    limits = [[0] * n_batches for _ in shares]
+    for column_no, batch, n_values in counts.groupBy("column_no", BATCH).sum("value").collect():
+        limits[column_no][batch] = math.floor(shares[column_no] * n_values)
+    limit = constant(limits, "array<array<bigint>>")[F.col("column_no")][F.col(BATCH)]
+    return CategoryValues.of(counts.where(F.col("value") > limit), list(percents), key, n_batches)
+
+
+def _rename_rare(rows: DataFrame, rules: Mapping[str, tuple[float, Any]], frequent: CategoryValues | None) -> DataFrame:
+    if frequent is None:
         return rows
     counts = {name: f"_count_{position}" for position, name in enumerate(rules)}
     renamed = {}
     for name, (_, new_name) in rules.items():
         value = column(name).cast("string") if isinstance(new_name, str) else column(name)
         renamed[name] = F.when(value.isNotNull() & F.col(counts[name]).isNull(), new_name).otherwise(value)
-    counted = look_up(rows, key, {counts[name]: (category(rows, name), frequent[name]) for name in rules})
-    return counted.withColumns(renamed).drop(*counts.values())
+    return frequent.attach(rows, list(counts.values())).withColumns(renamed).drop(*counts.values())
 
 
-def percentile_bounds(rows: DataFrame, percentiles: Mapping[str, Bounds]) -> dict[str, Bounds]:
-    """The exact values at each existing column's lower and upper percentile."""
+def percentile_bounds(rows: DataFrame, percentiles: Mapping[str, Bounds], n_batches: int = 1) -> dict[str, list[Bounds]]:
+    """Per existing column and batch, the exact values at the lower and upper percentile."""
     stated = {name: [p for p in pair if p is not None] for name, pair in percentiles.items() if name in rows.columns}
-    found = exact_quantiles(rows, {name: [as_fraction(p) / 100 for p in wanted] for name, wanted in stated.items()})
-    return {name: [dict(zip(stated[name], found[name])).get(p) for p in percentiles[name]] for name in stated}
-
-
-def clip_to_bounds(rows: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
-    """Winsorise those of the columns that exist."""
-    clipped = {name: clip(column(name), *pair) for name, pair in bounds.items() if name in rows.columns}
+    found = batch_quantiles(rows, {name: [as_fraction(p) / 100 for p in stated[name]] for name in stated}, n_batches)
+    return {
+        name: [[dict(zip(stated[name], values)).get(p) for p in percentiles[name]] for values in found[name]]
+        for name in stated
+    }
+
+
+def clip_to_bounds(rows: DataFrame, bounds: Mapping[str, Sequence[Bounds]]) -> DataFrame:
+    """Winsorise those of the columns that exist, each batch to its own bounds."""
+    clipped = {
+        name: clip(column(name), *(F.expr(of_batch(side)) for side in zip(*pairs)))
+        for name, pairs in bounds.items()
+        if name in rows.columns
+    }
     return rows.withColumns(clipped) if clipped else rows
 
 

@@ -1,23 +1,25 @@
 """Encoders that learn from training rows and turn columns into numeric features.
 
 Each encoder's ``transform`` adds columns named ``<prefix>__<column>``. What is learned per category stays in a
-table, so a vocabulary may be as large as the data. Only one-hot encoding, which makes a column of each category,
-holds its vocabulary in memory.
+table unless it is tiny, so a vocabulary may be as large as the data. Only one-hot encoding, which makes a column
+of each category, always holds its vocabulary in memory.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions import sql
 from tabrisk.functions.names import distinct_names, safe_name
-from tabrisk.operators.frames import column, nan_to_null, numeric_columns, require_columns, with_expressions
-from tabrisk.operators.lookup import LookupTable, category, category_tables, look_up, stack_categories
-from tabrisk.operators.ordering import first_rows, number_rows
-from tabrisk.operators.quantiles import as_fraction, estimate_quantiles, exact_quantiles
+from tabrisk.operators.batches import BATCH, batch_columns, batch_number, of_batch, stack_numbers, unstack
+from tabrisk.operators.categories import CategoryValues, by_category, category
+from tabrisk.operators.frames import column, nan_to_null, numeric_columns, require_columns, union_all, with_expressions
+from tabrisk.operators.ordering import first_rows, fixed_ranges, running_totals
+from tabrisk.operators.quantiles import as_fraction, batch_quantiles, estimate_quantiles
 from tabrisk.operators.sampling import ClassSizes, Folds
 from tabrisk.runtime import concurrently, for_each
 
@@ -28,34 +30,40 @@ MAX_ONE_HOT_COLUMNS = 10_000
 class StandardScaler:
     """Subtracts the training mean and divides by the population standard deviation, or by 1 if that is 0."""
 
-    moments: Mapping[str, Sequence[float | None]]
+    means: Mapping[str, Sequence[float | None]]
+    deviations: Mapping[str, Sequence[float | None]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str]) -> "StandardScaler":
+    def fit(cls, rows: DataFrame, names: Sequence[str], n_batches: int = 1) -> "StandardScaler":
         """Learn all means and deviations in one pass."""
-        pairs = (
-            f"IF(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), array(min({x}), 1))"
-            for x in map(sql.as_double, names)
+        varies = "min(value) < max(value)"
+        moments = [f"IF({varies}, avg(value), min(value)) AS mean", f"IF({varies}, stddev_pop(value), 1) AS deviation"]
+        found = stack_numbers(rows, names, n_batches).groupBy("series").agg(*map(F.expr, moments)).collect()
+        return cls(
+            means=unstack({row.series: row.mean for row in found}, names, n_batches),
+            deviations=unstack({row.series: row.deviation for row in found}, names, n_batches),
         )
-        return cls(dict(zip(names, rows.selectExpr(*pairs).collect()[0])))
 
     @property
     def outputs(self) -> list[str]:
         """The columns that ``transform`` adds."""
-        return [f"nums__{name}" for name in self.moments]
+        return [f"nums__{name}" for name in self.means]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the scaled columns. Null stays null."""
         scaled = (
-            f"try_divide({sql.as_double(name)} - {sql.number(mean)}, {sql.number(deviation)})"
-            for name, (mean, deviation) in self.moments.items()
+            f"try_divide({sql.as_double(name)} - {of_batch(means)}, {of_batch(self.deviations[name])})"
+            for name, means in self.means.items()
         )
         return with_expressions(rows, dict(zip(self.outputs, scaled)))
 
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """One 0/1 column per training category, sorted with null last. An unseen value gives all zeros."""
+    """One 0/1 column per training category, sorted with null last. An unseen value gives all zeros.
+
+    Batches share their columns, so a category that one batch lacks is a column of zeros there.
+    """
 
     vocabularies: Mapping[str, Sequence[Any]]
 
@@ -91,81 +99,87 @@ class OneHotEncoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the indicator columns."""
-        indicators = (column(name).eqNullSafe(value).cast("int") for name, value in self.entries)
-        return nan_to_null(rows).withColumns(dict(zip(self.outputs, indicators)))
+        indicators = (f"int({sql.quoted(name)} <=> {sql.literal(value)})" for name, value in self.entries)
+        return with_expressions(nan_to_null(rows, self.vocabularies), dict(zip(self.outputs, indicators)))
 
 
 @dataclass(frozen=True)
 class FrequencyEncoder:
     """Replaces a category, null included, by its share of the training rows. An unseen one gives 0."""
 
-    counts: Mapping[str, LookupTable]
-    n_rows: int
-    key: str
+    counts: CategoryValues
+    n_rows: Sequence[int]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str], key: str) -> "FrequencyEncoder":
+    def fit(cls, rows: DataFrame, names: Sequence[str], key: str, n_batches: int = 1) -> "FrequencyEncoder":
         """Count the categories of all columns in one aggregation."""
-        counts = stack_categories(rows, names).groupBy("series", "entry").agg(F.count("*").alias("value"))
-        tables, n_rows = concurrently(rows.sparkSession, lambda: category_tables(counts, names), rows.count)
-        return cls(tables, n_rows, key)
+        counted = by_category(rows, names, n_batches).agg(F.count("*").alias("value"))
+        totals = rows.selectExpr(*(f"count_if({batch_number(n_batches)} = {batch})" for batch in range(n_batches)))
+        counts, (n_rows,) = concurrently(
+            rows.sparkSession, lambda: CategoryValues.of(counted, names, key, n_batches), totals.collect
+        )
+        return cls(counts, list(n_rows))
 
     @property
     def outputs(self) -> list[str]:
         """The columns that ``transform`` adds."""
-        return [f"freq__{name}" for name in self.counts]
+        return [f"freq__{name}" for name in self.counts.tables]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the shares."""
-        share = f"coalesce(try_divide({{value}}, {sql.number(self.n_rows)}), 0)"
-        return _encode_by_table(rows, self.key, self.counts, self.outputs, share)
+        return self.counts.attach(rows, self.outputs, f"coalesce(try_divide({{value}}, {of_batch(self.n_rows)}), 0)")
 
 
 @dataclass(frozen=True)
 class TargetEncoder:
     """Replaces a category, null included, by its rate of positives, shrunk toward the overall rate.
 
-    A category with n rows and rate m, in a table with rate p, gets the weight n*p*(1-p) / (n*p*(1-p) + m*(1-m))
-    on its own rate. An unseen category gets p. Every value in ``rates`` and ``overall`` is a list: first from
-    all training rows, then, if fitted with folds, from all but each fold.
+    A category with n rows and rate m, in a batch with rate p, gets the weight n*p*(1-p) / (n*p*(1-p) + m*(1-m))
+    on its own rate. An unseen category gets p. Each batch has a list of rates: first that of all its rows, then,
+    if fitted with folds, that of all but each fold.
     """
 
-    rates: Mapping[str, LookupTable]
-    overall: Sequence[float | None]
-    key: str
+    rates: CategoryValues
+    overall: Sequence[Sequence[float | None]]
 
     @classmethod
     def fit(
         cls, rows: DataFrame, names: Sequence[str], key: str, label: str, folds: Folds | None = None
     ) -> "TargetEncoder":
-        """Learn the rates of all columns, for all rows and without each fold, in one aggregation."""
+        """Learn the rates of all columns in one aggregation; with ``folds``, for each of their batches and folds."""
         if folds is None:
-            subsets = [ClassSizes.of(rows, label)]
+            overall = [[ClassSizes.of(rows, label).positive_rate]]
         else:
-            negatives, positives = map(sum, folds.sizes)
-            left_out = [(0, 0), *zip(*folds.sizes)]
-            subsets = [ClassSizes(negatives - negative, positives - positive) for negative, positive in left_out]
-        overall = [sizes.n_positive / sizes.total if sizes.total else None for sizes in subsets]
-        slot = (folds.number if folds else F.lit(0)) + 1
-        cells = stack_categories(rows, names, column(label).cast("double").alias("label"), slot.alias("slot"))
-        rates = sql.array(_shrunk_rate(f"IF(slot = {at}, NULL, label)", rate) for at, rate in enumerate(overall))
-        return cls(category_tables(cells.groupBy("series", "entry").agg(F.expr(f"{rates} AS value")), names), overall, key)
+            overall = [_rates_without_each(fold_sizes) for fold_sizes in folds.sizes]
+        outcome, slot = column(label).cast("double"), (folds.number if folds else F.lit(0)) + 1
+        rates = sql.array(
+            _shrunk_rate(f"IF(slot = {at}, NULL, outcome)", of_batch(rates)) for at, rates in enumerate(zip(*overall))
+        )
+        learned = by_category(rows, names, len(overall), outcome=outcome, slot=slot).agg(F.expr(f"{rates} AS value"))
+        return cls(CategoryValues.of(learned, names, key, len(overall)), overall)
 
     @property
     def outputs(self) -> list[str]:
         """The columns that ``transform`` adds."""
-        return [f"targ__{name}" for name in self.rates]
+        return [f"targ__{name}" for name in self.rates.tables]
 
     def transform(self, rows: DataFrame, folds: Folds | None = None) -> DataFrame:
         """Add the rates. Given the ``folds`` it was fitted with, no row's own label reaches its encoding."""
-        slotted = rows.withColumn("_slot", folds.number + 1 if folds else F.lit(0))
-        rate = f"coalesce({{value}}, {sql.array(map(sql.number, self.overall))})[_slot]"
-        return _encode_by_table(slotted, self.key, self.rates, self.outputs, rate).drop("_slot")
+        rates = f"coalesce({{value}}, {sql.array(f'double({of_batch(slot)})' for slot in zip(*self.overall))})"
+        if folds is None:
+            return self.rates.attach(rows, self.outputs, f"{rates}[0]")
+        slotted = rows.withColumn("_slot", folds.number + 1)
+        return self.rates.attach(slotted, self.outputs, f"{rates}[_slot]").drop("_slot")
 
 
-def _shrunk_rate(label: str, overall_rate: float | None) -> str:
-    overall, own = sql.number(overall_rate), f"avg({label})"
-    between = f"count({label}) * {overall} * (1 - {overall})"
+def _rates_without_each(folds: Sequence[ClassSizes]) -> list[float | None]:
+    subsets = [folds, *([*folds[:left_out], *folds[left_out + 1 :]] for left_out in range(len(folds)))]
+    return [ClassSizes.together(subset).positive_rate for subset in subsets]
+
+
+def _shrunk_rate(outcome: str, overall: str) -> str:
+    own = f"avg({outcome})"
+    between = f"count({outcome}) * {overall} * (1 - {overall})"
     weight = f"try_divide({between}, {between} + {own} * (1 - {own}))"
     return f"coalesce({weight} * {own} + (1 - {weight}) * {overall}, {overall})"
 
@@ -177,63 +191,60 @@ class OrdinalEncoder:
     An unseen value gives -1. So does null, unless training had nulls, in which case it stays null.
     """
 
-    places: Mapping[str, LookupTable]
-    key: str
+    places: CategoryValues
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str], key: str) -> "OrdinalEncoder":
+    def fit(cls, rows: DataFrame, names: Sequence[str], key: str, n_batches: int = 1) -> "OrdinalEncoder":
         """Number each column's distinct values; numbers sort by size and text by code point."""
+        order = [BATCH, F.asc_nulls_last("category")]
+        in_batch = {f"n{batch}": F.expr(f"int({BATCH} = {batch})") for batch in range(n_batches)}
+        # A place is wrapped in an array, which tells the null place of a seen null from an unseen value.
+        place = F.expr(f"array(IF(category IS NULL, NULL, {sql.array(in_batch)}[{BATCH}] - 1)) AS value")
 
-        def places(name: str) -> LookupTable:
-            values = nan_to_null(rows.select(column(name).alias("category"))).distinct()
-            numbered, _ = number_rows(values, [F.asc_nulls_last("category")], "place")
-            place = F.expr("array(IF(category IS NULL, NULL, place)) AS value")
-            return category_tables(stack_categories(numbered, ["category"], place), [name])[name]
+        def places(column_no: int) -> DataFrame:
+            values = rows.selectExpr(batch_number(n_batches), sql.quoted(names[column_no])).toDF(BATCH, "category")
+            numbered, _ = running_totals(fixed_ranges(nan_to_null(values).distinct(), order), order, in_batch)
+            entry = category(numbered, "category").alias("entry")
+            return numbered.select(F.lit(column_no).alias("column_no"), entry, BATCH, place)
 
-        return cls(for_each(rows.sparkSession, names, places), key)
+        learned = union_all(for_each(rows.sparkSession, range(len(names)), places).values())
+        return cls(CategoryValues.of(learned, names, key, n_batches))
 
     @property
     def outputs(self) -> list[str]:
         """The columns that ``transform`` adds."""
-        return [f"ordi__{name}" for name in self.places]
+        return [f"ordi__{name}" for name in self.places.tables]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the places."""
-        return _encode_by_table(rows, self.key, self.places, self.outputs, "IF({value} IS NULL, -1, {value}[0])")
-
-
-def _encode_by_table(
-    rows: DataFrame, key: str, tables: Mapping[str, LookupTable], outputs: Sequence[str], formula: str
-) -> DataFrame:
-    lookups = {output: (category(rows, name), table) for output, (name, table) in zip(outputs, tables.items())}
-    encoded = {output: formula.format(value=sql.quoted(output)) for output in outputs}
-    return with_expressions(look_up(rows, key, lookups), encoded)
+        return self.places.attach(rows, self.outputs, "coalesce({value}, array(-1L))[0]")
 
 
 @dataclass(frozen=True)
 class QuantileBinner:
     """Puts numbers into bins of equal training frequency: the bin is the number of edges at or below the value.
 
-    Null gets no bin, and neither does any value of a column that had none in training, whose edges are ``None``.
+    ``edges`` holds a list per column and batch. Null gets no bin, and neither does any value of a column that had
+    none in training, whose edges are ``None``.
     """
 
-    edges: Mapping[str, Sequence[float] | None]
+    edges: Mapping[str, Sequence[Sequence[float] | None]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str], n_bins: int = 5) -> "QuantileBinner":
+    def fit(cls, rows: DataFrame, names: Sequence[str], n_bins: int = 5, n_batches: int = 1) -> "QuantileBinner":
         """Learn exact edges. Those that equal each other or an extreme collapse, which leaves fewer bins."""
         shares = [as_fraction(step) / n_bins for step in range(n_bins + 1)]
-        found = exact_quantiles(rows, dict.fromkeys(names, shares))
-        return cls({name: None if None in edges else sorted(set(edges))[1:-1] for name, edges in found.items()})
+        found = batch_quantiles(rows, dict.fromkeys(names, shares), n_batches)
+        return cls({name: [None if None in at else sorted(set(at))[1:-1] for at in found[name]] for name in names})
 
     @classmethod
     def estimate(
         cls, rows: DataFrame, names: Sequence[str], n_bins: int = 5, rank_error: float = 0.005
     ) -> "QuantileBinner":
-        """Learn edges in a single pass, each within ``rank_error`` of its exact rank."""
+        """Learn the edges of one batch in a single pass, each within ``rank_error`` of its exact rank."""
         shares = [step / n_bins for step in range(1, n_bins)]
         found = {row.feature: row.estimates for row in estimate_quantiles(rows, names, shares, rank_error).collect()}
-        return cls({name: None if found[name] is None else sorted(set(found[name])) for name in names})
+        return cls({name: [None if found[name] is None else sorted(set(found[name]))] for name in names})
 
     @property
     def outputs(self) -> list[str]:
@@ -246,10 +257,11 @@ class QuantileBinner:
         return with_expressions(rows, dict(zip(self.outputs, bins)))
 
 
-def _bin_number(value: str, edges: Sequence[float] | None) -> str:
-    if edges is None:
-        return "int(NULL)"
-    return " + ".join([f"IF({value} IS NULL, NULL, 0)", *(f"int({value} >= {sql.number(edge)})" for edge in edges)])
+def _bin_number(value: str, edges: Sequence[Sequence[float] | None]) -> str:
+    first_bin = of_batch([None if batch_edges is None else 0 for batch_edges in edges])
+    nth_edges = zip_longest(*(batch_edges or [] for batch_edges in edges))
+    passed = (f"IF({value} >= {of_batch(edge)}, 1, 0)" for edge in nth_edges)
+    return " + ".join([f"int(IF({value} IS NULL, NULL, {first_bin}))", *passed])
 
 
 Encoder = StandardScaler | OneHotEncoder | FrequencyEncoder | TargetEncoder | OrdinalEncoder | QuantileBinner
@@ -278,27 +290,28 @@ class TableEncoder:
 
     encoders: Sequence[Encoder]
     passed: Sequence[str]
-    key: str
-    label: str
+    carried: Sequence[str]
 
     @classmethod
     def fit(
         cls, rows: DataFrame, rules: EncodingRules, key: str, label: str, folds: Folds | None = None
     ) -> "TableEncoder":
-        """Fit every encoder that has columns. Key and label are never features."""
+        """Fit every encoder that has columns, to each batch of the ``folds``. Key and label are never features."""
         require_columns(rows, rules.routed, "An encoding rule")
-        passed = [name for name in rows.columns if name not in (key, label, *rules.routed)]
+        n_batches = folds.n_batches if folds else 1
+        carried = [key, label, *batch_columns(n_batches)]
+        passed = [name for name in rows.columns if name not in (*carried, *rules.routed)]
         if unusable := sorted(set(passed) - set(numeric_columns(rows, passed))):
             raise ValueError(f"The column(s) {', '.join(unusable)} are not numeric and need an encoding rule")
         routes = [
-            (rules.scale, lambda: StandardScaler.fit(rows, rules.scale)),
+            (rules.scale, lambda: StandardScaler.fit(rows, rules.scale, n_batches)),
             (rules.one_hot, lambda: OneHotEncoder.fit(rows, rules.one_hot)),
-            (rules.frequency, lambda: FrequencyEncoder.fit(rows, rules.frequency, key)),
+            (rules.frequency, lambda: FrequencyEncoder.fit(rows, rules.frequency, key, n_batches)),
             (rules.target, lambda: TargetEncoder.fit(rows, rules.target, key, label, folds)),
-            (rules.ordinal, lambda: OrdinalEncoder.fit(rows, rules.ordinal, key)),
-            (rules.bins, lambda: QuantileBinner.fit(rows, rules.bins)),
+            (rules.ordinal, lambda: OrdinalEncoder.fit(rows, rules.ordinal, key, n_batches)),
+            (rules.bins, lambda: QuantileBinner.fit(rows, rules.bins, n_batches=n_batches)),
         ]
-        return cls(concurrently(rows.sparkSession, *(fit for names, fit in routes if names)), passed, key, label)
+        return cls(concurrently(rows.sparkSession, *(fit for names, fit in routes if names)), passed, carried)
 
     @property
     def feature_labels(self) -> list[str]:
@@ -319,12 +332,12 @@ class TableEncoder:
 
     def transform(self, rows: DataFrame, folds: Folds | None = None) -> DataFrame:
         """The key, the label if there is one, and the features. Pass the fitting ``folds`` to cross-fit."""
-        carried = [sql.quoted(name) for name in (self.key, self.label) if name in rows.columns]
+        carried = [sql.quoted(name) for name in self.carried if name in rows.columns]
         for encoder in self.encoders:
             rows = encoder.transform(rows, folds) if isinstance(encoder, TargetEncoder) else encoder.transform(rows)
         sources = [*(name for encoder in self.encoders for name in encoder.outputs), *self.passed]
-        features = (f"{sql.as_double(source)} AS {sql.quoted(name)}" for source, name in zip(sources, self.features))
-        return rows.selectExpr(*carried, *features)
+        named = zip(map(sql.quoted, sources), map(sql.quoted, self.features))
+        return rows.selectExpr(*carried, *(f"double({source}) AS {feature}" for source, feature in named))
 
 
 def _origins(encoder: Encoder) -> list[str]:

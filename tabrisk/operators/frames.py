@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, S
 
 from tabrisk.functions import sql
 from tabrisk.functions.names import distinct_names, safe_name
+from tabrisk.functions.scalars import constant
 
 
 def column(name: str) -> Column:
@@ -21,8 +22,8 @@ def column(name: str) -> Column:
 
 def require_columns(rows: DataFrame, names: Iterable[str], needed_by: str) -> None:
     """Fail, naming them, if any of the columns is absent."""
-    absent = [name for name in names if name not in rows.columns]
-    if absent:
+    present = set(rows.columns)
+    if absent := [name for name in names if name not in present]:
         raise ValueError(f"{needed_by} needs the absent column(s) {', '.join(absent)}")
 
 
@@ -46,9 +47,10 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     return rows.selectExpr(*merged.values())
 
 
-def nan_to_null(rows: DataFrame) -> DataFrame:
-    """Leave null as the only missing number. Spark would sort NaN last and spread it through sums."""
-    floating = (field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType)))
+def nan_to_null(rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """Leave null as the only missing number, by default in all columns. NaN would sort last and spoil sums."""
+    fields = rows.schema if names is None else (rows.schema[name] for name in names)
+    floating = (field.name for field in fields if isinstance(field.dataType, (DoubleType, FloatType)))
     return with_expressions(rows, {name: f"nanvl({sql.quoted(name)}, NULL)" for name in floating})
 
 
@@ -72,7 +74,7 @@ def to_long(
 
 def text_at(texts: Sequence[str | None], position: str) -> Column:
     """The entry of a short list that a column of positions, counted from 0, points at."""
-    return F.lit(list(texts)).cast("array<string>")[F.col(position)]
+    return constant(texts, "array<string>")[F.col(position)]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

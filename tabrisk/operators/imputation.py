@@ -2,11 +2,12 @@
 
 A rule is 'drop' (remove the row), 'mean', 'median', 'mode', 'prior' (a draw from the observed values), or any
 other value, which is itself the fill. Statistics see only the rows that earlier drop rules left, so the rules
-between two drops share their passes over the data.
+between two drops share their passes over the data. Every statistic is a list with one value per batch.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,12 @@ from pyspark.sql.types import NumericType, StringType
 
 from tabrisk.functions import sql
 from tabrisk.functions.draws import DEFAULT_SEED, uniform_index
+from tabrisk.operators.batches import BATCH, batch_number, of_batch, stack_numbers, unstack
 from tabrisk.operators.frames import column, nan_to_null, with_expressions
 from tabrisk.operators.lookup import ENTRY_BYTES, LookupTable
 from tabrisk.operators.ordering import fixed_ranges, running_totals
-from tabrisk.operators.quantiles import exact_quantiles
-from tabrisk.runtime import concurrently, for_each, materialize_measured
+from tabrisk.operators.quantiles import batch_quantiles
+from tabrisk.runtime import checkpoint, for_each
 
 STRATEGIES = ("drop", "mean", "median", "mode", "prior")
 MISSING_TEXT = "NaN"
@@ -27,73 +29,77 @@ MISSING_TEXT = "NaN"
 _BLOCKS_PER_STRIDE = 65536
 
 
-def missing_to_null(rows: DataFrame) -> DataFrame:
-    """Turn numeric NaN and the exact text 'NaN' into null in every column."""
+def missing_text_to_null(rows: DataFrame) -> DataFrame:
+    """Turn the exact text 'NaN' into null in every column."""
     texts = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
-    return with_expressions(nan_to_null(rows), {name: f"nullif({sql.quoted(name)}, '{MISSING_TEXT}')" for name in texts})
+    return with_expressions(rows, {name: f"nullif({sql.quoted(name)}, '{MISSING_TEXT}')" for name in texts})
 
 
-def means(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
+def means(rows: DataFrame, names: Sequence[str], n_batches: int = 1) -> dict[str, list[float | None]]:
     """The mean of each column, from one pass."""
-    if not names:
-        return {}
-    return dict(zip(names, rows.selectExpr(*(f"avg({sql.as_double(name)})" for name in names)).collect()[0]))
+    found = stack_numbers(rows, names, n_batches).groupBy("series").avg("value")
+    return unstack(dict(found.collect()), names, n_batches)
 
 
-def medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
+def medians(rows: DataFrame, names: Sequence[str], n_batches: int = 1) -> dict[str, list[float | None]]:
     """The exact, interpolated median of each column."""
-    return {name: found[0] for name, found in exact_quantiles(rows, dict.fromkeys(names, [0.5])).items()}
+    found = batch_quantiles(rows, {name: [0.5] for name in names}, n_batches)
+    return {name: [median for (median,) in found[name]] for name in names}
 
 
-def modes(rows: DataFrame, names: Sequence[str]) -> dict[str, Any]:
+def modes(rows: DataFrame, names: Sequence[str], n_batches: int = 1) -> dict[str, list[Any]]:
     """The commonest non-null value of each column, from one pass. The smallest wins a tie."""
-    if not names:
-        return {}
     aliases = [f"c{position}" for position in range(len(names))]
-    values = rows.select(*map(column, names)).toDF(*aliases)
-    counts = values.groupingSets([[alias] for alias in aliases], *aliases).agg((-F.count("*")).alias("fewer"))
-    best = counts.selectExpr(*(f"min(IF({a} IS NULL, NULL, struct(fewer, {a} AS value))).value" for a in aliases))
-    return dict(zip(names, best.collect()[0]))
+    values = rows.selectExpr(batch_number(n_batches), *map(sql.quoted, names)).toDF(BATCH, *aliases)
+    counts = values.groupingSets([[BATCH, alias] for alias in aliases], BATCH, *aliases).count()
+    best = (F.expr(f"min(IF({a} IS NULL, NULL, struct(-count, {a} AS value))).value") for a in aliases)
+    found = {
+        position * n_batches + batch: mode
+        for batch, *batch_modes in counts.groupBy(BATCH).agg(*best).collect()
+        for position, mode in enumerate(batch_modes)
+    }
+    return unstack(found, names, n_batches)
 
 
 @dataclass(frozen=True)
 class Prior:
     """A column's observed distribution, laid out so that a draw is an equi-join.
 
-    Each value owns as many consecutive positions as it has rows. Positions are cut into about as many blocks
-    as there are values, and ``table`` lists under each block the values that reach into it. A draw picks a
-    position and meets about two candidates in its block, however skewed the distribution is.
+    Each value owns as many consecutive positions as it has rows, batch after batch. Positions are cut into about
+    as many blocks as there are values, and ``table`` lists under each block the values that reach into it. A draw
+    picks a position and meets about two candidates in its block, however skewed the distribution is.
     """
 
     table: LookupTable
-    n_positions: int
+    n_observed: Sequence[int]
     block_size: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, name: str) -> "Prior | None":
-        """Learn the distribution of a column; ``None`` if it has no values."""
-        counts = rows.groupBy(column(name).alias("observed")).count().dropna()
-        spans, totals = running_totals(fixed_ranges(counts, ["observed"]), ["observed"], {"stop": "count", "n": F.lit(1)})
-        if not totals["n"]:
-            return None
-        block_size = totals["stop"] // totals["n"]
-        last_block = f"(stop - 1) DIV {block_size}"
+    def fit(cls, rows: DataFrame, name: str, n_batches: int = 1) -> "Prior":
+        """Learn the distribution of a column."""
+        order = [BATCH, "observed"]
+        values = rows.selectExpr(batch_number(n_batches), sql.quoted(name)).toDF(*order).dropna()
+        in_batch = {f"n{batch}": F.expr(f"IF({BATCH} = {batch}, count, 0)") for batch in range(n_batches)}
+        spans, totals = running_totals(
+            fixed_ranges(values.groupBy(*order).count(), order), order, {"stop": "count", "n": F.lit(1), **in_batch}
+        )
+        block_size = totals["stop"] // totals["n"] if totals["n"] else 1
+        first, last = f"(stop - count) DIV {block_size}", f"(stop - 1) DIV {block_size}"
         # Two nested sequences, since one dominant value can reach into more blocks than an array may hold.
-        blocks = (
-            spans.selectExpr("observed", "stop - count AS start", "stop")
-            .selectExpr("*", f"explode(sequence(start DIV {block_size}, {last_block}, {_BLOCKS_PER_STRIDE})) AS stride")
-            .selectExpr(
-                f"explode(sequence(stride, least(stride + {_BLOCKS_PER_STRIDE - 1}, {last_block}))) AS entry",
-                "struct(start, stop, observed) AS value",
+        blocks = checkpoint(
+            spans.selectExpr("*", f"explode(sequence({first}, {last}, {_BLOCKS_PER_STRIDE})) AS stride").selectExpr(
+                f"explode(sequence(stride, least(stride + {_BLOCKS_PER_STRIDE - 1}, {last}))) AS entry",
+                "struct(stop - count AS start, stop, observed) AS value",
             )
         )
-        size = F.expr(f"sum(octet_length(string(value.observed)) + {ENTRY_BYTES})")
-        stored, measured = materialize_measured(blocks, n_bytes=size)
-        return cls(LookupTable(stored, measured["n_bytes"]), totals["stop"], block_size)
+        (n_bytes,) = blocks.selectExpr(f"sum(octet_length(string(value.observed)) + {ENTRY_BYTES})").collect()[0]
+        return cls(LookupTable(blocks, n_bytes or 0), [totals[total] for total in in_batch], block_size)
 
     def fill(self, rows: DataFrame, name: str, key: str, seed: int) -> DataFrame:
-        """Give each gap of the column its own repeatable draw."""
-        position = uniform_index(column(key), self.n_positions, f"prior of {name}", seed)
+        """Give each gap of the column its own repeatable draw. Gaps stay if nothing was observed."""
+        first = F.expr(of_batch(list(accumulate(self.n_observed[:-1], initial=0))))
+        size = F.expr(f"bigint({of_batch([n or None for n in self.n_observed])})")
+        position = first + uniform_index(column(key), size, f"prior of {name}", seed)
         blocks = self.table.rows.selectExpr("entry AS _block", "value AS _span")
         owns_position = (
             (F.call_function("div", position, F.lit(self.block_size)) == F.col("_block"))
@@ -104,50 +110,73 @@ class Prior:
         return drawn.withColumn(name, F.coalesce(column(name), F.col("_span.observed"))).drop("_block", "_span")
 
 
+def priors(rows: DataFrame, names: Sequence[str], n_batches: int = 1) -> dict[str, Prior]:
+    """The observed distribution of each column."""
+    return for_each(rows.sparkSession, names, lambda name: Prior.fit(rows, name, n_batches))
+
+
+_LEARNERS = {"mean": means, "median": medians, "mode": modes, "prior": priors}
+
+
 @dataclass(frozen=True)
 class Imputer:
-    """The columns whose gaps remove a row, and the fills and distributions learned for the others."""
+    """The columns whose gaps remove a row, and the fills and distributions learned for the others.
+
+    Only null is a gap here; ``impute`` and the cleaner turn the other spellings into null first.
+    """
 
-    required: list[str]
-    fills: dict[str, Any]
-    priors: dict[str, Prior]
-    widened: list[str]
+    required: Sequence[str]
+    fills: Mapping[str, Sequence[Any]]
+    priors: Mapping[str, Prior]
+    widened: Sequence[str]
     key: str
     seed: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, rules: Mapping[str, Any], key: str, seed: int = DEFAULT_SEED) -> "Imputer":
+    def fit(
+        cls, rows: DataFrame, rules: Mapping[str, Any], key: str, seed: int = DEFAULT_SEED, n_batches: int = 1
+    ) -> "Imputer":
         """Learn what the rules need. Rules for absent columns, and means and medians of text, are skipped."""
         rules = {name: rule for name, rule in rules.items() if _applies(rows, name, rule)}
-        fills = {name: rule for name, rule in rules.items() if rule not in STRATEGIES}
-        priors: dict[str, Prior | None] = {}
-        for survivors, stretch in _between_drops(missing_to_null(rows), rules):
-            stretch_fills, stretch_priors = _learn(survivors, stretch)
-            fills.update(stretch_fills)
-            priors.update(stretch_priors)
-        return cls(
-            required=_ruled_by(rules, "drop"),
-            fills={name: fill for name, fill in fills.items() if fill is not None},
-            priors={name: prior for name, prior in priors.items() if prior},
-            widened=[name for name, rule in rules.items() if _needs_double(rows, name, rule)],
-            key=key,
-            seed=seed,
-        )
+        learned = {name: [rule] for name, rule in rules.items() if rule not in STRATEGIES}
+        for survivors, stretch in _between_drops(rows, rules):
+            learned.update(_learn(survivors, stretch, n_batches))
+        drawn = {name: learned.pop(name) for name in ruled_by(rules, "prior")}
+        widened = [name for name, rule in rules.items() if _needs_double(rows, name, rule)]
+        return cls(ruled_by(rules, "drop"), learned, drawn, widened, key, seed)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Drop and fill. Present values never change, but integers with a fractional fill become doubles."""
-        present = set(rows.columns)
-        rows = with_expressions(missing_to_null(rows), {n: sql.as_double(n) for n in self.widened if n in present})
-        if required := [sql.quoted(name) for name in self.required if name in present]:
-            rows = rows.dropna(subset=required)
-        if fills := {sql.quoted(name): fill for name, fill in self.fills.items() if name in present}:
-            rows = rows.fillna(fills)
+        types = {name: "double" if name in self.widened else data_type for name, data_type in rows.dtypes}
+        filled = {
+            name: f"coalesce(CAST({sql.quoted(name)} AS {types[name]}), CAST({of_batch(fills)} AS {types[name]}))"
+            for name, fills in self.fills.items()
+            if name in types
+        }
+        rows = with_expressions(drop_incomplete(rows, self.required), filled)
         for name, prior in self.priors.items():
-            if name in present:
+            if name in types:
                 rows = prior.fill(rows, name, self.key, self.seed)
         return rows
 
 
+def impute(rows: DataFrame, rules: Mapping[str, Any], key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Apply the rules with statistics from these very rows. Null, NaN and the text 'NaN' are gaps."""
+    rows = missing_text_to_null(nan_to_null(rows))
+    return Imputer.fit(rows, rules, key, seed).transform(rows)
+
+
+def drop_incomplete(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows without a null in any of those columns that exist."""
+    present = [sql.quoted(name) for name in names if name in rows.columns]
+    return rows.dropna(subset=present) if present else rows
+
+
+def ruled_by(rules: Mapping[str, Any], strategy: str) -> list[str]:
+    """The columns with the given rule."""
+    return [name for name, rule in rules.items() if rule == strategy]
+
+
 def _is_numeric(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, NumericType)
 
@@ -156,7 +185,7 @@ def _applies(rows: DataFrame, name: str, rule: Any) -> bool:
     if name not in rows.columns:
         return False
     if isinstance(rule, str) and rule not in STRATEGIES and _is_numeric(rows, name):
-        raise ValueError(f"{rule!r} is neither a strategy ({', '.join(STRATEGIES)}) nor a fill for the numbers in {name}")
+        raise ValueError(f"{rule!r} is neither a strategy ({', '.join(STRATEGIES)}) nor a number to fill {name} with")
     return rule not in ("mean", "median") or _is_numeric(rows, name)
 
 
@@ -165,33 +194,18 @@ def _needs_double(rows: DataFrame, name: str, rule: Any) -> bool:
     return _is_numeric(rows, name) and (fractional or rule in ("mean", "median"))
 
 
-def _ruled_by(rules: Mapping[str, Any], strategy: str) -> list[str]:
-    return [name for name, rule in rules.items() if rule == strategy]
-
-
 def _between_drops(rows: DataFrame, rules: Mapping[str, Any]) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
     stretch: dict[str, Any] = {}
     for name, rule in rules.items():
         if rule == "drop":
             yield rows, stretch
-            rows, stretch = rows.where(column(name).isNotNull()), {}
+            rows, stretch = drop_incomplete(rows, [name]), {}
         else:
             stretch[name] = rule
     yield rows, stretch
 
 
-def _learn(rows: DataFrame, rules: Mapping[str, Any]) -> tuple[dict[str, Any], dict[str, Prior | None]]:
-    spark = rows.sparkSession
-    found_means, found_medians, found_modes, priors = concurrently(
-        spark,
-        lambda: means(rows, _ruled_by(rules, "mean")),
-        lambda: medians(rows, _ruled_by(rules, "median")),
-        lambda: modes(rows, _ruled_by(rules, "mode")),
-        lambda: for_each(spark, _ruled_by(rules, "prior"), lambda name: Prior.fit(rows, name)),
-    )
-    return found_means | found_medians | found_modes, priors
-
-
-def impute(rows: DataFrame, rules: Mapping[str, Any], key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Apply the rules with statistics from these very rows."""
-    return Imputer.fit(rows, rules, key, seed).transform(rows)
+def _learn(rows: DataFrame, rules: Mapping[str, Any], n_batches: int) -> dict[str, Any]:
+    used = [strategy for strategy in _LEARNERS if strategy in rules.values()]
+    found = for_each(rows.sparkSession, used, lambda kind: _LEARNERS[kind](rows, ruled_by(rules, kind), n_batches))
+    return {name: learned for columns in found.values() for name, learned in columns.items()}

@@ -1,22 +1,46 @@
-"""Attaching values from a learned table to rows, whatever the table's size and however skewed the rows are."""
+"""Attaching values from a learned table to rows, whatever the table's size and however skewed the rows are.
+
+A table of a few entries becomes part of the plan and needs no join. A larger one is broadcast if its measured
+size allows. Any other is joined by shuffle, with the rows of frequent entries spread over many tasks.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from tabrisk.functions import sql
+from tabrisk.functions.scalars import constant
 from tabrisk.operators.frames import column
-from tabrisk.runtime import materialize_measured
 
+INLINE_LIMIT_BYTES = 256 * 2**10
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+
+# What an entry is taken to occupy beyond its text.
 ENTRY_BYTES = 128
+
 HOT_SHARE = 0.001
 SALTS = 1024
 
 
+@dataclass(frozen=True)
+class InlineTable:
+    """A few text ``entries``, one of which may be ``None``, and their ``values`` of the SQL type ``value_type``."""
+
+    entries: Sequence[str | None]
+    values: Sequence[Any]
+    value_type: str
+
+    def value_of(self, entry: Column) -> Column:
+        """The entry's value, or null."""
+        place = F.array_position(constant(self.entries, "array<string>"), entry)
+        if None in self.entries:
+            place = F.coalesce(place, F.lit(self.entries.index(None) + 1))
+        return F.get(constant(self.values, f"array<{self.value_type}>"), place.cast("int") - 1)
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """Rows of ``entry`` and ``value``, with their measured size. An entry may be null."""
@@ -24,20 +48,27 @@ class LookupTable:
     rows: DataFrame
     n_bytes: int
 
+    @property
+    def is_tiny(self) -> bool:
+        """Whether the table may become an ``InlineTable``."""
+        return self.n_bytes <= INLINE_LIMIT_BYTES
+
     @property
     def is_small(self) -> bool:
         """Whether every executor may hold a copy."""
         return self.n_bytes <= BROADCAST_LIMIT_BYTES
 
 
-def look_up(rows: DataFrame, key: str, lookups: Mapping[str, tuple[Column, LookupTable]]) -> DataFrame:
+def look_up(rows: DataFrame, key: str, lookups: Mapping[str, tuple[Column, InlineTable | LookupTable]]) -> DataFrame:
     """Add a column for each ``{name: (entry, table)}``: the table's value for the entry, or null.
 
-    Small tables are broadcast. Large ones are joined by shuffle, with the rows of frequent entries spread over
-    many tasks by ``key``, a column that tells rows apart.
+    ``key`` is a column that tells rows apart; it spreads the rows of frequent entries in a shuffle.
     """
-    result = rows
+    result, inlined = rows, {}
     for name, (entry, table) in lookups.items():
+        if isinstance(table, InlineTable):
+            inlined[name] = table.value_of(entry)
+            continue
         values = table.rows.selectExpr("entry AS _entry", f"value AS {sql.quoted(name)}")
         matches = entry.eqNullSafe(F.col("_entry"))
         if table.is_small:
@@ -47,7 +78,7 @@ def look_up(rows: DataFrame, key: str, lookups: Mapping[str, tuple[Column, Looku
             values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(F.col("_entry"), hot) - 1)))
             matches &= F.pmod(F.xxhash64(column(key)), _salts(entry, hot)) == F.col("_salt")
         result = result.join(values, matches, "left").drop("_entry", "_salt")
-    return result
+    return result.withColumns(inlined) if inlined else result
 
 
 def _frequent_hashes(rows: DataFrame, entry: Column) -> list[int]:
@@ -56,32 +87,31 @@ def _frequent_hashes(rows: DataFrame, entry: Column) -> list[int]:
 
 
 def _salts(entry: Column, hot_hashes: Sequence[int]) -> Column:
-    return F.when(F.xxhash64(entry).isin(hot_hashes), SALTS).otherwise(1)
-
-
-def category(rows: DataFrame, name: str) -> Column:
-    """A column's value as text, so that columns of any type can share one table of categories."""
-    value = column(name)
-    if isinstance(rows.schema[name].dataType, (DoubleType, FloatType)):
-        value = F.nanvl(value, F.lit(None)) + 0.0
-    return value.cast("string")
+    return F.when(F.array_contains(constant(hot_hashes, "array<bigint>"), F.xxhash64(entry)), SALTS).otherwise(1)
 
 
-def stack_categories(rows: DataFrame, names: Sequence[str], *carried: Column | str) -> DataFrame:
-    """One row per input row and column, so that one pass serves all columns: ``series`` and ``entry``."""
-    entries = F.array(*(category(rows, name) for name in names))
-    return rows.select(*carried, F.posexplode(entries).alias("series", "entry"))
-
-
-def category_tables(stacked: DataFrame, names: Sequence[str]) -> dict[str, LookupTable]:
-    """Store rows of ``series``, ``entry`` and ``value``, and return each column's part of them."""
-    size = f"coalesce(octet_length(entry), 0) + {ENTRY_BYTES}"
-    sizes = sql.array(f"sum(IF(series = {series}, {size}, 0))" for series in range(len(names)))
-    stored, measured = materialize_measured(stacked.select("series", "entry", "value"), sizes=F.expr(sizes))
-    return {
-        name: LookupTable(stored.where(f"series = {series}").drop("series"), measured["sizes"][series] or 0)
-        for series, name in enumerate(names)
-    }
+@dataclass(frozen=True)
+class KeyFilter:
+    """Narrows a large table, as it is scanned, before it is joined with a change that touches few of its keys."""
+
+    keys: DataFrame
+    n_keys: int
+    lowest: Any
+    highest: Any
+
+    @classmethod
+    def of(cls, change: DataFrame, key: str) -> "KeyFilter":
+        """Measure the keys of a change that is cheap to scan."""
+        keys = change.select(column(key))
+        return cls(keys, *keys.agg(F.count("*"), F.min(column(key)), F.max(column(key))).collect()[0])
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the rows with one of the keys: those in their range, and only those if they can be broadcast."""
+        (key,) = self.keys.columns
+        in_range = rows.where(column(key).between(self.lowest, self.highest))
+        if self.n_keys * ENTRY_BYTES > BROADCAST_LIMIT_BYTES:
+            return in_range
+        return in_range.join(F.broadcast(self.keys.toDF("_key")), column(key) == F.col("_key"), "left_semi")
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int = ENTRY_BYTES) -> DataFrame:

@@ -22,7 +22,7 @@ from tabrisk.functions import sql
 from tabrisk.functions.draws import DEFAULT_SEED, uniform, uniform_index
 from tabrisk.functions.geometry import Cuts, halve, nearest
 from tabrisk.operators.lookup import ENTRY_BYTES, LookupTable, broadcast_if_small, look_up
-from tabrisk.runtime import materialize, materialize_measured
+from tabrisk.runtime import checkpoint
 
 CELL_POINTS = 4096
 VISITORS_PER_TASK = 32768
@@ -36,10 +36,12 @@ _FIND = "neighbor_id long, neighbor_label long, distance double"
 _CUT_FIELDS = {"node": pa.int64(), "axis": pa.int64(), "position": pa.float64(), "tie": pa.float64()}
 
 
-def as_points(rows: DataFrame, key: str, label: str, features: Sequence[str]) -> DataFrame:
+def as_points(rows: DataFrame, key: str, label: str, features: Sequence[str], *carried: str) -> DataFrame:
     """Rows as ``id``, ``label`` and ``point``, the array of their unscaled features with gaps as 0."""
-    point = sql.array(f"coalesce({sql.as_double(name)}, 0) + 0" for name in features)
-    return rows.selectExpr(f"bigint({sql.quoted(key)}) AS id", f"bigint({sql.quoted(label)}) AS label", f"{point} AS point")
+    values = sql.array(f"double({sql.quoted(name)})" for name in features)
+    # Adding zero turns -0.0 into 0.0, so that equal points hash alike.
+    point = f"transform({values}, value -> nanvl(coalesce(value, 0D), 0D) + 0) AS point"
+    return rows.selectExpr(f"bigint({sql.quoted(key)}) AS id", f"bigint({sql.quoted(label)}) AS label", point, *carried)
 
 
 def point_columns(features: Sequence[str]) -> list[str]:
@@ -54,16 +56,13 @@ def nearest_neighbors(points: DataFrame, k: int, slack: float = 0.0, cell_points
     No returned distance exceeds ``1 + slack`` times the true one of its rank.
     """
     same_point = Window.partitionBy(F.xxhash64("point"), "point").orderBy("id")
-    numbered, counts = materialize_measured(
-        points.withColumn("copy_no", F.row_number().over(same_point)).where(f"copy_no <= {k + 2}"),
-        n_points=F.count("*"),
-        n_crowds=F.count_if(F.col("copy_no") == k + 2),
-    )
+    numbered = checkpoint(points.withColumn("copy_no", F.row_number().over(same_point)).where(f"copy_no <= {k + 2}"))
+    n_points, n_crowds = numbered.selectExpr("count(*)", f"count_if(copy_no = {k + 2})").collect()[0]
     searched = numbered.where(f"copy_no <= {k + 1}").drop("copy_no")
-    finds = _search(searched, _choose_cuts(searched, counts["n_points"], cell_points), k, slack)
+    finds = _search(searched, _choose_cuts(searched, n_points, cell_points), k, slack)
     nearest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
     best = finds.withColumn("neighbor_no", F.row_number().over(nearest_first)).where(f"neighbor_no <= {k}")
-    if counts["n_crowds"]:
+    if n_crowds:
         best = best.unionByName(_neighbors_in_crowds(points, numbered, k))
     return best.select("id", "label", "neighbor_no", "neighbor_id", "neighbor_label", "distance")
 
@@ -71,12 +70,11 @@ def nearest_neighbors(points: DataFrame, k: int, slack: float = 0.0, cell_points
 def _neighbors_in_crowds(points: DataFrame, numbered: DataFrame, k: int) -> DataFrame:
     """The neighbours of the identical points that took no part: the first k of their crowd, at distance 0."""
     members = F.sort_array(F.collect_list(F.struct("id", "label")))
-    crowds, measured = materialize_measured(
-        numbered.groupBy(F.col("point").alias("entry")).agg(members.alias("value")).where(f"size(value) = {k + 2}"),
-        n_bytes=F.expr(f"sum(8 * size(entry) + 32 * size(value) + {ENTRY_BYTES})"),
-    )
+    copies = numbered.groupBy(F.col("point").alias("entry")).agg(members.alias("value"))
+    crowds = checkpoint(copies.where(f"size(value) = {k + 2}"))
+    (n_bytes,) = crowds.selectExpr(f"sum(8 * size(entry) + 32 * size(value) + {ENTRY_BYTES})").collect()[0]
     return (
-        look_up(points, "id", {"crowd": (F.col("point"), LookupTable(crowds, measured["n_bytes"]))})
+        look_up(points, "id", {"crowd": (F.col("point"), LookupTable(crowds, n_bytes))})
         .where(f"id > crowd[{k}].id")
         .selectExpr("id", "label", f"posexplode(slice(crowd, 1, {k})) AS (position, other)")
         .selectExpr(
@@ -127,7 +125,7 @@ def _search(points: DataFrame, cuts: Cuts, k: int, slack: float) -> DataFrame:
     # A fixed task count, since adaptive execution would merge these small but compute-heavy partitions.
     n_tasks = max(points.sparkSession.sparkContext.defaultParallelism, 2**cuts.depth // 32)
     search_home = partial(_search_home, cuts=cuts, k=k, slack=slack)
-    homes = materialize(
+    homes = checkpoint(
         _with_cell(points, cuts)
         .drop("tie")
         .repartition(min(n_tasks, 4**cuts.depth), "cell")
@@ -146,7 +144,8 @@ def _search(points: DataFrame, cuts: Cuts, k: int, slack: float) -> DataFrame:
     visitors = homes.select("id", "label", "point", "radius", F.explode("visits").alias("cell"))
     lanes = visitors.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("n_lanes"))
     lanes = broadcast_if_small(lanes, 2**cuts.depth, row_bytes=16)
-    visitors = visitors.join(lanes, "cell").withColumn("lane", uniform_index("id", F.col("n_lanes"), "lane", DEFAULT_SEED))
+    lane = uniform_index("id", F.col("n_lanes"), "lane", DEFAULT_SEED)
+    visitors = visitors.join(lanes, "cell").withColumn("lane", lane)
     hosts = homes.join(lanes, "cell").selectExpr(
         "cell AS host_cell", "explode(sequence(0, n_lanes - 1)) AS host_lane", "struct(id, label, point) AS resident"
     )
@@ -169,7 +168,8 @@ def _search_home(cell: pa.Table, cuts: Cuts, k: int, slack: float) -> pa.Table:
     elsewhere = cells != cell["cell"][0].as_py()
     visit_offsets = np.searchsorted(visitors[elsewhere], np.arange(cell.num_rows + 1))
     return (
-        cell.append_column("radius", pa.array(radii))
+        cell.set_column(cell.column_names.index("point"), "point", cell["point"].cast(pa.list_(pa.float64())))
+        .append_column("radius", pa.array(radii))
         .append_column("finds", pa.ListArray.from_arrays(offsets, finds.to_struct_array()))
         .append_column("visits", pa.ListArray.from_arrays(visit_offsets, cells[elsewhere]))
     )
@@ -178,7 +178,8 @@ def _search_home(cell: pa.Table, cuts: Cuts, k: int, slack: float) -> pa.Table:
 def _search_away(visitors: pa.Table, hosts: pa.Table, k: int) -> pa.Table:
     residents = pa.Table.from_struct_array(hosts["resident"].combine_chunks())
     owners, finds = _nearest_residents(visitors, visitors["radius"].to_numpy(), residents, k)
-    return pa.table([*visitors.select(["id", "label"]).take(owners).columns, *finds.columns], ["id", "label", *finds.schema.names])
+    finders = visitors.select(["id", "label"]).take(owners)
+    return pa.table([*finders.columns, *finds.columns], [*finders.column_names, *finds.column_names])
 
 
 def _nearest_residents(

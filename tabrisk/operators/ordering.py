@@ -10,8 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabrisk.functions import sql
-from tabrisk.runtime import materialize
+from tabrisk.functions.scalars import constant
+from tabrisk.runtime import checkpoint
 
 RANGE = "_range"
 
@@ -25,7 +25,7 @@ def with_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def fixed_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Like ``with_ranges``, but stored, so that every later pass sees the same borders."""
-    return materialize(with_ranges(rows, order))
+    return checkpoint(with_ranges(rows, order))
 
 
 def running_totals(
@@ -38,7 +38,7 @@ def running_totals(
     for name, amount in amounts.items():
         totals = {summary[RANGE]: summary[name] or 0 for summary in summaries}
         offsets = list(accumulate((totals.get(at, 0) for at in range(max(totals, default=0) + 1)), initial=0))
-        columns[name] = _by_range(offsets) + F.sum(amount).over(so_far)
+        columns[name] = _by_range(offsets, "bigint") + F.sum(amount).over(so_far)
         grand_totals[name] = offsets[-1]
     return ranged.withColumns(columns), grand_totals
 
@@ -51,17 +51,15 @@ def with_following(ranged: DataFrame, order: Order, names: Mapping[str, str]) ->
     columns = {}
     for new_name, name in names.items():
         after = {this[RANGE]: following[name] for this, following in zip(firsts, firsts[1:])}
-        across_border = _by_range([after.get(at) for at in range(max(after, default=0) + 1)])
+        by_range = [after.get(at) for at in range(max(after, default=0) + 1)]
+        across_border = _by_range(by_range, ranged.schema[name].dataType.simpleString())
         ends_range = F.lead(F.lit(1)).over(inside).isNull()
-        columns[new_name] = F.when(ends_range, across_border.cast(ranged.schema[name].dataType)).otherwise(
-            F.lead(name).over(inside)
-        )
+        columns[new_name] = F.when(ends_range, across_border).otherwise(F.lead(name).over(inside))
     return ranged.withColumns(columns)
 
 
-def _by_range(values: Sequence[float | None]) -> Column:
-    entries = ("NULL" if value is None else sql.number(value) for value in values)
-    return F.expr(f"get({sql.array(entries)}, {RANGE})")
+def _by_range(values: Sequence[float | None], value_type: str) -> Column:
+    return F.get(constant(values, f"array<{value_type}>"), RANGE)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:

@@ -15,7 +15,7 @@ from tabrisk.operators.lookup import ENTRY_BYTES, LookupTable, broadcast_if_smal
 from tabrisk.operators.neighbors import nearest_neighbors
 from tabrisk.operators.ordering import number_rows
 from tabrisk.operators.quantiles import as_fraction
-from tabrisk.runtime import concurrently, materialize
+from tabrisk.runtime import checkpoint, concurrently
 
 SYNTHESIS_NEIGHBORS = 5
 CLEANING_NEIGHBORS = 3
@@ -23,6 +23,8 @@ CLEANING_NEIGHBORS = 3
 # For a whole model matrix, where exact search would visit many cells for the sake of a few neighbours.
 WIDE_SEARCH_SLACK = 1.0
 
+_SYNTHETIC_SCHEMA = "synthetic_no long, base_id long, neighbor_id long, gap double, point array<double>"
+
 
 def synthesize(points: DataFrame, ratio: float, seed: int = DEFAULT_SEED, slack: float = 0.0) -> DataFrame:
     """Enough new positives to bring positives up to ``ratio`` times the negatives.
@@ -36,7 +38,7 @@ def synthesize(points: DataFrame, ratio: float, seed: int = DEFAULT_SEED, slack:
     n_new = math.floor(as_fraction(ratio) * n_negative - n_positive)
     spark = points.sparkSession
     if n_new <= 0 or n_positive < 2:
-        return small_table(spark, [], "synthetic_no long, base_id long, neighbor_id long, gap double, point array<double>")
+        return small_table(spark, [], _SYNTHETIC_SCHEMA)
 
     positives = points.where("label = 1")
     neighbors, (places, _) = concurrently(
@@ -55,7 +57,7 @@ def synthesize(points: DataFrame, ratio: float, seed: int = DEFAULT_SEED, slack:
         uniform_index("id", n_pairs, "synthetic pair", seed).alias("pair_no"),
         uniform("id", "synthetic gap", seed).alias("gap"),
     )
-    drawn = materialize(draws.join(broadcast_if_small(pairs, n_pairs), "pair_no"))
+    drawn = checkpoint(draws.join(broadcast_if_small(pairs, n_pairs), "pair_no"))
     located = LookupTable(positives.selectExpr("id AS entry", "point AS value"), n_positive * (8 * width + ENTRY_BYTES))
     ends = look_up(drawn, "synthetic_no", {end: (F.col(f"{end}_id"), located) for end in ("base", "neighbor")})
     between = F.zip_with("base", "neighbor", lambda base, neighbor: base + F.col("gap") * (neighbor - base))
@@ -84,7 +86,7 @@ def oversample_and_clean(
     """
     made, last_id = concurrently(
         points.sparkSession,
-        lambda: materialize(synthesize(points, ratio, seed, slack)),
+        lambda: checkpoint(synthesize(points, ratio, seed, slack)),
         lambda: points.agg(F.max("id")).collect()[0][0] or 0,
     )
     real = points.selectExpr("*", "false AS is_synthetic", "id AS row_no")

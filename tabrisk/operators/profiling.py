@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions import sql
-from tabrisk.functions.scalars import lookup
+from tabrisk.functions.scalars import constant
+from tabrisk.operators.batches import stack_numbers
 from tabrisk.operators.frames import column, small_table, text_at, to_long
 from tabrisk.operators.imputation import means
 from tabrisk.operators.ordering import top_places
@@ -37,11 +38,10 @@ _SAMPLE_STD = "stddev_samp(x) * int(min(x) < max(x))"
 def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each feature."""
     found = exact_quantiles(rows, dict.fromkeys(features, [0.25, 0.5, 0.75]))
-    quartiles = sql.array(sql.array(map(sql.number, found[name])) for name in features)
-    moments = _per_feature(
-        rows, features, [], "count(x) AS n", "avg(x) AS mean", f"{_SAMPLE_STD} AS std", "min(x) AS low", "max(x) AS high"
-    )
-    return moments.selectExpr("*", f"{quartiles}[feature_no] AS quartiles").selectExpr(
+    quartiles = constant([found[name] for name in features], "array<array<double>>")[F.col("feature_no")]
+    aggregates = ["count(x) AS n", "avg(x) AS mean", f"{_SAMPLE_STD} AS std", "min(x) AS low", "max(x) AS high"]
+    moments = _per_feature(rows, features, [], *aggregates)
+    return moments.withColumn("quartiles", quartiles).selectExpr(
         "feature",
         "coalesce(n, 0) AS n_values",
         "mean AS mean_value",
@@ -61,7 +61,8 @@ def missing_profile(rows: DataFrame, features: Sequence[str], n_top: int = 15) -
         rows.selectExpr("count(*) AS n_rows", f"{counts} AS counts")
         .selectExpr("n_rows", "posexplode(counts) AS (feature_no, n_missing)")
         .where("n_missing > 0")
-        .select(text_at(features, "feature_no").alias("feature"), "n_missing", F.expr("n_missing / n_rows AS missing_share"))
+        .withColumn("feature", text_at(features, "feature_no"))
+        .selectExpr("feature", "n_missing", "n_missing / n_rows AS missing_share")
     )
     ranked = top_places(gaps, [F.desc("n_missing"), "feature"], len(features))
     return ranked.withColumn("is_top", F.col("place") <= n_top)
@@ -122,7 +123,7 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     ``r`` is null if either feature is constant there. Each task sends one row per pair through the shuffle.
     """
     names = sorted(features)
-    centred = (f"{sql.as_double(name)} - {sql.number(mean or 0.0)}" for name, mean in means(rows, names).items())
+    centred = (f"{sql.as_double(name)} - {sql.number(mean or 0.0)}" for name, (mean,) in means(rows, names).items())
     sums = (
         rows.selectExpr(*(f"{value} AS x{position}" for position, value in enumerate(centred)))
         .mapInArrow(_pair_sums, "a int, b int, " + ", ".join(f"{name} double" for name in _PAIR_SUMS))
@@ -161,11 +162,11 @@ def class_balance(rows: DataFrame, label: str, class_names: Mapping[int, str]) -
     """``n_rows`` and ``share`` of each named class that occurs. Other labels are left out."""
     counts = rows.agg(F.array(*(F.count_if(column(label) == value) for value in class_names)).alias("counts"))
     total = " + ".join(f"counts[{position}]" for position in range(len(class_names)))
-    names = dict(enumerate(class_names.values()))
+    class_name = text_at(list(class_names.values()), "class_no").alias("class_name")
     return (
         counts.selectExpr(f"{total} AS total", "posexplode(counts) AS (class_no, n_rows)")
         .where("n_rows > 0")
-        .select(lookup(F.col("class_no"), names).alias("class_name"), "n_rows", F.expr("n_rows / total AS share"))
+        .select(class_name, "n_rows", F.expr("n_rows / total AS share"))
     )
 
 
@@ -183,13 +184,14 @@ def histograms(rows: DataFrame, wanted: Mapping[str, Histogram]) -> DataFrame:
     layouts = []
     for spec, (first, last) in zip(wanted.values(), _trimmed_extremes(rows, list(wanted.values()))):
         low, high = (first - 0.5, last + 0.5) if first is not None and first == last else (first, last)
-        layouts.append(sql.numbers_struct(first=first, last=last, low=low, high=high, n_bins=spec.n_bins))
-    layout = f"inline(array({sql.array(layouts)}[feature_no]))"
+        layouts.append({"first": first, "last": last, "low": low, "high": high, "n_bins": spec.n_bins})
+    layout_type = "struct<first double, last double, low double, high double, n_bins int>"
+    layout = F.inline(F.array(constant(layouts, f"array<{layout_type}>")[F.col("feature_no")]))
     # The nudge keeps a value that lies on an edge from dropping a bin through rounding.
     bin_no = f"int(least(floor(n_bins * (feature_value - low) / (high - low) + 5e-{DECIMALS + 1}) + 1, n_bins))"
     counts = (
         to_long(rows, [], [spec.column for spec in wanted.values()])
-        .selectExpr("feature_no", "feature_value", layout)
+        .select("feature_no", "feature_value", layout)
         .where("feature_value >= first AND feature_value <= last")
         .groupBy("feature_no", F.expr(f"{bin_no} AS bin_no"))
         .count()
@@ -197,7 +199,7 @@ def histograms(rows: DataFrame, wanted: Mapping[str, Histogram]) -> DataFrame:
     every_bin = [(no, name, at + 1) for no, (name, spec) in enumerate(wanted.items()) for at in range(spec.n_bins)]
     return (
         small_table(rows.sparkSession, every_bin, "feature_no int, histogram string, bin_no int")
-        .selectExpr("*", layout)
+        .select("*", layout)
         .where("first IS NOT NULL")
         .join(counts, ["feature_no", "bin_no"], "left")
         .selectExpr(
@@ -212,7 +214,7 @@ def histograms(rows: DataFrame, wanted: Mapping[str, Histogram]) -> DataFrame:
 
 def _trimmed_extremes(rows: DataFrame, specs: Sequence[Histogram]) -> list[tuple[float | None, float | None]]:
     """The smallest and largest value that trimming leaves: those at the first and last rank inside the quantiles."""
-    ranked = RankedValues.of_columns(rows, [spec.column for spec in specs])
+    ranked = RankedValues(stack_numbers(rows, [spec.column for spec in specs]))
     ranks = {}
     for series, spec in enumerate(specs):
         first = math.ceil(quantile_position(spec.lower_quantile, ranked.count(series)))

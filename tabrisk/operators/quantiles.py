@@ -7,7 +7,7 @@ size. Repeated values cost nothing extra. A hundred thousand rows take two passe
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -15,8 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions import sql
-from tabrisk.operators.frames import to_long
+from tabrisk.functions.scalars import constant
+from tabrisk.operators.batches import stack_numbers, unstack
+from tabrisk.operators.frames import small_table
 
 FAN_OUT = 4096
 
@@ -68,11 +69,6 @@ class RankedValues:
         self._values = values.where("value IS NOT NULL")
         self._coarse = _histograms(self._values.selectExpr("series AS part", f"{_LOG_BUCKET} AS bucket", "value"))
 
-    @classmethod
-    def of_columns(cls, rows: DataFrame, names: Iterable[str]) -> "RankedValues":
-        """The columns as doubles, numbered as series in the given order."""
-        return cls(rows.selectExpr(f"posexplode({sql.array(map(sql.as_double, names))}) AS (series, value)"))
-
     def count(self, series: int) -> int:
         """The number of non-null values in a series."""
         return int(self._coarse[series].ends[-1]) if series in self._coarse else 0
@@ -87,13 +83,14 @@ class RankedValues:
         return {(series, rank): bucket.value_at(rank) for (series, rank), bucket in buckets.items()}
 
     def _look_inside(self, buckets: Sequence[_Bucket]) -> dict[_Bucket, _Histogram]:
-        by_series: list[list[str]] = [[] for _ in range(max(self._coarse) + 1)]
+        by_series: list[list[dict]] = [[] for _ in range(max(self._coarse) + 1)]
         for part, bucket in enumerate(buckets):
-            bounds = sql.numbers_struct(part=part, low=bucket.low, high=bucket.high, n_rows=bucket.n_rows)
-            by_series[bucket.series].append(bounds)
+            by_series[bucket.series].append({"part": part, **bucket._asdict()})
+        number = self._values.schema["value"].dataType.simpleString()
+        bounds = constant(by_series, f"array<array<struct<part int, low {number}, high {number}, n_rows bigint>>>")
         finer = f"IF(n_rows <= {FAN_OUT}, value, floor((value - low) / (high - low) * {FAN_OUT}))"
         histograms = _histograms(
-            self._values.selectExpr("value", f"inline({sql.array(map(sql.array, by_series))}[series])")
+            self._values.select("value", F.inline(bounds[F.col("series")]))
             .where("value >= low AND value <= high")
             .selectExpr("part", f"{finer} AS bucket", "value")
         )
@@ -122,31 +119,36 @@ def quantile_position(share: Share, n_values: int) -> Fraction:
     return as_fraction(share) * (n_values - 1)
 
 
-def exact_quantiles(rows: DataFrame, shares: Mapping[str, Sequence[Share]]) -> dict[str, list[float | None]]:
-    """Linearly interpolated quantiles of each column's non-null values; ``None`` for a column without any."""
+def batch_quantiles(
+    rows: DataFrame, shares: Mapping[str, Sequence[Share]], n_batches: int
+) -> dict[str, list[list[float | None]]]:
+    """Per column and batch, linearly interpolated quantiles of the non-null values; ``None`` without any."""
     if not shares:
         return {}
-    ranked = RankedValues.of_columns(rows, shares)
+    ranked = RankedValues(stack_numbers(rows, list(shares), n_batches))
+    by_series = [wanted for wanted in shares.values() for _ in range(n_batches)]
     positions = {
         series: [quantile_position(share, ranked.count(series)) for share in wanted]
-        for series, wanted in enumerate(shares.values())
-        if ranked.count(series)
+        for series, wanted in enumerate(by_series)
     }
     values = ranked.at(
         (series, neighbor(position))
-        for series, wanted in positions.items()
-        for position in wanted
+        for series in filter(ranked.count, positions)
+        for position in positions[series]
         for neighbor in (math.floor, math.ceil)
     )
 
-    def interpolate(series: int, position: Fraction) -> float:
-        below, above = values[series, math.floor(position)], values[series, math.ceil(position)]
+    def interpolate(series: int, position: Fraction) -> float | None:
+        below, above = values.get((series, math.floor(position))), values.get((series, math.ceil(position)))
         return below if below == above else below + (above - below) * float(position % 1)
 
-    return {
-        name: [interpolate(series, at) for at in positions[series]] if series in positions else [None] * len(wanted)
-        for series, (name, wanted) in enumerate(shares.items())
-    }
+    found = {series: [interpolate(series, position) for position in wanted] for series, wanted in positions.items()}
+    return unstack(found, list(shares), n_batches)
+
+
+def exact_quantiles(rows: DataFrame, shares: Mapping[str, Sequence[Share]]) -> dict[str, list[float | None]]:
+    """The wanted quantiles of each column over the whole table."""
+    return {name: found for name, (found,) in batch_quantiles(rows, shares, 1).items()}
 
 
 def exact_quantile(rows: DataFrame, name: str, share: Share) -> float | None:
@@ -159,14 +161,8 @@ def estimate_quantiles(rows: DataFrame, names: Sequence[str], shares: Sequence[f
 
     One row per column, also for one without values: ``feature``, ``n_values`` and the array ``estimates``.
     """
-    accuracy = math.ceil(2 / rank_error)
-    sketched = (
-        to_long(rows, [], names)
-        .groupBy("feature")
-        .agg(
-            F.count("feature_value").alias("n_values"),
-            F.percentile_approx("feature_value", [float(share) for share in shares], accuracy).alias("estimates"),
-        )
-    )
-    features = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("feature"))
-    return features.join(sketched, "feature", "left").fillna({"n_values": 0})
+    estimates = F.percentile_approx("value", [float(share) for share in shares], math.ceil(2 / rank_error))
+    by_column = stack_numbers(rows, names).groupBy("series")
+    sketched = by_column.agg(F.count("value").alias("n_values"), estimates.alias("estimates"))
+    features = small_table(rows.sparkSession, enumerate(names), "series int, feature string")
+    return features.join(sketched, "series", "left").drop("series").fillna({"n_values": 0})

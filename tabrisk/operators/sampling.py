@@ -2,18 +2,21 @@
 
 Keys are put in a repeatable random order by a hash. Instead of ranking the rows, which would sort the table, the
 hash values at the wanted ranks are looked up first; assigning a row is then a comparison in the task that reads
-it. Keys must be unique, labels 0 or 1, and the input cheap to scan a few times.
+it. Keys must be unique within a batch, labels 0 or 1, and the input cheap to scan a few times.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.draws import DEFAULT_SEED, shuffled
+from tabrisk.functions.scalars import constant
+from tabrisk.operators.batches import batch_number
 from tabrisk.operators.frames import column
 from tabrisk.operators.ordering import first_rows
 from tabrisk.operators.quantiles import RankedValues, as_fraction
@@ -22,28 +25,66 @@ CLASSES = (0, 1)
 TRAIN, VALIDATION = "train", "validation"
 
 
+class ClassSizes(NamedTuple):
+    """How many rows have label 0 and label 1."""
+
+    n_negative: int
+    n_positive: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str) -> "ClassSizes":
+        """Count the classes."""
+        return cls(*rows.agg(*(F.count_if(column(label) == value) for value in CLASSES)).collect()[0])
+
+    @classmethod
+    def together(cls, parts: Iterable["ClassSizes"]) -> "ClassSizes":
+        """The sizes of several disjoint sets of rows."""
+        return cls(*map(sum, zip(*parts)))
+
+    @property
+    def total(self) -> int:
+        """The rows of both classes."""
+        return self.n_negative + self.n_positive
+
+    @property
+    def positive_rate(self) -> float | None:
+        """The share of rows with label 1, if there are any rows."""
+        return self.n_positive / self.total if self.total else None
+
+    def require_both(self) -> None:
+        """Fail if a class has no rows."""
+        if not (self.n_negative and self.n_positive):
+            raise ValueError(f"Both classes are needed, but got {self.n_positive} positive of {self.total} rows")
+
+    def balanced_weight(self, label: str) -> Column:
+        """The row weight that gives each class half of the total, which equals the row count."""
+        self.require_both()
+        half = self.total / 2
+        return F.when(column(label) == 1, half / self.n_positive).otherwise(half / self.n_negative)
+
+
 class _ShuffledClasses:
-    """The rows of each class in a random order."""
+    """The rows of each batch and class in a random order."""
 
-    def __init__(self, rows: DataFrame, key: str, label: str, purpose: str, seed: int):
-        self._label = column(label)
+    def __init__(self, rows: DataFrame, key: str, label: str, purpose: str, seed: int, n_batches: int = 1):
         self._draw = shuffled(column(key), purpose, seed)
-        usable = self._label.isin(*CLASSES) & column(key).isNotNull()
-        series = F.when(usable, self._label.cast("int")).otherwise(len(CLASSES))
+        self._series = 2 * F.expr(batch_number(n_batches)) + column(label).cast("int")
+        usable = column(label).isin(*CLASSES) & column(key).isNotNull()
+        series = F.when(usable, self._series).otherwise(2 * n_batches)
         self._ranked = RankedValues(rows.select(series.alias("series"), self._draw.alias("value")))
-        if unusable := self._ranked.count(len(CLASSES)):
+        count = self._ranked.count
+        if unusable := count(2 * n_batches):
             raise ValueError(f"{unusable} row(s) have no {key}, or a {label} that is neither 0 nor 1")
-        self.sizes = [self._ranked.count(label_value) for label_value in CLASSES]
+        self.sizes = [ClassSizes(count(2 * batch), count(2 * batch + 1)) for batch in range(n_batches)]
 
-    def deal(self, pile_sizes: Mapping[int, Sequence[int]]) -> Column:
-        """Each row's pile number, when each class fills piles of the given sizes in turn, and then one more."""
-        ends = {label: list(accumulate(sizes)) for label, sizes in pile_sizes.items()}
-        openers = self._ranked.at((label, end) for label in ends for end in ends[label] if end < self.sizes[label])
-        piles = []
-        for label in CLASSES:
-            reached = (self._draw >= openers[label, end] for end in ends[label] if end < self.sizes[label])
-            piles.append(sum((opener.cast("int") for opener in reached), F.lit(0)))
-        return F.when(self._label == 1, piles[1]).otherwise(piles[0])
+    def deal(self, piles: Sequence[Sequence[ClassSizes]]) -> Column:
+        """Each row's pile number, when every batch fills its ``piles`` in turn and leaves the rest in one more."""
+        ends = [list(accumulate(class_piles)) for batch_piles in piles for class_piles in zip(*batch_piles)]
+        ranks = [[(at, end) for end in ends[at] if end < self._ranked.count(at)] for at in range(len(ends))]
+        draws = self._ranked.at(rank for series in ranks for rank in series)
+        openers = constant([[draws[rank] for rank in series] for series in ranks], "array<array<bigint>>")[self._series]
+        reached = (F.when(self._draw >= F.get(openers, pile), 1).otherwise(0) for pile in range(max(map(len, ranks))))
+        return sum(reached, F.lit(0))
 
 
 def choose_split(
@@ -56,12 +97,11 @@ def choose_split(
     if not 0 <= validation_share <= 1:
         raise ValueError(f"The validation share must lie from 0 to 1, not {validation_share}")
     classes = _ShuffledClasses(rows, key, label, "split", seed)
-    total = sum(classes.sizes)
-    places = math.ceil(as_fraction(validation_share) * total)
-    quotas, remainders = map(list, zip(*(divmod(places * size, total or 1) for size in classes.sizes)))
+    (sizes,) = classes.sizes
+    places = math.ceil(as_fraction(validation_share) * sizes.total)
+    quotas, remainders = map(list, zip(*(divmod(places * size, sizes.total or 1) for size in sizes)))
     quotas[remainders.index(max(remainders))] += places - sum(quotas)
-    pile = classes.deal({label_value: [quotas[label_value]] for label_value in CLASSES})
-    return F.when(pile == 0, VALIDATION).otherwise(TRAIN)
+    return F.when(classes.deal([[ClassSizes(*quotas)]]) == 0, VALIDATION).otherwise(TRAIN)
 
 
 def stratified_split(
@@ -73,26 +113,38 @@ def stratified_split(
 
 @dataclass(frozen=True)
 class Folds:
-    """Each row's fold as an expression of its key and label, and ``sizes[label][fold]``."""
+    """Each row's fold as an expression of its key, label and batch, and ``sizes[batch][fold]``."""
 
     number: Column
-    sizes: list[list[int]]
+    sizes: Sequence[Sequence[ClassSizes]]
+
+    @property
+    def n_batches(self) -> int:
+        """How many batches were dealt."""
+        return len(self.sizes)
 
 
 def deal_folds(
-    rows: DataFrame, key: str, label: str, n_folds: int = 5, seed: int = DEFAULT_SEED, purpose: str = "folds"
+    rows: DataFrame,
+    key: str,
+    label: str,
+    n_folds: int = 5,
+    seed: int = DEFAULT_SEED,
+    n_batches: int = 1,
+    purpose: str = "folds",
 ) -> Folds:
     """Folds whose sizes differ by at most one, within each class and in total."""
     if n_folds < 2:
         raise ValueError(f"At least two folds are needed, not {n_folds}")
-    classes = _ShuffledClasses(rows, key, label, purpose, seed)
-    sizes, first_spare = [], 0
-    for size in classes.sizes:
-        even, spare = divmod(size, n_folds)
-        # The second class's spare rows start where the first one's ended, which levels the totals.
-        sizes.append([even + ((fold - first_spare) % n_folds < spare) for fold in range(n_folds)])
-        first_spare += spare
-    return Folds(classes.deal(dict(zip(CLASSES, sizes))), sizes)
+    classes = _ShuffledClasses(rows, key, label, purpose, seed, n_batches)
+    sizes = [_fold_sizes(batch_sizes, n_folds) for batch_sizes in classes.sizes]
+    return Folds(classes.deal(sizes), sizes)
+
+
+def _fold_sizes(sizes: ClassSizes, n_folds: int) -> list[ClassSizes]:
+    """What each fold gets when the negatives, and after them the positives, are dealt out one by one."""
+    negatives, totals = ([len(range(fold, n, n_folds)) for fold in range(n_folds)] for n in accumulate(sizes))
+    return [ClassSizes(negative, total - negative) for negative, total in zip(negatives, totals)]
 
 
 def stratified_folds(rows: DataFrame, key: str, label: str, n_folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -100,52 +152,28 @@ def stratified_folds(rows: DataFrame, key: str, label: str, n_folds: int = 5, se
     return rows.withColumn("fold", deal_folds(rows, key, label, n_folds, seed).number)
 
 
-@dataclass(frozen=True)
-class ClassSizes:
-    """How many rows have label 0 and label 1."""
-
-    n_negative: int
-    n_positive: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, label: str) -> "ClassSizes":
-        """Count the classes."""
-        return cls(*rows.agg(*(F.count_if(column(label) == value) for value in CLASSES)).collect()[0])
-
-    @property
-    def total(self) -> int:
-        """The rows of both classes."""
-        return self.n_negative + self.n_positive
-
-    def require_both(self) -> None:
-        """Fail if a class has no rows."""
-        if not (self.n_negative and self.n_positive):
-            raise ValueError(f"Both classes are needed, but got {self.n_positive} positive of {self.total} rows")
-
-    def balanced_weight(self, label: str) -> Column:
-        """The row weight that gives each class half of the total, which equals the row count."""
-        self.require_both()
-        half = self.total / 2
-        return F.when(column(label) == 1, half / self.n_positive).otherwise(half / self.n_negative)
+def choose_undersample(
+    rows: DataFrame, key: str, label: str, ratio: float, seed: int = DEFAULT_SEED, n_batches: int = 1
+) -> tuple[Column, list[ClassSizes]]:
+    """Whether each row is kept so that positives are ``ratio`` times the negatives, and each batch's kept sizes."""
+    classes = _ShuffledClasses(rows, key, label, "undersampling", seed, n_batches)
+    kept = [undersampled_sizes(sizes, ratio) for sizes in classes.sizes]
+    return classes.deal([[sizes] for sizes in kept]) == 0, kept
 
 
-def choose_undersample(
-    rows: DataFrame, key: str, label: str, ratio: float, seed: int = DEFAULT_SEED
-) -> tuple[Column, ClassSizes]:
-    """Whether each row is kept so that positives are ``ratio`` times the negatives, and the sizes that result."""
-    classes = _ShuffledClasses(rows, key, label, "undersampling", seed)
-    n_negative, n_positive = classes.sizes
-    quota = math.floor(n_positive / as_fraction(ratio))
-    if n_positive == 0:
-        raise ValueError(f"Cannot undersample: no row has {label} 1")
-    if quota > n_negative:
-        raise ValueError(f"Cannot undersample to {ratio}: that takes {quota} rows with {label} 0, not {n_negative}")
-    return classes.deal({0: [quota], 1: []}) == 0, ClassSizes(quota, n_positive)
+def undersampled_sizes(sizes: ClassSizes, ratio: float) -> ClassSizes:
+    """All positives and as many negatives as the ratio allows; an error if there are too few of either."""
+    if sizes.n_positive == 0:
+        raise ValueError("Cannot undersample: no row has label 1")
+    quota = math.floor(sizes.n_positive / as_fraction(ratio))
+    if quota > sizes.n_negative:
+        raise ValueError(f"Cannot undersample to {ratio}: that takes {quota} rows with label 0, not {sizes.n_negative}")
+    return ClassSizes(quota, sizes.n_positive)
 
 
 def undersample(rows: DataFrame, key: str, label: str, ratio: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``kept``, true for all positives and a random share of negatives, and the kept rows' ``class_weight``."""
-    kept, sizes = choose_undersample(rows, key, label, ratio, seed)
+    kept, (sizes,) = choose_undersample(rows, key, label, ratio, seed)
     return rows.withColumns({"kept": kept, "class_weight": sizes.balanced_weight(label)})
 
 

@@ -1,28 +1,28 @@
-"""Error analysis: which training applicants a stored model gets wrong, and why."""
+"""Error analysis: which training applicants a model gets wrong, and why."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.draws import DEFAULT_SEED
 from tabrisk.functions.scalars import lookup
+from tabrisk.models.risk_model import RiskModel
 from tabrisk.operators.ordering import first_rows
 from tabrisk.operators.sampling import sample_rows
 from tabrisk.plans.profile import with_analysis_names
 from tabrisk.plans.workspace import Workspace
-from tabrisk.runtime import materialize
+from tabrisk.runtime import checkpoint
 
 SAMPLE_ROWS = 5
 
 
-def diagnose_errors(workspace: Workspace, model_name: str, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
-    """Score the whole training split and write the findings under ``reports/<model name>``.
+def diagnose_errors(workspace: Workspace, model: RiskModel, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
+    """Score the training split with a model fitted on it, and write the findings under ``reports/errors``.
 
     ``wrong_rows`` holds every misjudged applicant with all features and readable labels, ``wrong_sample`` a
     few of them, and ``first_wrong_explained`` the contribution of each feature for the one with the lowest id.
     """
-    model = workspace.load_model(model_name).model
     key, label = model.key, model.label
-    scored = materialize(model.score(workspace.load_training_table().train))
+    scored = checkpoint(model.score(workspace.load_training_table().train, frozen=True))
     wrong = scored.where(F.col("prediction") != F.col(label))
     class_names = {0: f"Not {label.upper()}", 1: label.capitalize()}
     readable = with_analysis_names(
@@ -31,14 +31,15 @@ def diagnose_errors(workspace: Workspace, model_name: str, seed: int = DEFAULT_S
             "score",
             lookup(F.col(label), class_names).alias("actual"),
             lookup(F.col("prediction"), class_names).alias("predicted"),
-            *model.preparation.encoder.features,
+            *model.features,
         )
     )
-    reports = {
-        "training_scores": scored.select(key, label, "score", "prediction"),
-        "wrong_rows": readable,
-        "wrong_sample": sample_rows(readable, key, SAMPLE_ROWS, seed),
+    builders = {
+        "training_scores": lambda: scored.select(key, label, "score", "prediction"),
+        "wrong_rows": lambda: readable,
+        "wrong_sample": lambda: sample_rows(readable, key, SAMPLE_ROWS, seed),
     }
     if model.is_explainable:
-        reports["first_wrong_explained"] = model.classifier.explain(first_rows(wrong.drop("prediction"), [key], 1), key)
-    return workspace.write_reports(model_name, reports)
+        first_wrong = first_rows(wrong.drop("score", "prediction"), [key], 1)
+        builders["first_wrong_explained"] = lambda: model.explain(first_wrong)
+    return workspace.build_reports("errors", builders)

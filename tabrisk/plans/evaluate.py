@@ -9,9 +9,9 @@ from tabrisk.models.search import SearchResult
 from tabrisk.models.settings import Settings
 from tabrisk.operators import metrics
 from tabrisk.operators.frames import small_table
-from tabrisk.plans.train import tune_models
+from tabrisk.plans.train import tune_for_validation
 from tabrisk.plans.workspace import TrainingTable, Workspace
-from tabrisk.runtime import for_each, materialize
+from tabrisk.runtime import concurrently
 
 
 def evaluate_model(workspace: Workspace, kind: str, settings: Settings = SHIPPED) -> dict[str, DataFrame]:
@@ -21,29 +21,27 @@ def evaluate_model(workspace: Workspace, kind: str, settings: Settings = SHIPPED
     get no curves, and only tree models get feature importance.
     """
     table, label = workspace.load_training_table(), settings.label
-    tuned = tune_models(workspace, [kind], settings)[kind]
-    model = tuned.model
-    matrix = materialize(model.preparation.matrix(table.validation))
+    tuned, matrix = tune_for_validation(workspace, [kind], settings)
+    model, search = tuned[kind].model, tuned[kind].search
     scored = model.score_matrix(matrix).select(settings.key, label, "score", "prediction")
-    written = workspace.write_reports(kind, {"validation_scores": scored})
-    scores = written["validation_scores"]
+    scores = workspace.report(kind, "validation_scores").replace(scored)
 
-    builders: dict[str, Callable[[], DataFrame]] = {"summary": lambda: _summary(table, scores, tuned.search, settings)}
+    builders: dict[str, Callable[[], DataFrame]] = {"summary": lambda: _summary(table, scores, search, settings)}
     if kind not in settings.baselines:
         builders["confusion_matrix"] = lambda: metrics.confusion_matrix(scores, label, settings.threshold)
         builders["roc_curve"] = lambda: metrics.roc_curve(scores, label)
         builders["pr_curve"] = lambda: metrics.pr_curve(scores, label)
     if model.is_explainable:
-        builders["feature_importance"] = lambda: model.classifier.feature_importance(matrix)
-    return written | workspace.write_reports(kind, for_each(workspace.spark, builders, lambda name: builders[name]()))
+        builders["feature_importance"] = lambda: model.feature_importance(matrix)
+    return {"validation_scores": scores, **workspace.build_reports(kind, builders)}
 
 
 def _summary(table: TrainingTable, scores: DataFrame, search: SearchResult | None, settings: Settings) -> DataFrame:
-    (held_out,) = metrics.classification_metrics(scores, settings.label, threshold=settings.threshold).collect()
-    folds = search.best.asDict() if search else {}
-    sizes = table.train.count(), table.validation.count()
+    judged = metrics.classification_metrics(scores, settings.label, threshold=settings.threshold)
+    (held_out,), *sizes = concurrently(scores.sparkSession, judged.collect, table.train.count, table.validation.count)
+    best = search.best.asDict() if search else {}
     return small_table(
         scores.sparkSession,
-        [(name, folds.get(f"{name}_mean"), folds.get(f"{name}_std"), held_out[name], *sizes) for name in metrics.METRICS],
+        [(name, best.get(f"{name}_mean"), best.get(f"{name}_std"), held_out[name], *sizes) for name in metrics.METRICS],
         "metric string, cv_mean double, cv_std double, validation_value double, n_train long, n_validation long",
     )

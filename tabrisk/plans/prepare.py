@@ -2,42 +2,42 @@
 
 import logging
 
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from tabrisk.credit.features import enrich
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.preparation import recode_label
 from tabrisk.models.settings import Settings
-from tabrisk.operators.audit import remove_copies
+from tabrisk.operators.frames import keep_columns
 from tabrisk.operators.sampling import choose_split
 from tabrisk.plans.workspace import TrainingTable, Workspace
-from tabrisk.runtime import concurrently, materialize_measured
+from tabrisk.runtime import checkpoint, concurrently
 from tabrisk.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
 
 def prepare_training_table(inputs: Inputs, workspace: Workspace, settings: Settings = SHIPPED) -> TrainingTable:
-    """Remove copies, enrich, split and store the applications, replacing any earlier training table.
+    """Remove exact copies, enrich, split and store the applications, replacing any earlier training table.
 
-    Copies go and the split is chosen before the histories are joined, so the wide rows are computed once.
-    The manifest records ``n_rows`` and ``copies_removed``.
+    The split is chosen from keys and labels alone, so the wide rows are computed and written once. How many
+    copies went is logged, and can be had later from ``TrainingTable.copies_removed``.
     """
-    applications = inputs.read("applications", repeatedly=True)
-    distinct, counts = materialize_measured(
-        remove_copies(applications), n_rows=F.count("*"), copies_removed=F.expr("coalesce(sum(copies_removed), 0)")
-    )
-    log.info("Removed %(copies_removed)d repeated applications; %(n_rows)d remain", counts)
-    applicants = recode_label(distinct.drop("copies_removed"), settings)
-    enriched, split = concurrently(
-        inputs.spark,
-        lambda: enrich(inputs, applications, applicants),
-        lambda: choose_split(applicants, settings.key, settings.label, settings.validation_share, settings.seed),
+    applications = recode_label(inputs.read("applications", repeatedly=True), settings)
+
+    def split() -> Column:
+        labels = checkpoint(keep_columns(applications, [settings.key, settings.label]).distinct())
+        return choose_split(labels, settings.key, settings.label, settings.validation_share, settings.seed)
+
+    enriched, side, n_delivered = concurrently(
+        inputs.spark, lambda: enrich(inputs, applications, applications.distinct()), split, applications.count
     )
     workspace.training_output.replace(
-        enriched.rows.withColumn("split", split),
+        enriched.rows.withColumn("split", side),
         partition_by=["split"],
         typical_days_employed=enriched.typical_days_employed,
-        **counts,
+        n_delivered=n_delivered,
     )
-    return workspace.load_training_table()
+    table = workspace.load_training_table()
+    log.info("Removed %d repeated applications of %d", table.copies_removed(), n_delivered)
+    return table

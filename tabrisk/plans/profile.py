@@ -14,7 +14,7 @@ from tabrisk.operators.frames import union_all
 from tabrisk.operators.ordering import first_rows
 from tabrisk.operators.profiling import Histogram
 from tabrisk.plans.workspace import Workspace
-from tabrisk.runtime import concurrently, for_each, materialize
+from tabrisk.runtime import concurrently
 
 CLASS_NAMES = {1: "Default", 0: "Repaid"}
 PREVIEW_ROWS = 5
@@ -41,8 +41,9 @@ def with_analysis_names(matrix: DataFrame) -> DataFrame:
 
 
 def analysis_matrix(enriched: DataFrame, settings: Settings = SHIPPED) -> DataFrame:
-    """The model matrix of a table, cleaned and encoded from the table itself and stored for several passes."""
-    return materialize(with_analysis_names(Preparation.fit(enriched, settings).matrix(enriched, frozen=True)))
+    """The model matrix of a table, cleaned and encoded from the table itself."""
+    _, matrix = Preparation.fit_transform(enriched, settings)
+    return with_analysis_names(matrix)
 
 
 def with_gaps(enriched: DataFrame, settings: Settings = SHIPPED) -> DataFrame:
@@ -65,9 +66,11 @@ def profile_training_table(
     workspace: Workspace, settings: Settings = SHIPPED, train_only: bool = False
 ) -> dict[str, DataFrame]:
     """Write all reports on the stored training table under ``reports/profile``, and return them by name."""
-    spark, table = workspace.spark, workspace.load_training_table()
+    table = workspace.load_training_table()
     enriched = table.train if train_only else table.rows.drop("split")
-    matrix, gappy = concurrently(spark, lambda: analysis_matrix(enriched, settings), lambda: with_gaps(enriched, settings))
+    matrix, gappy = concurrently(
+        workspace.spark, lambda: analysis_matrix(enriched, settings), lambda: with_gaps(enriched, settings)
+    )
     features = feature_columns(matrix, settings)
     histograms = {name: spec for name, spec in HISTOGRAMS.items() if spec.column in features}
     builders: dict[str, Callable[[], DataFrame]] = {
@@ -80,15 +83,15 @@ def profile_training_table(
         "class_balance": lambda: profiling.class_balance(enriched, settings.label, CLASS_NAMES),
         "feature_histograms": lambda: profiling.histograms(matrix, histograms),
     }
-    return workspace.write_reports("profile", for_each(spark, builders, lambda name: builders[name]()))
+    return workspace.build_reports("profile", builders)
 
 
 def all_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The figures of the seven reports in one table: ``report``, ``item``, ``detail`` and ``figure``."""
-    described = reports["describe_features"]
+    described, most_missing = reports["describe_features"], reports["missing_profile"].where("is_top")
     figures = {
         "describe_features": described.unpivot("feature", described.columns[1:], "detail", "figure"),
-        "missing_profile": reports["missing_profile"].where("is_top").selectExpr("feature", "'missing_share'", "missing_share"),
+        "missing_profile": most_missing.selectExpr("feature", "'missing_share'", "missing_share"),
         "missing_correlation": reports["missing_correlation"].select("feature_a", "feature_b", "r"),
         "strong_correlations": reports["strong_correlations"].select("feature_a", "feature_b", "r"),
         "label_correlation": reports["label_correlation"].selectExpr("feature", "'abs_r'", "abs_r"),

@@ -1,6 +1,6 @@
 """Scoring and explaining an unlabelled batch with a stored model."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.credit.features import APPLICANT, LABEL, enrich, enrich_like
@@ -10,13 +10,17 @@ from tabrisk.sources.csv import DIALECT, write_csv
 from tabrisk.sources.tables import Inputs
 
 
+def enrich_new_batch(inputs: Inputs) -> DataFrame:
+    """``new_applications`` enriched with their own typical tenure, and stored for the passes of cleaning."""
+    return materialize(enrich(inputs, inputs.read("new_applications", repeatedly=True)).rows)
+
+
 def new_batch_matrix(inputs: Inputs, stored: StoredModel, frozen: bool = False) -> DataFrame:
     """The model matrix of ``new_applications``, made with the batch's own statistics or the ``frozen`` ones."""
-    applications = inputs.read("new_applications", repeatedly=not frozen)
     if frozen:
-        enriched = enrich_like(inputs, applications, stored.typical_days_employed)
+        enriched = enrich_like(inputs, inputs.read("new_applications"), stored.typical_days_employed)
     else:
-        enriched = materialize(enrich(inputs, applications).rows)
+        enriched = enrich_new_batch(inputs)
     return stored.model.preparation.matrix(enriched, frozen=frozen)
 
 
@@ -27,11 +31,8 @@ def score_batch(inputs: Inputs, workspace: Workspace, model_name: str, frozen: b
     """
     stored = workspace.load_model(model_name)
     scored = stored.model.score_matrix(new_batch_matrix(inputs, stored, frozen))
-    written = Observation()
-    submission = scored.select(APPLICANT, F.col("score").alias(LABEL)).observe(written, F.count("*").alias("n_rows"))
     with workspace.submission_output(model_name).publish(made_from=stored.version) as version:
-        write_csv(submission, version.path)
-        version.notes.update(written.get)
+        write_csv(scored.select(APPLICANT, F.col("score").alias(LABEL)), version.path)
     return read_submission(workspace, model_name)
 
 
@@ -44,6 +45,4 @@ def read_submission(workspace: Workspace, model_name: str) -> DataFrame:
 def explain_batch(inputs: Inputs, workspace: Workspace, model_name: str, frozen: bool = False) -> DataFrame:
     """The contribution of every feature to every new applicant's score under a stored tree model."""
     stored = workspace.load_model(model_name)
-    if not stored.model.is_explainable:
-        raise ValueError(f"Only tree models can be explained, and {model_name!r} is a {stored.model.kind} model")
-    return stored.model.classifier.explain(new_batch_matrix(inputs, stored, frozen), APPLICANT)
+    return stored.model.explain(new_batch_matrix(inputs, stored, frozen))

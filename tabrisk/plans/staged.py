@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.settings import Settings
 from tabrisk.plans.prepare import prepare_training_table
-from tabrisk.plans.score import score_batch
+from tabrisk.plans.score import read_submission, score_batch
 from tabrisk.plans.train import train_model
 from tabrisk.plans.workspace import Workspace
 from tabrisk.sources.store import StoredOutput, Version
@@ -53,6 +53,18 @@ class StagedRun:
         source = self.finished(STAGES[STAGES.index(stage) - 1])
         return version if source and version.notes["made_from"] == source.name else None
 
+    def n_rows(self, stage: str) -> int | None:
+        """How many applicants a finished stage stored, trained on or scored."""
+        version = self.finished(stage)
+        if version is None:
+            return None
+        counts = {
+            "prepare": lambda: self.workspace.load_training_table().rows.count(),
+            "train": lambda: version.notes["n_rows"],
+            "score": lambda: read_submission(self.workspace, self.kind).count(),
+        }
+        return counts[stage]()
+
     def _output(self, stage: str) -> StoredOutput:
         return {
             "prepare": self.workspace.training_output,

@@ -2,21 +2,22 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.learners import MODEL_KINDS
 from tabrisk.models.linear import LogisticModel
+from tabrisk.models.preparation import clean_batch
 from tabrisk.models.risk_model import RiskModel
 from tabrisk.models.search import TunedModel, tune
 from tabrisk.models.settings import Settings
-from tabrisk.operators.frames import small_table
-from tabrisk.operators.metrics import METRICS, classification_metrics, leaderboard
+from tabrisk.operators.frames import small_table, union_all
+from tabrisk.operators.metrics import METRICS, compare_models, leaderboard
 from tabrisk.plans.workspace import Workspace
-from tabrisk.runtime import for_each, materialize
+from tabrisk.runtime import checkpoint, concurrently, for_each
 
 log = logging.getLogger(__name__)
 
@@ -45,23 +46,46 @@ def tune_models(workspace: Workspace, kinds: Sequence[str], settings: Settings =
     return tuned
 
 
+def tune_for_validation(
+    workspace: Workspace, kinds: Sequence[str], settings: Settings
+) -> tuple[dict[str, TunedModel], DataFrame]:
+    """``tune_models``, and the stored matrix of the validation rows under the encodings that the models share."""
+    tuned, cleaned = concurrently(
+        workspace.spark,
+        lambda: tune_models(workspace, kinds, settings),
+        lambda: clean_batch(workspace.load_training_table().validation, settings),
+    )
+    return tuned, checkpoint(tuned[kinds[0]].model.preparation.encoder.transform(cleaned))
+
+
 def select_model(workspace: Workspace, settings: Settings = SHIPPED, kinds: Sequence[str] = MODEL_KINDS) -> DataFrame:
     """Tune all kinds of model, rank them, and store the winner under its kind unless it is a baseline.
 
     A searched model is ranked by its cross-validation means, any other by its validation metrics. The
     leaderboard, which is returned, and every model's validation metrics go under ``reports/selection``.
     """
-    spark, table = workspace.spark, workspace.load_training_table()
-    tuned = tune_models(workspace, kinds, settings)
-    matrix = materialize(tuned[kinds[0]].model.preparation.matrix(table.validation))
-
-    def validate(kind: str) -> Row:
-        scored = tuned[kind].model.score_matrix(matrix)
-        return classification_metrics(scored, settings.label, threshold=settings.threshold).collect()[0]
-
-    validation = for_each(spark, kinds, validate)
+    tuned, matrix = tune_for_validation(workspace, kinds, settings)
+    scored = union_all(
+        tuned[kind].model.score_matrix(matrix).select(F.lit(kind).alias("model"), settings.label, "score")
+        for kind in kinds
+    )
+    held_out = compare_models(scored, settings.label, kinds, settings.threshold)
+    validation = workspace.report("selection", "validation_metrics").replace(held_out).collect()
+
+    ranked = _rank(workspace.spark, tuned, {row.model: row for row in validation}, settings)
+    places = sorted(ranked.collect(), key=lambda row: row.place)
+    winner = places[0]
+    log.info("By %s, the best model is %s and the worst %s", settings.primary_metric, winner.model, places[-1].model)
+    if not winner.is_baseline:
+        workspace.save_model(winner.model, tuned[winner.model].model, workspace.load_training_table())
+    board = ranked.selectExpr("* EXCEPT (is_best, is_worst)", "is_best AND NOT is_baseline AS is_stored")
+    return workspace.report("selection", "leaderboard").replace(board)
+
+
+def _rank(
+    spark: SparkSession, tuned: Mapping[str, TunedModel], validation: Mapping[str, Row], settings: Settings
+) -> DataFrame:
     metrics = [settings.primary_metric, *(metric for metric in METRICS if metric != settings.primary_metric)]
-    metric_columns = ", ".join(f"{metric} double" for metric in metrics)
 
     def entry(kind: str) -> tuple:
         search = tuned[kind].search
@@ -69,16 +93,6 @@ def select_model(workspace: Workspace, settings: Settings = SHIPPED, kinds: Sequ
         source = "cv" if search else "validation"
         return kind, kind in settings.baselines, source, *values, json.dumps(tuned[kind].model.parameters)
 
+    metric_columns = ", ".join(f"{metric} double" for metric in metrics)
     schema = f"model string, is_baseline boolean, metric_source string, {metric_columns}, params string"
-    ranked = leaderboard(small_table(spark, map(entry, kinds), schema), len(kinds), settings.primary_metric)
-    places = ranked.collect()
-    log.info("By %s, the best model is %s and the worst %s", settings.primary_metric, places[0].model, places[-1].model)
-    if not places[0].is_baseline:
-        workspace.save_model(places[0].model, tuned[places[0].model].model, table)
-
-    held_out = [(kind, row.n_rows, *(row[metric] for metric in metrics)) for kind, row in validation.items()]
-    reports = {
-        "leaderboard": ranked.withColumn("is_stored", F.col("is_best") & ~F.col("is_baseline")).drop("is_best", "is_worst"),
-        "validation_metrics": small_table(spark, held_out, f"model string, n_rows long, {metric_columns}"),
-    }
-    return workspace.write_reports("selection", reports)["leaderboard"]
+    return leaderboard(small_table(spark, map(entry, tuned), schema), len(tuned), settings.primary_metric)

@@ -1,7 +1,7 @@
 """The folder through which jobs hand over tables, models, reports and scores."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,13 @@ class TrainingTable:
 
     rows: DataFrame
     typical_days_employed: float | None
+    n_delivered: int
     version: str
 
+    def copies_removed(self) -> int:
+        """How many of the delivered applications were exact copies of others."""
+        return self.n_delivered - self.rows.count()
+
     @property
     def train(self) -> DataFrame:
         """The rows to learn from. Only their files are read."""
@@ -69,7 +74,8 @@ class Workspace:
     def load_training_table(self) -> TrainingTable:
         """The current training table."""
         version = self.training_output.current()
-        return TrainingTable(self.training_output.read(), version.notes["typical_days_employed"], version.name)
+        rows, notes = self.training_output.read(version), version.notes
+        return TrainingTable(rows, notes["typical_days_employed"], notes["n_delivered"], version.name)
 
     def save_model(self, name: str, model: RiskModel, table: TrainingTable) -> None:
         """Store a model that was trained on ``table``, replacing any earlier one of that name."""
@@ -86,7 +92,15 @@ class Workspace:
 
     def write_reports(self, job: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store a job's tables side by side under ``reports/<job>/``, and return them as stored."""
-        return for_each(self.spark, reports, lambda name: self.table(f"reports/{job}/{name}").replace(reports[name]))
+        return for_each(self.spark, reports, lambda name: self.report(job, name).replace(reports[name]))
+
+    def build_reports(self, job: str, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Like ``write_reports``, for tables that take passes of their own to plan."""
+        return for_each(self.spark, builders, lambda name: self.report(job, name).replace(builders[name]()))
+
+    def report(self, job: str, name: str) -> StoredTable:
+        """Where one of a job's tables is stored."""
+        return self.table(f"reports/{job}/{name}")
 
 
 def _checked(name: str) -> str:

@@ -9,7 +9,7 @@ from tabrisk.models.storage import load_fitted, save_fitted
 from tabrisk.operators import cleaning
 from tabrisk.operators.cleaning import Cleaner, CleaningRules, clean
 from tabrisk.operators.frames import keep_columns
-from tabrisk.operators.imputation import impute, missing_to_null
+from tabrisk.operators.imputation import impute, missing_text_to_null
 from tabrisk.queries.common import enriched_applicants, open_workspace, stored_applicants
 from tabrisk.runtime import materialize
 from tabrisk.sources.store import StoredOutput
@@ -100,7 +100,7 @@ def impute_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in occupation and first outside score, filled with draws from the observed values."""
     rules = {"occupation_type": "prior", "ext_source_1": "prior"}
-    marked = missing_to_null(stored_applicants(spark, data_dir, *rules)).selectExpr(
+    marked = missing_text_to_null(stored_applicants(spark, data_dir, *rules)).selectExpr(
         APPLICANT,
         *rules,
         "occupation_type IS NULL AS occupation_was_missing",

@@ -7,7 +7,7 @@ from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.settings import Settings
 from tabrisk.plans.prepare import prepare_training_table
 from tabrisk.plans.workspace import Workspace
-from tabrisk.runtime import fresh_folder, materialize
+from tabrisk.runtime import checkpoint, fresh_folder
 from tabrisk.sources.tables import ParquetInputs, read_table
 
 
@@ -16,7 +16,9 @@ def open_workspace(spark: SparkSession, output: str | None) -> Workspace:
     return Workspace(spark, output or fresh_folder(spark, "workspace"))
 
 
-def prepared_workspace(spark: SparkSession, data_dir: str, output: str | None, settings: Settings = SHIPPED) -> Workspace:
+def prepared_workspace(
+    spark: SparkSession, data_dir: str, output: str | None, settings: Settings = SHIPPED
+) -> Workspace:
     """A workspace that holds the enriched and split training table."""
     workspace = open_workspace(spark, output)
     prepare_training_table(ParquetInputs(spark, data_dir), workspace, settings)
@@ -29,8 +31,8 @@ def applicants(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def stored_applicants(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``applicants``, materialized for operators that make several passes."""
-    return materialize(applicants(spark, data_dir, *columns))
+    """``applicants``, stored for operators that make several passes."""
+    return checkpoint(applicants(spark, data_dir, *columns))
 
 
 def enriched_applicants(spark: SparkSession, data_dir: str) -> DataFrame:

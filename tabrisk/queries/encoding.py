@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tabrisk.credit.features import APPLICANT, LABEL, enrich_both
 from tabrisk.credit.recipe import SHIPPED
-from tabrisk.functions import sql
-from tabrisk.models.preparation import Preparation
-from tabrisk.operators.cleaning import clean
+from tabrisk.functions.scalars import constant
+from tabrisk.models.preparation import Preparation, clean_batch
 from tabrisk.operators.encoding import (
     Encoder,
     EncodingRules,
@@ -44,10 +43,10 @@ def _encode_new_batch(spark: SparkSession, data_dir: str, encoder: Encoder) -> D
 def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the model matrix of both batches, encoded from training rows only, and show it cell by cell."""
     known, new = enrich_both(ParquetInputs(spark, data_dir))
-    preparation, cleaned_new = concurrently(
-        spark, lambda: Preparation.fit(known.rows, SHIPPED), lambda: clean(new.rows, SHIPPED.cleaning, APPLICANT)
+    (preparation, train_matrix), cleaned_new = concurrently(
+        spark, lambda: Preparation.fit_transform(known.rows, SHIPPED), lambda: clean_batch(new.rows, SHIPPED)
     )
-    batches = {"train": preparation.matrix(known.rows, frozen=True), "new": preparation.encoder.transform(cleaned_new)}
+    batches = {"train": train_matrix, "new": preparation.encoder.transform(cleaned_new)}
     wide = union_all(matrix.withColumn("batch", F.lit(batch)) for batch, matrix in batches.items())
     stored = open_workspace(spark, output).table("feature_matrix").replace(wide)
     return to_long(stored, ["batch", APPLICANT], preparation.encoder.features).drop("feature_no")
@@ -61,12 +60,13 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 row per new applicant and training category of housing and family status."""
-    encoder = OneHotEncoder.fit(read_table(spark, data_dir, "applications"), ["name_housing_type", "name_family_status"])
+    names = ["name_housing_type", "name_family_status"]
+    encoder = OneHotEncoder.fit(read_table(spark, data_dir, "applications"), names)
     places = [place for values in encoder.vocabularies.values() for place in range(len(values))]
     return to_long(_encode_new_batch(spark, data_dir, encoder), [APPLICANT], encoder.outputs, encoder.labels).select(
         APPLICANT,
         text_at([name for name, _ in encoder.entries], "feature_no").alias("source_column"),
-        F.expr(f"int({sql.array(map(sql.number, places))}[feature_no]) AS category_no"),
+        constant(places, "array<int>")[F.col("feature_no")].alias("category_no"),
         text_at([value for _, value in encoder.entries], "feature_no").alias("category"),
         "feature",
         F.expr("int(feature_value) AS indicator"),
@@ -110,15 +110,17 @@ def approx_quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit, annuity and second outside score in five bins with estimated edges, which are shown."""
     names = ["amt_credit", "amt_annuity", "ext_source_2"]
     binner = QuantileBinner.estimate(applicants(spark, data_dir, *names), names)
-    binned = binner.transform(read_table(spark, data_dir, "new_applications")).withColumn("bins", F.array(*binner.outputs))
-    edges = sql.array(sql.array(map(sql.number, [None, *(found or []), None])) for found in binner.edges.values())
-    return to_long(binned, [APPLICANT, "bins"], names).selectExpr(
+    binned = binner.transform(read_table(spark, data_dir, "new_applications"))
+    open_ended = [[None, *(edges or []), None] for (edges,) in binner.edges.values()]
+    edges = constant(open_ended, "array<array<double>>")[F.col("feature_no")]
+    bin_no = F.col("bins")[F.col("feature_no")]
+    return to_long(binned.withColumn("bins", F.array(*binner.outputs)), [APPLICANT, "bins"], names).select(
         APPLICANT,
         "feature",
         "feature_value",
-        "bins[feature_no] AS bin_no",
-        f"{edges}[feature_no][bins[feature_no]] AS lower_edge",
-        f"{edges}[feature_no][bins[feature_no] + 1] AS upper_edge",
+        bin_no.alias("bin_no"),
+        edges[bin_no].alias("lower_edge"),
+        edges[bin_no + 1].alias("upper_edge"),
     )
 
 

@@ -10,7 +10,7 @@ from tabrisk.operators.audit import audit_links, count_copies, remove_copies
 from tabrisk.operators.frames import union_all
 from tabrisk.plans.intake import load_applications
 from tabrisk.queries.common import open_workspace
-from tabrisk.runtime import materialize_measured
+from tabrisk.runtime import checkpoint
 from tabrisk.sources.csv import infer_types, split_records
 from tabrisk.sources.schemas import APPLICATIONS, HISTORY_TABLES
 from tabrisk.sources.tables import read_table
@@ -33,10 +33,9 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications without exact copies, each with how many went. The total is logged."""
-    distinct, removed = materialize_measured(
-        remove_copies(read_table(spark, data_dir, "applications")), total=F.sum("copies_removed")
-    )
-    log.info("Removed %d repeated applications", removed["total"] or 0)
+    distinct = checkpoint(remove_copies(read_table(spark, data_dir, "applications")))
+    (total,) = distinct.agg(F.sum("copies_removed")).collect()[0]
+    log.info("Removed %d repeated applications", total or 0)
     return distinct
 
 

@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from tabrisk.credit.features import APPLICANT, LABEL
 from tabrisk.credit.recipe import QUICK, SEARCHES
 from tabrisk.models.linear import LogisticModel, PriorGuesser
-from tabrisk.models.preparation import PreparedTable, TrainingSet
+from tabrisk.models.preparation import PreparedTable, clean_batch
 from tabrisk.models.risk_model import RiskModel
 from tabrisk.models.settings import Settings
+from tabrisk.models.training_set import TrainingSet, assemble
 from tabrisk.operators.frames import keep_columns, small_table, union_all
 from tabrisk.operators.metrics import prediction
-from tabrisk.operators.sampling import TRAIN, VALIDATION, choose_undersample, stratified_split
+from tabrisk.operators.sampling import TRAIN, VALIDATION, ClassSizes, stratified_split, undersampled_sizes
 from tabrisk.plans import evaluate, experiments
 from tabrisk.plans.diagnose import diagnose_errors
 from tabrisk.plans.profile import analysis_name
-from tabrisk.plans.score import explain_batch
-from tabrisk.plans.train import select_model, train_model, tune_models, write_coefficients
+from tabrisk.plans.score import enrich_new_batch
+from tabrisk.plans.train import select_model, tune_models, write_coefficients
 from tabrisk.queries.common import prepared_workspace, stored_applicants
 from tabrisk.queries.sampling import MATRIX_OVERVIEW
-from tabrisk.runtime import concurrently, for_each, materialize
+from tabrisk.runtime import checkpoint, concurrently, for_each
 from tabrisk.sources.tables import ParquetInputs
 
 # The features of a small scorecard whose coefficients can be read at a glance.
@@ -39,9 +40,9 @@ SCORECARD_FEATURES = [
 
 def baseline_classifier(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Random guesses from the undersampled training prior: the floor that real models must beat."""
-    rows = stratified_split(stored_applicants(spark, data_dir), APPLICANT, LABEL, settings.validation_share, settings.seed)
-    train = rows.where(F.col("split") == TRAIN)
-    _, sizes = choose_undersample(train, APPLICANT, LABEL, settings.resampling.ratio, settings.seed)
+    labels = stored_applicants(spark, data_dir)
+    rows = stratified_split(labels, APPLICANT, LABEL, settings.validation_share, settings.seed)
+    sizes = undersampled_sizes(ClassSizes.of(rows.where(F.col("split") == TRAIN), LABEL), settings.resampling.ratio)
     guesser = PriorGuesser.fit(sizes, APPLICANT, settings.seed)
     scored = guesser.score(rows.withColumn("prior", F.lit(guesser.prior)))
     return scored.withColumn("prediction", prediction(settings.threshold))
@@ -49,20 +50,27 @@ def baseline_classifier(spark: SparkSession, data_dir: str, settings: Settings =
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class-weighted logistic scorecard of all applicants, at each penalty of the shipped grid."""
-    rows = stored_applicants(spark, data_dir, *SCORECARD_FEATURES)
+    rows = stored_applicants(spark, data_dir, *SCORECARD_FEATURES).select("*", assemble(SCORECARD_FEATURES))
     training = TrainingSet.of(rows, SCORECARD_FEATURES, APPLICANT, LABEL)
     models = for_each(spark, SEARCHES["logistic"].grid["c"], lambda c: LogisticModel.fit(training, c))
     records = [(c, term, coefficient) for c, model in models.items() for term, coefficient in model.terms]
     return small_table(spark, records, "c double, term string, coefficient double")
 
 
-def _score_both_splits(spark: SparkSession, data_dir: str, output: str | None, kind: str, settings: Settings) -> DataFrame:
+def _score_both_splits(
+    spark: SparkSession, data_dir: str, output: str | None, kind: str, settings: Settings
+) -> DataFrame:
     workspace = prepared_workspace(spark, data_dir, output, settings)
     table = workspace.load_training_table()
-    model = RiskModel.fit(table.train, kind, settings)
+    model, validation = concurrently(
+        spark, lambda: RiskModel.fit(table.train, kind, settings), lambda: clean_batch(table.validation, settings)
+    )
     write_coefficients(workspace, model, kind)
-    # The training split's own statistics are the ones that the model keeps.
-    splits = {TRAIN: model.score(table.train, frozen=True), VALIDATION: model.score(table.validation)}
+    splits = {
+        # The training split's own statistics are the ones that the model keeps.
+        TRAIN: model.score(table.train, frozen=True),
+        VALIDATION: model.score_matrix(model.preparation.encoder.transform(validation)),
+    }
     return union_all(
         scored.select(APPLICANT, LABEL, F.lit(split).alias("split"), "score", "prediction")
         for split, scored in splits.items()
@@ -138,16 +146,22 @@ def diagnose_model_errors(
 ) -> DataFrame:
     """An overview of the training applicants that the boosted model gets wrong. Stores the full findings."""
     workspace = prepared_workspace(spark, data_dir, output, settings)
-    train_model(workspace, "boosted", settings)
-    wrong = diagnose_errors(workspace, "boosted", settings.seed)["wrong_rows"]
+    model = RiskModel.fit(workspace.load_training_table().train, "boosted", settings)
+    wrong = diagnose_errors(workspace, model, settings.seed)["wrong_rows"]
     return keep_columns(wrong, [APPLICANT, "score", "actual", "predicted", *map(analysis_name, MATRIX_OVERVIEW)])
 
 
-def explain_rows(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = QUICK) -> DataFrame:
+def explain_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = QUICK
+) -> DataFrame:
     """The contribution in log-odds of every feature to every new applicant's boosted score."""
-    workspace = prepared_workspace(spark, data_dir, output, settings)
-    train_model(workspace, "boosted", settings)
-    return explain_batch(ParquetInputs(spark, data_dir), workspace, "boosted")
+    table = prepared_workspace(spark, data_dir, output, settings).load_training_table()
+    model, new_batch = concurrently(
+        spark,
+        lambda: RiskModel.fit(table.train, "boosted", settings),
+        lambda: clean_batch(enrich_new_batch(ParquetInputs(spark, data_dir)), settings),
+    )
+    return model.explain(model.preparation.encoder.transform(new_batch))
 
 
 def feature_importance(
@@ -155,14 +169,16 @@ def feature_importance(
 ) -> DataFrame:
     """The ten features that move each tree model most, over all validation applicants."""
     table = prepared_workspace(spark, data_dir, output, settings).load_training_table()
-    prepared = PreparedTable.fit(table.train, settings)
+    prepared, validation = concurrently(
+        spark, lambda: PreparedTable.fit(table.train, settings), lambda: clean_batch(table.validation, settings)
+    )
     training, matrix = concurrently(
-        spark, prepared.training_set, lambda: materialize(prepared.preparation.matrix(table.validation))
+        spark, prepared.training_set, lambda: checkpoint(prepared.preparation.encoder.transform(validation))
     )
 
     def importance(kind: str) -> DataFrame:
         model = RiskModel.fit_prepared(prepared, training, kind, settings.parameters.get(kind, {}))
-        return model.classifier.feature_importance(matrix).select(F.lit(kind).alias("model"), "*")
+        return model.feature_importance(matrix).select(F.lit(kind).alias("model"), "*")
 
     return union_all(for_each(spark, ["forest", "boosted"], importance).values())
 

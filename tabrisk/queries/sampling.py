@@ -11,7 +11,7 @@ from tabrisk.operators.frames import keep_columns
 from tabrisk.operators.neighbors import as_points, nearest_neighbors, point_columns
 from tabrisk.operators.oversampling import SYNTHESIS_NEIGHBORS, WIDE_SEARCH_SLACK
 from tabrisk.queries.common import applicants, enriched_applicants, open_workspace, stored_applicants
-from tabrisk.runtime import materialize
+from tabrisk.runtime import checkpoint, materialize
 from tabrisk.sources.tables import read_table
 
 RATIO = SHIPPED.resampling.ratio
@@ -59,10 +59,9 @@ def _loan_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    enriched = materialize(enriched_applicants(spark, data_dir))
-    preparation = Preparation.fit(enriched, SHIPPED)
+    preparation, matrix = Preparation.fit_transform(materialize(enriched_applicants(spark, data_dir)), SHIPPED)
     features = preparation.encoder.features
-    return as_points(preparation.matrix(enriched, frozen=True), APPLICANT, LABEL, features), features
+    return as_points(matrix, APPLICANT, LABEL, features), features
 
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,21 +78,21 @@ def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic defaulters that bring the class ratio up to the shipped one."""
-    return oversampling.synthesize(materialize(_loan_points(spark, data_dir)), RATIO).selectExpr(
+    return oversampling.synthesize(checkpoint(_loan_points(spark, data_dir)), RATIO).selectExpr(
         "synthetic_no", f"1L AS {LABEL}", "base_id", "neighbor_id", "gap", *point_columns(LOAN_PROFILE)
     )
 
 
 def enn_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each applicant's three exactly nearest neighbours all share their label."""
-    judged = oversampling.judge_by_neighbors(materialize(_loan_points(spark, data_dir)))
+    judged = oversampling.judge_by_neighbors(checkpoint(_loan_points(spark, data_dir)))
     return judged.selectExpr(f"id AS {APPLICANT}", f"label AS {LABEL}", "n_agreeing", "kept")
 
 
 def oversample_and_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Oversample the full matrix and judge all points by their neighbours. Stores the kept ones with all features."""
     points, features = _matrix_points(spark, data_dir)
-    judged = materialize(oversampling.oversample_and_clean(materialize(points), RATIO).withColumnRenamed("label", LABEL))
+    judged = checkpoint(oversampling.oversample_and_clean(checkpoint(points), RATIO).withColumnRenamed("label", LABEL))
     kept = judged.where("kept").selectExpr("is_synthetic", "row_no", LABEL, *point_columns(features))
     open_workspace(spark, output).table("resampled_matrix").replace(kept)
     return judged.select("is_synthetic", "row_no", LABEL, "base_id", "neighbor_id", "gap", "kept")
@@ -102,7 +101,7 @@ def oversample_and_clean(spark: SparkSession, data_dir: str, output: str | None
 def balanced_training_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store what a model is fitted on, cleaned, cross-fitted, undersampled and weighted, and show an overview."""
     prepared = PreparedTable.fit(materialize(enriched_applicants(spark, data_dir)), SHIPPED)
-    kept, sizes = sampling.choose_undersample(prepared.cleaned, APPLICANT, LABEL, RATIO)
+    kept, (sizes,) = sampling.choose_undersample(prepared.labels, APPLICANT, LABEL, RATIO)
     marks = {"fold": prepared.folds.number, "kept": kept, "class_weight": sizes.balanced_weight(LABEL)}
     matrix = prepared.cross_fitted_matrix().withColumns(marks)
     stored = open_workspace(spark, output).table("training_matrix").replace(matrix)

@@ -3,13 +3,15 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.sources import files
 
@@ -19,6 +21,7 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
+_temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,45 +44,55 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and order. For rows read whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once into a Parquet table in the shared folder. For wide rows read a few columns at a time.
 
-    Later passes read only the columns they need, plan from a plain scan, and recompute nothing when an
-    executor is lost.
+    The table lasts until the application ends, or until the enclosing ``temporary_tables`` block does.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
+    files.write_parquet(rows, path)
+    if (made := _temporary_tables.get()) is None:
+        files.remove_at_exit(spark, path)
+    else:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate the given aggregates over them in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return table, observation.get
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` while keeping their exact partitions and order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block when it ends."""
+    made: list[str] = []
+    token = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for path in made:
+            files.remove(spark, path)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS) -> list[Any]:
     """Run independent actions at once, so that short jobs share the cluster. Results keep their order."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
 
 
-def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
+def for_each(
+    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result], at_once: int = MAX_CONCURRENT_JOBS
+) -> dict[Item, Result]:
     """Run ``action`` concurrently, once for each distinct item."""
     distinct = list(dict.fromkeys(items))
-    return dict(zip(distinct, concurrently(spark, *(partial(action, item) for item in distinct))))
+    return dict(zip(distinct, concurrently(spark, *(partial(action, item) for item in distinct), at_once=at_once)))

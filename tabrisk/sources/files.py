@@ -1,9 +1,11 @@
-"""Small files and listings on whichever file system a path names (local, HDFS or an object store)."""
+"""Files and listings on whichever file system a path names (local, HDFS or an object store)."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -25,6 +27,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder. Doubles rarely repeat, so no time goes into dictionaries of them."""
+    doubles = (field.name for field in rows.schema if isinstance(field.dataType, DoubleType))
+    options = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
+
+
 def write_json(spark: SparkSession, path: str, content: Any, **dump_options: Any) -> None:
     """Write a new JSON file that readers see either whole or not at all."""
     text = json.dumps(content, indent=1, **dump_options)
@@ -49,6 +58,12 @@ def read_json(spark: SparkSession, path: str, **load_options: Any) -> Any:
         stream.close()
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a uniquely named folder that this application wrote."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a uniquely named folder that this application has just written removed when it ends."""
     file_system, location = _locate(spark, own_folder)

@@ -92,9 +92,9 @@ class StoredTable(StoredOutput):
     Appends and upserts write only the new rows. A table takes one of the two kinds of change, not both.
     """
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        notes = self.current().notes
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default of the current one."""
+        notes = (version or self.current()).notes
         schema = StructType.fromJson(notes["schema"])
         paths = [f"{self.path}/{part}" for part in notes["parts"]]
         if notes["key"] is None or len(paths) == 1:
@@ -144,7 +144,7 @@ class StoredTable(StoredOutput):
         partition_by: Sequence[str] = (),
     ) -> None:
         with self.publish(**notes) as version:
-            rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
+            files.write_parquet(rows, version.path, partition_by)
             version.notes.update(schema=rows.schema.jsonValue(), key=key, parts=[*earlier_parts, version.name])
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.operators.frames import nan_to_null
+from tabrisk.runtime import temporary_tables
 from tabrisk.sources.schemas import SCHEMAS
 from tabrisk.sources.store import Delivery
 
@@ -57,7 +58,8 @@ def start(
         batch.persist()
         try:
             batch.count()
-            apply(batch, Delivery(f"stream {stream_id}", number))
+            with temporary_tables(batch.sparkSession):
+                apply(batch, Delivery(f"stream {stream_id}", number))
         finally:
             batch.unpersist()
 

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.credit import features
-from tabrisk.credit.features import APPLICANT, CREDIT
-from tabrisk.runtime import concurrently, materialize
+from tabrisk.credit.features import APPLICANT, BUREAU_ROLLUP, CREDIT
+from tabrisk.operators.frames import keep_columns, with_expressions
+from tabrisk.operators.lookup import KeyFilter
+from tabrisk.runtime import materialize
 from tabrisk.sources.store import Delivery, StoredTable
 from tabrisk.streaming.arrivals import Progress, start
 
+# How many of an applicant's credits have any monthly state, and how many were ever reported closed.
+_CREDIT_COUNTS = ("state__n_reported", "state__n_closed")
+
 
 def track_installment_features(payments: DataFrame, table: StoredTable, progress: Progress) -> StreamingQuery:
     """Upsert the payment features of every applicant that a micro-batch changes.
@@ -28,26 +33,52 @@ def track_bureau_features(
 ) -> StreamingQuery:
     """Keep ``table`` equal to the bureau features of the known credits and all monthly states so far.
 
-    The rollup has two levels, so the first is kept in ``credit_table``. A micro-batch updates the credits it
-    reports on, and then recomputes only their owners.
+    The rollup has two levels. ``credit_table`` remembers which credits were reported and closed, and only what
+    is news about a credit moves on to its owner, whose other credits are never read again.
     """
     owned = bureau.where(F.col(APPLICANT).isNotNull())
     if not table.exists():
-        unreported = owned.withColumns(dict.fromkeys(["oldest_balance_month", "ever_c"], F.lit(None).cast("bigint")))
-        table.replace(features.BUREAU_ROLLUP.apply(features.credit_measures(unreported)))
+        unreported = with_expressions(owned, dict.fromkeys(["oldest_balance_month", "ever_c"], "bigint(NULL)"))
+        summaries = BUREAU_ROLLUP.apply(features.credit_measures(unreported))
+        table.replace(with_expressions(summaries, dict.fromkeys(_CREDIT_COUNTS, "0L")))
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        reported = features.merge_credit_states(features.monthly_credit_states(batch))
-        owners = owned.join(reported, CREDIT, "left_semi").select(APPLICANT).distinct()
-        credits = materialize(owned.join(owners, APPLICANT, "left_semi"))
-        known = reported.unionByName(credit_table.read()) if credit_table.exists() else reported
-        # Merging a month twice changes nothing, so a replay may find the credit table already updated.
-        merged = materialize(features.merge_credit_states(known.join(credits, CREDIT, "left_semi")))
-        changed = features.BUREAU_ROLLUP.apply(features.credit_measures(credits.join(merged, CREDIT, "left")))
-        concurrently(
-            table.spark,
-            lambda: credit_table.upsert(merged, CREDIT, delivery),
-            lambda: table.upsert(changed, APPLICANT, delivery),
-        )
+        reports = materialize(_credit_reports(batch, owned, credit_table))
+        # Owners go first: a replay that has yet to update them must still find the credits as they were.
+        table.upsert(_updated_owners(table.read(), reports), APPLICANT, delivery)
+        news = reports.where("ever_c > coalesce(closed_before, -1)")
+        credit_table.upsert(news.select(CREDIT, "ever_c"), CREDIT, delivery)
 
     return start(monthly_states, progress, update)
+
+
+def read_bureau_features(table: StoredTable) -> DataFrame:
+    """The fifteen features that ``track_bureau_features`` keeps."""
+    return table.read().drop(*_CREDIT_COUNTS)
+
+
+def _credit_reports(batch: DataFrame, owned: DataFrame, credit_table: StoredTable) -> DataFrame:
+    """Per known credit in the batch: its owner, the batch's summary, and ``closed_before``, null if never reported."""
+    concerned = KeyFilter.of(batch, CREDIT)
+    reported = features.merge_credit_states(features.monthly_credit_states(batch))
+    reports = reported.join(concerned.narrow(owned.select(CREDIT, APPLICANT)), CREDIT)
+    if not credit_table.exists():
+        return reports.withColumn("closed_before", F.lit(None).cast("bigint"))
+    earlier = concerned.narrow(credit_table.read()).withColumnRenamed("ever_c", "closed_before")
+    return reports.join(earlier, CREDIT, "left")
+
+
+def _updated_owners(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    news = reports.groupBy(APPLICANT).agg(
+        F.expr("min(oldest_balance_month) AS oldest"),
+        F.expr("count_if(closed_before IS NULL) AS newly_reported"),
+        F.expr("count_if(ever_c > coalesce(closed_before, 0)) AS newly_closed"),
+    )
+    n_reported, n_closed = _CREDIT_COUNTS
+    updates = {
+        "oldest_balance_month_min": "least(oldest_balance_month_min, oldest)",
+        "ever_c_mean": f"({n_closed} + newly_closed) / ({n_reported} + newly_reported)",
+        n_reported: f"{n_reported} + newly_reported",
+        n_closed: f"{n_closed} + newly_closed",
+    }
+    return keep_columns(with_expressions(stored.join(news, APPLICANT), updates), stored.columns)

@@ -1,9 +1,10 @@
 """Loading application CSV lines as they arrive into one typed table without copies."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabrisk.credit.features import APPLICANT
+from tabrisk.operators.lookup import KeyFilter
 from tabrisk.plans.intake import accepted, check_applications, rejected
 from tabrisk.runtime import concurrently
 from tabrisk.sources.store import Delivery, StoredTable
@@ -15,20 +16,21 @@ def take_in_applications(
 ) -> StreamingQuery:
     """Append each good record that was never seen before, and set every bad line aside with its reason.
 
-    Records are compared after parsing, so copies count once however they are quoted and however far apart
-    they arrive. The stream remembers a 32-byte digest per record and never rereads the stored table.
+    Records are compared after parsing, so copies count once however they are quoted and however far apart they
+    arrive. The stored table is the memory of what was seen: the stream holds no state that could grow, and
+    copies within a micro-batch collapse before any shuffle.
     """
-    checked = check_applications(lines)
-    records = accepted(checked)
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*records.columns)), 256))
-    unseen = records.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    bad_lines = rejected(checked)
 
-    def store(batch: DataFrame, delivery: Delivery) -> None:
+    def unseen(records: DataFrame) -> DataFrame:
+        if not applications.exists():
+            return records.distinct()
+        return records.distinct().subtract(KeyFilter.of(records, APPLICANT).narrow(applications.read()))
+
+    def store(checked: DataFrame, delivery: Delivery) -> None:
         concurrently(
             applications.spark,
-            lambda: applications.append(accepted(batch), delivery),
-            lambda: quarantine.append(rejected(batch), delivery),
+            lambda: applications.append(unseen(accepted(checked)), delivery),
+            lambda: quarantine.append(rejected(checked), delivery),
         )
 
-    return start(unseen.unionByName(bad_lines, allowMissingColumns=True), progress, store)
+    return start(check_applications(lines), progress, store)

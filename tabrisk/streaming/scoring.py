@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.credit.features import APPLICANT, history_summaries, with_loan_measures
+from tabrisk.operators.lookup import KeyFilter
 from tabrisk.operators.rollup import attach_rollups, combine_rollups
 from tabrisk.plans.workspace import Workspace
 from tabrisk.sources.store import Delivery, StoredTable
@@ -29,8 +30,7 @@ def score_arrivals(
     stored = workspace.load_model(model_name)
 
     def score(batch: DataFrame, delivery: Delivery) -> None:
-        # The semi-join lets a small batch filter the large table as it is scanned; an outer join would shuffle it.
-        histories = workspace.table(HISTORY_FEATURES).read().join(batch.select(APPLICANT), APPLICANT, "left_semi")
+        histories = KeyFilter.of(batch, APPLICANT).narrow(workspace.table(HISTORY_FEATURES).read())
         enriched = with_loan_measures(attach_rollups(batch, APPLICANT, [histories]), stored.typical_days_employed)
         scores.append(stored.model.score(enriched, frozen=True).select(APPLICANT, "score", "prediction"), delivery)
 
