@@ -42,7 +42,10 @@ class ModelInputs:
     def values(self) -> Column:
         """What the model receives of an assembled row: an array without gaps or hidden features."""
         fills = constant(list(self.fills.values()), "array<double>")
-        filled = F.zip_with(ASSEMBLED, fills, lambda value, fill: F.coalesce(value, fill))
+        # Functions over arrays are interpreted, so only rows with a gap go through one. A search among gaps is null.
+        is_complete = F.array_contains(ASSEMBLED, math.nan).isNotNull()
+        patched = F.zip_with(ASSEMBLED, fills, lambda value, fill: F.coalesce(value, fill))
+        filled = F.when(is_complete, F.col(ASSEMBLED)).otherwise(patched)
         if not self.hidden:
             return filled
         is_shown = constant([name not in self.hidden for name in self.fills], "array<boolean>")

@@ -38,9 +38,8 @@ _CUT_FIELDS = {"node": pa.int64(), "axis": pa.int64(), "position": pa.float64(),
 
 def as_points(rows: DataFrame, key: str, label: str, features: Sequence[str], *carried: str) -> DataFrame:
     """Rows as ``id``, ``label`` and ``point``, the array of their unscaled features with gaps as 0."""
-    values = sql.array(f"double({sql.quoted(name)})" for name in features)
     # Adding zero turns -0.0 into 0.0, so that equal points hash alike.
-    point = f"transform({values}, value -> nanvl(coalesce(value, 0D), 0D) + 0) AS point"
+    point = sql.array(f"coalesce({sql.as_double(name)}, 0) + 0" for name in features) + " AS point"
     return rows.selectExpr(f"bigint({sql.quoted(key)}) AS id", f"bigint({sql.quoted(label)}) AS label", point, *carried)
 
 

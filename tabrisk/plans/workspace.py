@@ -11,6 +11,7 @@ from tabrisk.models.risk_model import RiskModel
 from tabrisk.models.storage import load_fitted, save_fitted
 from tabrisk.operators.sampling import TRAIN, VALIDATION
 from tabrisk.runtime import for_each
+from tabrisk.session import apply_runtime_settings
 from tabrisk.sources.store import StoredOutput, StoredTable
 
 
@@ -51,7 +52,7 @@ class Workspace:
     """Names every stored output under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = apply_runtime_settings(spark)
         self.root = root.rstrip("/")
 
     def table(self, name: str) -> StoredTable:

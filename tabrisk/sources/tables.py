@@ -1,13 +1,14 @@
 """The input tables, as Parquet or CSV in one folder."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.operators.frames import nan_to_null, require_columns
 from tabrisk.runtime import materialize
+from tabrisk.session import apply_runtime_settings
 from tabrisk.sources.csv import read_csv
 from tabrisk.sources.schemas import SCHEMAS
 
@@ -17,37 +18,39 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return nan_to_null(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
 
 
-class Inputs(Protocol):
+@dataclass(frozen=True)
+class Inputs(ABC):
     """Where a job finds its input tables."""
 
     spark: SparkSession
+    folder: str
+
+    def __post_init__(self) -> None:
+        apply_runtime_settings(self.spark)
 
+    @abstractmethod
     def read(self, name: str, *, repeatedly: bool = False) -> DataFrame:
-        """A table with its declared types. ``repeatedly`` says that the job makes several passes over it."""
+        """A table with its declared types; an absent column is an error that names it.
 
+        ``repeatedly`` says that the job makes several passes over the table.
+        """
 
-@dataclass(frozen=True)
-class ParquetInputs:
-    """Tables at ``<folder>/<name>.parquet``. With ``check_columns``, an absent column fails instead of being null."""
 
-    spark: SparkSession
-    folder: str
-    check_columns: bool = False
+@dataclass(frozen=True)
+class ParquetInputs(Inputs):
+    """Tables at ``<folder>/<name>.parquet``."""
 
     def read(self, name: str, *, repeatedly: bool = False) -> DataFrame:
         """A table with its declared types; Parquet is cheap to scan again as it is."""
-        if self.check_columns:
-            found = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-            require_columns(found.toDF(*map(str.lower, found.columns)), SCHEMAS[name].names, f"The table {name}")
-        return read_table(self.spark, self.folder, name)
+        found = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        require_columns(found.toDF(*map(str.lower, found.columns)), SCHEMAS[name].names, f"The table {name}")
+        return nan_to_null(found.to(SCHEMAS[name]))
 
 
 @dataclass(frozen=True)
-class CsvInputs:
+class CsvInputs(Inputs):
     """Headed CSV files, or folders of them, at ``<folder>/<name>.csv`` unless ``file_names`` says otherwise."""
 
-    spark: SparkSession
-    folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = False
 

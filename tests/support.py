@@ -1,8 +1,11 @@
 """Helpers that several test modules share."""
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from typing import Any
 
 import duckdb
 import numpy as np
@@ -12,6 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.sources.schemas import SCHEMAS
 
+# Keeps tiny inputs in several partitions, as large ones would be.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
 
 def data_dir(scale: str) -> str:
     """The folder of the test tables at one scale, such as 'sf0.01'."""
@@ -60,6 +70,45 @@ def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
+def cross_fitted_rates(categories: pd.Series, labels: pd.Series, folds: pd.Series) -> list[float]:
+    """Each row's shrunk rate of positives from the other folds, worked out row by row."""
+    codes, outcomes, fold_numbers = pd.factorize(categories)[0], labels.to_numpy(), folds.to_numpy()
+    rates = []
+    for code, fold in zip(codes, fold_numbers):
+        overall = outcomes[fold_numbers != fold].mean()
+        alike = outcomes[(fold_numbers != fold) & (codes == code)]
+        between = len(alike) * overall * (1 - overall)
+        rates.append(overall + between / (between + alike.var()) * (alike.mean() - overall) if between else overall)
+    return rates
+
+
+def brute_force_neighbors(ids: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the positions of its k nearest others, ties to the smaller id, and their distances."""
+    positions, distances = [], []
+    for own, point in enumerate(points):
+        away = np.sqrt(((points - point) ** 2).sum(axis=1))
+        order = np.lexsort((ids, away))
+        positions.append(order[order != own][:k])
+        distances.append(away[positions[-1]])
+    return np.array(positions), np.array(distances)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def computed_ahead(cases: Iterable[Hashable], compute: Callable[[Any], Any]) -> Iterator[Callable[[Any], Any]]:
+    """Compute cases side by side and give a function that waits for one. Small jobs leave most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        futures = {case: pool.submit(compute, case) for case in cases}
+        yield lambda case: futures[case].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""
