@@ -82,6 +82,16 @@ def cross_fitted_rates(categories: pd.Series, labels: pd.Series, folds: pd.Serie
     return rates
 
 
+def logistic_gradient(features: pd.DataFrame, labels: pd.Series, terms: Mapping[str, float], c: float) -> np.ndarray:
+    """The gradient of the penalised, class-balanced log loss, relative to its parts. It is zero at the minimum."""
+    design = features.fillna(features.mean()).assign(intercept=1.0)
+    values, outcomes = design.to_numpy(float), labels.to_numpy()
+    coefficients = np.array([terms[name] for name in design])
+    weights = len(outcomes) / (2 * np.bincount(outcomes)[outcomes])
+    errors = weights * (1 / (1 + np.exp(-values @ coefficients)) - outcomes)
+    return (c * errors @ values + np.append(coefficients[:-1], 0)) / (c * np.abs(errors) @ np.abs(values))
+
+
 def brute_force_neighbors(ids: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the positions of its k nearest others, ties to the smaller id, and their distances."""
     positions, distances = [], []
