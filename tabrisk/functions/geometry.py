@@ -8,6 +8,9 @@ import numpy as np
 # Queries are handled this many at a time, which keeps their distance matrix in the processor's cache.
 QUERY_CHUNK = 128
 
+# Beyond this many, the two sides of a cut are explored one after the other, which bounds the memory of a walk.
+MAX_WALKERS = 8192
+
 # Fast distance bounds are widened by this share, which is far more than their rounding error.
 _MARGIN = 1e-11
 
@@ -47,24 +50,27 @@ class Cuts:
 
     def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every cell that comes within its radius of a point, as (point index, cell) sorted by index."""
-        owners, cells = [], []
-        for start in range(0, len(points), QUERY_CHUNK):
-            index = np.arange(start, min(start + QUERY_CHUNK, len(points)))
-            nodes = np.ones(len(index), np.int64)
-            gaps = np.zeros((len(index), points.shape[1]))
-            for _ in range(self.depth):
-                axes = self.axes[nodes]
-                beyond = points[index, axes] - self.positions[nodes]
-                far_gaps = gaps.copy()
-                far_gaps[np.arange(len(index)), axes] = beyond**2
-                reaches = np.sqrt(far_gaps.sum(axis=1)) <= radii[index] * (1 + _MARGIN)
-                near = 2 * nodes + (beyond > 0)
-                index, nodes = np.concatenate([index, index[reaches]]), np.concatenate([near, near[reaches] ^ 1])
-                gaps = np.concatenate([gaps, far_gaps[reaches]])
-            order = np.argsort(index)
-            owners.append(index[order])
-            cells.append(nodes[order])
-        return np.concatenate(owners), np.concatenate(cells)
+        found = []
+        # A walker is a point at a node, with its squared distance from that node's box along each axis.
+        pending = [(np.arange(len(points)), np.ones(len(points), np.int64), np.zeros(points.shape))]
+        while pending:
+            index, nodes, gaps = pending.pop()
+            if nodes[0] >= len(self.axes):
+                found.append((index, nodes))
+                continue
+            beyond = points[index, self.axes[nodes]] - self.positions[nodes]
+            far_gaps = gaps.copy()
+            far_gaps[np.arange(len(index)), self.axes[nodes]] = beyond**2
+            reaches = np.sqrt(far_gaps.sum(axis=1)) <= radii[index] * (1 + _MARGIN)
+            children = 2 * nodes + (beyond > 0)
+            sides = [(index, children, gaps), (index[reaches], children[reaches] ^ 1, far_gaps[reaches])]
+            if reaches.any() and len(index) > MAX_WALKERS:
+                pending.extend(sides)
+            else:
+                pending.append(tuple(map(np.concatenate, zip(*sides))))
+        index, cells = map(np.concatenate, zip(*found))
+        order = np.argsort(index)
+        return index[order], cells[order]
 
 
 def halve(points: np.ndarray, ties: np.ndarray, node: int, levels: int) -> Iterator[tuple[int, int, float, float]]:

@@ -1,7 +1,6 @@
 """Row-level expressions: ratios, flags, code mappings, number parsing and casts. Odd values give null."""
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -27,7 +26,8 @@ def constant(values: Sequence[Any], data_type: str) -> Column:
 
 def finite(value: Column) -> Column:
     """Null in place of NaN and the infinities."""
-    return F.when(F.abs(value) < math.inf, value)
+    # Infinity times zero is NaN. Unlike a ``when``, this lets Spark evaluate a costly value only once.
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
 def ratio(numerator: Column | str, denominator: Column | str, default: float | None = None) -> Column:
@@ -90,8 +90,9 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_money(value: Column) -> Column:
     """The number in text such as ' $1,234.50', ignoring dollar signs, commas and outer white space."""
-    bare = F.translate(value.cast("string"), "$,", "")
-    return parse_decimal(F.regexp_extract(bare, rf"\A{_BLANKS}({DECIMAL_PATTERN}){_BLANKS}\z", 1))
+    bare = F.replace(F.replace(value.cast("string"), F.lit("$")), F.lit(","))
+    number = F.regexp_extract_all(bare, F.lit(rf"\A{_BLANKS}({DECIMAL_PATTERN}){_BLANKS}\z"))
+    return finite(F.get(number, 0).cast("double"))
 
 
 def coerce(value: Column, value_type: DataType, target: str) -> Column:

@@ -17,8 +17,8 @@ from tabrisk.runtime import checkpoint, concurrently, for_each
 # Classifiers read a row's features from this one array column, whose plans stay small however many there are.
 ASSEMBLED = "_features"
 
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 500_000
+MIN_CELLS_PER_TASK = 1_000_000
+MAX_CELLS_PER_TASK = 32_000_000
 SMALL_FIT_TASKS = 64
 
 
@@ -77,8 +77,9 @@ class TrainingSet:
         for batch_sizes in sizes:
             batch_sizes.require_both()
         spark, n_batches = rows.sparkSession, len(sizes)
+        n_cells = max(batch_sizes.total for batch_sizes in sizes) * (len(features) + 1)
         stored = checkpoint(
-            rows.repartition(_task_count(max(batch_sizes.total for batch_sizes in sizes)), column(key))
+            rows.repartition(_task_count(n_cells), column(key))
             .sortWithinPartitions(column(key))
             .select(*batch_columns(n_batches), column(label).cast("double").alias("label"), ASSEMBLED)
         )
@@ -106,6 +107,6 @@ class TrainingSet:
         return self.rows.select("label", weight.alias("weight"), self.inputs.values().alias("values"))
 
 
-def _task_count(n_rows: int) -> int:
+def _task_count(n_cells: int) -> int:
     """Learners make hundreds of short passes, so tasks are few while they are small, and bounded once large."""
-    return max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), SMALL_FIT_TASKS), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    return max(min(math.ceil(n_cells / MIN_CELLS_PER_TASK), SMALL_FIT_TASKS), math.ceil(n_cells / MAX_CELLS_PER_TASK))

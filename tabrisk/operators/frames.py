@@ -77,6 +77,12 @@ def text_at(texts: Sequence[str | None], position: str) -> Column:
     return constant(texts, "array<string>")[F.col(position)]
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a scan to all cores before costly row-level work, if its files are too small to occupy them."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() <= n_cores else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

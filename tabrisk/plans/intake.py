@@ -11,8 +11,9 @@ from tabrisk.sources.store import StoredTable
 
 
 def check_applications(lines: DataFrame) -> DataFrame:
-    """Each record's line with its ``problem``, if any, and the 29 typed columns. ``lines`` may be a stream."""
-    return parse_records(lines, APPLICATIONS, APPLICANT, LABEL)
+    """Parse the lines once: each record's ``problem`` and raw text if it has one, else its 29 typed columns."""
+    checked = parse_records(lines, APPLICATIONS, APPLICANT, LABEL)
+    return materialize(with_expressions(checked, {"raw_line": "IF(problem IS NULL, NULL, raw_line)"}))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -26,10 +27,11 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def load_applications(lines: DataFrame, applications: StoredTable, quarantine: StoredTable) -> DataFrame:
-    """Parse the lines once and replace both tables. Returns the verdict on every record, without its raw text."""
+    """Replace both tables. Returns the verdict on every record, without its raw text."""
     checked = check_applications(lines)
-    checked = materialize(with_expressions(checked, {"raw_line": "IF(problem IS NULL, NULL, raw_line)"}))
     concurrently(
-        lines.sparkSession, lambda: applications.replace(accepted(checked)), lambda: quarantine.replace(rejected(checked))
+        lines.sparkSession,
+        lambda: applications.replace(accepted(checked)),
+        lambda: quarantine.replace(rejected(checked)),
     )
     return checked.drop("raw_line")

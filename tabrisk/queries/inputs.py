@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.credit.features import APPLICANT, CREDIT
 from tabrisk.operators.audit import audit_links, count_copies, remove_copies
-from tabrisk.operators.frames import union_all
+from tabrisk.operators.frames import spread_if_small, union_all
 from tabrisk.plans.intake import load_applications
 from tabrisk.queries.common import open_workspace
 from tabrisk.runtime import checkpoint
@@ -18,17 +18,19 @@ from tabrisk.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
+def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_small(read_table(spark, data_dir, "application_csv_lines"))
+
+
 def read_application_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every CSV record as typed columns or with its problem. Stores the good rows and quarantines the rest."""
-    workspace = open_workspace(spark, output)
-    lines = read_table(spark, data_dir, "application_csv_lines")
+    workspace, lines = open_workspace(spark, output), _csv_lines(spark, data_dir)
     return load_applications(lines, workspace.table("applications"), workspace.table("quarantine"))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of cell in each CSV column, and the type that fits them all."""
-    lines = read_table(spark, data_dir, "application_csv_lines")
-    return infer_types(split_records(lines, APPLICATIONS.names), APPLICATIONS.names)
+    return infer_types(split_records(_csv_lines(spark, data_dir), APPLICATIONS.names), APPLICATIONS.names)
 
 
 def dedup_applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
+from tabrisk.functions import sql
 from tabrisk.functions.scalars import parse_decimal, parse_integer
-from tabrisk.operators.frames import column, small_table
+from tabrisk.operators.frames import column, small_table, with_expressions
 
 # The spellings of a missing cell. XNA is a real value.
 MISSING_CELLS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -37,14 +38,14 @@ def read_csv(
     hold line breaks; a file is then read by one task, so deliver many.
     """
     texts = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path)
-    cells = {name.lower(): _unless_missing(column(name), missing) for name in texts.columns}
     if schema is None:
-        report = infer_types(texts.select(F.array(*cells.values()).alias("cells")), texts.columns).collect()
-        schema = StructType([StructField(row.column_name, _INFERRED_TYPES[row.inferred_type]) for row in sorted(report)])
-    absent = [name for name in schema.names if name.lower() not in cells]
-    if absent:
+        schema = _infer_schema(texts, missing)
+    cells = {name.lower(): _unless_missing(sql.quoted(name), missing) for name in texts.columns}
+    if absent := [name for name in schema.names if name.lower() not in cells]:
         raise ValueError(f"{path} lacks the column(s) {', '.join(absent)}")
-    return texts.select(*(_typed_or_fail(cells[field.name.lower()], field).alias(field.name) for field in schema))
+    declared = texts.selectExpr(*(f"{cells[name.lower()]} AS {sql.quoted(name)}" for name in schema.names))
+    typed = (field for field in schema if not isinstance(field.dataType, StringType))
+    return with_expressions(declared, {field.name: _typed_or_fail(field) for field in typed})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -52,25 +53,30 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
-def _unless_missing(cell: Column, missing: Sequence[str] = MISSING_CELLS) -> Column:
-    return F.when(~cell.isin(*missing), cell)
+def _infer_schema(texts: DataFrame, missing: Sequence[str]) -> StructType:
+    records = texts.selectExpr(f"{sql.array(map(sql.quoted, texts.columns))} AS cells")
+    report = sorted(infer_types(records, texts.columns, missing).collect())
+    return StructType([StructField(row.column_name, _INFERRED_TYPES[row.inferred_type]) for row in report])
 
 
-def _typed_or_fail(cell: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return cell
-    complaint = F.concat(F.lit(f"Column {field.name} must hold {field.dataType.simpleString()} values, not: "), cell)
-    attempts = [cell.try_cast(field.dataType)]
+def _unless_missing(cell: str, missing: Sequence[str] = MISSING_CELLS) -> str:
+    return f"IF({cell} IN ({', '.join(map(sql.literal, missing))}), NULL, {cell})"
+
+
+def _typed_or_fail(field: StructField) -> str:
+    cell, type_name = sql.quoted(field.name), field.dataType.simpleString()
+    complaint = sql.literal(f"Column {field.name} must hold {type_name} values, not: ")
+    text = cell
     if isinstance(field.dataType, LongType):
         # Tools without nullable integers write 3 as 3.0 in a column with gaps.
-        attempts.append(F.regexp_replace(cell, r"\.0*\z", "").try_cast(field.dataType))
-    return F.coalesce(*attempts, F.when(cell.isNotNull(), F.raise_error(complaint)))
+        text = f"IF(endswith({cell}, '.0'), left({cell}, length({cell}) - 2), {cell})"
+    return f"IF({cell} IS NULL, NULL, coalesce(TRY_CAST({text} AS {type_name}), raise_error({complaint} || {cell})))"
 
 
 def split_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the array ``cells`` to each ``raw_line``, skipping headers and empty lines.
 
-    Missing cells are null. The array itself is null unless the line has one properly quoted cell per name.
+    The array is null unless the line has one properly quoted cell per name.
     """
     line = F.col("raw_line")
     is_header = line.rlike(rf'\A("?){re.escape(names[0])}\1(?:,|\z)')
@@ -78,9 +84,9 @@ def split_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     pieces = F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(quoted_cells, _unquote)
     )
-    cells = F.when(F.size("pieces") == len(names), F.transform("pieces", lambda piece: _unless_missing(piece)))
-    records = lines.where((line != "") & ~is_header).withColumn("pieces", pieces)
-    return _with_column_once(records, "cells", cells).drop("pieces")
+    # Going through a generator keeps later filters from copying the costly split for every cell they look at.
+    records = lines.where((line != "") & ~is_header).withColumn("cells", F.explode(F.array(pieces)))
+    return records.withColumn("cells", F.when(F.size("cells") == len(names), F.col("cells")))
 
 
 def _unquote(cell: Column) -> Column:
@@ -88,32 +94,24 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters cannot copy its expression."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def parse_records(lines: DataFrame, schema: StructType, key: str, label: str) -> DataFrame:
     """Check each ``raw_line`` against the schema, and add its ``problem`` and typed columns.
 
     The problem is the first of 'shape' (wrong cell count or broken quoting), 'number' (a cell is not of its
     type), 'key' (no key) and 'label' (not 0 or 1), or null. A line with a problem has only nulls as columns.
     """
-    cells = {name: F.col("cells")[position] for position, name in enumerate(schema.names)}
-    record = F.struct(*(_typed(cells[field.name], field.dataType).alias(field.name) for field in schema))
-    parsed = _with_column_once(split_records(lines, schema.names), "record", record)
-
-    value = F.col("record").getField
-    numbers = [field.name for field in schema if not isinstance(field.dataType, StringType)]
-    unreadable = F.array(*(cells[name].isNotNull() & value(name).isNull() for name in numbers))
+    cells = {f"_cell{position}": _unless_missing(f"cells[{position}]") for position in range(len(schema))}
+    values = {field.name: _typed(F.col(cell), field.dataType) for cell, field in zip(cells, schema)}
+    unreadable = (f"{cell} IS NOT NULL AND {sql.quoted(name)} IS NULL" for cell, name in zip(cells, values))
     problem = (
         F.when(F.col("cells").isNull(), "shape")
-        .when(F.array_contains(unreadable, True), "number")
-        .when(value(key).isNull(), "key")
-        .when(value(label).isNull() | ~value(label).isin(0, 1), "label")
+        .when(F.expr(" OR ".join(unreadable)), "number")
+        .when(column(key).isNull(), "key")
+        .when(column(label).isNull() | ~column(label).isin(0, 1), "label")
     )
-    checked = parsed.withColumn("problem", problem).withColumn("record", F.expr("IF(problem IS NULL, record, NULL)"))
-    return checked.select(*lines.columns, "problem", "record.*")
+    parsed = with_expressions(split_records(lines, schema.names), cells).withColumns(values)
+    if_good = (f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in map(sql.quoted, values))
+    return parsed.withColumn("problem", problem).selectExpr(*map(sql.quoted, lines.columns), "problem", *if_good)
 
 
 def _typed(cell: Column, data_type: DataType) -> Column:
@@ -125,14 +123,14 @@ def _typed(cell: Column, data_type: DataType) -> Column:
     return cell.try_cast(data_type)
 
 
-def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
+def infer_types(records: DataFrame, names: Sequence[str], missing: Sequence[str] = MISSING_CELLS) -> DataFrame:
     """Count the kinds of cell in each position of the array ``cells``, and name the type that fits them all.
 
     Any text makes a column 'string'; otherwise a decimal or a gap makes it 'double'; the rest are 'bigint'.
     """
     cell = F.col("cell")
     kind = (
-        F.when(cell.isNull(), 0)
+        F.when(cell.isNull() | cell.isin(*missing), 0)
         .when(parse_integer(cell).isNotNull(), 1)
         .when(parse_decimal(cell).isNotNull(), 2)
         .otherwise(3)

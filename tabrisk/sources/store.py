@@ -2,7 +2,7 @@
 
 An output is a folder of numbered versions. Each write goes to a new version, which counts only once its
 manifest is there. A stopped job therefore leaves the earlier result readable, and an unfinished write is
-never taken for a finished one. Nothing is deleted here: expire old versions with the storage's own rules.
+never taken for a finished one. Nothing is deleted here; ``superseded`` lists what housekeeping may remove.
 Each output expects one writer at a time.
 """
 
@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,6 +70,13 @@ class StoredOutput:
         """Whether any version is finished."""
         return self.latest() is not None
 
+    def superseded(self) -> list[str]:
+        """The paths of the earlier versions that the current one does not build on."""
+        current = self.current()
+        versions = map(self._version, sorted(self._version_numbers()))
+        earlier = takewhile(lambda version: version.name != current.name, versions)
+        return [version.path for version in earlier if version.name not in current.notes.get("parts", ())]
+
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Give a new version to write into, and make it current if the block ends without an error."""
@@ -126,9 +134,13 @@ class StoredTable(StoredOutput):
             return
         notes = self._notes()
         parts = notes.get("parts", [])
-        if len(parts) > MAX_PENDING_UPSERTS:
-            rows, parts = _overlay(self.read(), [rows], key), []
         self._write(rows, earlier_parts=parts, key=key, notes=_with_delivery(notes, delivery))
+        if len(parts) > MAX_PENDING_UPSERTS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one version that needs no earlier ones."""
+        self._write(self.read(), notes=self._notes())
 
     def _notes(self) -> dict[str, Any]:
         version = self.latest()

@@ -23,7 +23,11 @@ def track_installment_features(payments: DataFrame, table: StoredTable, progress
     """
 
     def upsert(changed: DataFrame, delivery: Delivery) -> None:
-        table.upsert(changed, APPLICANT, delivery)
+        if table.has_applied(delivery):
+            # A replayed batch is not stored again, but must still be computed for its state to be committed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, APPLICANT, delivery)
 
     return start(features.installment_features(payments), progress, upsert, output_mode="update")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.credit.features import APPLICANT
+from tabrisk.operators.frames import spread_if_small
 from tabrisk.operators.lookup import KeyFilter
 from tabrisk.plans.intake import accepted, check_applications, rejected
 from tabrisk.runtime import concurrently
@@ -26,11 +27,12 @@ def take_in_applications(
             return records.distinct()
         return records.distinct().subtract(KeyFilter.of(records, APPLICANT).narrow(applications.read()))
 
-    def store(checked: DataFrame, delivery: Delivery) -> None:
+    def store(batch: DataFrame, delivery: Delivery) -> None:
+        checked = check_applications(spread_if_small(batch))
         concurrently(
             applications.spark,
             lambda: applications.append(unseen(accepted(checked)), delivery),
             lambda: quarantine.append(rejected(checked), delivery),
         )
 
-    return start(check_applications(lines), progress, store)
+    return start(lines, progress, store)

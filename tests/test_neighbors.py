@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tabrisk.functions import geometry
 from tabrisk.operators import lookup, neighbors
 from tabrisk.operators.neighbors import as_points, nearest_neighbors
 from tabrisk.operators.oversampling import judge_by_neighbors, synthesize
@@ -37,6 +38,7 @@ def found_for(ids, found, name):
 def test_the_search_is_exact_across_many_cells(points, monkeypatch, cloud):
     monkeypatch.setattr(neighbors, "LEVELS_PER_PASS", 3)
     monkeypatch.setattr(neighbors, "VISITORS_PER_TASK", 16)
+    monkeypatch.setattr(geometry, "MAX_WALKERS", 30)
     ids, rows = points(CLOUDS[cloud])
     found = nearest_neighbors(rows, 5, cell_points=24).cache()
     positions, distances = brute_force_neighbors(ids, CLOUDS[cloud], 5)

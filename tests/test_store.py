@@ -49,6 +49,8 @@ def test_the_last_upsert_of_a_key_wins_also_after_folding(stored, table, monkeyp
         expected.update(dict.fromkeys(keys, number))
         assert rows_of(stored.read()) == sorted(expected.items())
     assert len(stored.current().notes["parts"]) == 2
+    in_use, superseded = stored.read().inputFiles(), stored.superseded()
+    assert len(superseded) == 4 and not any(path in file for path in superseded for file in in_use)
 
 
 def test_intermediates_go_to_the_configured_shared_folder(spark):
