@@ -16,6 +16,9 @@ APPLICANT = "sk_id_curr"
 CREDIT = "sk_id_bureau"
 LABEL = "target"
 
+# Scores from 0 to 1 that outside agencies gave the applicant. Low is risky.
+OUTSIDE_SCORES = ["ext_source_1", "ext_source_2", "ext_source_3"]
+
 UNKNOWN_DAYS = 365243
 DAYS_PER_YEAR = 365
 DOWN_PAYMENT_CAP_QUANTILE = 0.90
@@ -263,7 +266,9 @@ def enrich_both(inputs: Inputs, frozen: bool = False) -> tuple[EnrichedTable, En
     """
     known = inputs.read("applications", repeatedly=True)
     new = inputs.read("new_applications", repeatedly=not frozen)
-    both = union_all([one_per_applicant(known).withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+    both = union_all(
+        [one_per_applicant(known).withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))]
+    )
     joined, known_days, new_days = concurrently(
         inputs.spark,
         lambda: materialize(attach_rollups(both, APPLICANT, history_summaries(inputs))),

@@ -106,7 +106,8 @@ class PreparedTable:
             is_kept, sizes = choose_undersample(self.labels, key, label, resampling.ratio, seed, self.folds.n_batches)
             rows = rows.where(is_kept)
         encoder = self.preparation.encoder
-        assembled = encoder.transform(rows, self.folds).select(*map(column, encoder.carried), assemble(encoder.features))
+        matrix = encoder.transform(rows, self.folds)
+        assembled = matrix.select(*map(column, encoder.carried), assemble(encoder.features))
         return TrainingSet.of_batches(assembled, encoder.features, key, label, sizes)
 
     def _oversampled(self, ratio: float) -> list[TrainingSet]:

@@ -175,7 +175,7 @@ def _rename_rare(rows: DataFrame, rules: Mapping[str, tuple[float, Any]], freque
     return frequent.attach(rows, list(counts.values())).withColumns(renamed).drop(*counts.values())
 
 
-def percentile_bounds(rows: DataFrame, percentiles: Mapping[str, Bounds], n_batches: int = 1) -> dict[str, list[Bounds]]:
+def percentile_bounds(rows: DataFrame, percentiles: Mapping[str, Bounds], n_batches: int) -> dict[str, list[Bounds]]:
     """Per existing column and batch, the exact values at the lower and upper percentile."""
     stated = {name: [p for p in pair if p is not None] for name, pair in percentiles.items() if name in rows.columns}
     found = batch_quantiles(rows, {name: [as_fraction(p) / 100 for p in stated[name]] for name in stated}, n_batches)

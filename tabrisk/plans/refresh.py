@@ -33,7 +33,8 @@ def merge_delivery(table: StoredTable, rollup: Rollup, rows: DataFrame, delivery
         return
     changed, first_delivery = rollup.mergeable(rows), F.lit(delivery_name)
     if table.exists():
-        changed, first_delivery = rollup.merge(table.read(), changed, "right"), F.coalesce("first_delivery", first_delivery)
+        changed = rollup.merge(table.read(), changed, "right")
+        first_delivery = F.coalesce("first_delivery", first_delivery)
     stamped = changed.withColumns({"first_delivery": first_delivery, "last_delivery": F.lit(delivery_name)})
     table.upsert(stamped, rollup.key, delivery)
 
@@ -63,7 +64,8 @@ def store_enriched(inputs: Inputs, table: StoredTable) -> None:
         *(_mergeable(name, inputs.read(name)) for name in MONTHLY_HISTORIES),
     ]
     joined = attach_rollups(features.one_per_applicant(applications), APPLICANT, summaries)
-    table.replace(features.with_loan_measures(joined, typical_days).withColumn("last_delivery", F.lit(None).cast("string")))
+    enriched = features.with_loan_measures(joined, typical_days)
+    table.replace(enriched.withColumn("last_delivery", F.lit(None).cast("string")))
 
 
 def refresh_enriched(table: StoredTable, new_rows: Mapping[str, DataFrame], delivery_name: str) -> None:

@@ -65,7 +65,8 @@ NEW_BATCH_CLEANED_LIKE_TRAINING = f"""
     FROM ({cleaned(enriched("new_applications", "applications"), ENRICHED_APPLICANTS)})
 """
 
-_BARE_MONEY = r"regexp_replace(regexp_replace({c}, '[$,]', '', 'g'), '^[\s\v\pZ\x1c-\x1f\x85]+|[\s\v\pZ\x1c-\x1f\x85]+$', '', 'g')"
+_BLANKS = r"[\s\v\pZ\x1c-\x1f\x85]+"
+_BARE_MONEY = f"regexp_replace(regexp_replace({{c}}, '[$,]', '', 'g'), '^{_BLANKS}|{_BLANKS}$', '', 'g')"
 _AMOUNTS = each(each(DECIMAL, [_BARE_MONEY]) + " AS {c}", MONEY_COLUMNS)
 
 PARSED_AMOUNTS = f"SELECT sk_id_curr, {_AMOUNTS} FROM application_forms"
@@ -91,7 +92,8 @@ CLEANED_FORMS = f"""
 
 MAPPED_CODES = """
     SELECT sk_id_curr,
-           CASE f.code_gender WHEN 'F' THEN '1' WHEN 'M' THEN '0' WHEN 'XNA' THEN '0' ELSE f.code_gender END AS code_gender,
+           CASE f.code_gender WHEN 'F' THEN '1' WHEN 'M' THEN '0' WHEN 'XNA' THEN '0'
+                ELSE f.code_gender END AS code_gender,
            CASE flag_own_car WHEN 'Y' THEN '1' WHEN 'N' THEN '0' ELSE flag_own_car END AS flag_own_car,
            nullif(days_employed, 365243) AS days_employed,
            CASE f.code_gender WHEN 'F' THEN 1 WHEN 'M' THEN 0 WHEN 'XNA' THEN 0 END::BIGINT AS gender_lookup
@@ -100,7 +102,8 @@ MAPPED_CODES = """
 
 FILLED_BY_RULE = f"""
     WITH surviving AS (
-        SELECT * REPLACE (nullif(occupation_type, 'NaN') AS occupation_type) FROM {APPLICANTS} WHERE ext_source_3 IS NOT NULL
+        SELECT * REPLACE (nullif(occupation_type, 'NaN') AS occupation_type)
+        FROM {APPLICANTS} WHERE ext_source_3 IS NOT NULL
     )
     SELECT sk_id_curr, target,
            coalesce(amt_annuity, (SELECT avg(amt_annuity) FROM {APPLICANTS})) AS amt_annuity,

@@ -12,7 +12,8 @@ _SCALED = """
 """
 
 _FREQUENCY = """
-    (SELECT count(*) FROM known WHERE known.{c} IS NOT DISTINCT FROM batch.{c}) / (SELECT count(*) FROM known) AS freq__{c}
+    (SELECT count(*) FROM known WHERE known.{c} IS NOT DISTINCT FROM batch.{c})
+    / (SELECT count(*) FROM known) AS freq__{c}
 """
 
 _TARGET = """
@@ -35,7 +36,8 @@ _ORDINAL = """
 _BINNED = """
     CASE WHEN batch.{c} IS NOT NULL AND (SELECT count({c}) FROM known) > 0 THEN (
         SELECT count(DISTINCT edge) FROM (
-            SELECT unnest(quantile_cont({c}, [0.2, 0.4, 0.6, 0.8])) AS edge, min({c}) AS low, max({c}) AS high FROM known
+            SELECT unnest(quantile_cont({c}, [0.2, 0.4, 0.6, 0.8])) AS edge, min({c}) AS low, max({c}) AS high
+            FROM known
         ) WHERE edge > low AND edge < high AND edge <= batch.{c}
     ) END::INT AS bins__{c}
 """
@@ -57,7 +59,7 @@ _ONE_HOT = r"""
            ({c} IS NOT DISTINCT FROM category)::INT AS indicator
     FROM (
         SELECT sk_id_curr, {c}, unnest(vocabulary) AS category, generate_subscripts(vocabulary, 1) AS place
-        FROM (SELECT *, (SELECT list(DISTINCT {c} ORDER BY {c} NULLS LAST) FROM applications) AS vocabulary FROM new_applications)
+        FROM new_applications, (SELECT list(DISTINCT {c} ORDER BY {c} NULLS LAST) AS vocabulary FROM applications)
     )
 """
 
@@ -81,7 +83,8 @@ def cells(rows: str, ids: str, features: list[str]) -> str:
 
 
 ENCODED_TABLE = f"""
-    SELECT sk_id_curr, (row_number() OVER (PARTITION BY sk_id_curr ORDER BY encoder_no, category_no) - 1)::INT AS feature_no,
+    SELECT sk_id_curr,
+           (row_number() OVER (PARTITION BY sk_id_curr ORDER BY encoder_no, category_no) - 1)::INT AS feature_no,
            feature, feature_value
     FROM (
         SELECT *, list_position({list(_SIDE_BY_SIDE)}, feature) AS encoder_no, -1 AS category_no

@@ -36,7 +36,8 @@ def bureau_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's borrowing at other lenders."""
-    return features.bureau_features(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"))
+    bureau, states = read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance")
+    return features.bureau_features(bureau, states)
 
 
 def previous_application_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,12 @@ def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.card_features(read_table(spark, data_dir, "credit_card_balance"))
 
 
+def payment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much every payment exceeded the amount due, and by how many days it was late."""
+    measured = features.payment_measures(read_table(spark, data_dir, "installments_payments"))
+    return measured.select("sk_id_prev", APPLICANT, "num_instalment_number", "payment_diff", "late_days")
+
+
 def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's payment shortfalls, lateness and total paid."""
     return features.installment_features(read_table(spark, data_dir, "installments_payments"))

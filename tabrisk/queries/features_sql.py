@@ -35,7 +35,8 @@ BUREAU_FEATURES = f"""
 
 _MEASURED_APPLICATIONS = f"""(
     SELECT * REPLACE (CASE WHEN amt_down_payment > cap THEN cap ELSE amt_down_payment END AS amt_down_payment),
-           list_position(['XNA', 'low_action', 'low_normal', 'middle', 'high'], name_yield_group)::BIGINT - 1 AS yield_score,
+           list_position(['XNA', 'low_action', 'low_normal', 'middle', 'high'], name_yield_group)::BIGINT - 1
+               AS yield_score,
            coalesce(amt_application / nullif(amt_credit, 0), 1) AS application_ratio,
            (name_contract_status IS NOT DISTINCT FROM 'Approved')::BIGINT AS cnt_contstatus_approved,
            (name_contract_status IS NOT DISTINCT FROM 'Refused')::BIGINT AS cnt_contstatus_refused,
@@ -91,6 +92,12 @@ CARD_FEATURES = f"""
     FROM {table("credit_card_balance")} WHERE sk_id_curr IS NOT NULL GROUP BY sk_id_curr
 """
 
+PAYMENT_MEASURES = f"""
+    SELECT sk_id_prev, sk_id_curr, num_instalment_number,
+           amt_payment - amt_instalment AS payment_diff, days_entry_payment - days_instalment AS late_days
+    FROM {table("installments_payments")}
+"""
+
 INSTALLMENT_FEATURES = f"""
     SELECT sk_id_curr,
            avg(amt_payment - amt_instalment) AS payment_diff_mean,

@@ -70,7 +70,8 @@ COPIES_PER_TABLE = " UNION ALL ".join(
 
 
 def _link_audit(name: str) -> str:
-    link, parents = "sk_id_curr", "SELECT sk_id_curr AS id FROM applications UNION SELECT sk_id_curr FROM new_applications"
+    link = "sk_id_curr"
+    parents = "SELECT sk_id_curr AS id FROM applications UNION SELECT sk_id_curr FROM new_applications"
     if name == "bureau_balance":
         link, parents = "sk_id_bureau", "SELECT sk_id_bureau AS id FROM bureau"
     return f"""
@@ -78,7 +79,8 @@ def _link_audit(name: str) -> str:
                count({link}) FILTER ({link} NOT IN ({parents})) AS orphan_rows,
                count({link}) FILTER ({link} IN ({parents})) AS linked_rows,
                (SELECT count(*) FROM ({parents}) ANTI JOIN {name} ON id = {link}) AS parents_without_rows,
-               (SELECT coalesce(max(n), 0) FROM (SELECT count({link}) AS n FROM {name} GROUP BY {link})) AS max_rows_per_key
+               (SELECT coalesce(max(n), 0) FROM (SELECT count({link}) AS n FROM {name} GROUP BY {link}))
+                   AS max_rows_per_key
         FROM {name}
     """
 

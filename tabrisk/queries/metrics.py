@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.credit.features import LABEL
+from tabrisk.credit.features import LABEL, OUTSIDE_SCORES
 from tabrisk.operators import metrics
 from tabrisk.operators.frames import to_long
 from tabrisk.queries.common import applicants
 
-OUTSIDE_SCORES = ["ext_source_1", "ext_source_2", "ext_source_3"]
-
 
 def _risk_scores(rows: DataFrame) -> DataFrame:
     cells = to_long(rows, [LABEL], [name for name in OUTSIDE_SCORES if name in rows.columns])

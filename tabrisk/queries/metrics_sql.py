@@ -1,12 +1,12 @@
 """DuckDB SQL for the metrics and curves of the outside scores."""
 
+from tabrisk.credit.features import OUTSIDE_SCORES
 from tabrisk.queries.common_sql import APPLICANTS, each
-from tabrisk.queries.metrics import OUTSIDE_SCORES
 
 
 def _scored(source: str, *also_present: str) -> str:
     present = each("{c} IS NOT NULL", [source, *also_present], " AND ")
-    return f"(SELECT target, 1 - {source} AS score, (1 - {source} >= 0.5)::INT AS guess FROM {APPLICANTS} WHERE {present})"
+    return f"(SELECT target, 1 - {source} AS score, (score >= 0.5)::INT AS guess FROM {APPLICANTS} WHERE {present})"
 
 
 def _metrics(scored: str) -> str:
@@ -32,7 +32,8 @@ CONFUSION_COUNTS = f"""
 """
 
 _CURVE_POINTS = f"""(
-    SELECT score AS threshold, sum(sum(1 - target)) OVER falling::BIGINT AS fp, sum(sum(target)) OVER falling::BIGINT AS tp
+    SELECT score AS threshold, sum(sum(1 - target)) OVER falling::BIGINT AS fp,
+           sum(sum(target)) OVER falling::BIGINT AS tp
     FROM {_scored("ext_source_2")} GROUP BY score WINDOW falling AS (ORDER BY score DESC)
 )"""
 
@@ -40,7 +41,8 @@ ROC_POINTS = f"""
     WITH corners AS (
         SELECT * FROM {_CURVE_POINTS} WINDOW falling AS (ORDER BY threshold DESC)
         QUALIFY coalesce(
-            2 * fp <> lag(fp) OVER falling + lead(fp) OVER falling OR 2 * tp <> lag(tp) OVER falling + lead(tp) OVER falling,
+            2 * fp <> lag(fp) OVER falling + lead(fp) OVER falling
+            OR 2 * tp <> lag(tp) OVER falling + lead(tp) OVER falling,
             true
         )
         UNION ALL SELECT NULL, 0, 0
@@ -63,6 +65,7 @@ _ALL_SCORES = " UNION ALL ".join(
 
 RANKED_SCORES = f"""
     SELECT model, n_rows, roc_auc, accuracy, f1, precision, recall,
-           row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model)::INT AS place, place = 1 AS is_best, place = 3 AS is_worst
+           row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model)::INT AS place,
+           place = 1 AS is_best, place = 3 AS is_worst
     FROM ({_ALL_SCORES})
 """

@@ -6,7 +6,7 @@ Searches default to the ``QUICK`` settings; pass ``SHIPPED`` for the full grids.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.credit.features import APPLICANT, LABEL
+from tabrisk.credit.features import APPLICANT, LABEL, OUTSIDE_SCORES
 from tabrisk.credit.recipe import QUICK, SEARCHES
 from tabrisk.models.linear import LogisticModel, PriorGuesser
 from tabrisk.models.preparation import PreparedTable, clean_batch
@@ -27,15 +27,7 @@ from tabrisk.runtime import checkpoint, concurrently, for_each
 from tabrisk.sources.tables import ParquetInputs
 
 # The features of a small scorecard whose coefficients can be read at a glance.
-SCORECARD_FEATURES = [
-    "ext_source_1",
-    "ext_source_2",
-    "ext_source_3",
-    "days_birth",
-    "region_rating_client",
-    "flag_work_phone",
-    "flag_document_3",
-]
+SCORECARD_FEATURES = [*OUTSIDE_SCORES, "days_birth", "region_rating_client", "flag_work_phone", "flag_document_3"]
 
 
 def baseline_classifier(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:

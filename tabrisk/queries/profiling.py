@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.credit.features import LABEL, enrich_both
+from tabrisk.credit.features import APPLICANT, LABEL, enrich_both
 from tabrisk.functions import sql
 from tabrisk.operators import profiling
 from tabrisk.operators.frames import numeric_columns, union_all
+from tabrisk.operators.ordering import first_rows
 from tabrisk.operators.quantiles import estimate_quantiles
 from tabrisk.plans import profile
 from tabrisk.plans.profile import feature_columns
@@ -34,6 +35,11 @@ def profile_training_data(spark: SparkSession, data_dir: str, output: str | None
     return profile.all_figures(profile.profile_training_table(prepared_workspace(spark, data_dir, output)))
 
 
+def preview_features(spark: SparkSession, data_dir: str, size: int = profile.PREVIEW_ROWS) -> DataFrame:
+    """The first few applicants with all model features, cleaned and encoded from the whole table."""
+    return first_rows(_matrix(spark, data_dir), [APPLICANT], size)
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every model feature."""
     matrix = _matrix(spark, data_dir)
@@ -51,6 +57,12 @@ def missing_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.gap_correlations(_with_gaps(spark, data_dir))
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair of model features: the whole table behind a heat map."""
+    matrix = _matrix(spark, data_dir)
+    return profiling.correlations(matrix, feature_columns(matrix))
+
+
 def strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of model features that are strongly but not perfectly correlated."""
     matrix = _matrix(spark, data_dir)

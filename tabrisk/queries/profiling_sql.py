@@ -18,7 +18,8 @@ _SHARED = f"""
 
 _STATISTICS = """
     SELECT feature, count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
-           quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+           quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+           max(x) AS max_value
     FROM (SELECT feature, feature_value AS x FROM cells) GROUP BY feature
 """
 
@@ -28,21 +29,29 @@ _MISSING = """
     FROM gaps GROUP BY feature HAVING sum(gap) > 0
 """
 
+_MOST_MISSING = f"(SELECT feature FROM ({_MISSING}) WHERE is_top AND missing_share < 1)"
+
 _MISSING_TOGETHER = f"""
     SELECT a.feature AS feature_a, b.feature AS feature_b, corr(a.gap, b.gap) AS r,
            sum(a.gap * b.gap)::BIGINT AS n_both_missing
     FROM gaps AS a JOIN gaps AS b ON a.sk_id_curr = b.sk_id_curr AND a.feature < b.feature
-    WHERE {each("{c}.feature IN (SELECT feature FROM (" + _MISSING + ") WHERE is_top AND missing_share < 1)", "ab", " AND ")}
+    WHERE a.feature IN {_MOST_MISSING} AND b.feature IN {_MOST_MISSING}
     GROUP BY ALL
 """
 
-_STRONG = """
-    SELECT a.feature AS feature_a, b.feature AS feature_b, corr(a.feature_value, b.feature_value) AS r,
-           count(a.feature_value + b.feature_value) AS n_rows
-    FROM cells AS a JOIN cells AS b ON a.sk_id_curr = b.sk_id_curr AND a.feature < b.feature
-    GROUP BY ALL HAVING round(abs(r), 9) > 0.7 AND round(abs(r), 9) < 1
+_PAIRS = """
+    SELECT feature_a, feature_b, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r,
+           count(x) AS n_rows
+    FROM (
+        SELECT a.feature AS feature_a, IF(b.feature_value IS NULL, NULL, a.feature_value) AS x,
+               b.feature AS feature_b, IF(a.feature_value IS NULL, NULL, b.feature_value) AS y
+        FROM cells AS a JOIN cells AS b ON a.sk_id_curr = b.sk_id_curr AND a.feature < b.feature
+    )
+    GROUP BY ALL
 """
 
+_STRONG = f"SELECT * FROM ({_PAIRS}) WHERE round(abs(r), 9) > 0.7 AND round(abs(r), 9) < 1"
+
 _WITH_LABEL = """
     SELECT *, row_number() OVER (ORDER BY round(abs_r, 9) DESC NULLS LAST, feature)::INT AS place
     FROM (SELECT feature, nullif(abs(corr(feature_value, target)), 'NaN'::DOUBLE) AS abs_r FROM cells GROUP BY feature)
@@ -59,7 +68,8 @@ _BINS = " UNION ALL ".join(
     f"""(
     WITH kept AS (
         SELECT feature_value AS x FROM cells WHERE feature = '{spec.column}'
-        QUALIFY x BETWEEN quantile_cont(x, {spec.lower_quantile}) OVER () AND quantile_cont(x, {spec.upper_quantile}) OVER ()
+        QUALIFY x BETWEEN quantile_cont(x, {spec.lower_quantile}) OVER ()
+                      AND quantile_cont(x, {spec.upper_quantile}) OVER ()
     ), bins AS (
         SELECT unnest(range(1, {spec.n_bins + 1})) AS bin_no, {spec.n_bins} AS k,
                min(x) - 0.5 * (min(x) = max(x))::INT AS low, max(x) + 0.5 * (min(x) = max(x))::INT AS high
@@ -76,10 +86,13 @@ _BINS = " UNION ALL ".join(
 FEATURE_STATISTICS = _SHARED + _STATISTICS
 MISSING_SHARES = _SHARED + _MISSING
 GAP_CORRELATIONS = _SHARED + _MISSING_TOGETHER
+ALL_CORRELATIONS = _SHARED + _PAIRS
 STRONG_CORRELATIONS = _SHARED + _STRONG
 LABEL_CORRELATIONS = _SHARED + _WITH_LABEL
 HISTOGRAM_BINS = f"{_SHARED} SELECT * FROM ({_BINS})"
 
+FIRST_MATRIX_ROWS = f"SELECT * FROM ({matrix('pass')}) ORDER BY sk_id_curr LIMIT 5"
+
 _STATISTIC_NAMES = ["n_values", "mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"]
 
 ALL_FIGURES = f"""
@@ -97,13 +110,16 @@ ALL_FIGURES = f"""
 
 def _batch_summary(enriched_rows: str) -> str:
     return f"""(
-        SELECT feature, avg((feature_value IS NULL)::INT) AS gaps, avg(feature_value) AS mean, stddev_samp(feature_value) AS std
+        SELECT feature, avg((feature_value IS NULL)::INT) AS gaps,
+               avg(feature_value) AS mean, stddev_samp(feature_value) AS std
         FROM ({cells(with_gaps(enriched_rows), "sk_id_curr", PASSED_FEATURES)}) GROUP BY feature
     )"""
 
 
 BATCH_COMPARISON = f"""
     SELECT feature, known.gaps AS train_missing_share, fresh.gaps AS new_missing_share, known.mean AS train_mean,
-           fresh.mean AS new_mean, known.std AS train_std, (fresh.mean - known.mean) / nullif(known.std, 0) AS mean_shift
-    FROM {_batch_summary(ENRICHED_APPLICANTS)} AS known JOIN {_batch_summary(ENRICHED_NEW_APPLICANTS)} AS fresh USING (feature)
+           fresh.mean AS new_mean, known.std AS train_std,
+           (fresh.mean - known.mean) / nullif(known.std, 0) AS mean_shift
+    FROM {_batch_summary(ENRICHED_APPLICANTS)} AS known
+    JOIN {_batch_summary(ENRICHED_NEW_APPLICANTS)} AS fresh USING (feature)
 """

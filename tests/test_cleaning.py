@@ -111,7 +111,7 @@ def test_stacked_batches_are_cleaned_as_if_alone(table):
         return None if generator.random() < 0.2 else value
 
     records = [
-        (number, batch, *(cell(float(generator.poisson(5 + 9 * batch))) for _ in range(5)), cell(str(generator.zipf(2))))
+        (number, batch, *(cell(generator.poisson(5 + 9 * batch)) for _ in range(5)), cell(str(generator.zipf(2))))
         for batch in range(3)
         for number in range(60)
     ]

@@ -78,7 +78,8 @@ def test_cross_fitting_uses_only_the_other_folds(table):
     ],
 )
 def test_ordinal_places(numbered, value_type, training, given, places):
-    assert encoded(OrdinalEncoder.fit(numbered(value_type, training), ["x"], "id"), numbered(value_type, given)) == places
+    encoder = OrdinalEncoder.fit(numbered(value_type, training), ["x"], "id")
+    assert encoded(encoder, numbered(value_type, given)) == places
 
 
 @pytest.mark.parametrize(
@@ -112,5 +113,6 @@ def test_stacked_batches_are_encoded_as_if_alone(spark):
         return TableEncoder.fit(part, rules, "id", "y", folds).transform(part, folds)
 
     stacked = matrix(rows, 2)
-    alone = (matrix(rows.where(rows.batch_no == n).drop("batch_no"), 1).withColumn("batch_no", F.lit(n)) for n in (0, 1))
+    parts = (rows.where(rows.batch_no == batch).drop("batch_no") for batch in (0, 1))
+    alone = (matrix(part, 1).withColumn("batch_no", F.lit(batch)) for batch, part in enumerate(parts))
     assert_same_table(stacked, union_all(alone).select(stacked.columns))

@@ -43,7 +43,8 @@ def delivered(odd_dir, tmp_path_factory):
 def finished(spark, delivered, tmp_path_factory):
     """The workspace of an uninterrupted run from the command line."""
     root = str(tmp_path_factory.mktemp("workspace"))
-    cli.main(["run", "--input", delivered, "--multiline", "--workspace", root, "--settings", f"{delivered}/settings.json"])
+    settings = f"{delivered}/settings.json"
+    cli.main(["run", "--input", delivered, "--multiline", "--workspace", root, "--settings", settings])
     return Workspace(spark, root)
 
 

@@ -72,4 +72,5 @@ def test_curves_of_nothing_have_only_their_fixed_point(table):
 def test_the_leaderboard_breaks_ties_by_name_and_puts_null_last(table):
     board = metrics.leaderboard(table("model string, roc_auc double", [("a", None), ("c", 0.7), ("b", 0.7)]), 3)
     assert column_of(board, "model", by="place") == ["b", "c", "a"]
-    assert rows_of(board.select("place", "is_best", "is_worst")) == [(1, True, False), (2, False, False), (3, False, True)]
+    assert column_of(board, "is_best", by="place") == [True, False, False]
+    assert column_of(board, "is_worst", by="place") == [False, False, True]

@@ -38,9 +38,11 @@ def prepared(train):
 @pytest.fixture(scope="module")
 def models(spark, prepared):
     training = prepared.training_set()
-    return for_each(
-        spark, MODEL_KINDS, lambda kind: RiskModel.fit_prepared(prepared, training, kind, RECIPE.parameters.get(kind, {}))
-    )
+
+    def fit(kind):
+        return RiskModel.fit_prepared(prepared, training, kind, RECIPE.parameters.get(kind, {}))
+
+    return for_each(spark, MODEL_KINDS, fit)
 
 
 @pytest.fixture(scope="module")
@@ -116,10 +118,13 @@ def test_contributions_are_the_shapley_values_and_add_up_to_the_score(models, he
     weights = model.classifier.trees.treeWeights
 
     def leaf_output(node):
-        return 2 * node["prediction"] if kind == "boosted" else node["impurityStats"][1] / sum(node["impurityStats"]) / len(trees)
+        if kind == "boosted":
+            return 2 * node["prediction"]
+        return node["impurityStats"][1] / sum(node["impurityStats"]) / len(trees)
 
     def worth(row, known):
-        return sum(weights[at] * expected_tree_output(tree, tree[0], row, known, leaf_output) for at, tree in trees.items())
+        outputs = {at: expected_tree_output(tree, tree[0], row, known, leaf_output) for at, tree in trees.items()}
+        return sum(weights[at] * output for at, output in outputs.items())
 
     explained = model.explain(held_out.where(f"id < {n_rows}")).toPandas()
     assert len(explained) == n_rows * len(model.features)
@@ -151,10 +156,11 @@ def test_a_linear_model_cannot_be_explained(models, held_out):
 
 def test_a_pipeline_with_every_kind_of_learned_state_survives_saving(train, tmp_path, monkeypatch):
     monkeypatch.setattr(lookup, "INLINE_LIMIT_BYTES", 0)
+    by_category = {encoder: ["kind"] for encoder in ("one_hot", "frequency", "ordinal")}
     recipe = RECIPE.updated(
         {
             "cleaning": {"fills": {"noise": "prior"}, "rare": {"kind": (20, "Other")}},
-            "encoding": {"scale": ["noise"], "one_hot": ["kind"], "frequency": ["kind"], "ordinal": ["kind"], "bins": ["amount"]},
+            "encoding": {"scale": ["noise"], "bins": ["amount"], **by_category},
         }
     )
     fitted = Pipeline(stages=[CleaningStage(recipe), EncodingStage(recipe)]).fit(train)

@@ -50,7 +50,9 @@ def test_assigning_a_split_neither_sorts_nor_shuffles(spark):
     assert [operators(split, name) for name in ("Sort", "Exchange")] == [0, 0]
 
 
-@pytest.mark.parametrize("query", [metrics.roc_curve, metrics.pr_curve, sampling.enn_clean, features.top_goods_category])
+@pytest.mark.parametrize(
+    "query", [metrics.roc_curve, metrics.pr_curve, sampling.enn_clean, features.top_goods_category]
+)
 def test_row_level_results_never_pass_through_one_task(spark, query):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(query(spark, data_dir("sf0.001"))))
 

@@ -55,7 +55,11 @@ def test_gap_reports(rows, frame):
     gaps = frame.isna()
     ranked = profiling.missing_profile(rows, FEATURES, n_top=2).select("place", "feature", "n_missing", "is_top")
     counts = gaps.sum()
-    assert rows_of(ranked) == [(1, "empty", 400, True), (2, "noisy", counts.noisy, True), (3, "offset", counts.offset, False)]
+    assert rows_of(ranked) == [
+        (1, "empty", 400, True),
+        (2, "noisy", counts.noisy, True),
+        (3, "offset", counts.offset, False),
+    ]
     together = pytest.approx(gaps.noisy.corr(gaps.offset))
     assert rows_of(profiling.missing_correlation(rows, FEATURES)) == [("noisy", "offset", together, counts.offset)]
     assert profiling.missing_profile(rows, ["a"]).isEmpty()

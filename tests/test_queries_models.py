@@ -157,7 +157,8 @@ def test_ablation_misses_the_outside_scores_most(run_of):
     changes = run_of(models.feature_ablation).rows.set_index("removed")
     assert sorted(70 - changes.n_features) == [0, 3, 4, 5, 5, 6, 12, 13]
     assert changes.roc_auc_change.idxmin() == "outside_scores"
-    np.testing.assert_allclose(changes.roc_auc_change, changes.roc_auc_mean - changes.roc_auc_mean["nothing"], atol=1e-12)
+    means = changes.roc_auc_mean
+    np.testing.assert_allclose(changes.roc_auc_change, means - means["nothing"], atol=1e-12)
 
 
 def test_preprocessing_variants_are_set_against_the_shipped_rules(run_of):

@@ -110,7 +110,8 @@ def test_prior_draws(result_of, applicants):
 def test_cross_fitted_rates(result_of, applicants):
     found = result_of(encoding.target_encode_crossfit)
     for name in encoding.CATEGORIES:
-        np.testing.assert_allclose(found[f"targ__{name}"], cross_fitted_rates(applicants[name], found.target, found.fold))
+        expected = cross_fitted_rates(applicants[name], found.target, found.fold)
+        np.testing.assert_allclose(found[f"targ__{name}"], expected)
 
 
 def test_training_matrix(result_of, applicants, matrix):

@@ -35,6 +35,7 @@ EXPECTED = {
     features.previous_application_features: features_sql.PREVIOUS_APPLICATION_FEATURES,
     features.card_statement_measures: features_sql.CARD_STATEMENT_MEASURES,
     features.card_features: features_sql.CARD_FEATURES,
+    features.payment_measures: features_sql.PAYMENT_MEASURES,
     features.installment_features: features_sql.INSTALLMENT_FEATURES,
     features.pos_cash_features: features_sql.POS_CASH_FEATURES,
     features.loan_payment_rollup: features_sql.PAYMENTS_PER_LOAN,
@@ -64,9 +65,11 @@ EXPECTED = {
     metrics.roc_curve: metrics_sql.ROC_POINTS,
     metrics.pr_curve: metrics_sql.PRECISION_RECALL_POINTS,
     metrics.score_leaderboard: metrics_sql.RANKED_SCORES,
+    profiling.preview_features: profiling_sql.FIRST_MATRIX_ROWS,
     profiling.describe_features: profiling_sql.FEATURE_STATISTICS,
     profiling.missing_profile: profiling_sql.MISSING_SHARES,
     profiling.missing_correlation: profiling_sql.GAP_CORRELATIONS,
+    profiling.feature_correlations: profiling_sql.ALL_CORRELATIONS,
     profiling.strong_correlations: profiling_sql.STRONG_CORRELATIONS,
     profiling.label_correlation: profiling_sql.LABEL_CORRELATIONS,
     profiling.class_balance: profiling_sql.CLASS_SHARES,

@@ -39,7 +39,7 @@ def test_merging_deliveries_equals_one_rollup(table):
 
 
 def test_the_smallest_category_wins_a_tie_and_null_never_does(table):
-    rows = table("id long, x string", [(1, x) for x in ["b", "b", "a", "a", None, None, None]] + [(2, None), (None, "a")])
+    rows = table("id long, x string", [(1, x) for x in [*"bbaa", None, None, None]] + [(2, None), (None, "a")])
     assert rows_of(top_category(rows, "id", "x", "top")) == [(1, "a", 2)]
 
 
@@ -55,7 +55,8 @@ def test_combined_rollups_keep_the_keys_of_all(table):
 
 def test_a_credit_without_months_has_no_state(table):
     credits = table("sk_id_bureau long", [(10,), (11,), (12,)])
-    months = table("sk_id_bureau long, months_balance long, status string", [(10, -3, "C"), (10, -7, "X"), (12, None, "c")])
+    states = [(10, -3, "C"), (10, -7, "X"), (12, None, "c")]
+    months = table("sk_id_bureau long, months_balance long, status string", states)
     assert rows_of(features.credits_with_history(credits, months)) == [(10, -7, 1), (11, None, None), (12, None, 0)]
 
 

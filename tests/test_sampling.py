@@ -11,7 +11,7 @@ from tests.support import rows_of
 @pytest.fixture
 def classes(spark):
     """Builds rows with so many negatives and positives."""
-    return lambda negatives, positives: spark.range(negatives + positives).selectExpr("id", f"int(id < {positives}) AS y")
+    return lambda zeros, ones: spark.range(zeros + ones).selectExpr("id", f"int(id < {ones}) AS y")
 
 
 @pytest.mark.parametrize(

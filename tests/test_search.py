@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tabrisk.credit.recipe import SHIPPED
+from tabrisk.credit.recipe import SEARCHES, SHIPPED
 from tabrisk.models.risk_model import RiskModel
 from tabrisk.models.search import draw_candidates, not_honoured, tune
 from tabrisk.models.settings import Search
@@ -15,13 +15,16 @@ from tests.support import roc_auc
 
 
 def test_an_update_changes_only_what_it_names():
-    changed = SHIPPED.updated({"seed": 1, "resampling": {"ratio": 0.5}, "searches": {"forest": None, "boosted": {"n_candidates": 3}}})
+    searches = {"forest": None, "boosted": {"n_candidates": 3}}
+    changed = SHIPPED.updated({"seed": 1, "resampling": {"ratio": 0.5}, "searches": searches})
     assert (changed.seed, changed.resampling.method, changed.resampling.ratio) == (1, "under", 0.5)
-    assert changed.searches == {"logistic": SHIPPED.searches["logistic"], "boosted": Search(SHIPPED.searches["boosted"].grid, 3)}
+    assert changed.searches == {"logistic": SEARCHES["logistic"], "boosted": Search(SEARCHES["boosted"].grid, 3)}
     assert changed.cleaning == SHIPPED.cleaning
 
 
-@pytest.mark.parametrize("changes", [{"primary_metric": "auc"}, {"resampling": {"method": "up"}}, {"resampling": {"ratio": 0}}])
+@pytest.mark.parametrize(
+    "changes", [{"primary_metric": "auc"}, {"resampling": {"method": "up"}}, {"resampling": {"ratio": 0}}]
+)
 def test_impossible_settings_fail(changes):
     with pytest.raises(ValueError):
         SHIPPED.updated(changes)

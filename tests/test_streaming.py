@@ -36,7 +36,7 @@ def workspace(spark, tmp_path):
 def stream_with_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     """Streams a table file by file. The first run ends just after its third write, before Spark records the batch."""
 
-    def run(name, start):
+    def run(name, start, *targets):
         rows, folder = pq.read_table(f"{odd_dir}/{name}.parquet"), tmp_path / "arrivals"
         folder.mkdir()
         for number in range(N_FILES):
@@ -49,7 +49,8 @@ def stream_with_a_stop(spark, odd_dir, tmp_path, monkeypatch):
                 raise Stopped
 
         def run_to_the_end():
-            start(arriving_rows(spark, str(folder), name, 1), Progress(str(tmp_path / "progress"))).awaitTermination()
+            arrivals = arriving_rows(spark, str(folder), name, files_per_batch=1)
+            start(arrivals, *targets, Progress(str(tmp_path / "progress"))).awaitTermination()
 
         monkeypatch.setattr(files, "write_json", write_and_stop)
         with pytest.raises(StreamingQueryException, match="Stopped"):
@@ -61,19 +62,19 @@ def stream_with_a_stop(spark, odd_dir, tmp_path, monkeypatch):
 
 def test_payment_features(stream_with_a_stop, workspace, odd_dir):
     table = workspace.table("features")
-    stream_with_a_stop("installments_payments", lambda rows, progress: track_installment_features(rows, table, progress))
+    stream_with_a_stop("installments_payments", track_installment_features, table)
     assert_same_table(table.read(), run_sql(features_sql.INSTALLMENT_FEATURES, odd_dir))
 
 
 def test_bureau_features(spark, stream_with_a_stop, workspace, odd_dir):
-    bureau, credits, table = read_table(spark, odd_dir, "bureau"), workspace.table("credits"), workspace.table("features")
-    stream_with_a_stop("bureau_balance", lambda rows, progress: track_bureau_features(rows, bureau, credits, table, progress))
+    credits, table = workspace.table("credits"), workspace.table("features")
+    stream_with_a_stop("bureau_balance", track_bureau_features, read_table(spark, odd_dir, "bureau"), credits, table)
     assert_same_table(read_bureau_features(table), run_sql(features_sql.BUREAU_FEATURES, odd_dir))
 
 
 def test_intake_stores_each_record_and_each_bad_line_once(stream_with_a_stop, workspace, odd_dir):
     good, bad = workspace.table("applications"), workspace.table("quarantine")
-    stream_with_a_stop("application_csv_lines", lambda lines, progress: take_in_applications(lines, good, bad, progress))
+    stream_with_a_stop("application_csv_lines", take_in_applications, good, bad)
     assert_same_table(good.read(), run_sql(GOOD_RECORDS, odd_dir))
     bad_lines = f"""
         SELECT lines.*, problem FROM application_csv_lines AS lines JOIN ({inputs_sql.CHECKED_RECORDS}) USING (line_id)
@@ -97,7 +98,7 @@ def test_streamed_scores_equal_those_of_the_whole_batch(spark, stream_with_a_sto
     train_model(workspace, "forest", SHIPPED.updated({"parameters": {"forest": {"n_trees": 9, "min_leaf_rows": 2}}}))
     store_history_features(inputs, workspace)
     scores = workspace.table("scores")
-    stream_with_a_stop("new_applications", lambda rows, progress: score_arrivals(rows, workspace, "forest", scores, progress))
+    stream_with_a_stop("new_applications", score_arrivals, workspace, "forest", scores)
     stored = workspace.load_model("forest")
     at_once = stored.model.score_matrix(new_batch_matrix(inputs, stored, frozen=True))
     assert_same_table(scores.read(), at_once.select("sk_id_curr", "score", "prediction"))
