@@ -44,7 +44,7 @@ OPTIONS = {
     },
     "settings": {
         "--settings": {"type": Path, "help": "JSON file of changes to the shipped recipe"},
-        "--quick": {"action": "store_true", "help": "try two small candidates per search"},
+        "--quick": {"action": "store_true", "help": "use small models and two candidates per search"},
     },
     "kind": {"--kind": {"choices": MODEL_KINDS, "default": "boosted"}},
     "name": {"--name": {"help": "name to store the model under; by default its kind"}},

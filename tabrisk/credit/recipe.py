@@ -146,15 +146,18 @@ SHIPPED = Settings(
     searches=SEARCHES,
 )
 
-# The same recipe with two small candidates per search, for a first look that takes a minute instead of hours.
-# A short run of boosting needs shallower trees and longer steps to get as far as a long one.
-_SMALL_FORESTS = {"max_depth": [5, 6], "n_trees": [40, 50]}
+# The same recipe with small models and two candidates per search, for a first look in a minute instead of hours.
+# A short run of boosting needs shallower trees and longer steps to get nearly as far as a long one.
 _SHORT_BOOSTING = {"max_depth": [2, 3], "n_trees": [15, 20], "learning_rate": [0.2, 0.25, 0.3]}
 QUICK = SHIPPED.updated(
     {
+        "parameters": {
+            "forest": {"n_trees": 60, "max_depth": 6, "row_share": 0.3},
+            "boosted": {"n_trees": 20, "learning_rate": 0.2, "row_share": 1.0},
+        },
         "searches": {
-            "forest": {"n_candidates": 2, "grid": {**SEARCHES["forest"].grid, **_SMALL_FORESTS}},
+            "forest": {"n_candidates": 2, "grid": {**SEARCHES["forest"].grid, "n_trees": [40, 50]}},
             "boosted": {"n_candidates": 2, "grid": {**SEARCHES["boosted"].grid, **_SHORT_BOOSTING}},
-        }
+        },
     }
 )

@@ -1,6 +1,7 @@
 """The four kinds of model, their parameters, and which requested parameters they can honour."""
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Mapping
 from typing import Any
 
 from tabrisk.models.linear import LogisticModel, PriorGuesser
@@ -13,21 +14,21 @@ DEFAULT_PARAMETERS: dict[str, dict[str, Any]] = {
     "dummy": {},
     "logistic": {"c": 0.1, "class_weight": "balanced"},
     "forest": {
-        "n_trees": 60,
-        "max_depth": 6,
+        "n_trees": 170,
+        "max_depth": 8,
         "min_leaf_rows": 10,
-        "row_share": 0.3,
+        "row_share": 0.5,
         "features_per_split": "sqrt",
         "impurity": "gini",
         "max_bins": 32,
         "class_weight": "balanced",
     },
     "boosted": {
-        "n_trees": 20,
+        "n_trees": 150,
         "max_depth": 3,
-        "learning_rate": 0.2,
+        "learning_rate": 0.05,
         "min_leaf_rows": 50,
-        "row_share": 1.0,
+        "row_share": 0.75,
         "feature_share": 0.5,
         "max_bins": 32,
         "class_weight": "balanced",
@@ -35,29 +36,30 @@ DEFAULT_PARAMETERS: dict[str, dict[str, Any]] = {
 }
 MODEL_KINDS = tuple(DEFAULT_PARAMETERS)
 
-# Parameters that are common in tuning grids but have no counterpart in MLlib. They are reported, not applied.
-UNSUPPORTED_PARAMETERS = {
-    "forest": ("min_split_rows", "max_leaves"),
-    "boosted": ("max_leaves", "min_gain", "l1", "l2"),
-}
-
-
-def unsupported(kind: str, names: Iterable[str]) -> list[str]:
-    """Those of the parameters that this kind of model accepts without effect."""
-    return [name for name in names if name in UNSUPPORTED_PARAMETERS.get(kind, ())]
+# Parameters that are common in tuning grids but that MLlib lacks. These are met through others that it has,
+TRANSLATED_PARAMETERS = {"forest": ("max_leaves", "min_split_rows"), "boosted": ("max_leaves", "redraw_every")}
+# and these are accepted and reported, but have no effect.
+IGNORED_PARAMETERS = {"boosted": ("min_gain", "l1", "l2")}
 
 
 def applied_parameters(kind: str, requested: Mapping[str, Any]) -> dict[str, Any]:
-    """What a model is really trained with, given what was asked for. An unknown name is an error."""
+    """What a model is really trained with, given what was asked for. An unknown name is an error.
+
+    ``max_leaves`` lowers the depth until no tree can have more. ``min_split_rows`` raises the smallest leaf until
+    no smaller node can be split. ``redraw_every`` 0 uses all rows, and any other interval redraws for each tree.
+    """
     if kind not in MODEL_KINDS:
         raise ValueError(f"Unknown model {kind!r}; choose from {', '.join(MODEL_KINDS)}")
-    ignored = unsupported(kind, requested)
-    applied = DEFAULT_PARAMETERS[kind] | {name: value for name, value in requested.items() if name not in ignored}
-    # Redrawing rows every 0 trees means using all of them; any other interval becomes a redraw for each tree.
-    if kind == "boosted" and applied.pop("redraw_every", 1) == 0:
-        applied["row_share"] = 1.0
-    if unknown := sorted(applied.keys() - DEFAULT_PARAMETERS[kind].keys()):
+    known = {*DEFAULT_PARAMETERS[kind], *TRANSLATED_PARAMETERS.get(kind, ()), *IGNORED_PARAMETERS.get(kind, ())}
+    if unknown := sorted(requested.keys() - known):
         raise ValueError(f"Unknown parameter(s) {', '.join(unknown)} for the {kind} model")
+    applied = {name: requested.get(name, default) for name, default in DEFAULT_PARAMETERS[kind].items()}
+    if "max_leaves" in requested:
+        applied["max_depth"] = min(applied["max_depth"], math.floor(math.log2(requested["max_leaves"])))
+    if "min_split_rows" in requested:
+        applied["min_leaf_rows"] = max(applied["min_leaf_rows"], math.ceil(requested["min_split_rows"] / 2))
+    if requested.get("redraw_every") == 0:
+        applied["row_share"] = 1.0
     return applied
 
 

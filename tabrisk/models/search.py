@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabrisk.models.learners import applied_parameters, unsupported
+from tabrisk.models.learners import IGNORED_PARAMETERS, TRANSLATED_PARAMETERS, applied_parameters
 from tabrisk.models.preparation import PreparedTable
 from tabrisk.models.risk_model import RiskModel
 from tabrisk.models.settings import Search, Settings
@@ -28,7 +28,7 @@ def draw_candidates(kind: str, search: Search, fixed: Mapping[str, Any], seed: i
     """The parameter sets to try, as they will really be applied. No two are alike, and the grid is never expanded."""
     if (search.n_candidates is not None and search.n_candidates < 1) or not all(search.grid.values()):
         raise ValueError(f"The search of the {kind} model has no candidates")
-    axes = {name: values for name, values in search.grid.items() if not unsupported(kind, [name])}
+    axes = {name: values for name, values in search.grid.items() if name not in not_honoured(kind, search)}
     points = product(*axes.values()) if search.n_candidates is None else _random_points(list(axes.values()), seed)
     candidates: list[dict[str, Any]] = []
     for point in points:
@@ -50,9 +50,8 @@ def _random_points(axes: Sequence[Sequence[Any]], seed: int) -> Iterator[list[An
 
 
 def not_honoured(kind: str, search: Search) -> list[str]:
-    """The parameters of the grid that are not applied as stated."""
-    shortened = ["redraw_every"] if any(interval > 1 for interval in search.grid.get("redraw_every", ())) else []
-    return unsupported(kind, search.grid) + shortened
+    """The parameters of the grid that have no effect."""
+    return [name for name in search.grid if name in IGNORED_PARAMETERS.get(kind, ())]
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,8 @@ class SearchResult:
         folds: The five metrics per ``candidate_no`` and ``fold``.
         candidates: Per candidate, its ``params`` as JSON, each metric's mean and deviation, and ``is_best``.
         best: The best candidate's row.
-        description: One row with the candidate count, the grid, and the parameters that were not honoured.
+        description: One row with the candidate count, the grid, and the parameters that were not honoured
+            or only met through others.
     """
 
     folds: DataFrame
@@ -88,7 +88,8 @@ class TunedModel:
 def tune(train: DataFrame, kinds: Sequence[str], settings: Settings) -> dict[str, TunedModel]:
     """Tune each kind of model on the same folds, and refit each winner on the whole of ``train``."""
     spark = train.sparkSession
-    fixed = {kind: applied_parameters(kind, settings.parameters.get(kind, {})) for kind in kinds}
+    fixed = {kind: settings.parameters.get(kind, {}) for kind in kinds}
+    untuned = {kind: applied_parameters(kind, fixed[kind]) for kind in kinds}
     candidates = {
         kind: draw_candidates(kind, settings.searches[kind], fixed[kind], settings.seed)
         for kind in kinds
@@ -110,7 +111,7 @@ def tune(train: DataFrame, kinds: Sequence[str], settings: Settings) -> dict[str
 
     def refit(kind: str) -> TunedModel:
         search = _search_result(kind, candidates[kind], fold_results, settings) if kind in candidates else None
-        parameters = candidates[kind][search.best.candidate_no - 1] if search else fixed[kind]
+        parameters = candidates[kind][search.best.candidate_no - 1] if search else untuned[kind]
         log.info("Fitting the %s model with %s", kind, parameters)
         return TunedModel(RiskModel.fit_prepared(prepared, training, kind, parameters), search)
 
@@ -132,10 +133,11 @@ def _search_result(
     best = summary.orderBy(F.desc_nulls_last(f"{settings.primary_metric}_mean"), "candidate_no").first()
     if ignored := not_honoured(kind, search):
         log.warning("The %s search does not honour: %s", kind, ", ".join(ignored))
+    translated = [name for name in search.grid if name in TRANSLATED_PARAMETERS.get(kind, ())]
     description = small_table(
         spark,
-        [(kind, len(candidates), json.dumps(search.grid), ignored, best.params)],
-        "model string, n_candidates int, grid string, not_honoured array<string>, best_params string",
+        [(len(candidates), json.dumps(search.grid), ignored, translated, best.params)],
+        "n_candidates int, grid string, not_honoured array<string>, approximated array<string>, best_params string",
     )
     marked = summary.withColumn("is_best", F.col("candidate_no") == best.candidate_no)
     return SearchResult(folds, marked, best, description)

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, TypeVar
 
 from tabrisk.functions.draws import DEFAULT_SEED
 from tabrisk.operators.cleaning import CleaningRules
 from tabrisk.operators.encoding import EncodingRules
 from tabrisk.operators.metrics import DEFAULT_THRESHOLD, METRICS
 
+Section = TypeVar("Section")
+
 
 @dataclass(frozen=True)
 class Resampling:
@@ -70,14 +72,24 @@ class Settings:
     def updated(self, changes: Mapping[str, Any]) -> "Settings":
         """These settings with the changes of a plain mapping, such as a parsed settings file.
 
-        Inside ``cleaning``, ``encoding``, ``resampling`` and each search, only the named fields change. A search
-        given as ``None`` is removed.
+        Inside ``cleaning``, ``encoding``, ``resampling`` and each model's parameters and search, only the named
+        fields change. A search given as ``None`` is removed.
         """
         changed = dict(changes)
         for section in changed.keys() & {"cleaning", "encoding", "resampling"}:
-            changed[section] = replace(getattr(self, section), **changed[section])
+            changed[section] = _changed(getattr(self, section), changed[section])
         searches = dict(self.searches)
         for model, search in changes.get("searches", {}).items():
-            searches[model] = None if search is None else replace(searches.get(model, Search()), **search)
+            searches[model] = None if search is None else _changed(searches.get(model, Search()), search)
         changed["searches"] = {model: search for model, search in searches.items() if search}
-        return replace(self, **changed)
+        changed["parameters"] = {
+            model: {**self.parameters.get(model, {}), **parameters}
+            for model, parameters in {**self.parameters, **changes.get("parameters", {})}.items()
+        }
+        return _changed(self, changed)
+
+
+def _changed(section: Section, changes: Mapping[str, Any]) -> Section:
+    if unknown := sorted(changes.keys() - vars(section).keys()):
+        raise ValueError(f"Unknown setting(s) {', '.join(unknown)}; choose from {', '.join(vars(section))}")
+    return replace(section, **changes)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +49,9 @@ class ModelInputs:
         filled = F.when(is_complete, F.col(ASSEMBLED)).otherwise(patched)
         if not self.hidden:
             return filled
-        is_shown = constant([name not in self.hidden for name in self.fills], "array<boolean>")
-        return F.filter(filled, lambda _, position: is_shown[position])
+        cuts = [0, *(place for place, name in enumerate(self.fills, 1) if name in self.hidden), len(self.fills) + 1]
+        stretches = ((before + 1, after - before - 1) for before, after in pairwise(cuts))
+        return F.concat(*(F.slice(filled, start, length) for start, length in stretches if length))
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,10 @@ class TrainingSet:
 
     def without(self, features: Iterable[str]) -> "TrainingSet":
         """The same rows with some features hidden from the model."""
-        return replace(self, inputs=replace(self.inputs, hidden=list(features)))
+        inputs = replace(self.inputs, hidden=list(features))
+        if not inputs.names:
+            raise ValueError("A model needs at least one feature that is not hidden")
+        return replace(self, inputs=inputs)
 
     def examples(self, class_weight: str | None) -> DataFrame:
         """The columns ``label``, ``weight`` and ``values``. 'balanced' weights give both classes the same total."""

@@ -1,7 +1,7 @@
 """Random forests and gradient-boosted trees on MLlib, and the contribution of each feature to their scores."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.shapley import Leaf, expected_output, shapley_values
 from tabrisk.models.training_set import ModelInputs, TrainingSet
 from tabrisk.operators.frames import column, small_table, text_at
-from tabrisk.runtime import fresh_folder
-from tabrisk.sources import files
+from tabrisk.runtime import scratch_folder
 
 Node = Mapping[str, Any]
 Path = Mapping[int, tuple[float, float, float]]
@@ -170,9 +169,8 @@ class TreeEnsemble:
     def leaves(self, spark: SparkSession) -> list[Leaf]:
         """The leaves of all trees, scaled so that the reached ones add up to the explained output."""
         # The saved node table is the one place where MLlib shows Python each node's row count.
-        folder = fresh_folder(spark, "trees")
-        self.trees.save(folder)
-        files.remove_at_exit(spark, folder)
+        with scratch_folder(spark) as folder:
+            self.trees.save(folder)
         trees: dict[int, dict[int, Node]] = {}
         for row in spark.read.parquet(f"{folder}/data").toArrow().to_pylist():
             trees.setdefault(row["treeID"], {})[row["nodeData"]["id"]] = row["nodeData"]

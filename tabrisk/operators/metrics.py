@@ -17,6 +17,14 @@ from tabrisk.operators.ordering import RANGE, fixed_ranges, running_totals, top_
 METRICS = ("accuracy", "f1", "precision", "recall", "roc_auc")
 DEFAULT_THRESHOLD = 0.5
 
+_WINS_ACROSS_RANGES = f"""
+    aggregate(
+        sort_array(collect_list(struct({RANGE}, positives, negatives))),
+        struct(0D AS wins, 0D AS below),
+        (so_far, next) -> struct(so_far.wins + next.positives * so_far.below, so_far.below + next.negatives)
+    ).wins
+"""
+
 
 def prediction(threshold: float = DEFAULT_THRESHOLD) -> Column:
     """1 for a score of at least the threshold, else 0."""
@@ -34,18 +42,15 @@ def _with_wins(per_score: DataFrame, by: Sequence[str], summed: Sequence[str] =
     Pairs inside a range of scores are counted by a window over that range. Pairs across ranges follow from
     the ranges' totals, of which there is one row per shuffle partition. A tie is half a win.
     """
-    totals = [F.sum(name).alias(name) for name in ("wins", "positives", "negatives", *summed)]
-    in_range = Window.partitionBy(*by, RANGE).orderBy("score")
-    across_ranges = Window.partitionBy(*by).orderBy(RANGE)
-    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
+    totals = [F.sum(name).alias(name) for name in ("positives", "negatives", *summed)]
+    beaten_in_range = F.sum("negatives").over(Window.partitionBy(*by, RANGE).orderBy("score")) - F.col("negatives") / 2
     return (
         with_ranges(per_score, [*by, "score"])
-        .withColumn("wins", positives * (F.sum(negatives).over(in_range) - negatives / 2))
+        .withColumn("wins", F.col("positives") * beaten_in_range)
         .groupBy(*by, RANGE)
-        .agg(*totals)
-        .withColumn("wins", F.col("wins") + positives * (F.sum(negatives).over(across_ranges) - negatives))
+        .agg(F.sum("wins").alias("wins"), *totals)
         .groupBy(*by)
-        .agg(*totals)
+        .agg(F.expr(f"sum(wins) + {_WINS_ACROSS_RANGES} AS wins"), *totals)
     )
 
 

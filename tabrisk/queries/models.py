@@ -1,6 +1,6 @@
 """Training, tuning, evaluating and explaining the default-risk models.
 
-Searches default to the ``QUICK`` settings; pass ``SHIPPED`` for the full grids.
+All default to the ``QUICK`` settings; pass ``SHIPPED`` for full-size models and the full grids.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -21,7 +21,7 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
-_temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+_scratch_scope: ContextVar[list[files.ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,31 +51,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder. For wide rows read a few columns at a time.
+    """Compute ``rows`` once into a Parquet table in a scratch folder. For wide rows read a few columns at a time."""
+    with scratch_folder(rows.sparkSession) as path:
+        files.write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    The table lasts until the application ends, or until the enclosing ``temporary_tables`` block does.
-    """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "intermediate")
-    files.write_parquet(rows, path)
-    if (made := _temporary_tables.get()) is None:
-        files.remove_at_exit(spark, path)
-    else:
-        made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared path to write to. It lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    folder = files.ScratchFolder(spark, shared_folder(spark))
+    try:
+        yield folder.path
+    finally:
+        if (scope := _scratch_scope.get()) is None:
+            folder.remove_at_exit()
+        else:
+            scope.append(folder)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` writes inside the block when it ends."""
-    made: list[str] = []
-    token = _temporary_tables.set(made)
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that long-running jobs gather none."""
+    folders: list[files.ScratchFolder] = []
+    token = _scratch_scope.set(folders)
     try:
         yield
     finally:
-        _temporary_tables.reset(token)
-        for path in made:
-            files.remove(spark, path)
+        _scratch_scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS) -> list[Any]:

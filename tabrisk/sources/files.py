@@ -1,6 +1,7 @@
 """Files and listings on whichever file system a path names (local, HDFS or an object store)."""
 
 import json
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -58,13 +59,17 @@ def read_json(spark: SparkSession, path: str, **load_options: Any) -> Any:
         stream.close()
 
 
-def remove(spark: SparkSession, own_folder: str) -> None:
-    """Remove a uniquely named folder that this application wrote."""
-    file_system, location = _locate(spark, own_folder)
-    file_system.delete(location, True)
+class ScratchFolder:
+    """A folder of a new, random name inside ``parent``. Nothing else is ever removed by this package."""
 
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a uniquely named folder that this application has just written removed when it ends."""
-    file_system, location = _locate(spark, own_folder)
-    file_system.deleteOnExit(location)
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._file_system.deleteOnExit(self._location)

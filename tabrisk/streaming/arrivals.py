@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.operators.frames import nan_to_null
-from tabrisk.runtime import temporary_tables
+from tabrisk.runtime import scratch_scope
 from tabrisk.sources.schemas import SCHEMAS
 from tabrisk.sources.store import Delivery
 
@@ -54,7 +54,7 @@ def start(
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with temporary_tables(batch.sparkSession):
+        with scratch_scope():
             apply(batch, Delivery(f"stream {stream_id}", number))
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}

@@ -176,6 +176,8 @@ def test_labels_can_be_recoded(table):
 def test_parameters_are_reported_as_applied():
     applied = applied_parameters("boosted", {"row_share": 0.5, "redraw_every": 0, "l2": 5})
     assert applied["row_share"] == 1 and "l2" not in applied
+    applied = applied_parameters("forest", {"max_depth": 10, "max_leaves": 20, "min_split_rows": 75})
+    assert (applied["max_depth"], applied["min_leaf_rows"]) == (4, 38)
     for kind, parameters in [("boosted", {"depht": 3}), ("deep net", {})]:
         with pytest.raises(ValueError, match="Unknown"):
             applied_parameters(kind, parameters)

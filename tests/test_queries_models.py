@@ -7,18 +7,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabrisk.credit.recipe import SHIPPED
+from tabrisk.credit.recipe import QUICK, SHIPPED
 from tabrisk.plans.workspace import Workspace
 from tabrisk.queries import models
 from tests.support import computed_ahead, data_dir, roc_auc
 
-SMALL = SHIPPED.updated(
+SMALL = QUICK.updated(
     {
         "n_folds": 2,
         "parameters": {"forest": {"n_trees": 20, "max_depth": 3}, "boosted": {"n_trees": 4, "max_depth": 2}},
         "searches": {
             "forest": {"grid": {"max_depth": [2, 3], "max_leaves": [8]}, "n_candidates": 2},
-            "boosted": {"grid": {"learning_rate": [0.2, 0.3, 0.4]}, "n_candidates": 2},
+            "boosted": {"grid": {"learning_rate": [0.2, 0.3, 0.4], "l2": [1]}, "n_candidates": 2},
         },
         "baselines": ["dummy"],
     }
@@ -91,7 +91,8 @@ def test_searches_store_their_folds_and_refit_the_best(run_of, query, kind):
     means = run.report(kind, "fold_metrics").groupby("candidate_no").roc_auc.mean()
     assert sorted(means) == pytest.approx(sorted(run.rows.roc_auc_mean)) and means.max() > 0.6
     search = run.report(kind, "search").iloc[0]
-    assert list(search.not_honoured) == (["max_leaves"] if kind == "forest" else [])
+    assert list(search.not_honoured) == (["l2"] if kind == "boosted" else [])
+    assert list(search.approximated) == (["max_leaves"] if kind == "forest" else [])
     assert run.workspace.load_model(kind).model.parameters == json.loads(search.best_params)
 
 

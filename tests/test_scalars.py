@@ -1,6 +1,7 @@
 """Row-level expressions and names."""
 
 import math
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def test_an_impossible_cast_rule_fails(numbered, casts, named):
 
 def test_literals_arrive_unchanged(spark):
     # The text that looks like SQL is made up for the test.
-    given = [None, True, -(2**63), 0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.inf, "'); DROP \\ `é` ${x} {y}", ""]
+    given = [None, True, -(2**63), 0.1 + 0.2, 5e-324, -sys.float_info.max, math.inf, "'); DROP \\ `é` ${x} {y}", ""]
     assert list(spark.range(1).selectExpr(*map(sql.literal, given)).first()) == given
     nested = [[0.1 + 0.2, None], [], [1e-300]]
     assert spark.range(1).select(scalars.constant(nested, "array<array<double>>")).first()[0] == nested

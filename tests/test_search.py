@@ -23,7 +23,7 @@ def test_an_update_changes_only_what_it_names():
 
 
 @pytest.mark.parametrize(
-    "changes", [{"primary_metric": "auc"}, {"resampling": {"method": "up"}}, {"resampling": {"ratio": 0}}]
+    "changes", [{"sead": 1}, {"primary_metric": "auc"}, {"resampling": {"method": "up"}}, {"resampling": {"ratio": 0}}]
 )
 def test_impossible_settings_fail(changes):
     with pytest.raises(ValueError):
@@ -38,9 +38,9 @@ def test_the_shipped_candidates_are_distinct_and_repeatable(kind, count):
 
 
 def test_a_small_grid_yields_each_distinct_candidate_once():
-    search = Search({"max_depth": [2, 3], "max_leaves": [4, 8], "redraw_every": [1, 5]}, n_candidates=10)
+    search = Search({"max_depth": [2, 3], "max_leaves": [4, 8], "l1": [1, 5]}, n_candidates=10)
     assert sorted(candidate["max_depth"] for candidate in draw_candidates("boosted", search, {}, seed=0)) == [2, 3]
-    assert not_honoured("boosted", search) == ["max_leaves", "redraw_every"]
+    assert not_honoured("boosted", search) == ["l1"]
 
 
 def test_stacked_folds_equal_training_on_each_by_itself(spark):

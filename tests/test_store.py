@@ -58,12 +58,12 @@ def test_intermediates_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
-def test_only_the_temporary_tables_of_a_block_are_removed(spark):
+def test_only_the_scratch_folders_of_a_scope_are_removed(spark):
     def written():
         return runtime.materialize(spark.range(3)).inputFiles()[0]
 
     before = written()
-    with runtime.temporary_tables(spark):
+    with runtime.scratch_scope():
         inside = runtime.concurrently(spark, written, written)
     assert [files.exists(spark, path) for path in (before, *inside)] == [True, False, False]
 
