@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.functions.scalars import clip, differs_flag, equals_flag, finite, lookup, ratio
@@ -229,9 +229,11 @@ def one_per_applicant(applications: DataFrame) -> DataFrame:
     """Count each applicant once, in a table where rows with the same id are known to be copies.
 
     Unlike a comparison of whole rows, this lets unused columns be pruned from the scan, and leaves the rows
-    partitioned as the joins to the history summaries need them.
+    partitioned as the joins to the history summaries need them. Spark drops each task's surplus copies before
+    the shuffle, and moves whole rows where ``dropDuplicates`` would aggregate every column.
     """
-    return applications.dropDuplicates([APPLICANT])
+    copy_no = F.row_number().over(Window.partitionBy(APPLICANT).orderBy(APPLICANT))
+    return applications.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from tabrisk.operators.frames import union_all
 from tabrisk.operators.ordering import first_rows
 from tabrisk.operators.profiling import Histogram
 from tabrisk.plans.workspace import Workspace
-from tabrisk.runtime import concurrently
+from tabrisk.runtime import checkpoint, concurrently
 
 CLASS_NAMES = {1: "Default", 0: "Repaid"}
 PREVIEW_ROWS = 5
@@ -41,7 +41,7 @@ def with_analysis_names(matrix: DataFrame) -> DataFrame:
 
 
 def analysis_matrix(enriched: DataFrame, settings: Settings = SHIPPED) -> DataFrame:
-    """The model matrix of a table, cleaned and encoded from the table itself."""
+    """The model matrix of a table, cleaned and encoded from the table itself. Checkpoint it for wide passes."""
     _, matrix = Preparation.fit_transform(enriched, settings)
     return with_analysis_names(matrix)
 
@@ -69,7 +69,7 @@ def profile_training_table(
     table = workspace.load_training_table()
     enriched = table.train if train_only else table.rows.drop("split")
     matrix, gappy = concurrently(
-        workspace.spark, lambda: analysis_matrix(enriched, settings), lambda: with_gaps(enriched, settings)
+        workspace.spark, lambda: checkpoint(analysis_matrix(enriched, settings)), lambda: with_gaps(enriched, settings)
     )
     features = feature_columns(matrix, settings)
     histograms = {name: spec for name, spec in HISTOGRAMS.items() if spec.column in features}

@@ -27,7 +27,7 @@ def prepared_workspace(
 
 def applicants(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Id, label and the named columns of each distinct application."""
-    return one_per_applicant(read_table(spark, data_dir, "applications").select(APPLICANT, LABEL, *columns))
+    return read_table(spark, data_dir, "applications").select(APPLICANT, LABEL, *columns).distinct()
 
 
 def stored_applicants(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tabrisk.operators.quantiles import estimate_quantiles
 from tabrisk.plans import profile
 from tabrisk.plans.profile import feature_columns
 from tabrisk.queries.common import applicants, enriched_applicants, prepared_workspace
-from tabrisk.runtime import concurrently, materialize
+from tabrisk.runtime import checkpoint, concurrently, materialize
 from tabrisk.sources.tables import ParquetInputs, read_table
 
 SKETCHED_COLUMNS = {
@@ -42,7 +42,7 @@ def preview_features(spark: SparkSession, data_dir: str, size: int = profile.PRE
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every model feature."""
-    matrix = _matrix(spark, data_dir)
+    matrix = checkpoint(_matrix(spark, data_dir))
     return profiling.describe(matrix, feature_columns(matrix))
 
 
@@ -59,19 +59,19 @@ def missing_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of model features: the whole table behind a heat map."""
-    matrix = _matrix(spark, data_dir)
+    matrix = checkpoint(_matrix(spark, data_dir))
     return profiling.correlations(matrix, feature_columns(matrix))
 
 
 def strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of model features that are strongly but not perfectly correlated."""
-    matrix = _matrix(spark, data_dir)
+    matrix = checkpoint(_matrix(spark, data_dir))
     return profiling.strong_correlations(matrix, feature_columns(matrix))
 
 
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten model features most correlated with default."""
-    matrix = _matrix(spark, data_dir)
+    matrix = checkpoint(_matrix(spark, data_dir))
     return profiling.label_correlation(matrix, feature_columns(matrix), LABEL)
 
 

@@ -28,12 +28,12 @@ def test_a_rollup_prunes_filters_and_combines_before_its_one_shuffle(spark):
     assert "PushedFilters: [IsNotNull(sk_id_curr)]" in plan and "sk_id_prev" not in plan
 
 
-def test_enrichment_shuffles_only_aggregated_rows_by_applicant(spark):
+def test_enrichment_reduces_rows_before_every_shuffle_by_applicant(spark):
     enriched = enriched_applicants(spark, data_dir("sf0.001"))
     steps = dict(re.findall(r"^\((\d+)\) (.*?)\n\n", plan_of(enriched), re.MULTILINE | re.DOTALL))
     by_applicant = [int(number) for number, text in steps.items() if "hashpartitioning(sk_id_curr" in text]
     assert len(by_applicant) == 8
-    assert all("Aggregate" in steps[str(number - 1)] for number in by_applicant)
+    assert all(re.match(r"\w*Aggregate|WindowGroupLimit", steps[str(number - 1)]) for number in by_applicant)
 
 
 def test_one_split_of_the_training_table_reads_only_its_own_files(training_table):
