@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +15,13 @@ from tabrisk.models.training_set import ModelInputs, TrainingSet
 from tabrisk.operators.frames import column
 from tabrisk.operators.sampling import ClassSizes
 
+MAX_NEWTON_FEATURES = 1000
 MAX_NEWTON_PASSES = 100
 RELATIVE_TOLERANCE = 1e-11
 
+# Up to this many partial sums are fetched as they are; more are added up by a shuffle first.
+MAX_FETCHED_SUMS = 200_000
+
 
 @dataclass(frozen=True)
 class PriorGuesser:
@@ -38,11 +43,7 @@ class PriorGuesser:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Minimises half the sum of squared coefficients plus ``c`` times the weighted log loss, on unscaled features.
-
-    Unscaled features make this badly conditioned: MLlib's quasi-Newton solver needs hundreds of passes over the
-    data. Summing the curvature along with the gradient reaches the exact minimum in about six.
-    """
+    """Minimises half the sum of squared coefficients plus ``c`` times the weighted log loss, on unscaled features."""
 
     inputs: ModelInputs
     intercept: float
@@ -50,25 +51,14 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, training: TrainingSet, c: float, class_weight: str | None = "balanced") -> "LogisticModel":
-        """Take Newton steps, each from one aggregation, and halve any step that overshoots."""
-        examples = training.examples(class_weight)
-        centre = np.array([training.inputs.fills[name] for name in training.inputs.names])
-        penalised = np.append(np.ones(len(centre)), 0.0)
-        terms, step, best = np.zeros(len(penalised)), np.zeros(len(penalised)), np.inf
-        for _ in range(MAX_NEWTON_PASSES):
-            tried = terms - step
-            loss, gradient, curvature = _loss_derivatives(examples, centre, tried)
-            objective = c * loss + penalised @ tried**2 / 2
-            if not objective <= best:
-                step /= 2
-                continue
-            terms, best = tried, objective
-            gradient = c * gradient + penalised * terms
-            step = _solve_scaled(c * curvature + np.diag(penalised), gradient)
-            if gradient @ step <= RELATIVE_TOLERANCE * objective:
-                *coefficients, centred_intercept = (terms - step).tolist()
-                return cls(training.inputs, centred_intercept - float(centre @ coefficients), coefficients)
-        raise ArithmeticError(f"Logistic regression did not converge in {MAX_NEWTON_PASSES} passes")
+        """Fit to convergence.
+
+        Unscaled features condition the problem badly, and a quasi-Newton solver then needs very many passes over
+        the data. Summing the curvature along with the gradient reaches the minimum in about ten. The curvature
+        grows with the square of the width, so very wide matrices go to MLlib's solver after all.
+        """
+        solve = _solve_by_newton if len(training.inputs.names) <= MAX_NEWTON_FEATURES else _solve_by_mllib
+        return cls(training.inputs, *solve(training, c, class_weight))
 
     @property
     def terms(self) -> list[tuple[str, float]]:
@@ -83,8 +73,38 @@ class LogisticModel:
         return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
+def _solve_by_mllib(training: TrainingSet, c: float, class_weight: str | None) -> tuple[float, list[float]]:
+    learner = LogisticRegression(
+        regParam=1 / (c * training.sizes.total), standardization=False, weightCol="weight", maxIter=1000, tol=1e-9
+    )
+    fitted = learner.fit(training.vector_examples(class_weight))
+    return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+
+def _solve_by_newton(training: TrainingSet, c: float, class_weight: str | None) -> tuple[float, list[float]]:
+    """Take Newton steps, each from one aggregation, and halve any step that overshoots."""
+    examples = training.examples(class_weight)
+    centre = np.array([training.inputs.fills[name] for name in training.inputs.names])
+    penalised = np.append(np.ones(len(centre)), 0.0)
+    terms, step, best = np.zeros(len(penalised)), np.zeros(len(penalised)), np.inf
+    for _ in range(MAX_NEWTON_PASSES):
+        tried = terms - step
+        loss, gradient, curvature = _loss_derivatives(examples, training.n_tasks, centre, tried)
+        objective = c * loss + penalised @ tried**2 / 2
+        if not objective <= best:
+            step /= 2
+            continue
+        terms, best = tried, objective
+        gradient = c * gradient + penalised * terms
+        step = _solve_scaled(c * curvature + np.diag(penalised), gradient)
+        if gradient @ step <= RELATIVE_TOLERANCE * objective:
+            *coefficients, centred_intercept = (terms - step).tolist()
+            return centred_intercept - float(centre @ coefficients), coefficients
+    raise ArithmeticError(f"Logistic regression did not converge in {MAX_NEWTON_PASSES} passes")
+
+
 def _loss_derivatives(
-    examples: DataFrame, centre: np.ndarray, terms: np.ndarray
+    examples: DataFrame, n_tasks: int, centre: np.ndarray, terms: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The weighted log loss at ``terms`` with its gradient and curvature, summed per task and then per entry."""
     width = len(terms)
@@ -103,8 +123,11 @@ def _loss_derivatives(
             sums[1 + width :] += ((design.T * (weight * chance * (1 - chance))) @ design).ravel()
         yield pa.record_batch({"entry": np.arange(len(sums)), "amount": sums})
 
-    totals = examples.mapInArrow(partition_sums, "entry long, amount double").groupBy("entry").sum("amount")
-    sums = totals.toArrow().sort_by("entry")[1].to_numpy()
+    parts = examples.mapInArrow(partition_sums, "entry long, amount double")
+    if n_tasks * width**2 > MAX_FETCHED_SUMS:
+        parts = parts.groupBy("entry").sum("amount")
+    entries, amounts = parts.toArrow().columns
+    sums = np.bincount(entries, amounts)
     return sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +57,10 @@ class ModelInputs:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Resampled rows of ``label`` and assembled features."""
+    """Resampled rows of ``label`` and assembled features, stored in ``n_tasks`` partitions."""
 
     rows: DataFrame
+    n_tasks: int
     key: str
     sizes: ClassSizes
     inputs: ModelInputs
@@ -79,9 +81,9 @@ class TrainingSet:
         for batch_sizes in sizes:
             batch_sizes.require_both()
         spark, n_batches = rows.sparkSession, len(sizes)
-        n_cells = max(batch_sizes.total for batch_sizes in sizes) * (len(features) + 1)
+        n_tasks = _task_count(max(batch_sizes.total for batch_sizes in sizes) * (len(features) + 1))
         stored = checkpoint(
-            rows.repartition(_task_count(n_cells), column(key))
+            rows.repartition(n_tasks, column(key))
             .sortWithinPartitions(column(key))
             .select(*batch_columns(n_batches), column(label).cast("double").alias("label"), ASSEMBLED)
         )
@@ -93,7 +95,7 @@ class TrainingSet:
         found, parts = concurrently(spark, averages.collect, lambda: for_each(spark, range(n_batches), own_rows))
         means = unstack(dict(found), features, n_batches)
         return [
-            cls(part, key, sizes[batch], ModelInputs({name: means[name][batch] or 0.0 for name in features}))
+            cls(part, n_tasks, key, sizes[batch], ModelInputs({name: means[name][batch] or 0.0 for name in features}))
             for batch, part in parts.items()
         ]
 
@@ -111,6 +113,16 @@ class TrainingSet:
         weight = self.sizes.balanced_weight("label") if class_weight else F.lit(1.0)
         return self.rows.select("label", weight.alias("weight"), self.inputs.values().alias("values"))
 
+    def vector_examples(self, class_weight: str | None, precision: str = "double") -> DataFrame:
+        """Examples for MLlib. Declaring the numbers of classes and features saves it a pass to find each."""
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        width = {"ml_attr": {"num_attrs": len(self.inputs.names)}}
+        return self.examples(class_weight).select(
+            F.col("label").alias("label", metadata=two_classes),
+            "weight",
+            array_to_vector(F.col("values").cast(f"array<{precision}>")).alias("features", metadata=width),
+        )
+
 
 def _task_count(n_cells: int) -> int:
     """Learners make hundreds of short passes, so tasks are few while they are small, and bounded once large."""

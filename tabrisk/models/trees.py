@@ -70,7 +70,7 @@ def fit_forest(
         seed=seed,
     )
     # A copy sheds the training summary, which refers to the session and so cannot be sent to executors.
-    return TreeEnsemble(training.inputs, learner.fit(_vector_examples(training, class_weight)).copy())
+    return TreeEnsemble(training.inputs, learner.fit(_examples(training, class_weight)).copy())
 
 
 def fit_boosted(
@@ -98,7 +98,7 @@ def fit_boosted(
         weightCol="weight",
         seed=seed,
     )
-    return TreeEnsemble(training.inputs, learner.fit(_vector_examples(training, class_weight)))
+    return TreeEnsemble(training.inputs, learner.fit(_examples(training, class_weight)))
 
 
 def _feature_subset(setting: float | str) -> str:
@@ -106,18 +106,9 @@ def _feature_subset(setting: float | str) -> str:
     return "all" if setting == 1 else str(setting)
 
 
-def _vector_examples(training: TrainingSet, class_weight: str | None) -> DataFrame:
-    """Examples for MLlib. Declaring the numbers of classes and features saves it a pass to find each.
-
-    Single precision keeps splits from falling between sums that differ only in the order they were added in.
-    """
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    width = {"ml_attr": {"num_attrs": len(training.inputs.names)}}
-    return training.examples(class_weight).select(
-        F.col("label").alias("label", metadata=two_classes),
-        "weight",
-        array_to_vector(F.col("values").cast("array<float>")).alias("features", metadata=width),
-    )
+def _examples(training: TrainingSet, class_weight: str | None) -> DataFrame:
+    # Single precision keeps splits from falling between sums that differ only in the order they were added in.
+    return training.vector_examples(class_weight, precision="float")
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,7 @@ def read(spark, tmp_path):
 
 def test_writing_and_reading_changes_nothing(spark, table, tmp_path):
     texts = [" a ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "#1", "XNA", "é\t", " ", "x" * 50_000, None]
+    texts += ["carriage\rreturn", "both\r\nendings", "nul\0", "\ufeffmark", '""', '\\"']
     rows = table("x string, id long, y double", [(text, n - 2**63, n / 7 * 1e-9) for n, text in enumerate(texts)])
     write_csv(rows, str(tmp_path / "rows"))
     assert_same_table(read_csv(spark, str(tmp_path / "rows"), rows.schema, multiline=True), rows)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
+from tabrisk.models import linear, training_set
 from tabrisk.models.learners import MODEL_KINDS, applied_parameters
 from tabrisk.models.linear import LogisticModel
 from tabrisk.models.preparation import PreparedTable, recode_label
@@ -91,6 +92,17 @@ def test_the_logistic_fit_reaches_the_minimum_despite_scale_and_collinearity(tra
     assert np.abs(logistic_gradient(frame[features], frame.y, dict(model.terms), c)).max() < 1e-8
 
 
+@pytest.mark.parametrize("limit", ["MAX_FETCHED_SUMS", "MAX_NEWTON_FEATURES"])
+def test_the_solvers_for_long_and_for_wide_tables_reach_the_minimum_too(train, monkeypatch, limit):
+    monkeypatch.setattr(linear, limit, 0)
+    monkeypatch.setattr(training_set, "MIN_CELLS_PER_TASK", 2000)
+    features = ["signal", "noise"]
+    rows = nan_to_null(train).select("*", assemble(features))
+    model = LogisticModel.fit(TrainingSet.of(rows, features, "id", "y"), 0.01)
+    frame = rows.toPandas()
+    assert np.abs(logistic_gradient(frame[features], frame.y, dict(model.terms), 0.01)).max() < 1e-6
+
+
 def test_a_fit_to_one_class_fails_clearly(train):
     with pytest.raises(ValueError, match="Both classes"):
         TrainingSet.of(train.where("y = 0").select("*", assemble(["noise"])), ["noise"], "id", "y")

@@ -15,11 +15,11 @@ from tabrisk.queries import features_sql, inputs_sql
 from tabrisk.queries.common import prepared_workspace
 from tabrisk.sources import files
 from tabrisk.sources.tables import ParquetInputs, read_table
-from tabrisk.streaming.arrivals import Progress, arriving_rows
+from tabrisk.streaming.arrivals import Progress, arriving_lines, arriving_rows, start
 from tabrisk.streaming.features import read_bureau_features, track_bureau_features, track_installment_features
 from tabrisk.streaming.intake import take_in_applications
 from tabrisk.streaming.scoring import score_arrivals, store_history_features
-from tests.support import Stopped, assert_same_table, run_sql
+from tests.support import Stopped, assert_same_table, rows_of, run_sql
 
 N_FILES = 3
 GOOD_RECORDS = f"""
@@ -34,9 +34,9 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def stream_with_a_stop(spark, odd_dir, tmp_path, monkeypatch):
-    """Streams a table file by file. The first run ends just after its third write, before Spark records the batch."""
+    """Streams a table file by file. The first run ends just after a write, before Spark records the batch."""
 
-    def run(name, start, *targets):
+    def run(name, job, *targets, last_write=2):
         rows, folder = pq.read_table(f"{odd_dir}/{name}.parquet"), tmp_path / "arrivals"
         folder.mkdir()
         for number in range(N_FILES):
@@ -45,12 +45,12 @@ def stream_with_a_stop(spark, odd_dir, tmp_path, monkeypatch):
 
         def write_and_stop(*arguments):
             write(*arguments)
-            if next(writes) == 3:
+            if next(writes) == last_write:
                 raise Stopped
 
         def run_to_the_end():
             arrivals = arriving_rows(spark, str(folder), name, files_per_batch=1)
-            start(arrivals, *targets, Progress(str(tmp_path / "progress"))).awaitTermination()
+            job(arrivals, *targets, Progress(str(tmp_path / "progress"))).awaitTermination()
 
         monkeypatch.setattr(files, "write_json", write_and_stop)
         with pytest.raises(StreamingQueryException, match="Stopped"):
@@ -60,6 +60,16 @@ def stream_with_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     return run
 
 
+def test_a_new_stream_is_not_taken_for_the_replay_of_another(spark, workspace, tmp_path):
+    table = workspace.table("lines")
+    for name in ("first", "second"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines.txt").write_text(name)
+        lines = arriving_lines(spark, str(tmp_path / name))
+        start(lines, Progress(str(tmp_path / "progress" / name)), table.append).awaitTermination()
+    assert rows_of(table.read()) == [("lines.txt", "first"), ("lines.txt", "second")]
+
+
 def test_payment_features(stream_with_a_stop, workspace, odd_dir):
     table = workspace.table("features")
     stream_with_a_stop("installments_payments", track_installment_features, table)
@@ -68,13 +78,15 @@ def test_payment_features(stream_with_a_stop, workspace, odd_dir):
 
 def test_bureau_features(spark, stream_with_a_stop, workspace, odd_dir):
     credits, table = workspace.table("credits"), workspace.table("features")
-    stream_with_a_stop("bureau_balance", track_bureau_features, read_table(spark, odd_dir, "bureau"), credits, table)
+    bureau = read_table(spark, odd_dir, "bureau")
+    # By then the second micro-batch has updated the owners, but not yet their credits.
+    stream_with_a_stop("bureau_balance", track_bureau_features, bureau, credits, table, last_write=4)
     assert_same_table(read_bureau_features(table), run_sql(features_sql.BUREAU_FEATURES, odd_dir))
 
 
 def test_intake_stores_each_record_and_each_bad_line_once(stream_with_a_stop, workspace, odd_dir):
     good, bad = workspace.table("applications"), workspace.table("quarantine")
-    stream_with_a_stop("application_csv_lines", take_in_applications, good, bad)
+    stream_with_a_stop("application_csv_lines", take_in_applications, good, bad, last_write=3)
     assert_same_table(good.read(), run_sql(GOOD_RECORDS, odd_dir))
     bad_lines = f"""
         SELECT lines.*, problem FROM application_csv_lines AS lines JOIN ({inputs_sql.CHECKED_RECORDS}) USING (line_id)
