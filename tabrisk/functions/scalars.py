@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
 
 from tabrisk.functions import sql
 
@@ -61,6 +61,9 @@ def lookup(value: Column, mapping: Mapping[Any, Any], value_type: DataType = _TE
 def replace_values(value: Column, mapping: Mapping[Any, Any], value_type: DataType = _TEXT) -> Column:
     """Map listed values and pass all others through. The result keeps the column's type."""
     type_name = value_type.simpleString()
+    fractions = [new for new in mapping.values() if isinstance(new, float) and new % 1 > 0]
+    if fractions and isinstance(value_type, IntegralType):
+        raise ValueError(f"The replacement {fractions[0]} does not fit a column of {type_name}")
     replacements = {code: F.expr(f"CAST({_replacement(new)} AS {type_name})") for code, new in mapping.items()}
     return _first_match(value, value_type, replacements, value)
 

@@ -28,6 +28,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def n_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything inside ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new Parquet folder. Doubles rarely repeat, so no time goes into dictionaries of them."""
     doubles = (field.name for field in rows.schema if isinstance(field.dataType, DoubleType))

@@ -24,7 +24,11 @@ from tabrisk.sources import files
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
+
+# Readers lay pending upserts over the last full version. Beyond this many they are merged into one, and beyond
+# this share of the full version's size the table is rewritten, so that the cost follows the changes.
 MAX_PENDING_UPSERTS = 8
+MAX_PENDING_SHARE = 0.25
 
 
 @dataclass
@@ -103,12 +107,11 @@ class StoredTable(StoredOutput):
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default of the current one."""
         notes = (version or self.current()).notes
-        schema = StructType.fromJson(notes["schema"])
-        paths = [f"{self.path}/{part}" for part in notes["parts"]]
-        if notes["key"] is None or len(paths) == 1:
-            return self.spark.read.schema(schema).parquet(*paths)
-        base, *upserts = (self.spark.read.schema(schema).parquet(path) for path in paths)
-        return _overlay(base, upserts, notes["key"])
+        key, parts = notes["key"], notes["parts"]
+        if key is None or len(parts) == 1:
+            return self._read_parts(notes, *parts)
+        changes = self._pending_changes(notes)
+        return changes.unionByName(self._read_parts(notes, parts[0]).join(changes.select(key), key, "left_anti"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -121,26 +124,41 @@ class StoredTable(StoredOutput):
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add ``rows``, unless the delivery was applied before."""
+        notes = self._notes()
+        if notes.get("key"):
+            raise ValueError(f"{self.path} is upserted by {notes['key']} and takes no appends")
         if not self.has_applied(delivery):
-            notes = self._notes()
             self._write(rows, earlier_parts=notes.get("parts", []), notes=_with_delivery(notes, delivery))
 
     def upsert(self, rows: DataFrame, key: str, delivery: Delivery) -> None:
-        """Insert or replace ``rows`` by their unique, non-null key, unless the delivery was applied before.
-
-        Readers lay pending upserts over the last full version; once several have gathered, they are folded in.
-        """
+        """Insert or replace ``rows`` by their unique, non-null key, unless the delivery was applied before."""
         if self.has_applied(delivery):
             return
         notes = self._notes()
         parts = notes.get("parts", [])
         self._write(rows, earlier_parts=parts, key=key, notes=_with_delivery(notes, delivery))
         if len(parts) > MAX_PENDING_UPSERTS:
-            self.compact()
+            self._fold_upserts()
 
     def compact(self) -> None:
         """Rewrite the current rows as one version that needs no earlier ones."""
-        self._write(self.read(), notes=self._notes())
+        notes = self._notes()
+        self._write(self.read(), key=notes["key"], notes=notes)
+
+    def _fold_upserts(self) -> None:
+        notes = self._notes()
+        full_size, *pending_sizes = (files.n_bytes(self.spark, f"{self.path}/{part}") for part in notes["parts"])
+        if sum(pending_sizes) > MAX_PENDING_SHARE * full_size:
+            self.compact()
+        else:
+            self._write(self._pending_changes(notes), earlier_parts=notes["parts"][:1], key=notes["key"], notes=notes)
+
+    def _pending_changes(self, notes: Mapping[str, Any]) -> DataFrame:
+        return _newest_per_key([self._read_parts(notes, part) for part in notes["parts"][1:]], notes["key"])
+
+    def _read_parts(self, notes: Mapping[str, Any], *parts: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(notes["schema"]))
+        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
     def _notes(self) -> dict[str, Any]:
         version = self.latest()
@@ -165,16 +183,10 @@ def _with_delivery(notes: Mapping[str, Any], delivery: Delivery) -> dict[str, An
     return {**notes, "applied": applied, "last_source": delivery.source}
 
 
-def _overlay(base: DataFrame, upserts: Sequence[DataFrame], key: str) -> DataFrame:
-    """``base`` with each key's row taken from the last upsert that has it."""
-    changes = upserts[0]
-    if len(upserts) > 1:
-        numbered = (rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts))
-        newest_first = Window.partitionBy(key).orderBy(F.desc("_upsert"))
-        changes = (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_upsert", "_age")
-        )
-    return changes.unionByName(base.join(changes.select(key), key, "left_anti"))
+def _newest_per_key(upserts: Sequence[DataFrame], key: str) -> DataFrame:
+    """Each key's row from the last upsert that has it."""
+    if len(upserts) == 1:
+        return upserts[0]
+    numbered = (rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts))
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_upsert")))
+    return reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1").drop("_upsert", "_age")

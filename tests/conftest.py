@@ -8,17 +8,23 @@ from tabrisk.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import data_dir
 
+# Tests run thousands of tiny jobs, whose time goes into planning and compiling rather than into rows.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny jobs, which the JVM's quick compiler alone serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        **FOR_TINY_JOBS,
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

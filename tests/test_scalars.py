@@ -5,6 +5,7 @@ import sys
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tabrisk.functions import scalars, sql
 from tabrisk.functions.draws import uniform
@@ -36,6 +37,11 @@ def test_unlisted_codes_pass_a_replacement_but_not_a_lookup(numbered):
     assert values(rows, scalars.lookup(F.col("x"), mapping)) == ["b", "c", None, None, None]
 
 
+def test_a_replacement_that_would_be_truncated_fails(spark):
+    with pytest.raises(ValueError, match="0.5 does not fit"):
+        scalars.replace_values(F.col("x"), {1: 0.5, 2: math.nan}, LongType())
+
+
 def test_clip_keeps_gaps_and_ignores_absent_bounds(numbered):
     rows = numbered("double", [-5, 1, 9, None, math.nan])
     assert values(rows, scalars.clip(F.col("x"), 0.0, 2.0)) == [0, 1, 2, None, None]

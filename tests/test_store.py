@@ -41,16 +41,24 @@ def test_a_delivery_is_appended_once(stored, numbered):
     assert rows_of(stored.read().select("x")) == [("a0",), ("a1",), ("b0",)]
 
 
-def test_the_last_upsert_of_a_key_wins_also_after_folding(stored, table, monkeypatch):
+@pytest.mark.parametrize(("share", "n_parts"), [(0.25, 2), (100, 3)])
+def test_the_last_upsert_of_a_key_wins_also_after_folding(stored, table, monkeypatch, share, n_parts):
+    monkeypatch.setattr(store, "MAX_PENDING_SHARE", share)
     monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
     expected = {}
     for number, keys in enumerate([[1, 2, 3], [2], [2, 4], [1], [4, 5]]):
         stored.upsert(table("id long, x long", [(key, number) for key in keys]), "id", Delivery("source", number))
         expected.update(dict.fromkeys(keys, number))
         assert rows_of(stored.read()) == sorted(expected.items())
-    assert len(stored.current().notes["parts"]) == 2
+    assert len(stored.current().notes["parts"]) == n_parts
     in_use, superseded = stored.read().inputFiles(), stored.superseded()
-    assert len(superseded) == 4 and not any(path in file for path in superseded for file in in_use)
+    assert len(superseded) == 6 - n_parts and not any(path in file for path in superseded for file in in_use)
+
+
+def test_an_upserted_table_takes_no_appends(stored, numbered):
+    stored.upsert(numbered("long", [1]), "id", Delivery("a"))
+    with pytest.raises(ValueError, match="takes no appends"):
+        stored.append(numbered("long", [2]), Delivery("b"))
 
 
 def test_intermediates_go_to_the_configured_shared_folder(spark):
