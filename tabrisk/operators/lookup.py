@@ -1,6 +1,6 @@
 """Attaching values from a learned table to rows, whatever the table's size and however skewed the rows are.
 
-A table of a few entries becomes part of the plan and needs no join. A larger one is broadcast if its measured
+A tiny table becomes part of the plan and needs no join. A larger one is broadcast if its measured
 size allows. Any other is joined by shuffle, with the rows of frequent entries spread over many tasks.
 """
 

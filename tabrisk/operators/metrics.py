@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.functions import sql
+from tabrisk.functions.scalars import constant
 from tabrisk.operators.frames import column, small_table
 from tabrisk.operators.ordering import RANGE, fixed_ranges, running_totals, top_places, with_following, with_ranges
 
@@ -96,9 +97,9 @@ def estimate_roc_auc(scored: DataFrame, label: str, models: Sequence[str], error
     distribution by under half the error, wherever the scores crowd, and the AUC by under the sum of both.
     """
     n_points = math.ceil(4 / error)
-    midpoints = sql.array(f"{(point + 0.5) / n_points!r}D" for point in range(n_points))
+    midpoints = constant([(point + 0.5) / n_points for point in range(n_points)], "array<double>")
     sketches = scored.groupBy("model", column(label).alias("label")).agg(
-        F.count("*").alias("n"), F.expr(f"percentile_approx(score, {midpoints}, {2 * n_points}) AS scores")
+        F.count("*").alias("n"), F.percentile_approx("score", midpoints, 2 * n_points).alias("scores")
     )
     per_score = (
         sketches.select("model", "label", "n", F.explode("scores").alias("score"))

@@ -69,7 +69,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, in
 
 
 def top_places(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of the order, with their ``place`` from 1."""
+    """The first ``count`` rows of the order, with their ``place`` from 1. Only those few meet in one task."""
     ranking = Window.partitionBy(F.spark_partition_id()).orderBy(*order)
     return first_rows(rows, order, count).coalesce(1).withColumn("place", F.row_number().over(ranking))
 
