@@ -16,6 +16,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _INLINE_TAGS = frozenset(
@@ -47,6 +48,9 @@ _FURNITURE_WORDS = frozenset(
     widget""".split()
 )
 
+# The text beside a title, or beside the first block of this many words after it, counts several times.
+_PARAGRAPH_WORDS, _LEAD = 20, 3
+
 
 class Features(NamedTuple):
     """What the classifier sees of a block.
@@ -92,6 +96,10 @@ class _Block(NamedTuple):
     link_density: float
     element: _Element | None
 
+    @property
+    def n_plain_words(self) -> float:
+        return self.n_words * (1 - self.link_density)
+
 
 class _Page:
     """Reads tags in one pass, closing what a browser would close, and gathers the text between block-level tags."""
@@ -160,7 +168,7 @@ def _decoded(raw: str) -> str:
 def _new_element(tag: str, attributes: str, parent: _Element) -> _Element:
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given.get(name, "") for name in ("class", "id", "role")) if given else ""
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))}
     element = _Element(tag, parent, holds_title=tag in ("h1", "main"))
     element.block = parent.block if tag in _INLINE_TAGS else element
     element.in_link = parent.in_link or (tag == "a" and "href" in given)
@@ -176,29 +184,41 @@ def _new_element(tag: str, attributes: str, parent: _Element) -> _Element:
     return element
 
 
-def _locate_article(page: _Page) -> bool:
-    """Settle which elements are furniture, in the article and in the densest element. True if an article is marked."""
+def _settle_furniture(page: _Page) -> None:
+    """Count each element's plain words, and extend the furniture to everything inside it."""
     root, *inner = page.elements
     for block in page.blocks:
-        block.element.n_words += block.n_words * (1 - block.link_density)
+        block.element.n_words += block.n_plain_words
     for element in reversed(inner):
         if element.holds_title or not element.furniture:
             element.parent.n_words += element.n_words
         element.parent.holds_title |= element.holds_title
     for element in inner:
-        # A form or a "with-sidebar" class around the title and most of the text is only a wrapper.
+        # A form or a "sidebar-left" class around the title and most of the text is only a wrapper.
         wraps_page = element.holds_title and element.n_words > root.n_words / 2
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
 
-    n_plain_words = 0.0
-    for block in (block for block in page.blocks if not block.element.furniture):
-        holder, n_words = block.element, block.n_words * (1 - block.link_density)
-        n_plain_words += n_words
+
+def _weigh_elements(blocks: list[_Block]) -> None:
+    """Credit the blocks' plain words to the elements just around them. Those near a title get a lead."""
+    leading, after_title = set(), False
+    for block in blocks:
+        holder, is_title = block.element, block.element.tag == "h1"
+        if is_title or (after_title and block.n_plain_words >= _PARAGRAPH_WORDS):
+            leading |= {holder, holder.parent or holder}
+            after_title = is_title
         for share in (0, 1, 0.6) if holder.tag in _PARAGRAPH_TAGS else (1, 0.9):
             if holder is not None:
-                holder.density += share * n_words * (3 if holder.holds_title else 1)
+                holder.density += share * block.n_plain_words
                 holder = holder.parent
-    marked = [e for e in inner if e.landmark and not e.furniture and (e.holds_title or e.n_words >= n_plain_words / 3)]
+    for element in leading:
+        element.density *= _LEAD
+
+
+def _locate_article(page: _Page) -> bool:
+    """Settle which elements are in the article and in the densest element. True if the page marks an article."""
+    root, *inner = page.elements
+    marked = [e for e in inner if e.landmark and not e.furniture and (e.holds_title or e.n_words >= root.n_words / 3)]
     article = max(marked, key=lambda e: (e.landmark == "article", e.holds_title, e.n_words), default=None)
     for element in inner:
         element.in_article = element is article or element.parent.in_article
@@ -215,6 +235,8 @@ def page_blocks(source: str) -> list[tuple[str, Features]]:
     Character references are decoded and each run of white space becomes one space.
     """
     page = _Page(source.removeprefix("\N{BYTE ORDER MARK}"))
+    _settle_furniture(page)
+    _weigh_elements([block for block in page.blocks if not block.element.furniture])
     outside = -1 if _locate_article(page) else 0
     padded = [edge := _Block("", 0, 0.0, None), *page.blocks, edge]
     described = []

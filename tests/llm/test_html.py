@@ -13,7 +13,8 @@ from tests.llm.corpus import assert_bystanders_survive, assert_one_pass, records
 from tests.support import data_dir, rows_of
 
 PARAGRAPHS = [words(1, 70), "Short one.", words(2, 45), words(3, 90)]
-ARTICLE = "<h1>The title</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
+TITLE, BODY = "<h1>The title</h1>", "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
+ARTICLE = TITLE + BODY
 MAIN_TEXT = " ".join(["The title", *PARAGRAPHS])
 MENU = "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "News", "About us")) + "</ul>"
 OTHER = f"<p>{words(4, 40)}</p>"
@@ -51,7 +52,7 @@ def test_a_block_knows_its_neighbours():
     [
         f"<header>{OTHER}<nav>{MENU}</nav></header><main><article>{ARTICLE}<aside>{OTHER}</aside></article>"
         f"<section><h2>Readers say</h2>{OTHER * 9}</section></main><footer>{OTHER}</footer>",
-        f"<body class='has-sidebar'><div id='cookieNotice'>{OTHER}</div><div class='with-sidebar'><div>{ARTICLE}"
+        f"<body class='has-sidebar'><div id='cookieNotice'>{OTHER}</div><div class='sidebar-left'><div>{ARTICLE}"
         f"<div class='ad-slot'>{OTHER}</div></div><div class='sidebar'>{OTHER}</div></div>"
         f"<div class='comments'>{OTHER * 9}</div>",
         f"<form><div>{MENU}</div><div>{ARTICLE}</div><div>Some small print</div></form>",
@@ -60,8 +61,10 @@ def test_a_block_knows_its_neighbours():
         f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{OTHER}</table>",
         f"<article>{ARTICLE}<article>{OTHER}</article></article>",
         ARTICLE,
+        f"<div><div>{TITLE}</div><div class='no-ads'>{BODY}</div></div><div>{f'<div>{OTHER}</div>' * 12}</div>",
+        f"<div>{MENU}</div><div>{TITLE}<div>{'<br><br>'.join(PARAGRAPHS)}</div></div><div>{OTHER}</div>",
     ],
-    ids=["semantic", "class names", "page in a form", "bare divs", "table layout", "nested article", "fragment"],
+    ids=["semantic", "classes", "in a form", "bare", "table", "nested article", "fragment", "title apart", "breaks"],
 )
 def test_the_article_is_found_in_layouts_it_was_not_trained_on(classifier, source):
     assert classifier.main_text(source.encode()) == MAIN_TEXT
