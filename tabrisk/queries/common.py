@@ -7,13 +7,13 @@ from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.settings import Settings
 from tabrisk.plans.prepare import prepare_training_table
 from tabrisk.plans.workspace import Workspace
-from tabrisk.runtime import checkpoint, fresh_folder
+from tabrisk.runtime import checkpoint, warehouse_folder
 from tabrisk.sources.tables import ParquetInputs, read_table
 
 
 def open_workspace(spark: SparkSession, output: str | None) -> Workspace:
-    """The workspace at ``output``, or in a new shared folder."""
-    return Workspace(spark, output or fresh_folder(spark, "workspace"))
+    """The workspace at ``output``, or one in the warehouse that lasts as long as the application."""
+    return Workspace(spark, output or warehouse_folder(spark))
 
 
 def prepared_workspace(

@@ -1,9 +1,7 @@
 """Intermediate results that survive the loss of executors, and running independent jobs side by side."""
 
-import tempfile
 import threading
-import uuid
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -17,6 +15,8 @@ from tabrisk.sources import files
 
 MAX_CONCURRENT_JOBS = 10
 
+_WAREHOUSE = "spark.sql.warehouse.dir"
+
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
@@ -27,21 +27,24 @@ _scratch_scope: ContextVar[list[files.ScratchFolder] | None] = ContextVar("scrat
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Without that setting it lies in the warehouse until the application ends.
     """
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if configured is None and not context.master.startswith("local"):
+            on_own_disk = spark.conf.get(_WAREHOUSE).startswith("file:")
+            if configured is None and on_own_disk and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tabrisk-"))
+            context.setCheckpointDir(configured or warehouse_folder(spark))
         return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+def warehouse_folder(spark: SparkSession) -> str:
+    """A new folder in ``spark.sql.warehouse.dir`` that lasts until the application ends."""
+    folder = files.ScratchFolder(spark, spark.conf.get(_WAREHOUSE).rstrip("/"))
+    folder.remove_at_exit()
+    return folder.path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,10 +53,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in a scratch folder. For wide rows read a few columns at a time."""
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in a scratch folder. For rows read by column or by partition."""
     with scratch_folder(rows.sparkSession) as path:
-        files.write_parquet(rows, path)
+        files.write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -34,6 +34,13 @@ def n_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes when a data file at or under the paths is added, removed or rewritten. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    n_files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").collect()[0]
+    return f"{n_files} files, {digest}"
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new Parquet folder. Doubles rarely repeat, so no time goes into dictionaries of them."""
     doubles = (field.name for field in rows.schema if isinstance(field.dataType, DoubleType))
@@ -77,5 +84,6 @@ class ScratchFolder:
         self._file_system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
-        """Remove the folder, which must exist by now, when the application ends."""
+        """Remove the folder when the application ends."""
+        self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
