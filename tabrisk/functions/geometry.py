@@ -11,6 +11,9 @@ QUERY_CHUNK = 128
 # Beyond this many, the two sides of a cut are explored one after the other, which bounds the memory of a walk.
 MAX_WALKERS = 8192
 
+# Each cut of a random-projection tree takes the widest of this many directions.
+N_DIRECTIONS = 32
+
 # Fast distance bounds are widened by this share, which is far more than their rounding error.
 _MARGIN = 1e-11
 
@@ -21,12 +24,13 @@ class Cuts:
 
     Node 1 is the whole space, and node ``n`` is cut into ``2n`` and ``2n + 1``. The nodes past the end of the
     arrays are the cells. A point exactly on a cut goes by its random tie-breaker, so cells stay even however
-    often a coordinate repeats.
+    often a coordinate repeats. With a ``seed``, the axes are those of ``projected`` rather than the points' own.
     """
 
     axes: np.ndarray
     positions: np.ndarray
     ties: np.ndarray
+    seed: int | None = None
 
     @classmethod
     def of(cls, depth: int, nodes: np.ndarray, axes: np.ndarray, positions: np.ndarray, ties: np.ndarray) -> "Cuts":
@@ -42,7 +46,7 @@ class Cuts:
 
     def cell_of(self, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """The one cell that each point belongs to."""
-        nodes = np.ones(len(points), np.int64)
+        points, nodes = projected(points, self.seed), np.ones(len(points), np.int64)
         for _ in range(self.depth):
             values, positions = points[np.arange(len(points)), self.axes[nodes]], self.positions[nodes]
             nodes = 2 * nodes + ((values > positions) | ((values == positions) & (ties >= self.ties[nodes])))
@@ -73,6 +77,14 @@ class Cuts:
         return index[order], cells[order]
 
 
+def projected(points: np.ndarray, seed: int | None) -> np.ndarray:
+    """The points' coordinates along random directions, or without a seed the points themselves."""
+    if seed is None:
+        return points
+    directions = np.random.default_rng(seed).normal(size=(points.shape[1], N_DIRECTIONS))
+    return points @ (directions / np.linalg.norm(directions, axis=0))
+
+
 def halve(points: np.ndarray, ties: np.ndarray, node: int, levels: int) -> Iterator[tuple[int, int, float, float]]:
     """Cut a sample at the median of its widest axis, again and again: (node, axis, position, tie-breaker)."""
     if levels == 0 or len(points) < 2:

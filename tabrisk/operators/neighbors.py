@@ -5,12 +5,14 @@
 3. Each point finds its k nearest in its own cell. The farthest of these bounds its search radius.
 4. It then visits only the cells inside that radius, and the best k of all finds are kept.
 
-The result is exact. With ``slack``, step 4 skips the cells that could improve a distance only by that share,
-which in many dimensions saves most visits and loses few neighbours.
+The result is exact, but among many dimensions of equal scale a radius reaches nearly every cell. The approximate
+search therefore leaves out step 4. It divides space several times, each time along other random directions, and keeps
+the best finds from a point's own cell in each division. Its work per point is the same for any size and shape of data.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -20,13 +22,16 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions import sql
 from tabrisk.functions.draws import DEFAULT_SEED, uniform, uniform_index
-from tabrisk.functions.geometry import Cuts, halve, nearest
+from tabrisk.functions.geometry import Cuts, halve, nearest, projected
 from tabrisk.operators.lookup import ENTRY_BYTES, LookupTable, broadcast_if_small, look_up
-from tabrisk.runtime import checkpoint
+from tabrisk.runtime import checkpoint, for_each
 
 CELL_POINTS = 4096
 VISITORS_PER_TASK = 32768
 
+PROJECTION_TREES = 8
+PROJECTION_CELL_POINTS = 2048
+
 # Cuts go to every executor, so their number is bounded: 2**22 take 56 MB. Past that, cells grow instead.
 MAX_DEPTH = 22
 LEVELS_PER_PASS = 9
@@ -48,17 +53,22 @@ def point_columns(features: Sequence[str]) -> list[str]:
     return [f"point[{position}] AS {sql.quoted(name)}" for position, name in enumerate(features)]
 
 
-def nearest_neighbors(points: DataFrame, k: int, slack: float = 0.0, cell_points: int = CELL_POINTS) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame, k: int, approximate: bool = False, cell_points: int | None = None
+) -> DataFrame:
     """Each point's ``k`` nearest others by Euclidean distance, ties to the smaller id. Ids must be unique.
 
     Columns: ``id``, ``label``, ``neighbor_no`` from 1, ``neighbor_id``, ``neighbor_label`` and ``distance``.
-    No returned distance exceeds ``1 + slack`` times the true one of its rank.
+    An ``approximate`` search also gives every point ``k`` others at their true distances, but may miss nearer ones.
     """
     same_point = Window.partitionBy(F.xxhash64("point"), "point").orderBy("id")
     numbered = checkpoint(points.withColumn("copy_no", F.row_number().over(same_point)).where(f"copy_no <= {k + 2}"))
     n_points, n_crowds = numbered.selectExpr("count(*)", f"count_if(copy_no = {k + 2})").collect()[0]
     searched = numbered.where(f"copy_no <= {k + 1}").drop("copy_no")
-    finds = _search(searched, _choose_cuts(searched, n_points, cell_points), k, slack)
+    if approximate:
+        finds = _search_projections(projection_cells(searched, n_points, cell_points or PROJECTION_CELL_POINTS), k)
+    else:
+        finds = _search(searched, _choose_cuts(searched, n_points, cell_points or CELL_POINTS), k)
     nearest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
     best = finds.withColumn("neighbor_no", F.row_number().over(nearest_first)).where(f"neighbor_no <= {k}")
     if n_crowds:
@@ -87,26 +97,27 @@ def _neighbors_in_crowds(points: DataFrame, numbered: DataFrame, k: int) -> Data
     )
 
 
-def _choose_cuts(points: DataFrame, n_points: int, cell_points: int) -> Cuts:
+def _choose_cuts(points: DataFrame, n_points: int, cell_points: int, seed: int | None = None) -> Cuts:
     """Grow the cuts several levels per pass: each cell so far is cut further by a task that sees its sample."""
     depth = min(MAX_DEPTH, math.ceil(math.log2(max(1, n_points / cell_points))))
     found = pa.schema(_CUT_FIELDS).empty_table()
-    cuts = Cuts.of(0, *(array.to_numpy() for array in found.columns))
+    cuts = replace(Cuts.of(0, *(array.to_numpy() for array in found.columns)), seed=seed)
     while cuts.depth < depth:
         levels = min(LEVELS_PER_PASS, depth - cuts.depth)
         share = SAMPLE_PER_CELL * 2 ** (cuts.depth + levels) / n_points
         sample = _with_cell(points.where(uniform("id", "cut sample", DEFAULT_SEED) < share), cuts)
         further = sample.groupBy("cell").applyInArrow(
-            lambda cell: _cut_cell(cell, levels), "node long, axis long, position double, tie double"
+            lambda cell: _cut_cell(cell, levels, seed), "node long, axis long, position double, tie double"
         )
         found = pa.concat_tables([found, further.toArrow()])
-        cuts = Cuts.of(cuts.depth + levels, *(array.to_numpy() for array in found.columns))
+        cuts = replace(Cuts.of(cuts.depth + levels, *(array.to_numpy() for array in found.columns)), seed=seed)
     return cuts
 
 
-def _cut_cell(sample: pa.Table, levels: int) -> pa.Table:
+def _cut_cell(sample: pa.Table, levels: int, seed: int | None) -> pa.Table:
     sample = sample.sort_by("id")
-    cuts = halve(_matrix(sample["point"]), sample["tie"].to_numpy(), sample["cell"][0].as_py(), levels)
+    points = projected(_matrix(sample["point"]), seed)
+    cuts = halve(points, sample["tie"].to_numpy(), sample["cell"][0].as_py(), levels)
     return pa.Table.from_pylist([dict(zip(_CUT_FIELDS, cut)) for cut in cuts], pa.schema(_CUT_FIELDS))
 
 
@@ -119,11 +130,37 @@ def _with_cell(points: DataFrame, cuts: Cuts) -> DataFrame:
     return points.withColumn("tie", uniform("id", "cut side", DEFAULT_SEED)).withColumn("cell", cell)
 
 
-def _search(points: DataFrame, cuts: Cuts, k: int, slack: float) -> DataFrame:
+def projection_cells(points: DataFrame, n_points: int, cell_points: int) -> DataFrame:
+    """Each point once for every random-projection ``tree``, with its ``cell`` there, partitioned by the two."""
+    spark, n_trees = points.sparkSession, PROJECTION_TREES if n_points > cell_points else 1
+    forest = list(for_each(spark, range(n_trees), partial(_choose_cuts, points, n_points, cell_points)).values())
+
+    @F.arrow_udf("array<long>")
+    def cells_of(point: pa.Array, tie: pa.Array) -> pa.Array:
+        cells = np.column_stack([cuts.cell_of(_matrix(point), tie.to_numpy()) for cuts in forest])
+        return pa.ListArray.from_arrays(np.arange(len(point) + 1) * n_trees, cells.ravel())
+
+    cells = F.posexplode(cells_of("point", uniform("id", "cut side", DEFAULT_SEED))).alias("tree", "cell")
+    return points.select("*", cells).repartition(_n_tasks(points, n_trees * 2 ** forest[0].depth), "tree", "cell")
+
+
+def _search_projections(cells: DataFrame, k: int) -> DataFrame:
+    """Candidate neighbours: at most k from the cell that a point has in each tree."""
+    found = cells.groupBy("tree", "cell").applyInArrow(
+        lambda cell: _finds_of(cell, np.full(cell.num_rows, np.inf), cell, k), f"id long, label long, {_FIND}"
+    )
+    return found.repartition("id").distinct()
+
+
+def _n_tasks(points: DataFrame, n_cells: int) -> int:
+    """A fixed task count, since adaptive execution would merge these small but compute-heavy partitions."""
+    return max(points.sparkSession.sparkContext.defaultParallelism, n_cells // 32)
+
+
+def _search(points: DataFrame, cuts: Cuts, k: int) -> DataFrame:
     """Candidate neighbours: at most k from each cell that a point lives in or visits."""
-    # A fixed task count, since adaptive execution would merge these small but compute-heavy partitions.
-    n_tasks = max(points.sparkSession.sparkContext.defaultParallelism, 2**cuts.depth // 32)
-    search_home = partial(_search_home, cuts=cuts, k=k, slack=slack)
+    n_tasks = _n_tasks(points, 2**cuts.depth)
+    search_home = partial(_search_home, cuts=cuts, k=k)
     homes = checkpoint(
         _with_cell(points, cuts)
         .drop("tie")
@@ -157,13 +194,13 @@ def _search(points: DataFrame, cuts: Cuts, k: int, slack: float) -> DataFrame:
     return at_home.unionByName(away)
 
 
-def _search_home(cell: pa.Table, cuts: Cuts, k: int, slack: float) -> pa.Table:
+def _search_home(cell: pa.Table, cuts: Cuts, k: int) -> pa.Table:
     points, radii = _matrix(cell["point"]), np.full(cell.num_rows, np.inf)
     owners, finds = _nearest_residents(cell, radii, cell, k)
     offsets = np.searchsorted(owners, np.arange(cell.num_rows + 1))
     satisfied = np.diff(offsets) == k
     radii[satisfied] = finds["distance"].to_numpy()[offsets[1:][satisfied] - 1]
-    visitors, cells = cuts.cells_within(points, radii / (1 + slack))
+    visitors, cells = cuts.cells_within(points, radii)
     elsewhere = cells != cell["cell"][0].as_py()
     visit_offsets = np.searchsorted(visitors[elsewhere], np.arange(cell.num_rows + 1))
     return (
@@ -176,8 +213,12 @@ def _search_home(cell: pa.Table, cuts: Cuts, k: int, slack: float) -> pa.Table:
 
 def _search_away(visitors: pa.Table, hosts: pa.Table, k: int) -> pa.Table:
     residents = pa.Table.from_struct_array(hosts["resident"].combine_chunks())
-    owners, finds = _nearest_residents(visitors, visitors["radius"].to_numpy(), residents, k)
-    finders = visitors.select(["id", "label"]).take(owners)
+    return _finds_of(visitors, visitors["radius"].to_numpy(), residents, k)
+
+
+def _finds_of(queries: pa.Table, radii: np.ndarray, residents: pa.Table, k: int) -> pa.Table:
+    owners, finds = _nearest_residents(queries, radii, residents, k)
+    finders = queries.select(["id", "label"]).take(owners)
     return pa.table([*finders.columns, *finds.columns], [*finders.column_names, *finds.column_names])
 
 

@@ -20,13 +20,10 @@ from tabrisk.runtime import checkpoint, concurrently
 SYNTHESIS_NEIGHBORS = 5
 CLEANING_NEIGHBORS = 3
 
-# For a whole model matrix, where exact search would visit many cells for the sake of a few neighbours.
-WIDE_SEARCH_SLACK = 1.0
-
 _SYNTHETIC_SCHEMA = "synthetic_no long, base_id long, neighbor_id long, gap double, point array<double>"
 
 
-def synthesize(points: DataFrame, ratio: float, seed: int = DEFAULT_SEED, slack: float = 0.0) -> DataFrame:
+def synthesize(points: DataFrame, ratio: float, seed: int = DEFAULT_SEED, approximate: bool = False) -> DataFrame:
     """Enough new positives to bring positives up to ``ratio`` times the negatives.
 
     Each lies a random ``gap`` of the way from a random positive, ``base_id``, to one of its five nearest
@@ -43,7 +40,7 @@ def synthesize(points: DataFrame, ratio: float, seed: int = DEFAULT_SEED, slack:
     positives = points.where("label = 1")
     neighbors, (places, _) = concurrently(
         spark,
-        lambda: nearest_neighbors(positives, SYNTHESIS_NEIGHBORS, slack),
+        lambda: nearest_neighbors(positives, SYNTHESIS_NEIGHBORS, approximate),
         lambda: number_rows(positives.select("id"), ["id"], "place"),
     )
     # Every positive has equally many neighbours, so one even draw of a pair picks both ends evenly.
@@ -64,10 +61,10 @@ def synthesize(points: DataFrame, ratio: float, seed: int = DEFAULT_SEED, slack:
     return ends.select("synthetic_no", "base_id", "neighbor_id", "gap", between.alias("point"))
 
 
-def judge_by_neighbors(points: DataFrame, slack: float = 0.0) -> DataFrame:
+def judge_by_neighbors(points: DataFrame, approximate: bool = False) -> DataFrame:
     """Add ``n_agreeing``, how many of the three nearest others share the label, and ``kept`` if all do."""
     votes = (
-        nearest_neighbors(points.select("id", "label", "point"), CLEANING_NEIGHBORS, slack)
+        nearest_neighbors(points.select("id", "label", "point"), CLEANING_NEIGHBORS, approximate)
         .groupBy("id")
         .agg(
             F.expr("int(count_if(neighbor_label = label)) AS n_agreeing"),
@@ -78,19 +75,20 @@ def judge_by_neighbors(points: DataFrame, slack: float = 0.0) -> DataFrame:
 
 
 def oversample_and_clean(
-    points: DataFrame, ratio: float, seed: int = DEFAULT_SEED, slack: float = WIDE_SEARCH_SLACK
+    points: DataFrame, ratio: float, seed: int = DEFAULT_SEED, approximate: bool = True
 ) -> DataFrame:
     """Real and synthetic points together, each judged by its neighbours among them all.
 
-    ``row_no`` is the real id or the synthetic number; ``id`` is unique across both kinds.
+    ``row_no`` is the real id or the synthetic number; ``id`` is unique across both kinds. Neighbours are
+    approximate by default, since in a whole model matrix exact search would visit many cells for the sake of a few.
     """
     made, last_id = concurrently(
         points.sparkSession,
-        lambda: checkpoint(synthesize(points, ratio, seed, slack)),
+        lambda: checkpoint(synthesize(points, ratio, seed, approximate)),
         lambda: points.agg(F.max("id")).collect()[0][0] or 0,
     )
     real = points.selectExpr("*", "false AS is_synthetic", "id AS row_no")
     synthetic = made.withColumnRenamed("synthetic_no", "row_no").withColumns(
         {"id": F.col("row_no") + last_id, "label": F.lit(1), "is_synthetic": F.lit(True)}
     )
-    return judge_by_neighbors(union_all([real, synthetic]), slack).drop("n_agreeing")
+    return judge_by_neighbors(union_all([real, synthetic]), approximate).drop("n_agreeing")

@@ -9,7 +9,7 @@ from tabrisk.models.preparation import Preparation, PreparedTable
 from tabrisk.operators import oversampling, sampling
 from tabrisk.operators.frames import keep_columns
 from tabrisk.operators.neighbors import as_points, nearest_neighbors, point_columns
-from tabrisk.operators.oversampling import SYNTHESIS_NEIGHBORS, WIDE_SEARCH_SLACK
+from tabrisk.operators.oversampling import SYNTHESIS_NEIGHBORS
 from tabrisk.queries.common import applicants, enriched_applicants, open_workspace, stored_applicants
 from tabrisk.runtime import checkpoint, materialize
 from tabrisk.sources.tables import read_table
@@ -73,7 +73,7 @@ def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of each applicant's five nearest neighbours in the full model matrix."""
     points, _ = _matrix_points(spark, data_dir)
-    return nearest_neighbors(points, SYNTHESIS_NEIGHBORS, WIDE_SEARCH_SLACK).selectExpr(*_NEIGHBOR_COLUMNS)
+    return nearest_neighbors(points, SYNTHESIS_NEIGHBORS, approximate=True).selectExpr(*_NEIGHBOR_COLUMNS)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from tabrisk.functions import geometry
 from tabrisk.operators import lookup, neighbors
-from tabrisk.operators.neighbors import as_points, nearest_neighbors
+from tabrisk.operators.neighbors import as_points, nearest_neighbors, projection_cells
 from tabrisk.operators.oversampling import judge_by_neighbors, synthesize
 from tests.support import assert_same_table, brute_force_neighbors, column_of, rows_of
 
@@ -46,19 +46,32 @@ def test_the_search_is_exact_across_many_cells(points, monkeypatch, cloud):
     np.testing.assert_allclose(found_for(ids, found, "distance"), distances)
 
 
-def test_slack_bounds_how_much_farther_a_neighbor_may_be(points):
+def test_the_approximate_search_finds_most_neighbors_among_dimensions_of_equal_scale(points):
     cloud = np.random.default_rng(7).normal(size=(600, 12))
     ids, rows = points(cloud)
-    distances = found_for(ids, nearest_neighbors(rows, 3, slack=1.0, cell_points=40), "distance")
-    _, true_distances = brute_force_neighbors(ids, cloud, 3)
+    found = nearest_neighbors(rows, 3, approximate=True, cell_points=40).cache()
+    distances, (_, true_distances) = found_for(ids, found, "distance"), brute_force_neighbors(ids, cloud, 3)
+    others = cloud[np.argsort(ids)[found_for(ids, found, "neighbor_id") - ids.min()]]
+    np.testing.assert_allclose(distances, np.linalg.norm(others - cloud[:, None], axis=2))
     assert (distances <= 2 * true_distances).all()
-    assert np.isclose(distances, true_distances).mean() > 0.9
+    assert (distances <= true_distances[:, -1:] * (1 + 1e-9)).mean() > 0.9
 
 
+def test_approximate_work_per_point_stays_level_as_the_points_grow_tenfold(points):
+    compared = []
+    for n_points in (1000, 10_000):
+        _, rows = points(np.random.default_rng(8).normal(size=(n_points, 70)))
+        sizes = projection_cells(rows, n_points, 128).groupBy("tree", "cell").count().toPandas()["count"]
+        assert sizes.min() > 5
+        compared.append((sizes**2).sum() / n_points)
+    assert compared[1] < 1.2 * compared[0] < 1.3 * 128 * neighbors.PROJECTION_TREES
+
+
+@pytest.mark.parametrize("approximate", [False, True])
 @pytest.mark.parametrize(("n_points", "n_pairs"), [(0, 0), (1, 0), (3, 6)])
-def test_few_points_get_all_the_others(points, n_points, n_pairs):
+def test_few_points_get_all_the_others(points, n_points, n_pairs, approximate):
     _, rows = points(np.arange(n_points).reshape(-1, 1))
-    assert nearest_neighbors(rows, 5).count() == n_pairs
+    assert nearest_neighbors(rows, 5, approximate).count() == n_pairs
 
 
 def test_gaps_are_zero_in_a_point(table):

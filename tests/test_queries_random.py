@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabrisk.operators import neighbors
 from tabrisk.queries import cleaning, encoding, encoding_sql, metrics, models, profiling, sampling, sampling_sql
 from tabrisk.queries.common_sql import APPLICANTS, table
 from tests.support import (
@@ -48,8 +49,11 @@ def folder(request, odd_dir):
 
 @pytest.fixture(scope="module")
 def result_of(spark, folder):
-    with computed_ahead(QUERIES, lambda query: by_id(query(spark, folder).toArrow().to_pandas())) as result:
-        yield result
+    with pytest.MonkeyPatch.context() as patch:
+        # Small cells make the neighbour search as approximate on these few rows as it is on many.
+        patch.setattr(neighbors, "PROJECTION_CELL_POINTS", 128)
+        with computed_ahead(QUERIES, lambda query: by_id(query(spark, folder).toArrow().to_pandas())) as result:
+            yield result
 
 
 @pytest.fixture(scope="module")
