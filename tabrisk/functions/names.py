@@ -3,12 +3,20 @@
 import re
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def safe_name(name: str) -> str:
     """Replace everything but Unicode letters, numbers and underscores by an underscore."""
     return re.sub(r"\W", "_", name)
 
 
+def safe_text(name: Column) -> Column:
+    """``safe_name`` for a column of names."""
+    return F.regexp_replace(name, r"[^\p{L}\p{N}_]", "_")
+
+
 def distinct_names(names: Iterable[str]) -> list[str]:
     """Number the later ones of names that coincide, ignoring case as Spark does."""
     taken: set[str] = set()

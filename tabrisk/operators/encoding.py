@@ -1,29 +1,36 @@
 """Encoders that learn from training rows and turn columns into numeric features.
 
 Each encoder's ``transform`` adds columns named ``<prefix>__<column>``. What is learned per category stays in a
-table unless it is tiny, so a vocabulary may be as large as the data. Only one-hot encoding, which makes a column
-of each category, always holds its vocabulary in memory.
+table unless it is tiny, so a vocabulary may be as large as the data. Only ``OneHotEncoder``, which makes a column
+of each category, always holds its vocabulary in memory; ``SparseOneHotEncoder`` does not.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import chain, zip_longest
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions import sql
-from tabrisk.functions.names import distinct_names, safe_name
+from tabrisk.functions.names import distinct_names, safe_name, safe_text
 from tabrisk.operators.batches import BATCH, batch_columns, batch_number, of_batch, stack_numbers, unstack
 from tabrisk.operators.categories import CategoryValues, by_category, category
-from tabrisk.operators.frames import column, nan_to_null, numeric_columns, require_columns, union_all, with_expressions
-from tabrisk.operators.ordering import first_rows, fixed_ranges, running_totals
+from tabrisk.operators.frames import (
+    column,
+    nan_to_null,
+    numeric_columns,
+    require_columns,
+    text_at,
+    union_all,
+    with_expressions,
+)
+from tabrisk.operators.lookup import ENTRY_BYTES, LookupTable, look_up
+from tabrisk.operators.ordering import fixed_ranges, number_rows, running_totals
 from tabrisk.operators.quantiles import as_fraction, batch_quantiles, estimate_quantiles
 from tabrisk.operators.sampling import ClassSizes, Folds
-from tabrisk.runtime import concurrently, for_each
-
-MAX_ONE_HOT_COLUMNS = 10_000
+from tabrisk.runtime import checkpoint, concurrently, for_each
 
 
 @dataclass(frozen=True)
@@ -69,16 +76,11 @@ class OneHotEncoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str]) -> "OneHotEncoder":
-        """Learn the vocabularies. One that is too large to become columns is an error; none is cut short."""
+        """Learn the whole vocabularies, which become the schema of the encoded table."""
 
         def vocabulary(name: str) -> list[Any]:
             values = nan_to_null(rows.select(column(name).alias("value"))).distinct()
-            found = first_rows(values, [F.asc_nulls_last("value")], MAX_ONE_HOT_COLUMNS + 1).collect()
-            if len(found) > MAX_ONE_HOT_COLUMNS:
-                raise ValueError(
-                    f"{name} has over {MAX_ONE_HOT_COLUMNS} categories; merge the rare ones or use another encoder"
-                )
-            return [row.value for row in found]
+            return sorted((row.value for row in values.collect()), key=lambda value: (value is None, value))
 
         return cls(for_each(rows.sparkSession, names, vocabulary))
 
@@ -103,6 +105,61 @@ class OneHotEncoder:
         return with_expressions(nan_to_null(rows, self.vocabularies), dict(zip(self.outputs, indicators)))
 
 
+@dataclass(frozen=True)
+class SparseOneHotEncoder:
+    """One-hot encoding of any number of categories, kept as the place of the 1; an unseen value gives -1.
+
+    ``vocabulary`` is a table that numbers each column's training categories, sorted with null last. A logistic model
+    takes the places as they are and learns a coefficient for each. Batches share the vocabulary.
+    """
+
+    vocabulary: DataFrame
+    places: CategoryValues
+    sizes: Sequence[int]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, names: Sequence[str], key: str) -> "SparseOneHotEncoder":
+        """Number the distinct values of each column."""
+
+        def numbered(column_no: int) -> tuple[DataFrame, int]:
+            values = nan_to_null(rows.select(column(names[column_no]).alias("category"))).distinct()
+            placed, size = number_rows(values, [F.asc_nulls_last("category")], "value")
+            entry = category(placed, "category").alias("entry")
+            return placed.select(F.lit(column_no).alias("column_no"), entry, "value"), size
+
+        tables, sizes = zip(*for_each(rows.sparkSession, range(len(names)), numbered).values())
+        vocabulary = checkpoint(union_all(tables))
+        return cls(vocabulary, CategoryValues.of(vocabulary, names, key), list(sizes))
+
+    @property
+    def outputs(self) -> list[str]:
+        """The columns that ``transform`` adds."""
+        return [f"oneh__{name}" for name in self.places.tables]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the places."""
+        return self.places.attach(rows, self.outputs, "coalesce({value}, -1)")
+
+    def indicators(self, rows: DataFrame) -> DataFrame:
+        """The 0/1 ``indicator`` of every row and category, with the category's place, value and ``feature`` name."""
+        key, places = self.places.key, F.posexplode(F.array(*map(column, self.outputs))).alias("column_no", "own")
+        size = F.lit(list(self.sizes))[F.col("column_no")]
+        per_column = self.transform(rows).select(column(key), places).where(size > 0)
+        cells = per_column.withColumn("category_no", F.explode(F.sequence(F.lit(0), size - 1)))
+        by_place = self.vocabulary.selectExpr("struct(column_no, int(value) AS category_no) AS entry", "entry AS value")
+        (n_bytes,) = by_place.selectExpr(f"sum(coalesce(octet_length(value), 0) + {ENTRY_BYTES})").collect()[0]
+        names = {"category": (F.struct("column_no", "category_no"), LookupTable(by_place, n_bytes or 0))}
+        source = text_at(list(self.places.tables), "column_no")
+        return look_up(cells, key, names).select(
+            column(key),
+            source.alias("source_column"),
+            "category_no",
+            "category",
+            safe_text(F.concat_ws("_", F.lit("oneh_"), source, F.coalesce("category", F.lit("nan")))).alias("feature"),
+            F.expr("int(category_no = own) AS indicator"),
+        )
+
+
 @dataclass(frozen=True)
 class FrequencyEncoder:
     """Replaces a category, null included, by its share of the training rows. An unseen one gives 0."""
@@ -264,7 +321,15 @@ def _bin_number(value: str, edges: Sequence[Sequence[float] | None]) -> str:
     return " + ".join([f"int(IF({value} IS NULL, NULL, {first_bin}))", *passed])
 
 
-Encoder = StandardScaler | OneHotEncoder | FrequencyEncoder | TargetEncoder | OrdinalEncoder | QuantileBinner
+Encoder = (
+    StandardScaler
+    | OneHotEncoder
+    | SparseOneHotEncoder
+    | FrequencyEncoder
+    | TargetEncoder
+    | OrdinalEncoder
+    | QuantileBinner
+)
 
 
 @dataclass(frozen=True)
@@ -273,6 +338,7 @@ class EncodingRules:
 
     scale: Sequence[str] = ()
     one_hot: Sequence[str] = ()
+    sparse_one_hot: Sequence[str] = ()
     frequency: Sequence[str] = ()
     target: Sequence[str] = ()
     ordinal: Sequence[str] = ()
@@ -306,6 +372,7 @@ class TableEncoder:
         routes = [
             (rules.scale, lambda: StandardScaler.fit(rows, rules.scale, n_batches)),
             (rules.one_hot, lambda: OneHotEncoder.fit(rows, rules.one_hot)),
+            (rules.sparse_one_hot, lambda: SparseOneHotEncoder.fit(rows, rules.sparse_one_hot, key)),
             (rules.frequency, lambda: FrequencyEncoder.fit(rows, rules.frequency, key, n_batches)),
             (rules.target, lambda: TargetEncoder.fit(rows, rules.target, key, label, folds)),
             (rules.ordinal, lambda: OrdinalEncoder.fit(rows, rules.ordinal, key, n_batches)),
@@ -325,10 +392,20 @@ class TableEncoder:
         """The matrix columns: the labels, numbered where they coincide."""
         return distinct_names(self.feature_labels)
 
+    @property
+    def origins(self) -> list[str]:
+        """The input column behind each feature."""
+        return [*(name for encoder in self.encoders for name in _origins(encoder)), *self.passed]
+
+    @property
+    def sparse_sizes(self) -> dict[str, int]:
+        """The matrix columns that hold the place of a 1 among several indicators, and how many those are."""
+        sizes = (e.sizes if isinstance(e, SparseOneHotEncoder) else [None] * len(e.outputs) for e in self.encoders)
+        return {feature: size for feature, size in zip(self.features, chain(*sizes)) if size is not None}
+
     def features_of(self, names: Sequence[str]) -> list[str]:
         """The matrix columns that come from the given input columns."""
-        origins = [*(name for encoder in self.encoders for name in _origins(encoder)), *self.passed]
-        return [feature for feature, origin in zip(self.features, origins) if origin in names]
+        return [feature for feature, origin in zip(self.features, self.origins) if origin in names]
 
     def transform(self, rows: DataFrame, folds: Folds | None = None) -> DataFrame:
         """The key, the label if there is one, and the features. Pass the fitting ``folds`` to cross-fit."""

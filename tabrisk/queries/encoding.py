@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from tabrisk.credit.features import APPLICANT, LABEL, enrich_both
 from tabrisk.credit.recipe import SHIPPED
-from tabrisk.functions.scalars import constant
 from tabrisk.models.preparation import Preparation, clean_batch
 from tabrisk.operators.encoding import (
     Encoder,
     EncodingRules,
     FrequencyEncoder,
-    OneHotEncoder,
     OrdinalEncoder,
     QuantileBinner,
+    SparseOneHotEncoder,
     StandardScaler,
     TableEncoder,
     TargetEncoder,
 )
-from tabrisk.operators.frames import text_at, to_long, union_all
+from tabrisk.operators.frames import to_long, union_all
 from tabrisk.operators.sampling import deal_folds
 from tabrisk.queries.common import applicants, open_workspace, stored_applicants
 from tabrisk.runtime import concurrently
@@ -61,16 +60,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 row per new applicant and training category of housing and family status."""
     names = ["name_housing_type", "name_family_status"]
-    encoder = OneHotEncoder.fit(read_table(spark, data_dir, "applications"), names)
-    places = [place for values in encoder.vocabularies.values() for place in range(len(values))]
-    return to_long(_encode_new_batch(spark, data_dir, encoder), [APPLICANT], encoder.outputs, encoder.labels).select(
-        APPLICANT,
-        text_at([name for name, _ in encoder.entries], "feature_no").alias("source_column"),
-        constant(places, "array<int>")[F.col("feature_no")].alias("category_no"),
-        text_at([value for _, value in encoder.entries], "feature_no").alias("category"),
-        "feature",
-        F.expr("int(feature_value) AS indicator"),
-    )
+    encoder = SparseOneHotEncoder.fit(read_table(spark, data_dir, "applications"), names, APPLICANT)
+    return encoder.indicators(read_table(spark, data_dir, "new_applications"))
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:

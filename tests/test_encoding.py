@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabrisk.operators import encoding
+from tabrisk.operators import lookup
 from tabrisk.operators.encoding import (
     EncodingRules,
     FrequencyEncoder,
     OneHotEncoder,
     OrdinalEncoder,
     QuantileBinner,
+    SparseOneHotEncoder,
     StandardScaler,
     TableEncoder,
     TargetEncoder,
@@ -42,10 +43,27 @@ def test_one_hot_keeps_categories_apart_whose_names_coincide(numbered):
     assert rows_of(indicators) == [(0, 0, 1, 0), (1, 0, 0, 1), (2, 0, 0, 0)]
 
 
-def test_one_hot_refuses_a_vocabulary_that_it_would_have_to_cut(numbered, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_ONE_HOT_COLUMNS", 2)
-    with pytest.raises(ValueError, match="over 2 categories"):
-        OneHotEncoder.fit(numbered("long", [1, 2, 3]), ["x"])
+def test_one_hot_takes_twenty_thousand_categories(spark, numbered):
+    training = spark.range(20_000).selectExpr("id", "IF(id = 0, NULL, format_string('é %05d', id)) AS x")
+    assert len(OneHotEncoder.fit(training, ["x"]).outputs) == 20_000
+    encoder = SparseOneHotEncoder.fit(training, ["x"], "id")
+    cells = encoder.indicators(numbered("string", ["é 00007", None, "unseen"])).toPandas()
+    assert len(cells) == len(cells.drop_duplicates(["id", "category_no"])) == 3 * 20_000
+    ones = cells[cells.indicator == 1].sort_values("id")
+    assert ones[["id", "category_no", "feature"]].to_numpy().tolist() == [
+        [0, 6, "oneh__x_é_00007"],
+        [1, 19_999, "oneh__x_nan"],
+    ]
+
+
+def test_sparse_one_hot_needs_no_broadcast_and_no_categories(numbered, monkeypatch):
+    monkeypatch.setattr(lookup, "INLINE_LIMIT_BYTES", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    encoder, new = SparseOneHotEncoder.fit(numbered("long", [10, 9]), ["x"], "id"), numbered("long", [10, 3])
+    assert encoded(encoder, new) == [1, -1]
+    cells = encoder.indicators(new).select("id", "category_no", "category", "indicator")
+    assert rows_of(cells) == [(0, 0, "9", 0), (0, 1, "10", 1), (1, 0, "9", 0), (1, 1, "10", 0)]
+    assert SparseOneHotEncoder.fit(numbered("long", []), ["x"], "id").indicators(new).collect() == []
 
 
 def test_frequency_counts_null_as_a_category(numbered):
