@@ -6,10 +6,15 @@ size allows. Any other is joined by shuffle, with the rows of frequent entries s
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabrisk.functions import sql
 from tabrisk.functions.scalars import constant
@@ -24,6 +29,8 @@ ENTRY_BYTES = 128
 HOT_SHARE = 0.001
 SALTS = 1024
 
+MAX_KEY_RANGES = 8
+
 
 @dataclass(frozen=True)
 class InlineTable:
@@ -96,19 +103,29 @@ class KeyFilter:
 
     keys: DataFrame
     n_keys: int
-    lowest: Any
-    highest: Any
+    ranges: Sequence[tuple[Any, Any]]
 
     @classmethod
     def of(cls, change: DataFrame, key: str) -> "KeyFilter":
-        """Measure the keys of a change that is cheap to scan."""
-        keys = change.select(column(key))
-        return cls(keys, *keys.agg(F.count("*"), F.min(column(key)), F.max(column(key))).collect()[0])
+        """Measure the keys of a change that is cheap to scan.
+
+        Integer keys are covered by a few ranges that leave out the widest gaps, so that one old id among many new
+        ones does not widen the filter to the whole table.
+        """
+        keys = change.select(column(key)).dropna()
+        is_integer = isinstance(keys.schema[key].dataType, IntegralType)
+        # Steps of 0.4% in size, of which there are some 20,000 over all 64-bit integers.
+        step = F.rint(256 * F.asinh(column(key))) if is_integer else F.lit(0.0)
+        found = keys.groupBy(step).agg(F.min(column(key)), F.max(column(key)), F.count("*")).collect()
+        _, lows, highs, counts = zip(*sorted(found)) if found else [()] * 4
+        cuts = sorted(nlargest(MAX_KEY_RANGES - 1, range(1, len(lows)), key=lambda at: lows[at] - highs[at - 1]))
+        ranges = [(lows[first], highs[after - 1]) for first, after in pairwise([0, *cuts, len(lows)]) if after]
+        return cls(keys, sum(counts), ranges)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """At least the rows with one of the keys: those in their range, and only those if they can be broadcast."""
+        """At least the rows with one of the keys: those in the ranges, and only those if the keys can be broadcast."""
         (key,) = self.keys.columns
-        in_range = rows.where(column(key).between(self.lowest, self.highest))
+        in_range = rows.where(reduce(or_, (column(key).between(*ends) for ends in self.ranges), F.lit(False)))
         if self.n_keys * ENTRY_BYTES > BROADCAST_LIMIT_BYTES:
             return in_range
         return in_range.join(F.broadcast(self.keys.toDF("_key")), column(key) == F.col("_key"), "left_semi")

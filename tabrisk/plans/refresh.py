@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabrisk.credit import features
 from tabrisk.credit.features import APPLICANT
 from tabrisk.operators.frames import keep_columns, union_all
+from tabrisk.operators.lookup import KeyFilter
 from tabrisk.operators.rollup import Rollup, attach_rollups
 from tabrisk.runtime import concurrently, for_each, materialize
 from tabrisk.sources.store import Delivery, StoredTable
@@ -26,14 +27,21 @@ MONTHLY_HISTORIES: dict[str, tuple[Callable[[DataFrame], DataFrame], Rollup]] =
 }
 
 
+def merged_rows(table: StoredTable, rollup: Rollup, rows: DataFrame) -> DataFrame:
+    """What the table's rows become for the keys of ``rows``. Only the files that may hold those keys are read."""
+    delivered = rollup.mergeable(rows)
+    if not table.exists():
+        return delivered
+    return rollup.merge(KeyFilter.of(rows, rollup.key).narrow(table.read()), delivered, "right")
+
+
 def merge_delivery(table: StoredTable, rollup: Rollup, rows: DataFrame, delivery_name: str) -> None:
     """Upsert the rollup of ``rows`` into the table, creating it on the first delivery."""
     delivery = Delivery(delivery_name)
     if table.has_applied(delivery):
         return
-    changed, first_delivery = rollup.mergeable(rows), F.lit(delivery_name)
+    changed, first_delivery = merged_rows(table, rollup, rows), F.lit(delivery_name)
     if table.exists():
-        changed = rollup.merge(table.read(), changed, "right")
         first_delivery = F.coalesce("first_delivery", first_delivery)
     stamped = changed.withColumns({"first_delivery": first_delivery, "last_delivery": F.lit(delivery_name)})
     table.upsert(stamped, rollup.key, delivery)
@@ -65,7 +73,7 @@ def store_enriched(inputs: Inputs, table: StoredTable) -> None:
     ]
     joined = attach_rollups(features.one_per_applicant(applications), APPLICANT, summaries)
     enriched = features.with_loan_measures(joined, typical_days)
-    table.replace(enriched.withColumn("last_delivery", F.lit(None).cast("string")))
+    table.replace(enriched.withColumn("last_delivery", F.lit(None).cast("string")), sort_by=APPLICANT)
 
 
 def refresh_enriched(table: StoredTable, new_rows: Mapping[str, DataFrame], delivery_name: str) -> None:
@@ -77,7 +85,7 @@ def refresh_enriched(table: StoredTable, new_rows: Mapping[str, DataFrame], deli
         return
     summaries = for_each(table.spark, new_rows, lambda name: materialize(_mergeable(name, new_rows[name])))
     concerned = union_all(summary.select(APPLICANT) for summary in summaries.values())
-    changed = table.read().join(concerned, APPLICANT, "left_semi")
+    changed = KeyFilter.of(concerned, APPLICANT).narrow(table.read()).join(concerned, APPLICANT, "left_semi")
     for name, summary in summaries.items():
         _, rollup = MONTHLY_HISTORIES[name]
         changed = rollup.merge(changed, summary, "left")

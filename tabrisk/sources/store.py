@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabrisk.functions.sql import quoted
 from tabrisk.sources import files
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,10 @@ MANIFEST = "_manifest.json"
 MAX_PENDING_UPSERTS = 8
 MAX_PENDING_SHARE = 0.25
 
+# Beyond this many appended parts, every part that is no larger than the later ones together is merged with them.
+# The number of parts, and how often a row is rewritten, then grow only with the logarithm of the table's size.
+MAX_APPENDED_PARTS = 8
+
 
 @dataclass
 class Version:
@@ -53,10 +58,11 @@ class StoredOutput:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_seen = 0
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        for number in sorted(self._version_numbers(), reverse=True):
+        for number in range(self._highest_number(), 0, -1):
             version = self._version(number)
             if files.exists(self.spark, f"{version.path}/{MANIFEST}"):
                 version.notes = files.read_json(self.spark, f"{version.path}/{MANIFEST}")
@@ -84,7 +90,7 @@ class StoredOutput:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Give a new version to write into, and make it current if the block ends without an error."""
-        version = self._version(max(self._version_numbers(), default=0) + 1)
+        version = self._version(self._highest_number() + 1)
         version.notes.update(notes)
         yield version
         files.write_json(self.spark, f"{version.path}/{MANIFEST}", version.notes)
@@ -94,6 +100,16 @@ class StoredOutput:
         name = f"v{number:06d}"
         return Version(name, f"{self.path}/{name}")
 
+    def _highest_number(self) -> int:
+        """The last version begun. The folder is listed once, not for every micro-batch of a long-running stream."""
+        number = self._last_seen
+        if not number or not files.exists(self.spark, self._version(number).path):
+            number = max(self._version_numbers(), default=0)
+        while files.exists(self.spark, self._version(number + 1).path):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _version_numbers(self) -> list[int]:
         return [int(name[1:]) for name in files.child_names(self.spark, self.path) if re.fullmatch(r"v\d+", name)]
 
@@ -102,6 +118,9 @@ class StoredTable(StoredOutput):
     """A Parquet table that can be replaced, appended to, or upserted by key.
 
     Appends and upserts write only the new rows. A table takes one of the two kinds of change, not both.
+
+    Given a column to ``sort_by``, or the key of an upsert, each file holds its own sorted range of that column. A read
+    that is narrowed to some keys then skips the other files by their Parquet statistics.
     """
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -113,22 +132,28 @@ class StoredTable(StoredOutput):
         changes = self._pending_changes(notes)
         return changes.unionByName(self._read_parts(notes, parts[0]).join(changes.select(key), key, "left_anti"))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: str | None = None, **notes: Any
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._write(rows, partition_by=partition_by, notes=notes)
+        self._write(rows, partition_by=partition_by, notes={**notes, "sort_by": sort_by})
         return self.read()
 
     def has_applied(self, delivery: Delivery) -> bool:
         """Whether the table already holds this delivery."""
         return self._notes().get("applied", {}).get(delivery.source, -1) >= delivery.number
 
-    def append(self, rows: DataFrame, delivery: Delivery) -> None:
+    def append(self, rows: DataFrame, delivery: Delivery, sort_by: str | None = None) -> None:
         """Add ``rows``, unless the delivery was applied before."""
         notes = self._notes()
         if notes.get("key"):
             raise ValueError(f"{self.path} is upserted by {notes['key']} and takes no appends")
-        if not self.has_applied(delivery):
-            self._write(rows, earlier_parts=notes.get("parts", []), notes=_with_delivery(notes, delivery))
+        if self.has_applied(delivery):
+            return
+        parts = notes.get("parts", [])
+        self._write(rows, earlier_parts=parts, notes=_with_delivery(notes, delivery, sort_by))
+        if len(parts) >= MAX_APPENDED_PARTS:
+            self._fold_appends()
 
     def upsert(self, rows: DataFrame, key: str, delivery: Delivery) -> None:
         """Insert or replace ``rows`` by their unique, non-null key, unless the delivery was applied before."""
@@ -136,7 +161,7 @@ class StoredTable(StoredOutput):
             return
         notes = self._notes()
         parts = notes.get("parts", [])
-        self._write(rows, earlier_parts=parts, key=key, notes=_with_delivery(notes, delivery))
+        self._write(rows, earlier_parts=parts, key=key, notes=_with_delivery(notes, delivery, key))
         if len(parts) > MAX_PENDING_UPSERTS:
             self._fold_upserts()
 
@@ -145,9 +170,19 @@ class StoredTable(StoredOutput):
         notes = self._notes()
         self._write(self.read(), key=notes["key"], notes=notes)
 
+    def _fold_appends(self) -> None:
+        notes = self._notes()
+        parts, sizes = notes["parts"], self._sizes(notes)
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), None)
+        if first is not None:
+            self._write(self._read_parts(notes, *parts[first:]), earlier_parts=parts[:first], notes=notes)
+
+    def _sizes(self, notes: Mapping[str, Any]) -> list[int]:
+        return [files.n_bytes(self.spark, f"{self.path}/{part}") for part in notes["parts"]]
+
     def _fold_upserts(self) -> None:
         notes = self._notes()
-        full_size, *pending_sizes = (files.n_bytes(self.spark, f"{self.path}/{part}") for part in notes["parts"])
+        full_size, *pending_sizes = self._sizes(notes)
         if sum(pending_sizes) > MAX_PENDING_SHARE * full_size:
             self.compact()
         else:
@@ -173,14 +208,16 @@ class StoredTable(StoredOutput):
         key: str | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
+        if sort_by := notes.get("sort_by"):
+            rows = rows.repartitionByRange(quoted(sort_by)).sortWithinPartitions(quoted(sort_by))
         with self.publish(**notes) as version:
             files.write_parquet(rows, version.path, partition_by)
             version.notes.update(schema=rows.schema.jsonValue(), key=key, parts=[*earlier_parts, version.name])
 
 
-def _with_delivery(notes: Mapping[str, Any], delivery: Delivery) -> dict[str, Any]:
+def _with_delivery(notes: Mapping[str, Any], delivery: Delivery, sort_by: str | None) -> dict[str, Any]:
     applied = {**notes.get("applied", {}), delivery.source: delivery.number}
-    return {**notes, "applied": applied, "last_source": delivery.source}
+    return {**notes, "applied": applied, "last_source": delivery.source, "sort_by": sort_by}
 
 
 def _newest_per_key(upserts: Sequence[DataFrame], key: str) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tabrisk.operators.frames import nan_to_null
 from tabrisk.runtime import scratch_scope
@@ -17,9 +18,11 @@ from tabrisk.sources.schemas import SCHEMAS
 from tabrisk.sources.store import Delivery
 
 
-def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+def arriving_rows(
+    spark: SparkSession, folder: str, table: str | StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with a given schema or that of the named table."""
+    reader = spark.readStream.schema(SCHEMAS[table] if isinstance(table, str) else table)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return nan_to_null(reader.parquet(folder))
@@ -47,9 +50,7 @@ class Progress:
     interval: str | None = None
 
 
-def start(
-    stream: DataFrame, progress: Progress, apply: Callable[[DataFrame, Delivery], None], output_mode: str = "append"
-) -> StreamingQuery:
+def start(stream: DataFrame, progress: Progress, apply: Callable[[DataFrame, Delivery], None]) -> StreamingQuery:
     """Start a stream that hands every micro-batch to ``apply``."""
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -58,5 +59,5 @@ def start(
             apply(batch, Delivery(f"stream {stream_id}", number))
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress.checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", progress.checkpoint)
     return writer.trigger(**trigger).foreachBatch(handle).start()

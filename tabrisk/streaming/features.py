@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.credit import features
-from tabrisk.credit.features import APPLICANT, BUREAU_ROLLUP, CREDIT
+from tabrisk.credit.features import APPLICANT, BUREAU_ROLLUP, CREDIT, INSTALLMENT_ROLLUP
 from tabrisk.operators.frames import keep_columns, with_expressions
 from tabrisk.operators.lookup import KeyFilter
+from tabrisk.plans.refresh import merged_rows
 from tabrisk.runtime import materialize
 from tabrisk.sources.store import Delivery, StoredTable
 from tabrisk.streaming.arrivals import Progress, start
@@ -19,17 +20,19 @@ _CREDIT_COUNTS = ("state__n_reported", "state__n_closed")
 def track_installment_features(payments: DataFrame, table: StoredTable, progress: Progress) -> StreamingQuery:
     """Upsert the payment features of every applicant that a micro-batch changes.
 
-    The batch rollup runs unchanged as a streaming aggregation, whose state is a few numbers per applicant.
+    The stream itself holds no state. Each applicant's running sums are stored beside their features, and a
+    micro-batch is rolled up alone and merged into the rows that it concerns.
     """
 
-    def upsert(changed: DataFrame, delivery: Delivery) -> None:
-        if table.has_applied(delivery):
-            # A replayed batch is not stored again, but must still be computed for its state to be committed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, APPLICANT, delivery)
+    def update(batch: DataFrame, delivery: Delivery) -> None:
+        table.upsert(merged_rows(table, INSTALLMENT_ROLLUP, features.payment_measures(batch)), APPLICANT, delivery)
+
+    return start(payments, progress, update)
+
 
-    return start(features.installment_features(payments), progress, upsert, output_mode="update")
+def read_installment_features(table: StoredTable) -> DataFrame:
+    """The five features that ``track_installment_features`` keeps."""
+    return table.read().select(APPLICANT, *INSTALLMENT_ROLLUP.feature_names)
 
 
 def track_bureau_features(
@@ -37,21 +40,25 @@ def track_bureau_features(
 ) -> StreamingQuery:
     """Keep ``table`` equal to the bureau features of the known credits and all monthly states so far.
 
-    The rollup has two levels. ``credit_table`` remembers which credits were reported and closed, and only what
-    is news about a credit moves on to its owner, whose other credits are never read again.
+    The rollup has two levels. ``credit_table`` holds each credit's owner and whether it was reported and closed, and
+    only what is news about a credit moves on to its owner, whose other credits are never read again. ``bureau`` is
+    read only when the tables are first made.
     """
     owned = bureau.where(F.col(APPLICANT).isNotNull())
+    if not credit_table.exists():
+        credit_table.replace(owned.selectExpr(CREDIT, APPLICANT, "bigint(NULL) AS ever_c"), sort_by=CREDIT)
     if not table.exists():
         unreported = with_expressions(owned, dict.fromkeys(["oldest_balance_month", "ever_c"], "bigint(NULL)"))
         summaries = BUREAU_ROLLUP.apply(features.credit_measures(unreported))
-        table.replace(with_expressions(summaries, dict.fromkeys(_CREDIT_COUNTS, "0L")))
+        table.replace(with_expressions(summaries, dict.fromkeys(_CREDIT_COUNTS, "0L")), sort_by=APPLICANT)
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        reports = materialize(_credit_reports(batch, owned, credit_table))
+        reports = materialize(_credit_reports(batch, credit_table))
+        owners = KeyFilter.of(reports, APPLICANT).narrow(table.read())
         # Owners go first: a replay that has yet to update them must still find the credits as they were.
-        table.upsert(_updated_owners(table.read(), reports), APPLICANT, delivery)
+        table.upsert(_updated_owners(owners, reports), APPLICANT, delivery)
         news = reports.where("ever_c > coalesce(closed_before, -1)")
-        credit_table.upsert(news.select(CREDIT, "ever_c"), CREDIT, delivery)
+        credit_table.upsert(news.select(CREDIT, APPLICANT, "ever_c"), CREDIT, delivery)
 
     return start(monthly_states, progress, update)
 
@@ -61,15 +68,10 @@ def read_bureau_features(table: StoredTable) -> DataFrame:
     return table.read().drop(*_CREDIT_COUNTS)
 
 
-def _credit_reports(batch: DataFrame, owned: DataFrame, credit_table: StoredTable) -> DataFrame:
+def _credit_reports(batch: DataFrame, credit_table: StoredTable) -> DataFrame:
     """Per known credit in the batch: its owner, the batch's summary, and ``closed_before``, null if never reported."""
-    concerned = KeyFilter.of(batch, CREDIT)
-    reported = features.merge_credit_states(features.monthly_credit_states(batch))
-    reports = reported.join(concerned.narrow(owned.select(CREDIT, APPLICANT)), CREDIT)
-    if not credit_table.exists():
-        return reports.withColumn("closed_before", F.lit(None).cast("bigint"))
-    earlier = concerned.narrow(credit_table.read()).withColumnRenamed("ever_c", "closed_before")
-    return reports.join(earlier, CREDIT, "left")
+    known = KeyFilter.of(batch, CREDIT).narrow(credit_table.read()).withColumnRenamed("ever_c", "closed_before")
+    return features.merge_credit_states(features.monthly_credit_states(batch)).join(known, CREDIT)
 
 
 def _updated_owners(stored: DataFrame, reports: DataFrame) -> DataFrame:

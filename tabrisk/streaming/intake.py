@@ -31,7 +31,7 @@ def take_in_applications(
         checked = check_applications(spread_if_small(batch))
         concurrently(
             applications.spark,
-            lambda: applications.append(unseen(accepted(checked)), delivery),
+            lambda: applications.append(unseen(accepted(checked)), delivery, sort_by=APPLICANT),
             lambda: quarantine.append(rejected(checked), delivery),
         )
 

@@ -16,7 +16,7 @@ HISTORY_FEATURES = "history_features"
 
 def store_history_features(inputs: Inputs, workspace: Workspace) -> None:
     """Store the 42 history features of everyone with any history, so that scoring need not roll them up."""
-    workspace.table(HISTORY_FEATURES).replace(combine_rollups(APPLICANT, history_summaries(inputs)))
+    workspace.table(HISTORY_FEATURES).replace(combine_rollups(APPLICANT, history_summaries(inputs)), sort_by=APPLICANT)
 
 
 def score_arrivals(
@@ -27,10 +27,10 @@ def score_arrivals(
     Only statistics kept from training are used, so a score does not depend on how the stream is cut. Each
     micro-batch reads the current version of the stored history features.
     """
-    stored = workspace.load_model(model_name)
+    stored, history_table = workspace.load_model(model_name), workspace.table(HISTORY_FEATURES)
 
     def score(batch: DataFrame, delivery: Delivery) -> None:
-        histories = KeyFilter.of(batch, APPLICANT).narrow(workspace.table(HISTORY_FEATURES).read())
+        histories = KeyFilter.of(batch, APPLICANT).narrow(history_table.read())
         enriched = with_loan_measures(attach_rollups(batch, APPLICANT, [histories]), stored.typical_days_employed)
         scores.append(stored.model.score(enriched, frozen=True).select(APPLICANT, "score", "prediction"), delivery)
 

@@ -110,6 +110,14 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the file scans of a frame decode when it is collected. Adaptive execution must be off."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 @contextmanager
 def computed_ahead(cases: Iterable[Hashable], compute: Callable[[Any], Any]) -> Iterator[Callable[[Any], Any]]:
     """Compute cases side by side and give a function that waits for one. Small jobs leave most cores idle."""

@@ -10,7 +10,7 @@ from tabrisk.queries.features_sql import ENRICHED_APPLICANTS
 from tabrisk.sources import files
 from tabrisk.sources.store import StoredTable
 from tabrisk.sources.tables import ParquetInputs, read_table
-from tests.support import Stopped, assert_same_table, rows_of, run_sql
+from tests.support import Stopped, assert_same_table, rows_of, rows_scanned, run_sql, session_settings
 
 IS_NEW = "pmod(hash(*), 20) = 0"
 
@@ -41,6 +41,15 @@ def test_an_interrupted_and_a_repeated_merge_count_once(spark, table, tmp_path,
     assert merged == [(1, 5, 1, "unchanged"), (2, 3, 3, "updated"), (3, None, 0, "inserted")]
 
 
+def test_a_delivery_of_adjacent_ids_reads_a_small_part_of_the_table(spark, tmp_path):
+    stored, rollup = StoredTable(spark, str(tmp_path)), Rollup("id", {"x": ["sum"]})
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "25"}):
+        refresh.merge_delivery(stored, rollup, spark.range(10_000).selectExpr("id", "1 AS x"), "first")
+        merged = refresh.merged_rows(stored, rollup, spark.range(5000, 5010).selectExpr("id", "2 AS x"))
+        assert 0 < rows_scanned(merged) < 1100
+    assert rows_of(merged.select("id", "x_sum")) == [(key, 3) for key in range(5000, 5010)]
+
+
 def test_a_refresh_equals_enriching_the_whole_tables(spark, odd_dir, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     refresh.store_enriched(OldRows(spark, odd_dir), stored)

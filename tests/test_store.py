@@ -1,12 +1,15 @@
 """Stored outputs, and intermediate results in the shared folder."""
 
 import pytest
+from pyspark.sql.conf import RuntimeConfig
 
 from tabrisk import runtime
+from tabrisk.operators.lookup import KeyFilter
+from tabrisk.queries.common import open_workspace
 from tabrisk.session import RUNTIME_SETTINGS, apply_runtime_settings
 from tabrisk.sources import files, store
 from tabrisk.sources.store import Delivery, StoredTable
-from tests.support import Stopped, rows_of
+from tests.support import Stopped, rows_of, rows_scanned, session_settings
 
 
 @pytest.fixture
@@ -55,6 +58,30 @@ def test_the_last_upsert_of_a_key_wins_also_after_folding(stored, table, monkeyp
     assert len(superseded) == 6 - n_parts and not any(path in file for path in superseded for file in in_use)
 
 
+def test_thirty_appends_leave_few_parts_and_rewrite_few_rows(spark, stored):
+    for number in range(30):
+        stored.append(spark.range(100 * number, 100 * (number + 1)), Delivery("stream", number), sort_by="id")
+        assert len(stored.current().notes["parts"]) <= store.MAX_APPENDED_PARTS
+    assert rows_of(stored.read()) == list(zip(range(3000))) and stored.has_applied(Delivery("stream", 29))
+    assert spark.read.parquet(f"{stored.path}/*").count() < 4 * 3000
+
+
+def test_a_narrowed_read_skips_most_files_also_after_upserts_and_with_one_far_key(spark, stored):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "25"}):
+        stored.replace(spark.range(10_000).repartition(5).selectExpr("id", "0L AS x"), sort_by="id")
+        stored.upsert(spark.range(0, 10_000, 10).selectExpr("id", "1L AS x"), "id", Delivery("a"))
+        change = spark.range(9000, 9020).union(spark.range(1))
+        narrowed = KeyFilter.of(change, "id").narrow(stored.read())
+        assert len(stored.read().inputFiles()) == 50 and 0 < rows_scanned(narrowed) < 1700
+    assert rows_of(narrowed) == [(key, int(key % 10 == 0)) for key in (0, *range(9000, 9020))]
+
+
+def test_a_reader_notices_the_versions_of_another_writer(spark, stored, numbered):
+    stored.replace(numbered("long", [1]))
+    StoredTable(spark, stored.path).replace(numbered("long", [2]))
+    assert rows_of(stored.read()) == [(0, 2)]
+
+
 def test_an_upserted_table_takes_no_appends(stored, numbered):
     stored.upsert(numbered("long", [1]), "id", Delivery("a"))
     with pytest.raises(ValueError, match="takes no appends"):
@@ -66,6 +93,21 @@ def test_intermediates_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_without_a_configured_folder_they_go_to_the_warehouse(spark, monkeypatch):
+    chosen, get = [], spark.conf.get
+    monkeypatch.setattr(RuntimeConfig, "get", lambda _, name, *rest: None if "checkpoint" in name else get(name, *rest))
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[0] if chosen else None)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        patch.setattr(spark.sparkContext, "master", "yarn")
+        runtime.shared_folder(spark)
+    assert runtime.shared_folder(spark).startswith(get("spark.sql.warehouse.dir"))
+
+
+def test_outputs_without_a_path_go_to_the_warehouse(spark):
+    assert open_workspace(spark, None).root.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
 def test_only_the_scratch_folders_of_a_scope_are_removed(spark):
     def written():
         return runtime.materialize(spark.range(3)).inputFiles()[0]

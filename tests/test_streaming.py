@@ -16,7 +16,12 @@ from tabrisk.queries.common import prepared_workspace
 from tabrisk.sources import files
 from tabrisk.sources.tables import ParquetInputs, read_table
 from tabrisk.streaming.arrivals import Progress, arriving_lines, arriving_rows, start
-from tabrisk.streaming.features import read_bureau_features, track_bureau_features, track_installment_features
+from tabrisk.streaming.features import (
+    read_bureau_features,
+    read_installment_features,
+    track_bureau_features,
+    track_installment_features,
+)
 from tabrisk.streaming.intake import take_in_applications
 from tabrisk.streaming.scoring import score_arrivals, store_history_features
 from tests.support import Stopped, assert_same_table, rows_of, run_sql
@@ -70,17 +75,19 @@ def test_a_new_stream_is_not_taken_for_the_replay_of_another(spark, workspace, t
     assert rows_of(table.read()) == [("lines.txt", "first"), ("lines.txt", "second")]
 
 
-def test_payment_features(stream_with_a_stop, workspace, odd_dir):
+def test_payment_features_keep_their_state_in_the_stored_table(stream_with_a_stop, workspace, odd_dir, tmp_path):
     table = workspace.table("features")
     stream_with_a_stop("installments_payments", track_installment_features, table)
-    assert_same_table(table.read(), run_sql(features_sql.INSTALLMENT_FEATURES, odd_dir))
+    assert_same_table(read_installment_features(table), run_sql(features_sql.INSTALLMENT_FEATURES, odd_dir))
+    assert "state__amt_payment_sum" in table.read().columns
+    assert (tmp_path / "progress" / "commits").exists() and not (tmp_path / "progress" / "state").exists()
 
 
 def test_bureau_features(spark, stream_with_a_stop, workspace, odd_dir):
     credits, table = workspace.table("credits"), workspace.table("features")
     bureau = read_table(spark, odd_dir, "bureau")
     # By then the second micro-batch has updated the owners, but not yet their credits.
-    stream_with_a_stop("bureau_balance", track_bureau_features, bureau, credits, table, last_write=4)
+    stream_with_a_stop("bureau_balance", track_bureau_features, bureau, credits, table, last_write=5)
     assert_same_table(read_bureau_features(table), run_sql(features_sql.BUREAU_FEATURES, odd_dir))
 
 
