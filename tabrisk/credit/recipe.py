@@ -147,8 +147,7 @@ SHIPPED = Settings(
 )
 
 # The same recipe with small models and two candidates per search, for a first look in a minute instead of hours.
-# A short run of boosting needs shallower trees and longer steps to get nearly as far as a long one.
-_SHORT_BOOSTING = {"max_depth": [2, 3], "n_trees": [15, 20], "learning_rate": [0.2, 0.25, 0.3]}
+# The grids differ from the full ones only in their numbers of trees.
 QUICK = SHIPPED.updated(
     {
         "parameters": {
@@ -157,7 +156,7 @@ QUICK = SHIPPED.updated(
         },
         "searches": {
             "forest": {"n_candidates": 2, "grid": {**SEARCHES["forest"].grid, "n_trees": [40, 50]}},
-            "boosted": {"n_candidates": 2, "grid": {**SEARCHES["boosted"].grid, **_SHORT_BOOSTING}},
+            "boosted": {"n_candidates": 2, "grid": {**SEARCHES["boosted"].grid, "n_trees": [15, 20]}},
         },
     }
 )

@@ -1,18 +1,19 @@
 """The four kinds of model, their parameters, and which requested parameters they can honour."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
-from tabrisk.models.linear import LogisticModel, PriorGuesser
+from tabrisk.models.linear import MAX_PASSES, LogisticModel, PriorGuesser
 from tabrisk.models.training_set import TrainingSet
 from tabrisk.models.trees import TreeEnsemble, fit_boosted, fit_forest
+from tabrisk.runtime import concurrently
 
 Classifier = PriorGuesser | LogisticModel | TreeEnsemble
 
 DEFAULT_PARAMETERS: dict[str, dict[str, Any]] = {
     "dummy": {},
-    "logistic": {"c": 0.1, "class_weight": "balanced"},
+    "logistic": {"c": 0.1, "class_weight": "balanced", "max_passes": MAX_PASSES},
     "forest": {
         "n_trees": 170,
         "max_depth": 8,
@@ -36,28 +37,29 @@ DEFAULT_PARAMETERS: dict[str, dict[str, Any]] = {
 }
 MODEL_KINDS = tuple(DEFAULT_PARAMETERS)
 
-# Parameters that are common in tuning grids but that MLlib lacks. These are met through others that it has,
-TRANSLATED_PARAMETERS = {"forest": ("max_leaves", "min_split_rows"), "boosted": ("max_leaves", "redraw_every")}
+# Parameters that are common in tuning grids but that MLlib lacks. This one is met in part,
+APPROXIMATED_PARAMETERS = {"boosted": ("redraw_every",)}
 # and these are accepted and reported, but have no effect.
-IGNORED_PARAMETERS = {"boosted": ("min_gain", "l1", "l2")}
+IGNORED_PARAMETERS = {"forest": ("max_leaves", "min_split_rows"), "boosted": ("max_leaves", "min_gain", "l1", "l2")}
+
+
+def not_honoured(kind: str, requested: Iterable[str]) -> list[str]:
+    """Those of the requested parameters that have no effect."""
+    return [name for name in requested if name in IGNORED_PARAMETERS.get(kind, ())]
 
 
 def applied_parameters(kind: str, requested: Mapping[str, Any]) -> dict[str, Any]:
     """What a model is really trained with, given what was asked for. An unknown name is an error.
 
-    ``max_leaves`` lowers the depth until no tree can have more. ``min_split_rows`` raises the smallest leaf until
-    no smaller node can be split. ``redraw_every`` 0 uses all rows, and any other interval redraws for each tree.
+    Every parameter is applied as given, except that ``redraw_every`` 0 uses all rows and any other interval redraws
+    them for each tree.
     """
     if kind not in MODEL_KINDS:
         raise ValueError(f"Unknown model {kind!r}; choose from {', '.join(MODEL_KINDS)}")
-    known = {*DEFAULT_PARAMETERS[kind], *TRANSLATED_PARAMETERS.get(kind, ()), *IGNORED_PARAMETERS.get(kind, ())}
+    known = {*DEFAULT_PARAMETERS[kind], *APPROXIMATED_PARAMETERS.get(kind, ()), *IGNORED_PARAMETERS.get(kind, ())}
     if unknown := sorted(requested.keys() - known):
         raise ValueError(f"Unknown parameter(s) {', '.join(unknown)} for the {kind} model")
     applied = {name: requested.get(name, default) for name, default in DEFAULT_PARAMETERS[kind].items()}
-    if "max_leaves" in requested:
-        applied["max_depth"] = min(applied["max_depth"], math.floor(math.log2(requested["max_leaves"])))
-    if "min_split_rows" in requested:
-        applied["min_leaf_rows"] = max(applied["min_leaf_rows"], math.ceil(requested["min_split_rows"] / 2))
     if requested.get("redraw_every") == 0:
         applied["row_share"] = 1.0
     return applied
@@ -71,3 +73,11 @@ def fit_classifier(kind: str, training: TrainingSet, parameters: Mapping[str, An
     if kind == "logistic":
         return LogisticModel.fit(training, **applied)
     return (fit_forest if kind == "forest" else fit_boosted)(training, seed, **applied)
+
+
+def fit_each(kind: str, sets: Sequence[TrainingSet], parameters: Mapping[str, Any], seed: int) -> Sequence[Classifier]:
+    """Fit one model to each training set: logistic ones in shared passes, the others side by side."""
+    if kind == "logistic":
+        return LogisticModel.fit_each(sets, **applied_parameters(kind, parameters))
+    fits = (partial(fit_classifier, kind, training, parameters, seed) for training in sets)
+    return concurrently(sets[0].rows.sparkSession, *fits)

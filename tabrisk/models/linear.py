@@ -1,26 +1,22 @@
 """The two baselines: guessing from the class prior, and penalised logistic regression."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import compress
+from typing import Any
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.draws import uniform
 from tabrisk.functions.scalars import constant
-from tabrisk.models.training_set import ModelInputs, TrainingSet
+from tabrisk.models.newton import Design, Problem, minimise
+from tabrisk.models.training_set import ASSEMBLED, ModelInputs, TrainingSet
 from tabrisk.operators.frames import column
 from tabrisk.operators.sampling import ClassSizes
 
-MAX_NEWTON_FEATURES = 1000
-MAX_NEWTON_PASSES = 100
-RELATIVE_TOLERANCE = 1e-11
-
-# Up to this many partial sums are fetched as they are; more are added up by a shuffle first.
-MAX_FETCHED_SUMS = 200_000
+MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -43,95 +39,60 @@ class PriorGuesser:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Minimises half the sum of squared coefficients plus ``c`` times the weighted log loss, on unscaled features."""
+    """Minimises half the sum of squared coefficients plus ``c`` times the weighted log loss, on unscaled features.
+
+    A sparse one-hot feature has a coefficient for each of its places in ``by_place``, and 0 in ``coefficients``.
+    """
 
     inputs: ModelInputs
     intercept: float
     coefficients: Sequence[float]
+    by_place: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, training: TrainingSet, c: float, class_weight: str | None = "balanced") -> "LogisticModel":
-        """Fit to convergence.
+    def fit(cls, training: TrainingSet, c: float, **options: Any) -> "LogisticModel":
+        """Fit one model, with the options of ``fit_each``."""
+        return cls.fit_each([training], c, **options)[0]
 
-        Unscaled features condition the problem badly, and a quasi-Newton solver then needs very many passes over
-        the data. Summing the curvature along with the gradient reaches the minimum in about ten. The curvature
-        grows with the square of the width, so very wide matrices go to MLlib's solver after all.
-        """
-        solve = _solve_by_newton if len(training.inputs.names) <= MAX_NEWTON_FEATURES else _solve_by_mllib
-        return cls(training.inputs, *solve(training, c, class_weight))
+    @classmethod
+    def fit_each(
+        cls, sets: Sequence[TrainingSet], c: float, class_weight: str | None = "balanced", max_passes: int = MAX_PASSES
+    ) -> list["LogisticModel"]:
+        """Fit a model to each set, in shared passes, to convergence or else fail. Every width has the same solver."""
+        problems = [Problem(own.examples(class_weight), own.n_tasks, _design(own.inputs)) for own in sets]
+        return [cls._of(own.inputs, terms) for own, terms in zip(sets, minimise(problems, c, max_passes))]
+
+    @classmethod
+    def _of(cls, inputs: ModelInputs, terms: np.ndarray) -> "LogisticModel":
+        is_sparse, centre, starts = _design(inputs)
+        dense, *sparse = np.split(terms, starts[:-1])
+        coefficients = np.zeros(len(is_sparse))
+        coefficients[~is_sparse] = dense[:-1]
+        by_place = {name: own.tolist() for name, own in zip(compress(inputs.names, is_sparse), sparse)}
+        return cls(inputs, float(dense[-1] - centre @ dense[:-1]), coefficients.tolist(), by_place)
 
     @property
     def terms(self) -> list[tuple[str, float]]:
-        """The intercept and each feature's coefficient, in the feature's own units."""
-        return [("intercept", self.intercept), *zip(self.inputs.names, self.coefficients)]
+        """The intercept and each coefficient in its feature's own units. Places of sparse features are numbered."""
+        terms = [("intercept", self.intercept)]
+        for name, coefficient in zip(self.inputs.names, self.coefficients):
+            places = [(f"{name}[{place}]", value) for place, value in enumerate(self.by_place.get(name, ()))]
+            terms += places or [(name, coefficient)]
+        return terms
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of a positive, to assembled rows."""
-        coefficients = constant(self.coefficients, "array<double>")
-        products = F.zip_with(self.inputs.values(), coefficients, lambda value, coefficient: value * coefficient)
+        values, coefficients = self.inputs.values(), constant(self.coefficients, "array<double>")
+        products = F.zip_with(values, coefficients, lambda value, coefficient: value * coefficient)
         log_odds = F.aggregate(products, F.lit(self.intercept), lambda total, product: total + product)
+        for name, own in self.by_place.items():
+            place = F.col(ASSEMBLED)[list(self.inputs.fills).index(name)].cast("int")
+            log_odds += F.coalesce(F.get(constant(own, "array<double>"), place), F.lit(0.0))
         return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
-def _solve_by_mllib(training: TrainingSet, c: float, class_weight: str | None) -> tuple[float, list[float]]:
-    learner = LogisticRegression(
-        regParam=1 / (c * training.sizes.total), standardization=False, weightCol="weight", maxIter=1000, tol=1e-9
-    )
-    fitted = learner.fit(training.vector_examples(class_weight))
-    return fitted.intercept, fitted.coefficients.toArray().tolist()
-
-
-def _solve_by_newton(training: TrainingSet, c: float, class_weight: str | None) -> tuple[float, list[float]]:
-    """Take Newton steps, each from one aggregation, and halve any step that overshoots."""
-    examples = training.examples(class_weight)
-    centre = np.array([training.inputs.fills[name] for name in training.inputs.names])
-    penalised = np.append(np.ones(len(centre)), 0.0)
-    terms, step, best = np.zeros(len(penalised)), np.zeros(len(penalised)), np.inf
-    for _ in range(MAX_NEWTON_PASSES):
-        tried = terms - step
-        loss, gradient, curvature = _loss_derivatives(examples, training.n_tasks, centre, tried)
-        objective = c * loss + penalised @ tried**2 / 2
-        if not objective <= best:
-            step /= 2
-            continue
-        terms, best = tried, objective
-        gradient = c * gradient + penalised * terms
-        step = _solve_scaled(c * curvature + np.diag(penalised), gradient)
-        if gradient @ step <= RELATIVE_TOLERANCE * objective:
-            *coefficients, centred_intercept = (terms - step).tolist()
-            return centred_intercept - float(centre @ coefficients), coefficients
-    raise ArithmeticError(f"Logistic regression did not converge in {MAX_NEWTON_PASSES} passes")
-
-
-def _loss_derivatives(
-    examples: DataFrame, n_tasks: int, centre: np.ndarray, terms: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The weighted log loss at ``terms`` with its gradient and curvature, summed per task and then per entry."""
-    width = len(terms)
-
-    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + width + width**2)
-        for batch in batches:
-            label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
-            values = batch["values"].flatten().to_numpy().reshape(len(label), width - 1)
-            design = np.column_stack([values - centre, np.ones(len(label))])
-            log_odds = design @ terms
-            softplus = np.logaddexp(0, log_odds)
-            chance = np.exp(log_odds - softplus)
-            sums[0] += weight @ (softplus - label * log_odds)
-            sums[1 : 1 + width] += (weight * (chance - label)) @ design
-            sums[1 + width :] += ((design.T * (weight * chance * (1 - chance))) @ design).ravel()
-        yield pa.record_batch({"entry": np.arange(len(sums)), "amount": sums})
-
-    parts = examples.mapInArrow(partition_sums, "entry long, amount double")
-    if n_tasks * width**2 > MAX_FETCHED_SUMS:
-        parts = parts.groupBy("entry").sum("amount")
-    entries, amounts = parts.toArrow().columns
-    sums = np.bincount(entries, amounts)
-    return sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
-
-
-def _solve_scaled(matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:
-    """Solve with the diagonal scaled to 1, by least squares so that collinear features do no harm."""
-    scale = np.sqrt(np.diag(matrix))
-    return np.linalg.lstsq(matrix / np.outer(scale, scale), right_side / scale)[0] / scale
+def _design(inputs: ModelInputs) -> Design:
+    is_sparse = np.array([name in inputs.sparse_sizes for name in inputs.names])
+    centre = np.array([inputs.fills[name] for name in compress(inputs.names, ~is_sparse)])
+    sizes = [inputs.sparse_sizes[name] for name in compress(inputs.names, is_sparse)]
+    return Design(is_sparse, centre, np.cumsum([len(centre) + 1, *sizes]))

@@ -7,6 +7,7 @@ encoding, and are then resampled. Scored rows are encoded from all training rows
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabrisk.functions import sql
 from tabrisk.functions.scalars import lookup
@@ -15,7 +16,7 @@ from tabrisk.models.training_set import ASSEMBLED, TrainingSet, assemble
 from tabrisk.operators.batches import batch_columns, batch_number
 from tabrisk.operators.cleaning import Cleaner, clean, surviving_rows
 from tabrisk.operators.encoding import TableEncoder
-from tabrisk.operators.frames import column
+from tabrisk.operators.frames import column, require_columns
 from tabrisk.operators.neighbors import as_points
 from tabrisk.operators.oversampling import oversample_and_clean
 from tabrisk.operators.sampling import ClassSizes, Folds, choose_undersample, deal_folds
@@ -23,11 +24,16 @@ from tabrisk.runtime import checkpoint, concurrently, for_each
 
 
 def recode_label(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Translate the delivered label to 0 and 1, if the settings list codes for it."""
+    """Translate the delivered label to 0 and 1, if the settings list codes for it. Any other label is an error."""
     if not settings.label_codes:
         return rows
     label = settings.label
-    return rows.withColumn(label, lookup(column(label), settings.label_codes, rows.schema[label].dataType))
+    require_columns(rows, [label], "The label mapping")
+    recoded = lookup(column(label), settings.label_codes, rows.schema[label].dataType)
+    n_unmapped, example = rows.where(recoded.isNull()).agg(F.count("*"), F.min(column(label))).collect()[0]
+    if n_unmapped:
+        raise ValueError(f"{n_unmapped} row(s) have a {label} that the label codes do not list, such as {example!r}")
+    return rows.withColumn(label, recoded)
 
 
 def clean_batch(rows: DataFrame, settings: Settings, n_batches: int = 1) -> DataFrame:
@@ -108,9 +114,11 @@ class PreparedTable:
         encoder = self.preparation.encoder
         matrix = encoder.transform(rows, self.folds)
         assembled = matrix.select(*map(column, encoder.carried), assemble(encoder.features))
-        return TrainingSet.of_batches(assembled, encoder.features, key, label, sizes)
+        return TrainingSet.of_batches(assembled, encoder.features, key, label, sizes, encoder.sparse_sizes)
 
     def _oversampled(self, ratio: float) -> list[TrainingSet]:
+        if sparse := self.preparation.encoder.sparse_sizes:
+            raise ValueError(f"Oversampling needs another encoding than sparse_one_hot for {', '.join(sparse)}")
         key, label, n_batches = self.settings.key, self.settings.label, self.folds.n_batches
         matrix, features = self.cross_fitted_matrix(), self.preparation.encoder.features
         stacked = checkpoint(as_points(matrix, key, label, features, *batch_columns(n_batches)))

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabrisk.models.learners import IGNORED_PARAMETERS, TRANSLATED_PARAMETERS, applied_parameters
+from tabrisk.models.learners import APPROXIMATED_PARAMETERS, applied_parameters, not_honoured
 from tabrisk.models.preparation import PreparedTable
 from tabrisk.models.risk_model import RiskModel
 from tabrisk.models.settings import Search, Settings
@@ -28,7 +28,7 @@ def draw_candidates(kind: str, search: Search, fixed: Mapping[str, Any], seed: i
     """The parameter sets to try, as they will really be applied. No two are alike, and the grid is never expanded."""
     if (search.n_candidates is not None and search.n_candidates < 1) or not all(search.grid.values()):
         raise ValueError(f"The search of the {kind} model has no candidates")
-    axes = {name: values for name, values in search.grid.items() if name not in not_honoured(kind, search)}
+    axes = {name: values for name, values in search.grid.items() if name not in not_honoured(kind, search.grid)}
     points = product(*axes.values()) if search.n_candidates is None else _random_points(list(axes.values()), seed)
     candidates: list[dict[str, Any]] = []
     for point in points:
@@ -49,11 +49,6 @@ def _random_points(axes: Sequence[Sequence[Any]], seed: int) -> Iterator[list[An
         yield [axis[position] for axis, position in zip(axes, positions)]
 
 
-def not_honoured(kind: str, search: Search) -> list[str]:
-    """The parameters of the grid that have no effect."""
-    return [name for name in search.grid if name in IGNORED_PARAMETERS.get(kind, ())]
-
-
 @dataclass(frozen=True)
 class SearchResult:
     """What a search found.
@@ -63,7 +58,7 @@ class SearchResult:
         candidates: Per candidate, its ``params`` as JSON, each metric's mean and deviation, and ``is_best``.
         best: The best candidate's row.
         description: One row with the candidate count, the grid, and the parameters that were not honoured
-            or only met through others.
+            or only met in part.
     """
 
     folds: DataFrame
@@ -131,12 +126,12 @@ def _search_result(
     folds = fold_results.join(names, "trial").drop("trial")
     summary = summarize_folds(folds, "candidate_no", "params")
     best = summary.orderBy(F.desc_nulls_last(f"{settings.primary_metric}_mean"), "candidate_no").first()
-    if ignored := not_honoured(kind, search):
+    if ignored := not_honoured(kind, search.grid):
         log.warning("The %s search does not honour: %s", kind, ", ".join(ignored))
-    translated = [name for name in search.grid if name in TRANSLATED_PARAMETERS.get(kind, ())]
+    approximated = [name for name in search.grid if name in APPROXIMATED_PARAMETERS.get(kind, ())]
     description = small_table(
         spark,
-        [(len(candidates), json.dumps(search.grid), ignored, translated, best.params)],
+        [(len(candidates), json.dumps(search.grid), ignored, approximated, best.params)],
         "n_candidates int, grid string, not_honoured array<string>, approximated array<string>, best_params string",
     )
     marked = summary.withColumn("is_best", F.col("candidate_no") == best.candidate_no)

@@ -1,5 +1,6 @@
 """Everything that decides how a model is prepared, tuned and judged."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, TypeVar
@@ -37,6 +38,14 @@ class Search:
     n_candidates: int | None = None
 
 
+@dataclass(frozen=True)
+class Pruning:
+    """A feature goes if its importance is below this share of the largest, or a kept one correlates beyond this."""
+
+    min_importance: float = 0.01
+    max_correlation: float = 0.7
+
+
 @dataclass(frozen=True)
 class Settings:
     """The modelling recipe for one table.
@@ -58,6 +67,7 @@ class Settings:
     resampling: Resampling = field(default_factory=Resampling)
     parameters: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     searches: Mapping[str, Search] = field(default_factory=dict)
+    pruning: Pruning = field(default_factory=Pruning)
     baselines: Sequence[str] = ("dummy", "logistic")
     validation_share: float = 0.2
     n_folds: int = 5
@@ -69,14 +79,27 @@ class Settings:
         if self.primary_metric not in METRICS:
             raise ValueError(f"Unknown metric {self.primary_metric!r}; choose from {', '.join(METRICS)}")
 
+    def describe(self, *names: str) -> str:
+        """The named settings as JSON, for telling later whether a stored output was made with them."""
+        return json.dumps({name: getattr(self, name) for name in names}, default=vars)
+
+    def changes_to_keep(self, columns: Sequence[str]) -> dict[str, Any]:
+        """The changes for ``updated`` that keep only these columns, without the rules that would miss the others."""
+        cleaning = {
+            section: {name: rule for name, rule in getattr(self.cleaning, section).items() if name in columns}
+            for section in ("rare", "casts")
+        }
+        encoding = {rule: [name for name in names if name in columns] for rule, names in vars(self.encoding).items()}
+        return {"cleaning": {"keep": list(columns), **cleaning}, "encoding": encoding}
+
     def updated(self, changes: Mapping[str, Any]) -> "Settings":
         """These settings with the changes of a plain mapping, such as a parsed settings file.
 
-        Inside ``cleaning``, ``encoding``, ``resampling`` and each model's parameters and search, only the named
-        fields change. A search given as ``None`` is removed.
+        Inside ``cleaning``, ``encoding``, ``resampling``, ``pruning`` and each model's parameters and search, only the
+        named fields change. A search given as ``None`` is removed.
         """
         changed = dict(changes)
-        for section in changed.keys() & {"cleaning", "encoding", "resampling"}:
+        for section in changed.keys() & {"cleaning", "encoding", "resampling", "pruning"}:
             changed[section] = _changed(getattr(self, section), changed[section])
         searches = dict(self.searches)
         for model, search in changes.get("searches", {}).items():

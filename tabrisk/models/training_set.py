@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions import sql
 from tabrisk.functions.scalars import constant
-from tabrisk.operators.batches import BATCH, batch_columns, stack_array, unstack
+from tabrisk.operators.batches import BATCH, batch_columns
 from tabrisk.operators.frames import column
+from tabrisk.operators.imputation import means
 from tabrisk.operators.sampling import ClassSizes
-from tabrisk.runtime import checkpoint, concurrently, for_each
+from tabrisk.runtime import checkpoint, materialize
 
 # Classifiers read a row's features from this one array column, whose plans stay small however many there are.
 ASSEMBLED = "_features"
@@ -31,9 +32,13 @@ def assemble(features: Iterable[str]) -> Column:
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """The assembled features in order, each with the training mean that stands in for a gap."""
+    """The assembled features in order, each with the training mean that stands in for a gap.
+
+    A feature in ``sparse_sizes`` stands for that many indicators, and holds the place of the one that is set.
+    """
 
     fills: Mapping[str, float]
+    sparse_sizes: Mapping[str, int] = field(default_factory=dict)
     hidden: Sequence[str] = ()
 
     @property
@@ -57,7 +62,7 @@ class ModelInputs:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Resampled rows of ``label`` and assembled features, stored in ``n_tasks`` partitions."""
+    """Resampled rows of ``id``, ``label`` and assembled features, stored for a fit in ``n_tasks`` tasks."""
 
     rows: DataFrame
     n_tasks: int
@@ -72,31 +77,35 @@ class TrainingSet:
 
     @classmethod
     def of_batches(
-        cls, rows: DataFrame, features: Sequence[str], key: str, label: str, sizes: Sequence[ClassSizes]
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        key: str,
+        label: str,
+        sizes: Sequence[ClassSizes],
+        sparse_sizes: Mapping[str, int] | None = None,
     ) -> list["TrainingSet"]:
         """One training set for each batch of assembled rows, whose class sizes are known.
 
-        Each is stored in a layout that depends only on the rows, so that seeded learners are repeatable.
+        All are written in one pass, and each reads only its own files.
         """
         for batch_sizes in sizes:
             batch_sizes.require_both()
-        spark, n_batches = rows.sparkSession, len(sizes)
+        n_batches = len(sizes)
         n_tasks = _task_count(max(batch_sizes.total for batch_sizes in sizes) * (len(features) + 1))
-        stored = checkpoint(
-            rows.repartition(n_tasks, column(key))
-            .sortWithinPartitions(column(key))
-            .select(*batch_columns(n_batches), column(label).cast("double").alias("label"), ASSEMBLED)
-        )
-
-        def own_rows(batch: int) -> DataFrame:
-            return stored if n_batches == 1 else checkpoint(stored.where(f"{BATCH} = {batch}"))
-
-        averages = stack_array(stored, ASSEMBLED, n_batches).groupBy("series").avg("value")
-        found, parts = concurrently(spark, averages.collect, lambda: for_each(spark, range(n_batches), own_rows))
-        means = unstack(dict(found), features, n_batches)
+        named = column(key).alias("id"), column(label).cast("double").alias("label"), ASSEMBLED
+        if n_batches == 1:
+            parts = [stored := checkpoint(rows.select(*named))]
+        else:
+            stored = materialize(rows.select(*named, BATCH), partition_by=[BATCH])
+            parts = [stored.where(f"{BATCH} = {batch}") for batch in range(n_batches)]
+        cells = (f"{ASSEMBLED}[{place}] AS x{place}" for place in range(len(features)))
+        spread = stored.selectExpr(*cells, *batch_columns(n_batches))
+        by_batch = zip(*means(spread, spread.columns[: len(features)], n_batches).values())
+        fills = ({name: mean or 0.0 for name, mean in zip(features, own)} for own in by_batch)
         return [
-            cls(part, n_tasks, key, sizes[batch], ModelInputs({name: means[name][batch] or 0.0 for name in features}))
-            for batch, part in parts.items()
+            cls(part, n_tasks, key, batch_sizes, ModelInputs(own, sparse_sizes or {}))
+            for part, batch_sizes, own in zip(parts, sizes, fills)
         ]
 
     def without(self, features: Iterable[str]) -> "TrainingSet":
@@ -113,14 +122,19 @@ class TrainingSet:
         weight = self.sizes.balanced_weight("label") if class_weight else F.lit(1.0)
         return self.rows.select("label", weight.alias("weight"), self.inputs.values().alias("values"))
 
-    def vector_examples(self, class_weight: str | None, precision: str = "double") -> DataFrame:
-        """Examples for MLlib. Declaring the numbers of classes and features saves it a pass to find each."""
+    def vector_examples(self, class_weight: str | None) -> DataFrame:
+        """Examples for MLlib's trees, in a layout that depends only on the rows, so that seeded fits are repeatable.
+
+        Single precision keeps splits from falling between sums that differ only in the order they were added in.
+        Declaring the numbers of classes and features saves MLlib a pass to find each.
+        """
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         width = {"ml_attr": {"num_attrs": len(self.inputs.names)}}
-        return self.examples(class_weight).select(
+        laid_out = replace(self, rows=self.rows.repartition(self.n_tasks, "id").sortWithinPartitions("id"))
+        return laid_out.examples(class_weight).select(
             F.col("label").alias("label", metadata=two_classes),
             "weight",
-            array_to_vector(F.col("values").cast(f"array<{precision}>")).alias("features", metadata=width),
+            array_to_vector(F.col("values").cast("array<float>")).alias("features", metadata=width),
         )
 
 

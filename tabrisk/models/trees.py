@@ -107,8 +107,9 @@ def _feature_subset(setting: float | str) -> str:
 
 
 def _examples(training: TrainingSet, class_weight: str | None) -> DataFrame:
-    # Single precision keeps splits from falling between sums that differ only in the order they were added in.
-    return training.vector_examples(class_weight, precision="float")
+    if sparse := [name for name in training.inputs.names if name in training.inputs.sparse_sizes]:
+        raise ValueError(f"Trees need another encoding than sparse_one_hot for {', '.join(sparse)}")
+    return training.vector_examples(class_weight)
 
 
 @dataclass(frozen=True)
@@ -159,13 +160,7 @@ class TreeEnsemble:
 
     def leaves(self, spark: SparkSession) -> list[Leaf]:
         """The leaves of all trees, scaled so that the reached ones add up to the explained output."""
-        # The saved node table is the one place where MLlib shows Python each node's row count.
-        with scratch_folder(spark) as folder:
-            self.trees.save(folder)
-        trees: dict[int, dict[int, Node]] = {}
-        for row in spark.read.parquet(f"{folder}/data").toArrow().to_pylist():
-            trees.setdefault(row["treeID"], {})[row["nodeData"]["id"]] = row["nodeData"]
-        weights = self.trees.treeWeights
+        trees, weights = self._nodes(spark), self.trees.treeWeights
         leaves = []
         for tree, nodes in sorted(trees.items()):
             for node, path in _paths(nodes, nodes[0], {}):
@@ -176,6 +171,19 @@ class TreeEnsemble:
                 leaves.append(Leaf(output, np.array(list(path), int), *np.reshape(list(path.values()), (-1, 3)).T))
         return leaves
 
+    def shapes(self, spark: SparkSession) -> list[tuple[int, int]]:
+        """For each tree, the most splits from its root to a leaf, and its number of leaves."""
+        return [(_depth(nodes, nodes[0]), (len(nodes) + 1) // 2) for _, nodes in sorted(self._nodes(spark).items())]
+
+    def _nodes(self, spark: SparkSession) -> dict[int, dict[int, Node]]:
+        # The saved node table is the one place where MLlib shows Python each node's row count.
+        with scratch_folder(spark) as folder:
+            self.trees.save(folder)
+        trees: dict[int, dict[int, Node]] = {}
+        for row in spark.read.parquet(f"{folder}/data").toArrow().to_pylist():
+            trees.setdefault(row["treeID"], {})[row["nodeData"]["id"]] = row["nodeData"]
+        return trees
+
     def _with_contributions(self, rows: DataFrame) -> DataFrame:
         leaves, width = self.leaves(rows.sparkSession), len(self.inputs.names)
 
@@ -189,6 +197,12 @@ class TreeEnsemble:
         )
 
 
+def _depth(nodes: Mapping[int, Node], node: Node) -> int:
+    if node["leftChild"] < 0:
+        return 0
+    return 1 + max(_depth(nodes, nodes[node[side]]) for side in ("leftChild", "rightChild"))
+
+
 def _paths(nodes: Mapping[int, Node], node: Node, path: Path) -> Iterator[tuple[Node, Path]]:
     """Each leaf under ``node``, with (above, up to, share of rows) for every feature split on the way."""
     if node["leftChild"] < 0:

@@ -35,11 +35,7 @@ def of_batch(values: Sequence[Any]) -> str:
 
 def stack_numbers(rows: DataFrame, names: Sequence[str], n_batches: int = 1) -> DataFrame:
     """The columns' cells as a double ``value``, with one ``series`` number for each column and batch."""
-    return stack_array(rows, sql.array(map(sql.as_double, names)), n_batches)
-
-
-def stack_array(rows: DataFrame, array: str, n_batches: int = 1) -> DataFrame:
-    """Like ``stack_numbers``, for the positions of an array."""
+    array = sql.array(map(sql.as_double, names))
     cells = rows.selectExpr(f"{batch_number(n_batches)} AS {BATCH}", f"posexplode({array}) AS (position, value)")
     return cells.selectExpr(f"position * {n_batches} + {BATCH} AS series", "value")
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from tabrisk.functions import sql
 from tabrisk.functions.draws import DEFAULT_SEED, uniform_index
-from tabrisk.operators.batches import BATCH, batch_number, of_batch, stack_numbers, unstack
+from tabrisk.operators.batches import BATCH, batch_number, of_batch, unstack
 from tabrisk.operators.frames import column, nan_to_null, with_expressions
 from tabrisk.operators.lookup import ENTRY_BYTES, LookupTable
 from tabrisk.operators.ordering import fixed_ranges, running_totals
@@ -37,8 +37,10 @@ def missing_text_to_null(rows: DataFrame) -> DataFrame:
 
 def means(rows: DataFrame, names: Sequence[str], n_batches: int = 1) -> dict[str, list[float | None]]:
     """The mean of each column, from one pass."""
-    found = stack_numbers(rows, names, n_batches).groupBy("series").avg("value")
-    return unstack(dict(found.collect()), names, n_batches)
+    averages = sql.array(f"avg({sql.as_double(name)})" for name in names)
+    found = dict(rows.groupBy(F.expr(f"int({batch_number(n_batches)})")).agg(F.expr(averages)).collect())
+    by_batch = [found.get(batch) or [None] * len(names) for batch in range(n_batches)]
+    return dict(zip(names, map(list, zip(*by_batch))))
 
 
 def medians(rows: DataFrame, names: Sequence[str], n_batches: int = 1) -> dict[str, list[float | None]]:

@@ -16,7 +16,7 @@ from tabrisk.models.training_set import TrainingSet, assemble
 from tabrisk.operators.frames import keep_columns, small_table, union_all
 from tabrisk.operators.metrics import prediction
 from tabrisk.operators.sampling import TRAIN, VALIDATION, ClassSizes, stratified_split, undersampled_sizes
-from tabrisk.plans import evaluate, experiments
+from tabrisk.plans import depths, evaluate, experiments, prune
 from tabrisk.plans.diagnose import diagnose_errors
 from tabrisk.plans.profile import analysis_name
 from tabrisk.plans.score import enrich_new_batch
@@ -175,6 +175,21 @@ def feature_importance(
     return union_all(for_each(spark, ["forest", "boosted"], importance).values())
 
 
+def prune_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = QUICK
+) -> DataFrame:
+    """Which features of the boosted model are kept, weak or redundant. Stores the smaller model and its keep list."""
+    return prune.prune_features(prepared_workspace(spark, data_dir, output, settings), settings)
+
+
+def tree_depth_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = QUICK, n_trees: int | None = 20
+) -> DataFrame:
+    """Both tree models at every depth of their grids. Without ``n_trees`` they have their full size."""
+    held_fixed = {kind: {**own, "n_trees": n_trees or own["n_trees"]} for kind, own in depths.HELD_FIXED.items()}
+    return depths.compare_depths(prepared_workspace(spark, data_dir, output, settings), settings, held_fixed)
+
+
 def resampling_comparison(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = QUICK
 ) -> DataFrame:

@@ -8,19 +8,22 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import Row
 
-from tabrisk.models import linear, training_set
+from tabrisk.models import newton, training_set
 from tabrisk.models.learners import MODEL_KINDS, applied_parameters
 from tabrisk.models.linear import LogisticModel
 from tabrisk.models.preparation import PreparedTable, recode_label
 from tabrisk.models.risk_model import RiskModel
-from tabrisk.models.settings import Resampling
+from tabrisk.models.settings import Pruning, Resampling, Settings
 from tabrisk.models.stages import CleaningStage, EncodingStage, RiskClassifier
 from tabrisk.models.storage import load_fitted, save_fitted
 from tabrisk.models.training_set import TrainingSet, assemble
 from tabrisk.operators import lookup
+from tabrisk.operators.encoding import EncodingRules
 from tabrisk.operators.frames import nan_to_null
 from tabrisk.operators.sampling import ClassSizes
+from tabrisk.plans.prune import judge_features
 from tabrisk.runtime import checkpoint, for_each
 from tests.planted import RECIPE, planted_rows
 from tests.support import assert_same_table, column_of, logistic_gradient, roc_auc
@@ -92,9 +95,8 @@ def test_the_logistic_fit_reaches_the_minimum_despite_scale_and_collinearity(tra
     assert np.abs(logistic_gradient(frame[features], frame.y, dict(model.terms), c)).max() < 1e-8
 
 
-@pytest.mark.parametrize("limit", ["MAX_FETCHED_SUMS", "MAX_NEWTON_FEATURES"])
-def test_the_solvers_for_long_and_for_wide_tables_reach_the_minimum_too(train, monkeypatch, limit):
-    monkeypatch.setattr(linear, limit, 0)
+def test_sums_that_are_added_by_a_shuffle_reach_the_minimum_too(train, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_FETCHED_SUMS", 0)
     monkeypatch.setattr(training_set, "MIN_CELLS_PER_TASK", 2000)
     features = ["signal", "noise"]
     rows = nan_to_null(train).select("*", assemble(features))
@@ -103,6 +105,48 @@ def test_the_solvers_for_long_and_for_wide_tables_reach_the_minimum_too(train, m
     assert np.abs(logistic_gradient(frame[features], frame.y, dict(model.terms), 0.01)).max() < 1e-6
 
 
+def test_an_unconverged_fit_fails(prepared):
+    with pytest.raises(ArithmeticError, match="did not converge in 2 passes"):
+        RiskModel.fit_prepared(prepared, prepared.training_set(), "logistic", {"max_passes": 2})
+
+
+def test_sparse_one_hot_features_give_the_scores_of_their_indicator_columns(spark, train, tmp_path):
+    rows = checkpoint(train.selectExpr("*", "string(id % 23 + y) AS branch"))
+    new = rows.selectExpr("* EXCEPT (branch)", "string(id % 30) AS branch")
+
+    def fitted(rule, kind="logistic"):
+        return RiskModel.fit(rows, kind, RECIPE.updated({"encoding": {"target": [], rule: ["kind", "branch"]}}))
+
+    save_fitted(spark, fitted("sparse_one_hot"), str(tmp_path))
+    sparse, dense = load_fitted(spark, str(tmp_path)), fitted("one_hot")
+    assert len(sparse.features) == 5 and len(sparse.classifier.terms) == len(dense.classifier.terms) == 31
+    scores = [column_of(model.score(new, frozen=True), "score") for model in (sparse, dense)]
+    np.testing.assert_allclose(*scores, atol=1e-8)
+    with pytest.raises(ValueError, match="another encoding than sparse_one_hot for oneh__kind"):
+        fitted("sparse_one_hot", "forest")
+
+
+def test_twenty_thousand_categories_are_fitted_to_the_minimum(spark):
+    rows = checkpoint(spark.range(60_000).selectExpr("id", "int(hash(id) % 4 = 0) AS y", "id % 20000 AS employer"))
+    recipe = Settings("id", "y", encoding=EncodingRules(sparse_one_hot=["employer"]))
+    model = RiskModel.fit(rows, "logistic", recipe.updated({"parameters": {"logistic": {"class_weight": None}}}))
+    scored = model.score(rows, frozen=True).toPandas()
+    pull = 0.1 * (scored.y - scored.score).groupby(scored.oneh__employer).sum()
+    np.testing.assert_allclose(model.classifier.by_place["oneh__employer"], pull, atol=1e-9)
+
+
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
+def test_trees_fitted_in_several_tasks_are_the_same_every_time(train, monkeypatch, kind):
+    monkeypatch.setattr(training_set, "MIN_CELLS_PER_TASK", 1000)
+    scores = []
+    for rows in (train, checkpoint(train.repartition(5))):
+        prepared = PreparedTable.fit(rows, RECIPE)
+        assert (training := prepared.training_set()).n_tasks > 2
+        model = RiskModel.fit_prepared(prepared, training, kind, RECIPE.parameters[kind])
+        scores.append(model.score(train, frozen=True))
+    assert_same_table(*scores)
+
+
 def test_a_fit_to_one_class_fails_clearly(train):
     with pytest.raises(ValueError, match="Both classes"):
         TrainingSet.of(train.where("y = 0").select("*", assemble(["noise"])), ["noise"], "id", "y")
@@ -161,6 +205,19 @@ def test_importance_is_the_mean_absolute_contribution(models, held_out):
     np.testing.assert_allclose(ranked.importance, strengths / strengths.max())
 
 
+def test_a_feature_is_redundant_only_beside_the_best_placed_kept_twin():
+    importances = {"a": 1.0, "b": 0.9, "c": 0.8, "d": 0.01, "e": 0.009}
+    ranking = [Row(feature=name, importance=importances[name], place=at) for at, name in enumerate(importances, 1)]
+    strong = {frozenset(pair): r for pair, r in {"ab": -0.8, "bc": 0.9, "cd": 0.99, "ad": 0.75, "ae": 0.9}.items()}
+    assert [verdict[3:] for verdict in judge_features(ranking, strong, Pruning())] == [
+        ("kept", None, None),
+        ("redundant", "a", -0.8),
+        ("kept", None, None),
+        ("redundant", "a", 0.75),
+        ("weak", None, None),
+    ]
+
+
 def test_a_linear_model_cannot_be_explained(models, held_out):
     with pytest.raises(ValueError, match="Only tree models"):
         models["logistic"].explain(held_out)
@@ -182,14 +239,18 @@ def test_a_pipeline_with_every_kind_of_learned_state_survives_saving(train, tmp_
 
 def test_labels_can_be_recoded(table):
     rows = table("id long, y string", enumerate(["yes", "no", "maybe"]))
-    assert column_of(recode_label(rows, replace(RECIPE, label_codes={"yes": 1, "no": 0})), "y") == [1, 0, None]
+    recipe = replace(RECIPE, label_codes={"yes": 1, "no": 0})
+    assert column_of(recode_label(rows.where("id < 2"), recipe), "y") == [1, 0]
+    with pytest.raises(ValueError, match="such as 'maybe'"):
+        recode_label(rows, recipe)
 
 
 def test_parameters_are_reported_as_applied():
     applied = applied_parameters("boosted", {"row_share": 0.5, "redraw_every": 0, "l2": 5})
     assert applied["row_share"] == 1 and "l2" not in applied
-    applied = applied_parameters("forest", {"max_depth": 10, "max_leaves": 20, "min_split_rows": 75})
-    assert (applied["max_depth"], applied["min_leaf_rows"]) == (4, 38)
+    unsupported = {"max_leaves": 20, "min_split_rows": 75}
+    applied = applied_parameters("forest", {"max_depth": 10, "min_leaf_rows": 4, **unsupported})
+    assert (applied["max_depth"], applied["min_leaf_rows"]) == (10, 4)
     for kind, parameters in [("boosted", {"depht": 3}), ("deep net", {})]:
         with pytest.raises(ValueError, match="Unknown"):
             applied_parameters(kind, parameters)

@@ -1,4 +1,7 @@
-"""The modelling jobs end to end, with small models: what they return, what they store, and held-out accuracy."""
+"""The modelling jobs end to end: what they return, what they store, and held-out accuracy.
+
+The classifiers and searches run with their default settings, and the jobs that build on them with small models.
+"""
 
 import json
 from typing import NamedTuple
@@ -7,9 +10,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabrisk.credit.recipe import QUICK, SHIPPED
+from tabrisk.credit.recipe import QUICK, SEARCHES
+from tabrisk.plans.prune import SETTINGS_FILE, keep_list_output
 from tabrisk.plans.workspace import Workspace
 from tabrisk.queries import models
+from tabrisk.sources import files
 from tests.support import computed_ahead, data_dir, roc_auc
 
 SMALL = QUICK.updated(
@@ -24,18 +29,23 @@ SMALL = QUICK.updated(
     }
 )
 
+WITH_DEFAULTS = [
+    models.random_search_boosted,
+    models.random_search_forest,
+    models.grid_search_logistic,
+    models.logistic_classifier,
+    models.forest_classifier,
+    models.boosted_classifier,
+]
 QUERIES = [
     models.resampling_comparison,
     models.preprocessing_comparison,
     models.train_and_select_model,
     models.feature_ablation,
+    *WITH_DEFAULTS,
     models.evaluate_model,
-    models.grid_search_logistic,
-    models.random_search_forest,
-    models.random_search_boosted,
-    models.logistic_classifier,
-    models.forest_classifier,
-    models.boosted_classifier,
+    models.prune_features,
+    models.tree_depth_comparison,
     models.diagnose_model_errors,
     models.explain_rows,
     models.feature_importance,
@@ -56,8 +66,10 @@ def run_of(spark, tmp_path_factory):
 
     def run(query):
         output = str(root / query.__name__)
-        settings = SHIPPED if query is models.grid_search_logistic else SMALL
-        return Run(query(spark, data_dir("sf0.01"), output, settings).toArrow().to_pandas(), Workspace(spark, output))
+        options = {} if query in WITH_DEFAULTS else {"settings": SMALL}
+        if query is models.tree_depth_comparison:
+            options["n_trees"] = 3
+        return Run(query(spark, data_dir("sf0.01"), output, **options).toArrow().to_pandas(), Workspace(spark, output))
 
     with computed_ahead(QUERIES, run) as result:
         yield result
@@ -91,8 +103,9 @@ def test_searches_store_their_folds_and_refit_the_best(run_of, query, kind):
     means = run.report(kind, "fold_metrics").groupby("candidate_no").roc_auc.mean()
     assert sorted(means) == pytest.approx(sorted(run.rows.roc_auc_mean)) and means.max() > 0.6
     search = run.report(kind, "search").iloc[0]
-    assert list(search.not_honoured) == (["l2"] if kind == "boosted" else [])
-    assert list(search.approximated) == (["max_leaves"] if kind == "forest" else [])
+    lacking = {"forest": ["min_split_rows", "max_leaves"], "boosted": ["max_leaves", "min_gain", "l1", "l2"]}
+    assert list(search.not_honoured) == lacking.get(kind, [])
+    assert list(search.approximated) == (["redraw_every"] if kind == "boosted" else [])
     assert run.workspace.load_model(kind).model.parameters == json.loads(search.best_params)
 
 
@@ -145,6 +158,33 @@ def test_outside_scores_matter_most_to_both_tree_models(run_of):
     assert (ranked.importance.first() == 1).all() and ranked.importance.is_monotonic_decreasing.all()
 
 
+def test_pruning_keeps_what_it_says_and_stores_a_model_of_just_that(spark, run_of):
+    run = run_of(models.prune_features)
+    verdicts = run.rows.sort_values("place")
+    assert verdicts.place.tolist() == list(range(1, 71)) and verdicts.importance.is_monotonic_decreasing
+    assert ((verdicts.outcome == "weak") == (verdicts.importance < 0.01)).all()
+    kept = sorted(verdicts.feature[verdicts.outcome == "kept"])
+    assert "remainder__ext_source_2" in kept and sorted(run.workspace.load_model("pruned").model.features) == kept
+    changes = files.read_json(spark, f"{keep_list_output(run.workspace, 'pruned').current().path}/{SETTINGS_FILE}")
+    assert sorted(SMALL.updated(changes).cleaning.keep) == sorted(name.split("__")[1] for name in kept)
+    for name, scores in run.report("pruned", "validation_scores").groupby("model"):
+        assert verdicts[f"roc_auc_{name}"].tolist() == pytest.approx([roc_auc(scores.target, scores.score)] * 70)
+
+
+def test_every_depth_of_both_grids_is_fitted_as_asked(run_of):
+    run = run_of(models.tree_depth_comparison)
+    summary = run.rows.set_index(["model", "max_depth"]).sort_index()
+    trees = run.report("depths", "trees").groupby(["model", "max_depth"])
+    assert trees.depth.max().tolist() == summary.depth_reached.tolist() and (trees.size() == summary.n_trees).all()
+    for kind in ("forest", "boosted"):
+        own = summary.loc[kind]
+        assert own.index.tolist() == SEARCHES[kind].grid["max_depth"]
+        assert (own.depth_reached <= own.index).all() and own.depth_reached.max() > 6
+        assert own.fit_roc_auc.iloc[-1] > own.fit_roc_auc.iloc[0] > own.validation_roc_auc.iloc[0]
+    for row in run.report("depths", "settings").itertuples():
+        assert json.loads(row.params)["max_depth"] == row.max_depth and list(row.not_honoured) == ["max_leaves"]
+
+
 def test_resampling_touches_only_the_fitting_folds(run_of):
     folds = run_of(models.resampling_comparison).rows.pivot(index="fold", columns="variant")
     assert (folds.n_scored.nunique(axis=1) == 1).all()

@@ -1,17 +1,20 @@
 """Settings, candidates and cross-validation."""
 
 import json
+import re
 
 import pytest
 
-from tabrisk.credit.recipe import SEARCHES, SHIPPED
+from tabrisk.credit.recipe import QUICK, SEARCHES, SHIPPED
+from tabrisk.models import validation
+from tabrisk.models.learners import not_honoured
 from tabrisk.models.risk_model import RiskModel
-from tabrisk.models.search import draw_candidates, not_honoured, tune
+from tabrisk.models.search import draw_candidates, tune
 from tabrisk.models.settings import Search
 from tabrisk.models.validation import Trial, cross_validate
 from tabrisk.operators.sampling import deal_folds
 from tests.planted import RECIPE, planted_rows
-from tests.support import roc_auc
+from tests.support import plan_of, roc_auc
 
 
 def test_an_update_changes_only_what_it_names():
@@ -40,7 +43,16 @@ def test_the_shipped_candidates_are_distinct_and_repeatable(kind, count):
 def test_a_small_grid_yields_each_distinct_candidate_once():
     search = Search({"max_depth": [2, 3], "max_leaves": [4, 8], "l1": [1, 5]}, n_candidates=10)
     assert sorted(candidate["max_depth"] for candidate in draw_candidates("boosted", search, {}, seed=0)) == [2, 3]
-    assert not_honoured("boosted", search) == ["l1"]
+    assert not_honoured("boosted", search.grid) == ["max_leaves", "l1"]
+
+
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
+def test_every_candidate_is_a_point_of_the_full_grid_and_the_full_search_reaches_every_value(kind):
+    grid = SEARCHES[kind].grid
+    assert {**QUICK.searches[kind].grid, "n_trees": grid["n_trees"]} == grid
+    quick, full = (draw_candidates(kind, s.searches[kind], s.parameters.get(kind, {}), 42) for s in (QUICK, SHIPPED))
+    for name in grid.keys() & {"max_depth", "learning_rate", "min_leaf_rows", "feature_share", "features_per_split"}:
+        assert {point[name] for point in quick} <= {point[name] for point in full} == set(grid[name])
 
 
 def test_stacked_folds_equal_training_on_each_by_itself(spark):
@@ -60,6 +72,25 @@ def test_stacked_folds_equal_training_on_each_by_itself(spark):
         assert found.accuracy[kind, fold] == pytest.approx((scored.y == scored.prediction).mean())
 
 
+def test_every_fit_and_every_scoring_reads_only_the_files_of_its_fold(spark, monkeypatch):
+    frames, fit, judge = [], validation.fit_each, validation.classification_metrics
+
+    def watched_fit(kind, sets, *rest):
+        frames.extend(training.rows for training in sets)
+        return fit(kind, sets, *rest)
+
+    def watched_judge(scored, *rest):
+        frames.append(scored)
+        return judge(scored, *rest)
+
+    monkeypatch.setattr(validation, "fit_each", watched_fit)
+    monkeypatch.setattr(validation, "classification_metrics", watched_judge)
+    cross_validate(planted_rows(spark, 300, seed=3), {"guess": Trial("dummy", RECIPE)}, RECIPE)
+    plans = "".join(map(plan_of, frames))
+    filtered = re.findall(r"PartitionFilters: .*batch_no#\d+ = (\d)", plans)
+    assert sorted(filtered) == list("001122") and plans.count(") Scan ") == 6
+
+
 def test_tuning_refits_the_best_candidate(spark):
     recipe = RECIPE.updated({"searches": {"forest": {"grid": {"max_depth": [0, 3]}}}})
     tuned = tune(planted_rows(spark, 900, seed=4), ["dummy", "forest"], recipe)
