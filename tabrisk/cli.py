@@ -8,18 +8,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tabrisk.credit.recipe import QUICK, SHIPPED
 from tabrisk.models.learners import MODEL_KINDS
 from tabrisk.models.settings import Settings
 from tabrisk.plans import experiments, refresh
+from tabrisk.plans.depths import compare_depths
 from tabrisk.plans.diagnose import diagnose_errors
 from tabrisk.plans.evaluate import evaluate_model
 from tabrisk.plans.prepare import prepare_training_table
 from tabrisk.plans.profile import profile_training_table
+from tabrisk.plans.prune import prune_features
 from tabrisk.plans.score import explain_batch, score_batch
 from tabrisk.plans.staged import StagedRun
-from tabrisk.plans.train import select_model, train_model
+from tabrisk.plans.train import select_model, train_and_score, train_model
 from tabrisk.plans.workspace import Workspace
 from tabrisk.session import build_session
 from tabrisk.sources.tables import CsvInputs, Inputs, ParquetInputs
@@ -40,14 +43,14 @@ OPTIONS = {
         "--input": {"required": True, "help": "folder of the input tables"},
         "--format": {"choices": ["csv", "parquet"], "default": "csv"},
         "--multiline": {"action": "store_true", "help": "quoted CSV cells may hold line breaks"},
-        "--file": {"action": "append", "default": [], "metavar": "TABLE=NAME", "help": "a CSV file of another name"},
+        "--file": {"action": "append", "default": [], "metavar": "TABLE=NAME", "help": "another file name or a path"},
     },
     "settings": {
         "--settings": {"type": Path, "help": "JSON file of changes to the shipped recipe"},
         "--quick": {"action": "store_true", "help": "use small models and two candidates per search"},
     },
     "kind": {"--kind": {"choices": MODEL_KINDS, "default": "boosted"}},
-    "name": {"--name": {"help": "name to store the model under; by default its kind"}},
+    "name": {"--name": {"help": "name to store the model under; by default made from its kind"}},
     "model": {"--model": {"required": True, "help": "name of a stored model"}},
     "frozen": {"--frozen": {"action": "store_true", "help": "clean with the statistics kept from training"}},
     "train_only": {"--train-only": {"action": "store_true", "help": "leave the validation rows out"}},
@@ -97,6 +100,12 @@ class Commands:
         """Fit and store one model without tuning."""
         train_model(self.workspace, self.options.kind, self._settings(), self.options.name)
 
+    @_command("input", "kind", "name", "settings")
+    def train_and_score(self) -> None:
+        """Prepare, fit and store one model, and score both batches with it as reloaded."""
+        kind = self.options.kind
+        train_and_score(self._inputs(), self.workspace, kind, self._settings(), self.options.name or kind)
+
     @_command("settings")
     def select(self) -> DataFrame:
         """Tune and rank all four kinds of model, and store the winner unless it is a baseline."""
@@ -112,6 +121,17 @@ class Commands:
         """Cross-validate changes to the recipe against each other."""
         return EXPERIMENTS[self.options.experiment](self.workspace, self._settings(), kind=self.options.kind)
 
+    @_command("kind", "name", "settings")
+    def prune(self) -> DataFrame:
+        """Store a tree model without its weak and redundant features, and the settings that train it."""
+        kind = self.options.kind
+        return prune_features(self.workspace, self._settings(), kind, self.options.name or f"{kind}_pruned")
+
+    @_command("settings")
+    def depths(self) -> DataFrame:
+        """Fit both tree models at every depth of their grids, to show where they start to overfit."""
+        return compare_depths(self.workspace, self._settings())
+
     @_command("model")
     def diagnose(self) -> None:
         """Write the training applicants that a stored model gets wrong."""
@@ -130,7 +150,7 @@ class Commands:
 
     @_command("input", "kind", "settings")
     def run(self) -> None:
-        """Prepare, train and score, skipping the stages that an earlier run finished."""
+        """Prepare, train and score, skipping finished stages whose inputs and settings are unchanged."""
         list(StagedRun(self._inputs(), self.workspace, self.options.kind, self._settings()).resume())
 
     @_command("input")
@@ -168,7 +188,8 @@ class Commands:
     @_command("stream", "model")
     def stream_scores(self) -> StreamingQuery:
         """Score applicants as Parquet files of them arrive."""
-        applicants, scores = self._arrivals("new_applications"), self.workspace.table("scores")
+        schema = self.workspace.load_model(self.options.model).application_schema
+        applicants, scores = self._arrivals(schema), self.workspace.table("scores")
         return score_arrivals(applicants, self.workspace, self.options.model, scores, self._progress())
 
     def _inputs(self) -> Inputs:
@@ -181,7 +202,7 @@ class Commands:
         recipe = QUICK if self.options.quick else SHIPPED
         return recipe.updated(json.loads(self.options.settings.read_text())) if self.options.settings else recipe
 
-    def _arrivals(self, table: str) -> DataFrame:
+    def _arrivals(self, table: str | StructType) -> DataFrame:
         return arriving_rows(self.spark, self.options.arrivals, table, self.options.files_per_batch)
 
     def _progress(self) -> Progress:

@@ -93,6 +93,7 @@ FEATURE_GROUPS = {
         "income_per_year_employed",
     ],
 }
+ADDED_COLUMNS = [name for group in FEATURE_GROUPS.values() for name in group]
 
 
 def monthly_credit_states(bureau_balance: DataFrame) -> DataFrame:
@@ -180,7 +181,7 @@ def payment_measures(payments: DataFrame) -> DataFrame:
 
 
 def installment_features(payments: DataFrame) -> DataFrame:
-    """Five features of shortfalls, lateness and the total paid. ``payments`` may be a stream."""
+    """Five features of shortfalls, lateness and the total paid."""
     return INSTALLMENT_ROLLUP.apply(payment_measures(payments))
 
 

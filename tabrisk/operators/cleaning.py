@@ -5,6 +5,7 @@ clip. ``clean`` takes every statistic from the rows it is given. A fitted ``Clea
 that later rows are cleaned alike whatever batch they arrive in.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -22,6 +23,8 @@ from tabrisk.operators.imputation import Imputer, drop_incomplete, missing_text_
 from tabrisk.operators.quantiles import as_fraction, batch_quantiles, exact_quantiles
 from tabrisk.runtime import checkpoint
 
+log = logging.getLogger(__name__)
+
 Bounds = Sequence[float | None]
 
 
@@ -85,6 +88,8 @@ class Cleaner:
         """Learn each stage's statistics from the output of the stages before it."""
         carried = [key, *([label] if label else []), *batch_columns(n_batches)]
         rows = _select_and_map(rows, rules, carried)
+        if absent := sorted(set(rules.keep or ()) - set(rows.columns)):
+            log.warning("The keep list names the absent column(s) %s", ", ".join(absent))
         require_columns(rows, rules.rare, "A rare-category rule")
         require_columns(rows, rules.casts, "A cast rule")
         imputer = None if rules.fills is None else Imputer.fit(rows, rules.fills, key, seed, n_batches)

@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
-from tabrisk.credit.features import enrich
+from tabrisk.credit.features import ADDED_COLUMNS, enrich
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.preparation import recode_label
 from tabrisk.models.settings import Settings
@@ -12,18 +13,37 @@ from tabrisk.operators.frames import keep_columns
 from tabrisk.operators.sampling import choose_split
 from tabrisk.plans.workspace import TrainingTable, Workspace
 from tabrisk.runtime import checkpoint, concurrently
+from tabrisk.sources.schemas import APPLICATIONS, HISTORY_TABLES
 from tabrisk.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
 
+def preparation_basis(inputs: Inputs, settings: Settings) -> dict[str, str]:
+    """All that the training table depends on."""
+    chosen = settings.describe("key", "label", "label_codes", "validation_share", "seed")
+    return {"inputs": inputs.state(["applications", *HISTORY_TABLES]), "settings": chosen}
+
+
+def _read_applications(inputs: Inputs, settings: Settings) -> DataFrame:
+    """Every delivered column, so that a keep list may name any. A label with codes keeps its type until recoded."""
+    declared = StructType([field for field in APPLICATIONS if not settings.label_codes or field.name != settings.label])
+    rows = inputs.read_as("applications", declared, others=True, repeatedly=True)
+    if shadowed := [name for name in rows.columns if name.lower() in (*ADDED_COLUMNS, "split")]:
+        log.warning("The delivered column(s) %s give way to the computed ones", ", ".join(shadowed))
+    # Spark finds the label in any case, and the renaming gives it the spelling of the settings.
+    return recode_label(rows.drop(*shadowed).withColumnRenamed(settings.label, settings.label), settings)
+
+
 def prepare_training_table(inputs: Inputs, workspace: Workspace, settings: Settings = SHIPPED) -> TrainingTable:
     """Remove exact copies, enrich, split and store the applications, replacing any earlier training table.
 
     The split is chosen from keys and labels alone, so the wide rows are computed and written once. How many
     copies went is logged, and can be had later from ``TrainingTable.copies_removed``.
     """
-    applications = recode_label(inputs.read("applications", repeatedly=True), settings)
+    basis, applications = concurrently(
+        inputs.spark, lambda: preparation_basis(inputs, settings), lambda: _read_applications(inputs, settings)
+    )
 
     def split() -> Column:
         labels = checkpoint(keep_columns(applications, [settings.key, settings.label]).distinct())
@@ -37,6 +57,7 @@ def prepare_training_table(inputs: Inputs, workspace: Workspace, settings: Setti
         partition_by=["split"],
         typical_days_employed=enriched.typical_days_employed,
         n_delivered=n_delivered,
+        basis=basis,
     )
     table = workspace.load_training_table()
     log.info("Removed %d repeated applications of %d", table.copies_removed(), n_delivered)

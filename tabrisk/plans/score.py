@@ -2,25 +2,33 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabrisk.credit.features import APPLICANT, LABEL, enrich, enrich_like
 from tabrisk.plans.workspace import StoredModel, Workspace
 from tabrisk.runtime import materialize
 from tabrisk.sources.csv import DIALECT, write_csv
+from tabrisk.sources.schemas import HISTORY_TABLES, SCHEMAS
 from tabrisk.sources.tables import Inputs
 
 
-def enrich_new_batch(inputs: Inputs) -> DataFrame:
+def enrich_new_batch(inputs: Inputs, schema: StructType = SCHEMAS["new_applications"]) -> DataFrame:
     """``new_applications`` enriched with their own typical tenure, and stored for the passes of cleaning."""
-    return materialize(enrich(inputs, inputs.read("new_applications", repeatedly=True)).rows)
+    return materialize(enrich(inputs, inputs.read_as("new_applications", schema, repeatedly=True)).rows)
+
+
+def scoring_basis(inputs: Inputs, frozen: bool = False) -> dict[str, str | bool]:
+    """All that a score file depends on besides its model."""
+    return {"inputs": inputs.state(["new_applications", *HISTORY_TABLES]), "frozen": frozen}
 
 
 def new_batch_matrix(inputs: Inputs, stored: StoredModel, frozen: bool = False) -> DataFrame:
     """The model matrix of ``new_applications``, made with the batch's own statistics or the ``frozen`` ones."""
     if frozen:
-        enriched = enrich_like(inputs, inputs.read("new_applications"), stored.typical_days_employed)
+        applicants = inputs.read_as("new_applications", stored.application_schema)
+        enriched = enrich_like(inputs, applicants, stored.typical_days_employed)
     else:
-        enriched = enrich_new_batch(inputs)
+        enriched = enrich_new_batch(inputs, stored.application_schema)
     return stored.model.preparation.matrix(enriched, frozen=frozen)
 
 
@@ -29,9 +37,9 @@ def score_batch(inputs: Inputs, workspace: Workspace, model_name: str, frozen: b
 
     The probability takes the label's column name. Returns the file as read back.
     """
-    stored = workspace.load_model(model_name)
+    stored, basis = workspace.load_model(model_name), scoring_basis(inputs, frozen)
     scored = stored.model.score_matrix(new_batch_matrix(inputs, stored, frozen))
-    with workspace.submission_output(model_name).publish(made_from=stored.version) as version:
+    with workspace.submission_output(model_name).publish(made_from=stored.version, basis=basis) as version:
         write_csv(scored.select(APPLICANT, F.col("score").alias(LABEL)), version.path)
     return read_submission(workspace, model_name)
 

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.settings import Settings
-from tabrisk.plans.prepare import prepare_training_table
-from tabrisk.plans.score import read_submission, score_batch
-from tabrisk.plans.train import train_model
+from tabrisk.plans.prepare import preparation_basis, prepare_training_table
+from tabrisk.plans.score import read_submission, score_batch, scoring_basis
+from tabrisk.plans.train import train_model, training_basis
 from tabrisk.plans.workspace import Workspace
 from tabrisk.sources.store import StoredOutput, Version
 from tabrisk.sources.tables import Inputs
@@ -46,9 +46,14 @@ class StagedRun:
         jobs[stage]()
 
     def finished(self, stage: str) -> Version | None:
-        """The stage's output, if it is complete and was made from the current output of the stage before."""
+        """The stage's output, if it is complete and up to date.
+
+        That takes the same input files and settings as now, and the current output of the stage before.
+        """
         version = self._output(stage).latest()
-        if version is None or stage == STAGES[0]:
+        if version is None or version.notes.get("basis") != self._basis(stage):
+            return None
+        if stage == STAGES[0]:
             return version
         source = self.finished(STAGES[STAGES.index(stage) - 1])
         return version if source and version.notes["made_from"] == source.name else None
@@ -65,6 +70,14 @@ class StagedRun:
         }
         return counts[stage]()
 
+    def _basis(self, stage: str) -> dict:
+        bases = {
+            "prepare": lambda: preparation_basis(self.inputs, self.settings),
+            "train": lambda: training_basis(self.kind, self.settings),
+            "score": lambda: scoring_basis(self.inputs),
+        }
+        return bases[stage]()
+
     def _output(self, stage: str) -> StoredOutput:
         return {
             "prepare": self.workspace.training_output,

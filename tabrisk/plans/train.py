@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.credit.recipe import SHIPPED
-from tabrisk.models.learners import MODEL_KINDS
+from tabrisk.models.learners import MODEL_KINDS, applied_parameters
 from tabrisk.models.linear import LogisticModel
 from tabrisk.models.preparation import clean_batch
 from tabrisk.models.risk_model import RiskModel
@@ -16,21 +16,46 @@ from tabrisk.models.search import TunedModel, tune
 from tabrisk.models.settings import Settings
 from tabrisk.operators.frames import small_table, union_all
 from tabrisk.operators.metrics import METRICS, compare_models, leaderboard
+from tabrisk.plans.prepare import prepare_training_table
+from tabrisk.plans.score import new_batch_matrix
 from tabrisk.plans.workspace import Workspace
 from tabrisk.runtime import checkpoint, concurrently, for_each
+from tabrisk.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
 
+def training_basis(kind: str, settings: Settings) -> dict[str, str]:
+    """All that an untuned model depends on besides its training table."""
+    chosen = settings.describe("cleaning", "encoding", "resampling", "n_folds", "threshold", "seed")
+    parameters = applied_parameters(kind, settings.parameters.get(kind, {}))
+    return {"kind": kind, "settings": chosen, "parameters": json.dumps(parameters)}
+
+
 def train_model(workspace: Workspace, kind: str, settings: Settings = SHIPPED, name: str | None = None) -> RiskModel:
     """Fit one model to the stored training split without tuning, and store it, by default under its kind."""
     table = workspace.load_training_table()
     model = RiskModel.fit(table.train, kind, settings)
-    workspace.save_model(name or kind, model, table)
+    workspace.save_model(name or kind, model, table, training_basis(kind, settings))
     write_coefficients(workspace, model, name or kind)
     return model
 
 
+def train_and_score(inputs: Inputs, workspace: Workspace, kind: str, settings: Settings, name: str) -> DataFrame:
+    """From raw tables and one's own settings to a stored model, and its scores for both batches.
+
+    The scores come from the model as reloaded. They are stored under ``reports/<name>`` and returned: ``batch``
+    ('train' or 'new'), the key, the label as 0 or 1 where it is known, and ``score``.
+    """
+    table = prepare_training_table(inputs, workspace, settings)
+    train_model(workspace, kind, settings, name)
+    stored = workspace.load_model(name)
+    known = stored.model.score(table.rows.drop("split"), frozen=True).select(settings.key, settings.label, "score")
+    new = stored.model.score_matrix(new_batch_matrix(inputs, stored)).select(settings.key, "score")
+    batches = (rows.select(F.lit(batch).alias("batch"), "*") for batch, rows in {"train": known, "new": new}.items())
+    return workspace.report(name, "scores").replace(union_all(batches))
+
+
 def write_coefficients(workspace: Workspace, model: RiskModel, name: str) -> None:
     """For a linear model, write its coefficients by feature name under ``reports/<name>``."""
     if isinstance(model.classifier, LogisticModel):

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tabrisk.credit.features import ADDED_COLUMNS
 from tabrisk.models.risk_model import RiskModel
 from tabrisk.models.storage import load_fitted, save_fitted
 from tabrisk.operators.sampling import TRAIN, VALIDATION
 from tabrisk.runtime import for_each
 from tabrisk.session import apply_runtime_settings
+from tabrisk.sources.schemas import SCHEMAS, undeclared
 from tabrisk.sources.store import StoredOutput, StoredTable
 
 
@@ -41,9 +44,10 @@ class TrainingTable:
 
 @dataclass(frozen=True)
 class StoredModel:
-    """A loaded model, with the one enrichment statistic that scoring with frozen statistics also needs."""
+    """A loaded model, the columns that it needs of an application, and the one statistic that enrichment took."""
 
     model: RiskModel
+    application_schema: StructType
     typical_days_employed: float | None
     version: str
 
@@ -78,9 +82,16 @@ class Workspace:
         rows, notes = self.training_output.read(version), version.notes
         return TrainingTable(rows, notes["typical_days_employed"], notes["n_delivered"], version.name)
 
-    def save_model(self, name: str, model: RiskModel, table: TrainingTable) -> None:
+    def save_model(self, name: str, model: RiskModel, table: TrainingTable, basis: Mapping | None = None) -> None:
         """Store a model that was trained on ``table``, replacing any earlier one of that name."""
-        notes = {"made_from": table.version, "n_rows": table.train.count()}
+        declared, delivered = SCHEMAS["new_applications"], set(model.preparation.encoder.origins) - set(ADDED_COLUMNS)
+        needed = [*declared, *(field for field in undeclared(table.rows.schema, declared) if field.name in delivered)]
+        notes = {
+            "made_from": table.version,
+            "basis": basis,
+            "n_rows": table.train.count(),
+            "application_schema": StructType(needed).jsonValue(),
+        }
         with self.model_output(name).publish(typical_days_employed=table.typical_days_employed, **notes) as version:
             save_fitted(self.spark, model, version.path)
 
@@ -89,7 +100,8 @@ class Workspace:
         version = self.model_output(name).latest()
         if version is None:
             raise FileNotFoundError(f"No model named {name!r} is stored in {self.root}")
-        return StoredModel(load_fitted(self.spark, version.path), version.notes["typical_days_employed"], version.name)
+        model, schema = load_fitted(self.spark, version.path), StructType.fromJson(version.notes["application_schema"])
+        return StoredModel(model, schema, version.notes["typical_days_employed"], version.name)
 
     def write_reports(self, job: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store a job's tables side by side under ``reports/<job>/``, and return them as stored."""

@@ -1,7 +1,5 @@
 """Loading and checking the raw inputs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from tabrisk.sources.csv import infer_types, split_records
 from tabrisk.sources.schemas import APPLICATIONS, HISTORY_TABLES
 from tabrisk.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, "application_csv_lines"))
@@ -33,11 +29,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(split_records(_csv_lines(spark, data_dir), APPLICATIONS.names), APPLICATIONS.names)
 
 
-def dedup_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applications without exact copies, each with how many went. The total is logged."""
+def dedup_applications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The applications without exact copies, each with how many went. Stores the totals under ``reports/dedup``."""
     distinct = checkpoint(remove_copies(read_table(spark, data_dir, "applications")))
-    (total,) = distinct.agg(F.sum("copies_removed")).collect()[0]
-    log.info("Removed %d repeated applications", total or 0)
+    totals = distinct.selectExpr("count(*) AS n_kept", "coalesce(sum(copies_removed), 0) AS n_removed")
+    open_workspace(spark, output).report("dedup", "totals").replace(totals)
     return distinct
 
 

@@ -9,7 +9,8 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 
 from tabrisk.functions import sql
 from tabrisk.functions.scalars import parse_decimal, parse_integer
-from tabrisk.operators.frames import column, small_table, with_expressions
+from tabrisk.operators.frames import column, keep_columns, small_table, with_expressions
+from tabrisk.sources.schemas import undeclared
 
 # The spellings of a missing cell. XNA is a real value.
 MISSING_CELLS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -28,18 +29,22 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     *,
+    others: bool = False,
     multiline: bool = False,
     missing: Sequence[str] = MISSING_CELLS,
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of them.
 
     Declared columns are found by name in any order and case; an absent one, or a cell that is not of its
-    type, is an error. Without a schema, types are inferred from all cells. Pass ``multiline`` if quoted cells
-    hold line breaks; a file is then read by one task, so deliver many.
+    type, is an error. Without a schema, or with ``others``, the remaining columns are read too, with types
+    inferred from all their cells. Pass ``multiline`` if quoted cells hold line breaks; a file is then read by one
+    task, so deliver many.
     """
     texts = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path)
     if schema is None:
         schema = _infer_schema(texts, missing)
+    elif others and (remaining := undeclared(texts.schema, schema).names):
+        schema = StructType([*schema, *_infer_schema(keep_columns(texts, remaining), missing)])
     cells = {name.lower(): _unless_missing(sql.quoted(name), missing) for name in texts.columns}
     if absent := [name for name in schema.names if name.lower() not in cells]:
         raise ValueError(f"{path} lacks the column(s) {', '.join(absent)}")

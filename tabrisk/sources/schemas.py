@@ -1,4 +1,4 @@
-"""The columns and types of the input tables. Files may hold further columns, which are not read."""
+"""The columns and types of the input tables. Further columns of the applications can become features too."""
 
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -9,6 +9,12 @@ def _schema(*runs: tuple[DataType, str]) -> StructType:
     return StructType([StructField(name, data_type) for data_type, names in runs for name in names.split()])
 
 
+def undeclared(found: StructType, declared: StructType) -> StructType:
+    """The fields of ``found`` whose names, in any case, ``declared`` lacks."""
+    known = {name.lower() for name in declared.names}
+    return StructType([field for field in found if field.name.lower() not in known])
+
+
 APPLICATIONS = _schema(
     (BIGINT, "sk_id_curr target"),
     (TEXT, "code_gender flag_own_car occupation_type organization_type name_housing_type name_family_status"),

@@ -1,21 +1,23 @@
-"""The input tables, as Parquet or CSV in one folder."""
+"""The input tables, as Parquet or CSV."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tabrisk.operators.frames import nan_to_null, require_columns
+from tabrisk.operators.frames import nan_to_null
 from tabrisk.runtime import materialize
 from tabrisk.session import apply_runtime_settings
+from tabrisk.sources import files
 from tabrisk.sources.csv import read_csv
-from tabrisk.sources.schemas import SCHEMAS
+from tabrisk.sources.schemas import SCHEMAS, undeclared
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of ``<folder>/<name>.parquet``, with NaN as null."""
-    return nan_to_null(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
+    """The declared columns of ``<folder>/<name>.parquet``, with NaN as null. An absent one is an error."""
+    return ParquetInputs(spark, folder).read(name)
 
 
 @dataclass(frozen=True)
@@ -29,33 +31,67 @@ class Inputs(ABC):
         apply_runtime_settings(self.spark)
 
     @abstractmethod
-    def read(self, name: str, *, repeatedly: bool = False) -> DataFrame:
-        """A table with its declared types; an absent column is an error that names it.
+    def path(self, name: str) -> str:
+        """The file or folder of a table."""
+
+    @abstractmethod
+    def read_as(self, name: str, schema: StructType, *, others: bool = False, repeatedly: bool = False) -> DataFrame:
+        """The columns of ``schema``, and with ``others`` all further ones. An absent column is an error that names it.
 
         ``repeatedly`` says that the job makes several passes over the table.
         """
 
+    def read(self, name: str, *, repeatedly: bool = False) -> DataFrame:
+        """A table with its declared columns and types."""
+        return self.read_as(name, SCHEMAS[name], repeatedly=repeatedly)
+
+    def state(self, names: Iterable[str]) -> str:
+        """A text that stays the same only as long as the files of these tables do."""
+        return files.listing_digest(self.spark, [self.path(name) for name in names])
+
 
 @dataclass(frozen=True)
 class ParquetInputs(Inputs):
     """Tables at ``<folder>/<name>.parquet``."""
 
-    def read(self, name: str, *, repeatedly: bool = False) -> DataFrame:
-        """A table with its declared types; Parquet is cheap to scan again as it is."""
-        found = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-        require_columns(found.toDF(*map(str.lower, found.columns)), SCHEMAS[name].names, f"The table {name}")
-        return nan_to_null(found.to(SCHEMAS[name]))
+    def path(self, name: str) -> str:
+        """The file or folder of a table."""
+        return f"{self.folder}/{name}.parquet"
+
+    def read_as(self, name: str, schema: StructType, *, others: bool = False, repeatedly: bool = False) -> DataFrame:
+        """A table with the given types; Parquet is cheap to scan again as it is."""
+        return _read_parquet(self.spark, self.path(name), schema, others)
 
 
 @dataclass(frozen=True)
 class CsvInputs(Inputs):
-    """Headed CSV files, or folders of them, at ``<folder>/<name>.csv`` unless ``file_names`` says otherwise."""
+    """Headed CSV files, or folders of them, at ``<folder>/<name>.csv``.
+
+    ``file_names`` gives a table another name in the folder, or a full path. One that ends in .parquet is read as such.
+    """
 
     file_names: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = False
 
-    def read(self, name: str, *, repeatedly: bool = False) -> DataFrame:
-        """A table with its declared types, converted to Parquet first if it would be parsed more than once."""
-        path = f"{self.folder}/{self.file_names.get(name, f'{name}.csv')}"
-        rows = nan_to_null(read_csv(self.spark, path, SCHEMAS[name], multiline=self.multiline))
+    def path(self, name: str) -> str:
+        """The file or folder of a table."""
+        given = self.file_names.get(name, f"{name}.csv")
+        return given if given.startswith("/") or ":/" in given else f"{self.folder}/{given}"
+
+    def read_as(self, name: str, schema: StructType, *, others: bool = False, repeatedly: bool = False) -> DataFrame:
+        """A table with the given types, converted to Parquet first if it would be parsed more than once."""
+        if self.path(name).endswith(".parquet"):
+            return _read_parquet(self.spark, self.path(name), schema, others)
+        rows = nan_to_null(read_csv(self.spark, self.path(name), schema, others=others, multiline=self.multiline))
         return materialize(rows) if repeatedly else rows
+
+    def state(self, names: Iterable[str]) -> str:
+        """The state of the files, and how they are parsed."""
+        return super().state(names) + (", multiline" if self.multiline else "")
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: StructType, others: bool) -> DataFrame:
+    found = spark.read.parquet(path)
+    if absent := undeclared(schema, found.schema).names:
+        raise ValueError(f"{path} lacks the column(s) {', '.join(absent)}")
+    return nan_to_null(found.to(StructType([*schema, *(undeclared(found.schema, schema) if others else ())])))

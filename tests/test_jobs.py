@@ -1,9 +1,12 @@
 """From CSV files to a score file, through the command line and across a stop."""
 
 import json
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from tabrisk import cli
@@ -12,9 +15,11 @@ from tabrisk.plans import workspace as workspace_module
 from tabrisk.plans.score import read_submission, score_batch
 from tabrisk.plans.staged import STAGES, StagedRun
 from tabrisk.plans.workspace import Workspace
+from tabrisk.queries.features import installment_features
 from tabrisk.queries.features_sql import ENRICHED_APPLICANTS
+from tabrisk.queries.inputs import dedup_applications
 from tabrisk.sources.csv import MISSING_CELLS
-from tabrisk.sources.schemas import SCHEMAS, TEXT
+from tabrisk.sources.schemas import HISTORY_TABLES, SCHEMAS, TEXT
 from tabrisk.sources.tables import CsvInputs, ParquetInputs
 from tests.support import Stopped, assert_same_table, run_sql
 
@@ -88,10 +93,76 @@ def test_a_stopped_run_resumes_to_the_same_scores(spark, finished, delivered, tm
     assert dict(run.resume()) == dict.fromkeys(STAGES, "reused")
     assert_same_table(read_submission(workspace, "boosted"), read_submission(finished, "boosted"))
 
-    workspace.training_output.replace(workspace.load_training_table().rows)
+    run.run("prepare")
     assert [run.finished(stage) is not None for stage in STAGES] == [True, False, False]
 
 
+def test_changed_inputs_and_settings_redo_exactly_the_stages_that_depend_on_them(spark, delivered, tmp_path):
+    folder = Path(shutil.copytree(delivered, tmp_path / "inputs"))
+    settings, workspace = SHIPPED.updated(SHORT_BOOSTING), Workspace(spark, str(tmp_path / "workspace"))
+    run = StagedRun(ParquetInputs(spark, str(folder)), workspace, settings=settings)
+    list(run.resume())
+
+    def still_finished(**changes):
+        return [stage for stage in STAGES if replace(run, settings=settings.updated(changes)).finished(stage)]
+
+    def shorten(name):
+        pq.write_table(pq.read_table(folder / f"{name}.parquet")[:20], folder / f"{name}.parquet")
+
+    assert still_finished(primary_metric="f1", parameters={"forest": {"n_trees": 1}}) == list(STAGES)
+    assert still_finished(parameters={"boosted": {"n_trees": 3}}) == ["prepare"]
+    assert still_finished(cleaning={"clips": {}}) == ["prepare"]
+    assert still_finished(validation_share=0.3) == []
+    shorten("new_applications")
+    assert dict(run.resume()) == {"prepare": "reused", "train": "reused", "score": "ran"} and run.n_rows("score") == 20
+    shorten("bureau")
+    assert still_finished() == []
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_further_columns_and_text_labels_reach_the_model(spark, delivered, tmp_path, file_format):
+    def deliver(name, columns):
+        rows = duckdb.sql(f"SELECT {columns} FROM '{delivered}/{name}.parquet'")
+        getattr(rows, f"write_{file_format}")(str(tmp_path / f"{name}.{file_format}"))
+
+    further = "sk_id_curr % 3 AS cnt_children, IF(sk_id_curr % 2 = 0, 'north', 'south') AS desk"
+    deliver("applications", f"* REPLACE (IF(sk_id_curr % 6 = 2, 'yes', 'no') AS target), {further}")
+    deliver("new_applications", f"*, {further}")
+    spec = {
+        "label_codes": {"yes": 1, "no": 0},
+        "cleaning": {"keep": ["cnt_children", "desk", "late_days_max"], "casts": {}},
+        "encoding": {"target": [], "sparse_one_hot": ["desk"]},
+        "parameters": {"logistic": {"c": 100}},
+    }
+    (tmp_path / "spec.json").write_text(json.dumps(spec))
+    paths = {name: f"{delivered}/{name}.parquet" for name in HISTORY_TABLES}
+    paths |= {name: f"{name}.{file_format}" for name in ("applications", "new_applications")}
+    workspace = Workspace(spark, str(tmp_path / "workspace"))
+    source = [f"--input={tmp_path}", "--multiline", *(f"--file={name}={path}" for name, path in paths.items())]
+    options = [f"--workspace={workspace.root}", f"--settings={tmp_path}/spec.json", "--kind=logistic", "--name=own"]
+    cli.main(["train-and-score", *source, *options])
+
+    scores = workspace.report("own", "scores").read().toPandas()
+    assert set(scores.batch) == {"train", "new"} and ((scores.score > 0.5) == (scores.sk_id_curr % 6 == 2)).all()
+    assert (scores.target.isna() == (scores.batch == "new")).all() and set(scores.target.dropna()) == {0, 1}
+    deliver("new_applications", "*, 1 AS cnt_children")
+    with pytest.raises(ValueError, match=r"lacks the column\(s\) desk"):
+        score_batch(CsvInputs(spark, str(tmp_path), paths, multiline=True), workspace, "own")
+
+
+def test_an_absent_parquet_column_fails_by_name(spark, odd_dir, tmp_path):
+    payments = pq.read_table(f"{odd_dir}/installments_payments.parquet").drop_columns("amt_payment")
+    pq.write_table(payments, tmp_path / "installments_payments.parquet")
+    with pytest.raises(ValueError, match="amt_payment"):
+        installment_features(spark, str(tmp_path))
+
+
+def test_deduplication_stores_how_many_rows_went(spark, odd_dir, tmp_path):
+    dedup_applications(spark, odd_dir, str(tmp_path))
+    totals = "SELECT count(DISTINCT sk_id_curr) AS n_kept, count(*) - n_kept AS n_removed FROM applications"
+    assert_same_table(Workspace(spark, str(tmp_path)).report("dedup", "totals").read(), run_sql(totals, odd_dir))
+
+
 def test_a_stored_model_explains_new_applicants_from_frozen_statistics(finished, delivered):
     source = ["--input", delivered, "--format", "parquet"]
     cli.main(["explain", *source, "--workspace", finished.root, "--model", "boosted", "--frozen"])
