@@ -10,13 +10,13 @@ text reaches. Encoding and decoding take one pass each, with no shuffle.
 import base64
 import math
 import os
-from array import array
-from collections.abc import Callable, Iterable, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,7 @@ DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # A vocabulary is sent to every executor.
 MAX_RANKS_FILE_BYTES = 32 * 2**20
 
+_MAX_REMEMBERED_PIECES = 300_000
 _LONGEST_REMEMBERED_PIECE = 32
 
 Ranks = Mapping[bytes, int]
@@ -47,48 +48,100 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
-class _State(NamedTuple):
-    """The bytes read but not yet emitted.
+class _State(dict):
+    """The bytes read but not yet emitted. It maps a byte to the packed ids that this releases and the next state.
 
-    Each guess is a run of finished tokens and the start of one more; the last guess has finished them all.
-    ``moves`` leads from a byte to the packed ids that it releases and to the next state.
+    Each of the ``guesses`` is a run of finished tokens and the start of one more; the last has finished them all.
     """
 
-    guesses: tuple[tuple[tuple[bytes, ...], bytes], ...]
-    final_output: bytes
-    moves: dict[int, tuple[bytes, "_State"]]
+    __slots__ = ("guesses", "final_output")
+
+    def __init__(self, guesses: Iterable[tuple[tuple[bytes, ...], bytes]], final_output: bytes):
+        self.guesses, self.final_output = tuple(guesses), final_output
+
+
+class _Pieces(dict):
+    """Remembers the packed ids of short pieces, most of which are words that come again."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self._encode(piece.encode())
+        if len(self) >= _MAX_REMEMBERED_PIECES:
+            self.clear()
+        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
+            self[piece] = packed
+        return packed
+
+
+class _Merges:
+    """Which tokens may stand side by side. Bytes are merged lowest rank first, and leftmost first among equals."""
+
+    def __init__(self, ranks: Ranks):
+        self._ranks, self._history = ranks, cache(self._replay)
+
+    def allow(self, before: bytes | None, token: bytes) -> bool:
+        """Whether the merges build ``token``, and none reaches across to the token before while both are built."""
+        right = self._history(token)
+        if not right or before is None:
+            return bool(right)
+        left, n_left, n_right = self._history(before), 0, 0
+        while True:
+            (left_rank, _, last), (right_rank, first, _) = left[n_left], right[n_right]
+            across = self._ranks.get(last + first, math.inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                n_right += 1
+            elif left_rank < math.inf:
+                n_left += 1
+            else:
+                return True
+
+    def _replay(self, token: bytes) -> list[tuple[float, bytes, bytes]]:
+        """Before each merge of a token's bytes and at the end: the next rank, the first part and the last part.
+
+        Empty if the merges stop short of the token.
+        """
+        parts, history = [bytes([byte]) for byte in token], []
+        while len(parts) > 1:
+            ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+            if (lowest := min(ranks)) == math.inf:
+                return []
+            history.append((lowest, parts[0], parts[-1]))
+            at = ranks.index(lowest)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return [*history, (math.inf, token, token)]
 
 
 class Transducer:
     """Encodes text in linear time. Beyond ``max_moves`` built moves it starts afresh, which changes no result."""
 
     def __init__(self, ranks: Ranks, pattern: str = SPLIT_PATTERN, max_moves: int = 250_000):
-        self._ranks, self._max_moves = ranks, max_moves
-        self._split = regex.compile(pattern).findall
+        self._max_moves, self._pattern = max_moves, regex.compile(pattern)
+        self._packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self._unfinished = {token[:length] for token in ranks for length in range(len(token))}
-        self._may_follow = lru_cache(2**16)(self._encodes_as)
-        self._short_piece = lru_cache(2**16)(self._run)
-        self._start = _State((((), b""),), b"", {})
+        self._merges, self._pieces = _Merges(ranks), _Pieces(self._run)
+        self._start = _State([((), b"")], b"")
         self._states, self._n_moves = {b"": self._start}, 0
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. The spelling of a special token is ordinary text."""
-        pieces, short, run = self._split(text), self._short_piece, self._run
-        packed = [short(piece) if len(piece) <= _LONGEST_REMEMBERED_PIECE else run(piece) for piece in pieces]
-        return np.frombuffer(b"".join(packed), np.int32)
+        pieces = self._pattern.findall(text, concurrent=False)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), "<i4")
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
         return max(map(len, self._states))
 
-    def _run(self, piece: str) -> bytes:
-        data = piece.encode()
-        if data in self._ranks:
-            return self._pack([data])
+    def _run(self, piece: bytes) -> bytes:
+        if piece in self._packed:
+            return self._packed[piece]
         state, output = self._start, []
-        for byte in data:
-            emitted, state = state.moves.get(byte) or self._add_move(state, byte)
+        for byte in piece:
+            emitted, state = state.get(byte) or self._add_move(state, byte)
             output.append(emitted)
         return b"".join(output) + state.final_output
 
@@ -96,37 +149,31 @@ class Transducer:
         """One step of the subset construction: advance every guess and emit what they all begin with."""
         if self._n_moves >= self._max_moves:
             self._forget()
-        advanced = [(tokens, begun + bytes([byte])) for tokens, begun in state.guesses]
-        finished = next(
-            (*tokens, last) for tokens, last in advanced if last in self._ranks and self._may_follow(*tokens[-1:], last)
-        )
-        guesses = [guess for guess in advanced if guess[1] in self._unfinished] + [(finished, b"")]
-        n_agreed = len(os.path.commonprefix([tokens for tokens, _ in guesses]))
+        read, guesses, finished = bytes([byte]), [], None
+        for tokens, begun in state.guesses:
+            begun += read
+            if begun in self._unfinished:
+                guesses.append((tokens, begun))
+            if not finished and begun in self._packed and self._merges.allow(tokens[-1] if tokens else None, begun):
+                finished = (*tokens, begun)
+        n_agreed = len(finished)
+        for tokens, _ in guesses:
+            while tokens[:n_agreed] != finished[:n_agreed]:
+                n_agreed -= 1
         held = b"".join(finished[n_agreed:])
         if held not in self._states:
-            remaining = tuple((tokens[n_agreed:], begun) for tokens, begun in guesses)
-            self._states[held] = _State(remaining, self._pack(finished[n_agreed:]), {})
+            remaining = [(tokens[n_agreed:], begun) for tokens, begun in (*guesses, (finished, b""))]
+            self._states[held] = _State(remaining, self._pack(finished[n_agreed:]))
         self._n_moves += 1
-        state.moves[byte] = self._pack(finished[:n_agreed]), self._states[held]
-        return state.moves[byte]
-
-    def _encodes_as(self, *tokens: bytes) -> bool:
-        """Whether merging these tokens' bytes, lowest rank and then leftmost first, gives the tokens back."""
-        parts = [bytes([byte]) for token in tokens for byte in token]
-        while len(parts) > 1:
-            ranks = [self._ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]
-            if (lowest := min(ranks)) == math.inf:
-                break
-            at = ranks.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(parts) == tokens
+        state[byte] = move = self._pack(finished[:n_agreed]), self._states[held]
+        return move
 
     def _pack(self, tokens: Iterable[bytes]) -> bytes:
-        return array("i", [self._ranks[token] for token in tokens]).tobytes()
+        return b"".join([self._packed[token] for token in tokens])
 
     def _forget(self) -> None:
         for state in self._states.values():
-            state.moves.clear()
+            state.clear()
         self._states, self._n_moves = {b"": self._start}, 0
 
 
@@ -160,15 +207,17 @@ class StreamDecoder:
     """
 
     def __init__(self, ranks: Ranks):
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self._held = b""
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """The characters that these ids complete."""
-        try:
-            data = self._held + b"".join(map(self._tokens.__getitem__, ids))
-        except KeyError as error:
-            raise ValueError(f"The vocabulary has no token {error}") from None
+        ids = np.asarray(ids, np.int64)
+        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        if tokens.null_count:
+            raise ValueError(f"The vocabulary has no token {ids[tokens.to_pylist().index(None)]}")
+        data = self._held + tokens.buffers()[-1][: tokens.total_values_length]
         complete = len(data) - _n_unfinished(data)
         self._held = data[complete:]
         return data[:complete].decode(errors="replace")
@@ -215,7 +264,7 @@ def decode_tokens(rows: DataFrame, ranks: Ranks, ids_column: str = "token_ids",
 
         def decode(ids: np.ndarray | None) -> str:
             starts = range(0, 0 if ids is None else len(ids), block_size)
-            return "".join(decoder.feed(ids[at : at + block_size].tolist()) for at in starts) + decoder.finish()
+            return "".join(decoder.feed(ids[at : at + block_size]) for at in starts) + decoder.finish()
 
         return decode
 
