@@ -100,7 +100,7 @@ def _matches(docs: DataFrame, items: DataFrame, rule: Containment, id_column: st
 
     named = broadcast_if_small(candidates.select("document"), candidates.count())
     suspects = texts.join(named, "document", "left_semi").select("document", _words("text"))
-    present = suspects.select("document", _all_shingles(widths, _phrase).alias("phrase"))
+    present = _with_shingles(suspects, "phrase", widths, _phrase)
     wanted = candidates.join(shingles, "item")
     shared = wanted.join(present, ["document", "phrase"], "left_semi")
     counted = shared.groupBy("document", "item", "n_shingles", "required").agg(F.count("*").alias("n_shared"))
@@ -115,25 +115,25 @@ def _phrase(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
-def _shingles(width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` of every ``width`` neighbours in the column ``words``."""
-    words = F.col("words")
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)).otherwise(F.array())
-    return F.transform(starts, lambda start: combine(*(words[start + offset] for offset in range(width))))
+def _with_shingles(worded: DataFrame, name: str, widths: Sequence[int], combine: Callable[..., Column]) -> DataFrame:
+    """In place of ``words``, a row per word and width: ``combine`` of that many words from there on, or those left.
 
-
-def _all_shingles(widths: Sequence[int], combine: Callable[..., Column]) -> Column:
-    return F.explode(F.concat(*(_shingles(width, combine) for width in widths)))
+    Zipping shifted copies of the array keeps this in generated code, where a lambda per word would be interpreted.
+    """
+    carried, neighbours = worded.drop("words").columns, [f"word{offset}" for offset in range(max(widths))]
+    shifted = (F.slice("words", offset + 1, F.size("words")).alias(word) for offset, word in enumerate(neighbours))
+    windows = worded.select(*carried, F.inline(F.arrays_zip(*shifted)))
+    first, *others = (combine(*neighbours[:width]) for width in widths)
+    return windows.select(*carried, (F.explode(F.array(first, *others)) if others else first).alias(name))
 
 
 def _item_shingles(items: DataFrame, rule: Containment) -> DataFrame:
     """A row per item and distinct shingle. Those whose ``rank`` is within ``sketch_size`` form the item's sketch."""
     distinct = items.select(row_key("item_id", ["text"]).alias("item"), "text").distinct()
     worded = distinct.select("item", _words("text")).where(F.size("words") >= rule.min_words)
-    phrases = F.when(F.size("words") < rule.shingle_words, F.array(F.array_join("words", " ")))
-    phrases = phrases.otherwise(F.array_distinct(_shingles(rule.shingle_words, _phrase)))
-    width = F.least(F.size("words"), F.lit(rule.shingle_words))
-    listed = worded.select("item", width.alias("width"), F.explode(phrases).alias("phrase"))
+    sized = worded.withColumn("width", F.least(F.size("words"), F.lit(rule.shingle_words)))
+    phrases = _with_shingles(sized, "phrase", [rule.shingle_words], _phrase)
+    listed = phrases.where(F.size(F.split("phrase", " ")) == F.col("width")).distinct()
     stock = listed.groupBy("phrase").count().where(F.col("count") > _STOCK_PHRASE_ITEMS)
     # An array hashes like its elements in a row, which is how a document's shingles are hashed.
     hashed = listed.join(stock, "phrase", "left").withColumn("hash", F.xxhash64(F.split("phrase", " ")))
@@ -154,8 +154,7 @@ def _candidates(texts: DataFrame, sketches: DataFrame, partitions: Sequence[Row]
     n_words, no_cutoff = F.size("words"), F.lit(None).cast("long")
     cutoffs = [F.when(n_words - part.width + 1 >= part.fewest, F.lit(part.cutoff)) for part in partitions]
     sized = texts.select("document", _words("text")).withColumn("cutoff", F.array_max(F.array(no_cutoff, *cutoffs)))
-    hashed = sized.select("document", "cutoff", _all_shingles(widths, F.xxhash64).alias("hash"))
-    sketched = hashed.where("hash <= cutoff")
+    sketched = _with_shingles(sized, "hash", widths, F.xxhash64).where("hash <= cutoff")
 
     index = sketches.selectExpr("hash", "item", "rank", "sketch_size - (n_shingles - required) AS must_share")
     hits = sketched.join(broadcast_if_small(index, sum(part.n_hashes for part in partitions)), "hash")
