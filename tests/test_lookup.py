@@ -53,5 +53,13 @@ def test_a_number_is_the_same_category_as_integer_and_as_double(numbered):
 @pytest.mark.parametrize(("limit", "kept"), [(2**20, [3, 6]), (0, [3, 4, 5, 6])])
 def test_a_key_filter_broadcasts_only_few_keys(spark, table, monkeypatch, limit, kept):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", limit)
+    monkeypatch.setattr(lookup, "MAX_KEY_RANGES", 1)
     assert column_of(KeyFilter.of(table("id long", zip([6, 3, 3])), "id").narrow(spark.range(10)), "id") == kept
     assert KeyFilter.of(table("id long", []), "id").narrow(spark.range(10)).isEmpty()
+
+
+def test_key_ranges_leave_out_the_widest_gaps(table, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_KEY_RANGES", 3)
+    keys = table("id long", zip([None, -500, 1, 5, 9, 2**62, 2**62 + 1]))
+    assert KeyFilter.of(keys, "id").ranges == [(-500, -500), (1, 9), (2**62, 2**62 + 1)]
+    assert KeyFilter.of(table("id string", zip("cab")), "id").ranges == [("a", "c")]
