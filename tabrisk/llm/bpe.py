@@ -246,7 +246,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, te
     """Every row with the ``token_ids`` of its whole text, however long.
 
     A null or empty text has no ids, and ill-formed UTF-8 is read as U+FFFD. Rows are encoded alone, so repeated rows
-    get equal ids and an empty table stays empty.
+    get equal ids and an empty table stays empty. An existing ``token_ids`` is replaced.
     """
 
     def start() -> Callable[[bytes], np.ndarray]:

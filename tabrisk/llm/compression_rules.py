@@ -79,6 +79,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
 
     A null text counts as empty: all counts are 0, the ratio is null and it is rejected. Texts of any length are
     measured whole. Rows are judged alone, so repeated rows get equal verdicts and an empty table stays empty.
+    The added columns replace any of the same names.
     """
 
     def start() -> Callable[[bytes], tuple]:

@@ -64,7 +64,7 @@ def find_contamination(
 
     ``items`` has ``item_id`` and ``text``. Null and empty texts match nothing, and texts of any length are searched
     whole. On either side, rows equal in id and text count once, while other rows with the same id or a null id are
-    searched separately. If either table is empty, so is the result.
+    searched separately. If either table is empty, so is the result. Other columns are not read and cannot clash.
     """
     return _matches(docs, items, rule, id_column, text_column).select(
         F.col("document.id").alias(id_column),

@@ -78,6 +78,7 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier, html_column
 
     Null or empty html, and a page that is all furniture, give the empty text. Pages of any length or depth are read
     whole, in linear time. Rows are handled alone, so repeated rows agree and an empty table stays empty.
+    The added columns replace any of the same names.
     """
     main_text = in_batches(pages.sparkSession, lambda: classifier.main_text, "string")
     return pages.withColumn("text", main_text(utf8(html_column))).withColumn("n_chars", F.length("text").cast("long"))

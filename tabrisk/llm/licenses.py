@@ -140,7 +140,8 @@ def scan_licenses(
 
     A match may lie anywhere in a text of any length; ``start`` and ``end`` are its code points. Without one, as for a
     null or empty text, the list is empty and the rest null. Among equally strong matches the earlier template wins.
-    Rows are scanned alone, so repeated rows agree and an empty table stays empty.
+    Rows are scanned alone, so repeated rows agree and an empty table stays empty. The added columns replace any of
+    the same names.
     """
     if not 0.01 <= threshold <= 1 or sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"A scan needs a threshold of 0.01 to 1 and at most {MAX_TEMPLATE_CHARS} template characters")

@@ -109,7 +109,8 @@ def remove_repeated_chunks(
 
     Null, empty and one-line texts are returned as they are, and a text that loses every chunk becomes empty. Rows
     equal in all columns are one document and get the same result; rows that share only an id are separate ones. Work
-    is linear in the length of a text. An empty table gives an empty result.
+    is linear in the length of a text. An empty table gives an empty result. The two counts replace any columns of
+    their names, and all other columns pass through.
     """
     # The key reads every column, so both joins below need the same rows in the same places and share one shuffle.
     key, text = row_key(id_column, docs.columns), column(text_column).cast("string")

@@ -74,7 +74,7 @@ class OrdinalModel:
 
         A null text scores as the empty one, and long texts count whole. Rows are scored alone, so repeated rows agree
         and an empty table stays empty. A probability equal to ``min_probability`` is kept. A model without grades
-        gives null figures and rejects nothing.
+        gives null figures and rejects nothing. The added columns replace any of the same names.
         """
 
         def start() -> Callable[[bytes], tuple]:

@@ -91,7 +91,7 @@ def assign_shards(
     Row counts of shards differ by at most one; with fewer rows than shards the last stay empty. ``dimensions`` may be
     numbers, texts or times, and each is cut into ``2**bits`` cells. Null lies in the first cell and NaN in the last.
     Rows of one cell follow their ids, nulls last, and repeated rows take neighbouring slots. An empty table gives an
-    empty result.
+    empty result. The added columns replace any of the same names; the others, texts of any length too, pass through.
     """
     if n_shards < 1 or not 1 <= bits <= 12:
         raise ValueError("Sharding needs at least one shard and 1 to 12 bits per dimension")

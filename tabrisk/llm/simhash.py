@@ -67,7 +67,7 @@ def near_duplicate_groups(
 
     Null and wordless texts have fingerprint 0 and link like any other; texts of any length count whole. Repeated rows
     each keep a row, and an id links nothing by itself. A null id is never a ``component_id`` unless its group has no
-    other. An empty table gives an empty result.
+    other. An empty table gives an empty result. Other columns are not read, so their names cannot clash.
     """
     prints = _fingerprints(docs, column(id_column), text_column, settings)
     members = checkpoint(_members(prints, settings))
