@@ -1,16 +1,16 @@
 """Fitting the tree models at every depth of their grids, to show where they start to overfit."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.credit.recipe import SHIPPED
+from tabrisk.credit.recipe import SEARCHES, SHIPPED
 from tabrisk.models.learners import applied_parameters, fit_classifier, not_honoured
 from tabrisk.models.preparation import PreparedTable, clean_batch
-from tabrisk.models.settings import Settings
+from tabrisk.models.settings import Search, Settings
 from tabrisk.models.training_set import ASSEMBLED, assemble
 from tabrisk.operators.frames import column, small_table
 from tabrisk.operators.metrics import classification_metrics
@@ -30,6 +30,11 @@ _SCHEMAS = {
 }
 
 
+def grid_depths(kind: str, settings: Settings) -> Sequence[int]:
+    """The depths that a model's search tries, or those of the shipped search if it tries none."""
+    return settings.searches.get(kind, Search()).grid.get("max_depth") or SEARCHES[kind].grid["max_depth"]
+
+
 def compare_depths(
     workspace: Workspace, settings: Settings = SHIPPED, held_fixed: Mapping[str, Mapping[str, Any]] = HELD_FIXED
 ) -> DataFrame:
@@ -62,7 +67,7 @@ def compare_depths(
             "trees": [(number, *shape) for number, shape in enumerate(shapes, 1)],
         }
 
-    trials = [(kind, depth) for kind in held_fixed for depth in settings.searches[kind].grid["max_depth"]]
+    trials = [(kind, depth) for kind in held_fixed for depth in grid_depths(kind, settings)]
     studied, reports = for_each(spark, trials, study), {}
     for name, schema in _SCHEMAS.items():
         records = [(*trial, *record) for trial, found in studied.items() for record in found[name]]

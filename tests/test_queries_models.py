@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tabrisk.credit.recipe import QUICK, SEARCHES
+from tabrisk.plans.depths import grid_depths
 from tabrisk.plans.prune import SETTINGS_FILE, keep_list_output
 from tabrisk.plans.workspace import Workspace
 from tabrisk.queries import models
@@ -68,7 +69,7 @@ def run_of(spark, tmp_path_factory):
         output = str(root / query.__name__)
         options = {} if query in WITH_DEFAULTS else {"settings": SMALL}
         if query is models.tree_depth_comparison:
-            options["n_trees"] = 3
+            options = {"n_trees": 3}
         return Run(query(spark, data_dir("sf0.01"), output, **options).toArrow().to_pandas(), Workspace(spark, output))
 
     with computed_ahead(QUERIES, run) as result:
@@ -171,6 +172,10 @@ def test_pruning_keeps_what_it_says_and_stores_a_model_of_just_that(spark, run_o
         assert verdicts[f"roc_auc_{name}"].tolist() == pytest.approx([roc_auc(scores.target, scores.score)] * 70)
 
 
+def test_a_search_without_depths_falls_back_on_the_shipped_ones():
+    assert [grid_depths(kind, SMALL) for kind in ("forest", "boosted")] == [[2, 3], [5, 6, 7, 8, 9]]
+
+
 def test_every_depth_of_both_grids_is_fitted_as_asked(run_of):
     run = run_of(models.tree_depth_comparison)
     summary = run.rows.set_index(["model", "max_depth"]).sort_index()
