@@ -67,11 +67,14 @@ def keep_list_output(workspace: Workspace, name: str) -> StoredOutput:
 
 
 def judge_features(ranking: Sequence[Row], strong: Mapping[frozenset[str], float], limits: Pruning) -> Iterator[tuple]:
-    """Decide from the most important feature down. ``strong`` holds the correlations beyond the limit, by pair."""
+    """Decide from the most important feature down. ``strong`` holds the correlations beyond the limit, by pair.
+
+    A model without any split has no importances, and then no feature counts as weak.
+    """
     kept: list[str] = []
     for row in ranking:
         twin = next((other for other in kept if frozenset((row.feature, other)) in strong), None)
-        if (row.importance or 0.0) < limits.min_importance:
+        if row.importance is not None and row.importance < limits.min_importance:
             verdict = "weak", None, None
         elif twin is not None:
             verdict = "redundant", twin, strong[frozenset((row.feature, twin))]

@@ -216,6 +216,8 @@ def test_a_feature_is_redundant_only_beside_the_best_placed_kept_twin():
         ("redundant", "a", 0.75),
         ("weak", None, None),
     ]
+    unranked = [Row(feature=name, importance=None, place=at) for at, name in enumerate("ab", 1)]
+    assert [verdict[3] for verdict in judge_features(unranked, strong, Pruning())] == ["kept", "redundant"]
 
 
 def test_a_linear_model_cannot_be_explained(models, held_out):
