@@ -84,8 +84,10 @@ def drop_near_duplicates(
     key, name, place = row_key(id_column, docs.columns), unused_name(docs, "key"), unused_name(docs, "place")
     members = _members(_fingerprints(docs, key, text_column, settings), settings)
     staying = members.groupBy("root").agg(F.min("document").alias(name)).select(name)
-    numbered = docs.withColumn(name, key).withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy(name)))
-    return numbered.where(F.col(place) == 1).join(staying, name, "left_semi").drop(name, place)
+    # With the very type of the stored key, the window and the join share one shuffle of the documents.
+    keyed = docs.withColumn(name, key.cast(staying.schema[name].dataType))
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy(name)))
+    return numbered.where(F.col(place) == 1).join(staying, name).drop(name, place)
 
 
 def _fingerprints(docs: DataFrame, document: Column, text_column: str, settings: SimHash) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import xxhash
 from tabrisk.llm import bk_tree
 from tabrisk.llm.bk_tree import BKTree, hamming
 from tabrisk.llm.components import connected_components, join_salted, spanning_links
-from tabrisk.llm.queries import simhash_groups
+from tabrisk.llm.queries import read, simhash_groups
 from tabrisk.llm.simhash import SimHash, _buckets, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm.corpus import DOCS, assert_bystanders_survive, records, with_bystanders, words
 from tests.support import MANY_PARTITIONS, data_dir, plan_of, rows_of, session_settings
@@ -114,6 +115,13 @@ def test_a_chain_of_small_edits_is_one_group_although_its_ends_are_far_apart(tab
     assert any((prints[doc_id] ^ prints[root]).bit_count() > 2 for doc_id, root in roots.items())
 
 
+def test_dropping_shuffles_the_texts_once_after_each_task_has_dropped_its_repeated_rows(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = plan_of(drop_near_duplicates(read(spark, data_dir("sf0.001"), "documents"))).split("\n\n")
+    (before,) = (before for before, step in pairwise(steps) if ") Exchange" in step and "text#" in step)
+    assert "WindowGroupLimit" in before
+
+
 def test_odd_rows(table):
     long, names = words(0, 300_000), "document fingerprint root _key _place _salt component_id"
     given = [(1, None), (2, " "), (3, long + " more"), (4, long), (5, "a b"), (5, "a b"), (5, "c"), (None, "A B")]
