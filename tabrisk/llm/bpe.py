@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tabrisk.llm.columns import in_batches, utf8
+from tabrisk.llm.columns import in_batches, utf8, with_fields
 from tabrisk.operators.frames import column
 
 # Cuts text into the pieces that are encoded separately: contractions, words, numbers, punctuation and white space.
@@ -32,6 +32,7 @@ MAX_RANKS_FILE_BYTES = 32 * 2**20
 
 _MAX_REMEMBERED_PIECES = 300_000
 _LONGEST_REMEMBERED_PIECE = 32
+_IDS_PER_BLOCK = 4096
 
 Ranks = Mapping[bytes, int]
 
@@ -248,24 +249,39 @@ def encode_texts(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, te
     A null or empty text has no ids, and ill-formed UTF-8 is read as U+FFFD. Rows are encoded alone, so repeated rows
     get equal ids and an empty table stays empty. An existing ``token_ids`` is replaced.
     """
+    encode = in_batches(docs.sparkSession, lambda: _encoder(ranks, pattern), "array<int>")
+    return docs.withColumn("token_ids", encode(utf8(text_column)))
 
-    def start() -> Callable[[bytes], np.ndarray]:
-        transducer = Transducer(ranks, pattern)
-        return lambda text: transducer.encode(text.decode(errors="replace"))
 
-    return docs.withColumn("token_ids", in_batches(docs.sparkSession, start, "array<int>")(utf8(text_column)))
+def decode_tokens(
+    rows: DataFrame, ranks: Ranks, ids_column: str = "token_ids", block_size: int = _IDS_PER_BLOCK
+) -> DataFrame:
+    """Every row with the ``decoded`` text of its ids, streamed in blocks. Null arrays and null ids count as none."""
+    decode = in_batches(rows.sparkSession, lambda: _decoder(ranks, block_size), "string")
+    return rows.withColumn("decoded", decode(column(ids_column)))
 
 
-def decode_tokens(rows: DataFrame, ranks: Ranks, ids_column: str = "token_ids", block_size: int = 4096) -> DataFrame:
-    """Every row with the ``decoded`` text of its ids, streamed in blocks. Null arrays and null ids count as none."""
+def round_trip(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, text_column: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two."""
+
+    def start() -> Callable[[bytes], tuple[np.ndarray, str]]:
+        encode, decode = _encoder(ranks, pattern), _decoder(ranks, _IDS_PER_BLOCK)
+        return lambda text: (ids := encode(text), decode(ids))
+
+    both_ways = in_batches(docs.sparkSession, start, "token_ids array<int>, decoded string")
+    return with_fields(docs, both_ways(utf8(text_column)))
+
+
+def _encoder(ranks: Ranks, pattern: str) -> Callable[[bytes], np.ndarray]:
+    transducer = Transducer(ranks, pattern)
+    return lambda text: transducer.encode(text.decode(errors="replace"))
 
-    def start() -> Callable[[np.ndarray | None], str]:
-        decoder = StreamDecoder(ranks)
 
-        def decode(ids: np.ndarray | None) -> str:
-            starts = range(0, 0 if ids is None else len(ids), block_size)
-            return "".join(decoder.feed(ids[at : at + block_size]) for at in starts) + decoder.finish()
+def _decoder(ranks: Ranks, block_size: int) -> Callable[[np.ndarray | None], str]:
+    decoder = StreamDecoder(ranks)
 
-        return decode
+    def decode(ids: np.ndarray | None) -> str:
+        starts = range(0, 0 if ids is None else len(ids), block_size)
+        return "".join(decoder.feed(ids[at : at + block_size]) for at in starts) + decoder.finish()
 
-    return rows.withColumn("decoded", in_batches(rows.sparkSession, start, "string")(column(ids_column)))
+    return decode

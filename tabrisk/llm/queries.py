@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.llm.bpe import decode_tokens, encode_texts, read_ranks
+from tabrisk.llm.bpe import read_ranks, round_trip
 from tabrisk.llm.columns import in_batches, utf8
 from tabrisk.llm.compression_rules import apply_quality_rules
 from tabrisk.llm.decontamination import find_contamination
@@ -70,8 +70,7 @@ def _ids_sha256(ids: np.ndarray) -> str:
 
 def token_round_trips(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    ranks = read_ranks(ranks_file)
-    return decode_tokens(encode_texts(_texts(spark, data_dir), ranks), ranks).select(
+    return round_trip(_texts(spark, data_dir), read_ranks(ranks_file)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         in_batches(spark, lambda: _ids_sha256, "string")("token_ids").alias("ids_sha256"),

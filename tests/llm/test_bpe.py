@@ -11,7 +11,15 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabrisk.llm.bpe import SPLIT_PATTERN, StreamDecoder, Transducer, decode_tokens, encode_texts, read_ranks
+from tabrisk.llm.bpe import (
+    SPLIT_PATTERN,
+    StreamDecoder,
+    Transducer,
+    decode_tokens,
+    encode_texts,
+    read_ranks,
+    round_trip,
+)
 from tabrisk.llm.queries import token_round_trips
 from tests.llm.corpus import DOCS, assert_bystanders_survive, records, with_bystanders, words
 from tests.support import data_dir, plan_of, rows_of
@@ -81,7 +89,7 @@ def test_the_supplied_documents(spark, ranks):
         expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     result = token_round_trips(spark, data_dir("sf0.01"))
     assert rows_of(result) == sorted(expected)
-    assert "Exchange" not in plan_of(result) and plan_of(result).count(") ArrowEvalPython") == 3
+    assert "Exchange" not in plan_of(result) and plan_of(result).count(") ArrowEvalPython") == 2
 
 
 def test_odd_rows(table, ranks):
@@ -91,6 +99,7 @@ def test_odd_rows(table, ranks):
     assert [row.decoded for row in result] == [text or "" for text in texts]
     assert [row.token_ids for row in result] == [*map(library(ranks), (text or "" for text in texts))]
     assert_bystanders_survive(result, "ids")
+    assert round_trip(docs, ranks).collect() == result
     with_nulls = table("token_ids array<int>", [(None,), ([ranks[b"a"], None],)])
     assert [row.decoded for row in decode_tokens(with_nulls, ranks).collect()] == ["", "a"]
     assert encode_texts(table(DOCS, []), ranks).collect() == []
