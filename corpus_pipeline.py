@@ -9,7 +9,7 @@ the operators' docstrings have the details.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.llm.bpe import decode_tokens, encode_texts, read_ranks
+from tabrisk.llm.bpe import read_ranks, round_trip
 from tabrisk.llm.columns import text_or_empty
 from tabrisk.llm.decontamination import drop_contaminated
 from tabrisk.llm.line_chunks import remove_repeated_chunks
@@ -55,8 +55,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document with ``token_ids`` and ``n_tokens`` for its text; ``round_trips`` says that they decode to it."""
-    ranks = read_ranks()
-    decoded = decode_tokens(encode_texts(docs, ranks), ranks)
+    decoded = round_trip(docs, read_ranks())
     checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == text_or_empty("text")}
     return decoded.withColumns(checks).drop("text", "decoded")
 
