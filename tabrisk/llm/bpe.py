@@ -257,7 +257,7 @@ def decode_tokens(
     rows: DataFrame, ranks: Ranks, ids_column: str = "token_ids", block_size: int = _IDS_PER_BLOCK
 ) -> DataFrame:
     """Every row with the ``decoded`` text of its ids, streamed in blocks. Null arrays and null ids count as none."""
-    decode = in_batches(rows.sparkSession, lambda: _decoder(ranks, block_size), "string")
+    decode = in_batches(rows.sparkSession, lambda: block_decoder(ranks, block_size), "string")
     return rows.withColumn("decoded", decode(column(ids_column)))
 
 
@@ -265,7 +265,7 @@ def round_trip(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, text
     """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two."""
 
     def start() -> Callable[[bytes], tuple[np.ndarray, str]]:
-        encode, decode = _encoder(ranks, pattern), _decoder(ranks, _IDS_PER_BLOCK)
+        encode, decode = _encoder(ranks, pattern), block_decoder(ranks)
         return lambda text: (ids := encode(text), decode(ids))
 
     both_ways = in_batches(docs.sparkSession, start, "token_ids array<int>, decoded string")
@@ -277,7 +277,8 @@ def _encoder(ranks: Ranks, pattern: str) -> Callable[[bytes], np.ndarray]:
     return lambda text: transducer.encode(text.decode(errors="replace"))
 
 
-def _decoder(ranks: Ranks, block_size: int) -> Callable[[np.ndarray | None], str]:
+def block_decoder(ranks: Ranks, block_size: int = _IDS_PER_BLOCK) -> Callable[[np.ndarray | None], str]:
+    """A function that streams one text's ids through a ``StreamDecoder``, a block at a time."""
     decoder = StreamDecoder(ranks)
 
     def decode(ids: np.ndarray | None) -> str:

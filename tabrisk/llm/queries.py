@@ -1,12 +1,13 @@
 """Each corpus operator applied, with its default settings, to a whole table in a folder of Parquet tables."""
 
-import hashlib
+from collections.abc import Callable
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.llm.bpe import read_ranks, round_trip
+from tabrisk.llm.bpe import Ranks, block_decoder, encode_texts, read_ranks
 from tabrisk.llm.columns import in_batches, utf8
 from tabrisk.llm.compression_rules import apply_quality_rules
 from tabrisk.llm.decontamination import find_contamination
@@ -64,18 +65,17 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_ordinal_model(docs, graded_ratings(read(spark, data_dir, "labels"))).score(docs, CLEAN).drop("text")
 
 
-def _ids_sha256(ids: np.ndarray) -> str:
-    return hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest()
+def _token_digests(ranks: Ranks) -> Callable[[np.ndarray], tuple[int, str, str]]:
+    decode = block_decoder(ranks)
+    return lambda ids: (len(ids), sha256(ids.astype("<u4")).hexdigest(), sha256(decode(ids).encode()).hexdigest())
 
 
 def token_round_trips(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    return round_trip(_texts(spark, data_dir), read_ranks(ranks_file)).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        in_batches(spark, lambda: _ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(utf8("decoded"), 256).alias("decoded_sha256"),
-    )
+    ranks, fields = read_ranks(ranks_file), "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    # As the only reader of the ids, this runs in the worker that encodes, and they never reach the JVM.
+    digests = in_batches(spark, lambda: _token_digests(ranks), fields)("token_ids").alias("digests")
+    return encode_texts(_texts(spark, data_dir), ranks).select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
