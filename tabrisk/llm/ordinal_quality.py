@@ -23,6 +23,8 @@ from tabrisk.sources import files
 
 # Runs of letters and digits, with all non-ASCII bytes among them, and runs of punctuation.
 _TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff\s]+")
+# A token also counts under its first bytes, so that the rare forms and compounds of a word share their evidence.
+_STEM_BYTES = (4, 6)
 # Two measures of repetition are hashed like tokens, under names that no token can have.
 _SHAPE_FEATURES = (b" doubled tokens", b" repeated pairs")
 _THRESHOLD_PENALTY = 1e-6
@@ -46,9 +48,10 @@ class Training:
 
 
 def hashed_features(text: bytes, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets and values: the square root of each token's share of the text, and the two shares of repetition."""
+    """Buckets and values: the root of each token's and stem's share of the text, and the two shares of repetition."""
     tokens = _TOKEN.findall(text.lower())
     counts, n_pairs = Counter(tokens), len(tokens) - 1
+    counts.update([token[:size] + b" " for size in _STEM_BYTES for token in tokens if len(token) >= size])
     values = np.zeros(len(counts) + len(_SHAPE_FEATURES))
     values[: len(counts)] = np.sqrt(np.fromiter(counts.values(), float, len(counts)) / len(tokens))
     if n_pairs > 0:

@@ -52,7 +52,17 @@ def test_held_out_supplied_documents(spark):
     docs, ratings = read(spark, folder, "documents"), graded_ratings(read(spark, folder, "labels"))
     scored = fit_ordinal_model(docs, ratings.where("doc_id % 4 > 0")).score(docs, CLEAN)
     kept = scored.join(ratings.where("doc_id % 4 = 0"), "doc_id").toPandas().groupby("grade").kept.mean()
-    assert kept[CLEAN] > 0.98 and kept[JUNK] < 0.03 and kept[TOXIC] < 0.25
+    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.03 and kept[TOXIC] < 0.08
+
+
+def test_unseen_forms_of_a_telling_word_count(table):
+    def text(seed, stem):
+        return " ".join([words(seed, 60), *(f"{stem}{seed}x{form}" for form in range(5))])
+
+    stems = ("clickbait", "evidence")
+    docs = table(DOCS, [(doc_id, text(doc_id, stems[doc_id % 2])) for doc_id in range(80)])
+    model = fit_ordinal_model(docs, table(RATINGS, [(doc_id, doc_id % 2) for doc_id in range(60)]))
+    assert all(row.kept == row.doc_id % 2 for row in model.score(docs.where("doc_id >= 60"), 1).collect())
 
 
 def test_the_query_scores_every_document(spark):
