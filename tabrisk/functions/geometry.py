@@ -25,12 +25,16 @@ class Cuts:
     Node 1 is the whole space, and node ``n`` is cut into ``2n`` and ``2n + 1``. The nodes past the end of the
     arrays are the cells. A point exactly on a cut goes by its random tie-breaker, so cells stay even however
     often a coordinate repeats. With a ``seed``, the axes are those of ``projected`` rather than the points' own.
+
+    Below the cuts, ``blind_levels`` further levels halve each cell at random. They take no memory, but whoever
+    reaches one such half reaches them all.
     """
 
     axes: np.ndarray
     positions: np.ndarray
     ties: np.ndarray
     seed: int | None = None
+    blind_levels: int = 0
 
     @classmethod
     def of(cls, depth: int, nodes: np.ndarray, axes: np.ndarray, positions: np.ndarray, ties: np.ndarray) -> "Cuts":
@@ -41,16 +45,17 @@ class Cuts:
 
     @property
     def depth(self) -> int:
-        """The number of cuts between the whole space and a cell."""
-        return len(self.axes).bit_length() - 1
+        """The number of halvings between the whole space and a cell."""
+        return len(self.axes).bit_length() - 1 + self.blind_levels
 
     def cell_of(self, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """The one cell that each point belongs to."""
         points, nodes = projected(points, self.seed), np.ones(len(points), np.int64)
-        for _ in range(self.depth):
+        for _ in range(self.depth - self.blind_levels):
             values, positions = points[np.arange(len(points)), self.axes[nodes]], self.positions[nodes]
             nodes = 2 * nodes + ((values > positions) | ((values == positions) & (ties >= self.ties[nodes])))
-        return nodes
+        # The cuts sort by the first bits of a tie-breaker, so only its last ones are still random.
+        return (nodes << self.blind_levels) + (ties * 2**53).astype(np.int64) % 2**self.blind_levels
 
     def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every cell that comes within its radius of a point, as (point index, cell) sorted by index."""
@@ -73,8 +78,8 @@ class Cuts:
             else:
                 pending.append(tuple(map(np.concatenate, zip(*sides))))
         index, cells = map(np.concatenate, zip(*found))
-        order = np.argsort(index)
-        return index[order], cells[order]
+        order, halves = np.argsort(index), np.arange(2**self.blind_levels)
+        return index[order].repeat(len(halves)), np.add.outer(cells[order] << self.blind_levels, halves).ravel()
 
 
 def projected(points: np.ndarray, seed: int | None) -> np.ndarray:

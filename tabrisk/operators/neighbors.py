@@ -32,8 +32,8 @@ VISITORS_PER_TASK = 32768
 PROJECTION_TREES = 8
 PROJECTION_CELL_POINTS = 2048
 
-# Cuts go to every executor, so their number is bounded: 2**22 take 56 MB. Past that, cells grow instead.
-MAX_DEPTH = 22
+# Cuts go to every executor, so their number is bounded: 2**22 take 56 MB. Deeper levels halve cells at random.
+STORED_LEVELS = 22
 LEVELS_PER_PASS = 9
 SAMPLE_PER_CELL = 64
 
@@ -99,7 +99,8 @@ def _neighbors_in_crowds(points: DataFrame, numbered: DataFrame, k: int) -> Data
 
 def _choose_cuts(points: DataFrame, n_points: int, cell_points: int, seed: int | None = None) -> Cuts:
     """Grow the cuts several levels per pass: each cell so far is cut further by a task that sees its sample."""
-    depth = min(MAX_DEPTH, math.ceil(math.log2(max(1, n_points / cell_points))))
+    needed = math.ceil(math.log2(max(1, n_points / cell_points)))
+    depth = min(STORED_LEVELS, needed)
     found = pa.schema(_CUT_FIELDS).empty_table()
     cuts = replace(Cuts.of(0, *(array.to_numpy() for array in found.columns)), seed=seed)
     while cuts.depth < depth:
@@ -111,7 +112,7 @@ def _choose_cuts(points: DataFrame, n_points: int, cell_points: int, seed: int |
         )
         found = pa.concat_tables([found, further.toArrow()])
         cuts = replace(Cuts.of(cuts.depth + levels, *(array.to_numpy() for array in found.columns)), seed=seed)
-    return cuts
+    return replace(cuts, blind_levels=needed - depth)
 
 
 def _cut_cell(sample: pa.Table, levels: int, seed: int | None) -> pa.Table:

@@ -46,6 +46,17 @@ def test_the_search_is_exact_across_many_cells(points, monkeypatch, cloud):
     np.testing.assert_allclose(found_for(ids, found, "distance"), distances)
 
 
+@pytest.mark.parametrize("cloud", ["unequal scales", "a third on one point"])
+def test_cells_stay_small_and_the_search_exact_below_the_stored_cuts(points, monkeypatch, cloud):
+    monkeypatch.setattr(neighbors, "STORED_LEVELS", 2)
+    ids, rows = points(CLOUDS[cloud])
+    sizes = projection_cells(rows, len(ids), 44).groupBy("tree", "cell").count().toPandas()["count"]
+    assert len(sizes) == 16 * neighbors.PROJECTION_TREES and sizes.max() < 2 * 44
+    positions, _ = brute_force_neighbors(ids, CLOUDS[cloud], 5)
+    found = nearest_neighbors(rows, 5, cell_points=24)
+    np.testing.assert_array_equal(found_for(ids, found, "neighbor_id"), ids[positions])
+
+
 def test_the_approximate_search_finds_most_neighbors_among_dimensions_of_equal_scale(points):
     cloud = np.random.default_rng(7).normal(size=(600, 12))
     ids, rows = points(cloud)
