@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.operators.frames import union_all
+from tabrisk.runtime import cached
 
 RELATIVE_TOLERANCE = 1e-11
 
+# The curvature's diagonal is raised by this share, which keeps collinear features solvable and moves no minimum.
+_DAMPING = 1e-12
+
 # Up to this many partial sums are fetched as they are; more are added up by a shuffle first.
 MAX_FETCHED_SUMS = 200_000
 
@@ -56,17 +60,23 @@ class Problem(NamedTuple):
 
 
 def minimise(problems: Sequence[Problem], c: float, max_passes: int) -> list[np.ndarray]:
-    """The terms at the minimum of each problem. All problems share their passes."""
-    designs = [problem.design for problem in problems]
+    """The terms at the minimum of each problem. All problems share their passes, which read the rows from a cache."""
     examples = union_all(
         problem.examples.coalesce(problem.n_tasks).withColumn("problem", F.lit(number))
         for number, problem in enumerate(problems)
     )
     n_sums = sum(problem.n_tasks * problem.design.starts[-1] ** 2 for problem in problems)
+    with cached(examples) as rows:
+        return _minima(rows, [problem.design for problem in problems], c, max_passes, n_sums > MAX_FETCHED_SUMS)
+
+
+def _minima(
+    examples: DataFrame, designs: Sequence[Design], c: float, max_passes: int, by_shuffle: bool
+) -> list[np.ndarray]:
     descents = [_descend(design) for design in designs]
     tried, minima = {number: next(descent) for number, descent in enumerate(descents)}, {}
     for _ in range(max_passes):
-        for number, found in _derivatives(examples, designs, tried, c, n_sums > MAX_FETCHED_SUMS).items():
+        for number, found in _derivatives(examples, designs, tried, c, by_shuffle).items():
             try:
                 tried[number] = descents[number].send(found)
             except StopIteration as converged:
@@ -162,11 +172,11 @@ def _totals_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.nd
 def _solve(found: _Derivatives, penalised: np.ndarray, n_dense: int, gradient: np.ndarray) -> np.ndarray:
     """The Newton step, by conjugate gradients. The dense block is inverted exactly, so alone it takes one iteration."""
     in_block = (found.rows < n_dense) & (found.columns < n_dense)
-    block = found.amounts[in_block].reshape(n_dense, n_dense) + np.diag(penalised[:n_dense])
     diagonal = np.bincount(found.rows, found.amounts * (found.rows == found.columns), len(gradient)) + penalised
-    # Scaling the diagonal to 1 and taking the pseudo-inverse keeps collinear features from doing harm.
+    ridge = penalised + _DAMPING * diagonal
+    block = found.amounts[in_block].reshape(n_dense, n_dense) + np.diag(ridge[:n_dense])
     scale = np.sqrt(np.outer(diagonal[:n_dense], diagonal[:n_dense]))
-    inverse = np.linalg.pinv(block / scale, hermitian=True) / scale
+    inverse = np.linalg.inv(block / scale) / scale
 
     def preconditioned(residual: np.ndarray) -> np.ndarray:
         return np.append(inverse @ residual[:n_dense], residual[n_dense:] / diagonal[n_dense:])
@@ -176,7 +186,7 @@ def _solve(found: _Derivatives, penalised: np.ndarray, n_dense: int, gradient: n
     for _ in range(len(gradient)):
         if remaining <= RELATIVE_TOLERANCE * initial:
             break
-        bent = np.bincount(found.rows, found.amounts * direction[found.columns], len(step)) + penalised * direction
+        bent = np.bincount(found.rows, found.amounts * direction[found.columns], len(step)) + ridge * direction
         length = remaining / (direction @ bent)
         step, residual = step + length * direction, residual - length * bent
         previous, remaining = remaining, residual @ (guess := preconditioned(residual))

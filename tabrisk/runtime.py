@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of executors, and running independent jobs side by side."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,7 +21,8 @@ _WAREHOUSE = "spark.sql.warehouse.dir"
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-_folder_lock = threading.Lock()
+_folder_lock, _cache_lock = threading.Lock(), threading.Lock()
+_cache_users: Counter[int] = Counter()
 _scratch_scope: ContextVar[list[files.ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -60,6 +62,27 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block of many passes. What a lost executor held is computed again.
+
+    Spark gives equal plans one cache, so blocks that run side by side share it until the last of them ends.
+    """
+    plan = rows.semanticHash()
+    with _cache_lock:
+        if not _cache_users[plan]:
+            rows.persist()
+        _cache_users[plan] += 1
+    try:
+        yield rows
+    finally:
+        with _cache_lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                rows.unpersist()
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new shared path to write to. It lasts until the enclosing ``scratch_scope`` ends, or else the application."""
