@@ -3,20 +3,25 @@
 Prose shrinks under zstandard to a share that depends mostly on its length. Text that shrinks much more is
 repetitive; text that hardly shrinks is encoded data or noise. Fixed chunks are judged besides the whole, because a
 document that is half of each has an ordinary ratio overall. One pass, with no shuffle.
+
+Limits that suit every language catch only extremes: symbol spam and lists shrink just a tenth more than prose.
+``fit_quality_rules`` therefore draws the limits around examples of good prose, for each language and length.
 """
 
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabrisk.llm.columns import in_batches, utf8, with_fields
+from tabrisk.llm.columns import in_batches, text_or_empty, utf8, with_fields
+from tabrisk.operators.frames import column
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
@@ -25,6 +30,13 @@ _MEASURES = """
     compression_ratio double, lowest_ratio double, highest_ratio double,
     repetitive_share double, incompressible_share double
 """
+_EXAMPLE = "n_words long, n_repeat_words long, bands array<struct<min_bytes long, lowest double, highest double>>"
+
+# Where fitted bands start: four to each doubling of the length, from 128 bytes to beyond the longest possible text.
+_BAND_STARTS = tuple(round(128 * 2 ** (step / 4)) for step in range(98))
+_ANY_LANGUAGE = ""
+# Percentiles and sets keep every distinct ratio, so rounding bounds their memory.
+_DECIMALS = 3
 
 
 class Band(NamedTuple):
@@ -51,7 +63,10 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. A document fails by its chunks if more than ``max_bad_share`` of its bytes are outside their band."""
+    """The limits. A document fails by its chunks if more than ``max_bad_share`` of its bytes are outside their band.
+
+    ``fitted_bands`` are looked up by the value of ``language_column``; ``bands`` serve the languages that have none.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -59,15 +74,90 @@ class QualityRules:
     chunk_bytes: int = 2048
     max_bad_share: float = 0.3
     level: int = 3
+    language_column: str | None = None
+    fitted_bands: Mapping[str, Sequence[Band]] = field(default_factory=dict, hash=False)
+
+    def __post_init__(self) -> None:
+        for bands in (self.bands, *self.fitted_bands.values()):
+            lengths = [band.min_bytes for band in bands]
+            if lengths[:1] != [0] or lengths != sorted(set(lengths)) or self.chunk_bytes < 1:
+                raise ValueError("Bands must ascend from 0 bytes, and chunks must hold at least one byte")
+
+    def band(self, n_bytes: int, language: str = _ANY_LANGUAGE) -> Band:
+        """The band for a text or chunk of this length and language."""
+        bands = self.fitted_bands.get(language, self.bands)
+        return bands[bisect_right(bands, n_bytes, key=lambda band: band.min_bytes) - 1]
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """How limits are drawn around examples.
+
+    On either side of a band's median, the spread is the distance within which all but ``tail`` of the examples lie.
+    A limit lies just beyond the furthest example, and at least ``min_spreads`` out, to leave room for unseen prose.
+    Examples over ``max_spreads`` out are taken for wrongly rated. A range of under ``min_examples`` is not trusted.
+    """
+
+    tail: float = 0.01
+    min_spreads: float = 1.5
+    max_spreads: float = 2.0
+    min_examples: int = 30
 
     def __post_init__(self) -> None:
-        lengths = [band.min_bytes for band in self.bands]
-        if lengths[:1] != [0] or lengths != sorted(set(lengths)) or self.chunk_bytes < 1:
-            raise ValueError("Bands must ascend from 0 bytes, and chunks must hold at least one byte")
+        if not 0 <= self.tail < 0.5 or not 1 <= self.min_spreads <= self.max_spreads or self.min_examples < 1:
+            raise ValueError("A calibration needs 0 <= tail < 0.5, 1 <= min_spreads <= max_spreads and an example")
+
+
+def fit_quality_rules(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    calibration: Calibration = Calibration(),
+    text_column: str = "text",
+    good_keys: DataFrame | None = None,
+) -> QualityRules:
+    """``rules`` with bands just outside the ratios of good documents, by language and length.
 
-    def band(self, n_bytes: int) -> Band:
-        """The band for a text or chunk of this length."""
-        return self.bands[bisect_right(self.bands, n_bytes, key=lambda band: band.min_bytes) - 1]
+    The examples are all ``docs``, or those that equal a row of ``good_keys`` in its columns.
+    Every example that passes the base rules counts, copies once: whole, by its chunks, and by its beginnings for all
+    shorter lengths. Only ratios are shuffled, and one row per language and band reaches the caller.
+
+    Where a language has too few examples of a length, it gets the band of all languages together, widened towards its
+    own ratios. A null or empty language gets that band as it is. ``rules.bands`` remain for lengths that too few
+    examples reach, though the chunks of such texts still meet fitted bands, and for languages without any example,
+    whose script may compress quite differently. An empty table thus fits nothing.
+    """
+    general = replace(rules, fitted_bands={})
+
+    def start() -> Callable[[bytes], tuple]:
+        compress = zstandard.ZstdCompressor(level=general.level).compress
+        return lambda text: _example(text, compress, general.chunk_bytes)
+
+    # Marked so that Spark does not measure every text once more for the filters below.
+    measure = in_batches(docs.sparkSession, start, _EXAMPLE).asNondeterministic()
+    columns = _language(rules).alias("language"), measure(utf8(text_column)).alias("example")
+    if good_keys is None:
+        measured = docs.select(*columns)
+    else:
+        # Measuring comes first, or a join with many keys would shuffle every text.
+        key = F.struct(*map(column, good_keys.columns)).alias("key")
+        measured = docs.select(key, *columns).join(good_keys.dropna().select(key), "key", "semi")
+    too_short, repeats = _base_failures(rules)
+    examples = measured.select("language", "example.*").distinct().where(~too_short & ~repeats)
+    own_and_any = F.explode(F.array_distinct(F.array("language", F.lit(_ANY_LANGUAGE))))
+    ratios = examples.withColumn("language", own_and_any).select("language", F.inline("bands"))
+    lowest, highest = F.round("lowest", _DECIMALS), F.round("highest", _DECIMALS)
+    ranges = ratios.groupBy("language", "min_bytes").agg(
+        F.count("*").alias("n_examples"),
+        F.percentile(lowest, calibration.tail).alias("low"),
+        F.median(F.round((F.col("lowest") + F.col("highest")) / 2, _DECIMALS)).alias("median"),
+        F.percentile(highest, 1 - calibration.tail).alias("high"),
+        F.array_union(F.collect_set(lowest), F.collect_set(highest)).alias("ratios"),
+    )
+    seen: dict[str, dict[int, Row]] = defaultdict(dict)
+    for row in ranges.collect():
+        seen[row.language][row.min_bytes] = row
+    fitted = {name: tuple(_bands(own, seen[_ANY_LANGUAGE], general, calibration)) for name, own in seen.items()}
+    return replace(rules, fitted_bands=fitted)
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), text_column: str = "text") -> DataFrame:
@@ -82,13 +172,13 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
     The added columns replace any of the same names.
     """
 
-    def start() -> Callable[[bytes], tuple]:
+    def start() -> Callable[[dict], tuple]:
         compress = zstandard.ZstdCompressor(level=rules.level).compress
-        return lambda text: _counts(text) + _compression(text, compress, rules)
+        return lambda doc: _counts(doc["text"]) + _compression(doc["text"], doc["language"], compress, rules)
 
-    measured = with_fields(docs, in_batches(docs.sparkSession, start, _MEASURES)(utf8(text_column)))
-    too_short = F.col("n_words") < rules.min_words
-    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    given = F.struct(utf8(text_column).alias("text"), _language(rules).alias("language"))
+    measured = with_fields(docs, in_batches(docs.sparkSession, start, _MEASURES)(given))
+    too_short, repeats = _base_failures(rules)
     bad_chunks = F.col("repetitive_share") + F.col("incompressible_share") > rules.max_bad_share
     reason = (
         F.when(too_short, "too_few_words")
@@ -101,6 +191,17 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
     return measured.withColumns({"base_failed": too_short | repeats, "kept": reason.isNull(), "reason": reason})
 
 
+def _language(rules: QualityRules) -> Column:
+    if rules.language_column is None:
+        return F.lit(_ANY_LANGUAGE)
+    return F.make_valid_utf8(text_or_empty(rules.language_column))
+
+
+def _base_failures(rules: QualityRules) -> tuple[Column, Column]:
+    n_words = F.col("n_words")
+    return n_words < rules.min_words, 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+
+
 def _counts(text: bytes) -> tuple[int, int, int, int, int]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -118,14 +219,62 @@ def _n_repeat_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.convolve(repeated, np.ones(_REPEAT_WINDOW))))
 
 
-def _compression(text: bytes, compress: Callable[[bytes], bytes], rules: QualityRules) -> tuple:
-    whole = rules.band(len(text))
+def _chunks(text: bytes, chunk_bytes: int) -> Iterator[bytes]:
+    return (text[offset : offset + chunk_bytes] for offset in range(0, len(text), chunk_bytes))
+
+
+def _example(text: bytes, compress: Callable[[bytes], bytes], chunk_bytes: int) -> tuple[int, int, list[Band]]:
+    """The counts that the base rules need, and the text's lowest and highest ratio in every band that it reaches."""
+    ratios: dict[int, list[float]] = {}
+    for first, following in pairwise(_BAND_STARTS[: bisect_right(_BAND_STARTS, len(text)) + 1]):
+        ratios[first] = [len(compress(part)) / len(part) for part in (text[:first], text[: following - 1])]
+    for chunk in _chunks(text, chunk_bytes):
+        if place := bisect_right(_BAND_STARTS, len(chunk)):
+            ratios[_BAND_STARTS[place - 1]].append(len(compress(chunk)) / len(chunk))
+    words = text.split()
+    return len(words), _n_repeat_words(words), [Band(first, min(own), max(own)) for first, own in ratios.items()]
+
+
+def _limits(seen: Row, calibration: Calibration) -> tuple[float, float]:
+    def out_to(n_spreads: float) -> list[float]:
+        return [seen.median + n_spreads * (end - seen.median) for end in (seen.low, seen.high)]
+
+    floor, ceiling = out_to(calibration.max_spreads)
+    covered = [ratio for ratio in seen.ratios if floor <= ratio <= ceiling] + out_to(calibration.min_spreads)
+    return min(covered) - 10**-_DECIMALS, max(covered) + 10**-_DECIMALS
+
+
+def _bands(
+    own: Mapping[int, Row], pooled: Mapping[int, Row], general: QualityRules, calibration: Calibration
+) -> Iterator[Band]:
+    """One language's bands, from the ranges of its own examples and of those of all languages."""
+
+    def trusted(ranges: Mapping[int, Row], first: int) -> bool:
+        return first in ranges and ranges[first].n_examples >= calibration.min_examples
+
+    def around(seen: Row, scale: float = 1.0) -> Band:
+        lowest, highest = _limits(seen, calibration)
+        return Band(seen.min_bytes, lowest * min(scale, 1.0), highest * max(scale, 1.0))
+
+    yield from (band for band in general.bands if band.min_bytes < _BAND_STARTS[0])
+    relative = 1.0
+    for first in _BAND_STARTS:
+        if not trusted(pooled, first):
+            break
+        if first in own:
+            relative = own[first].median / pooled[first].median
+        yield around(own[first]) if trusted(own, first) else around(pooled[first], relative)
+    yield general.band(first)._replace(min_bytes=first)
+    yield from (band for band in general.bands if band.min_bytes > first)
+
+
+def _compression(text: bytes, language: str, compress: Callable[[bytes], bytes], rules: QualityRules) -> tuple:
+    whole = rules.band(len(text), language)
     if not text:
         return None, whole.lowest, whole.highest, 0.0, 0.0
     below = above = 0
-    for offset in range(0, len(text), rules.chunk_bytes):
-        chunk = text[offset : offset + rules.chunk_bytes]
-        ratio, band = len(compress(chunk)) / len(chunk), rules.band(len(chunk))
+    for chunk in _chunks(text, rules.chunk_bytes):
+        ratio, band = len(compress(chunk)) / len(chunk), rules.band(len(chunk), language)
         below += len(chunk) * (ratio < band.lowest)
         above += len(chunk) * (ratio > band.highest)
     return len(compress(text)) / len(text), whole.lowest, whole.highest, below / len(text), above / len(text)

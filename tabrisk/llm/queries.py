@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.llm.bpe import Ranks, block_decoder, encode_texts, read_ranks
 from tabrisk.llm.columns import in_batches, utf8
-from tabrisk.llm.compression_rules import apply_quality_rules
+from tabrisk.llm.compression_rules import QualityRules, apply_quality_rules, fit_quality_rules
 from tabrisk.llm.decontamination import find_contamination
 from tabrisk.llm.html_examples import example_pages
 from tabrisk.llm.html_extraction import extract_main_text, fit_block_classifier, label_blocks
@@ -53,10 +53,13 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's word counts and compression ratios, and whether the rules keep it."""
+    """Every document's word counts and compression ratios, and whether rules fitted to the good ``labels`` keep it."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    good = read(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    rules = fit_quality_rules(docs, QualityRules(language_column="lang"), good_keys=good)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     details = ["reason", "compression_ratio", "repetitive_share", "incompressible_share"]
-    return apply_quality_rules(_texts(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", *details)
+    return apply_quality_rules(docs, rules).select("doc_id", *counts, "base_failed", "kept", *details)
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 import zstandard
 
-from tabrisk.llm.compression_rules import Band, QualityRules, apply_quality_rules
+from tabrisk.llm.compression_rules import Band, QualityRules, apply_quality_rules, fit_quality_rules
 from tabrisk.llm.queries import quality_rule_verdicts, read
 from tabrisk.llm.queries_sql import WORD_COUNTS
 from tests.llm.corpus import DOCS, assert_bystanders_survive, assert_one_pass, with_bystanders, words
@@ -21,6 +21,11 @@ def assert_counts_equal_sql(result, docs):
     assert_same_table(result.select(*expected.column_names), expected)
 
 
+def kept_by_quality(rated):
+    passing = rated.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept")
+    return dict(passing.groupBy("quality").avg("kept").collect())
+
+
 def noise(n_words):
     draw = random.Random(0)
     return " ".join(base64.b85encode(draw.randbytes(24)).decode() for _ in range(n_words))
@@ -36,6 +41,53 @@ def test_the_supplied_documents_are_counted_as_in_sql_and_the_good_ones_kept(spa
     assert_one_pass(result)
 
 
+def test_junk_that_passes_the_base_rules_is_rejected(spark):
+    folder = data_dir("sf0.1")
+    rated = quality_rule_verdicts(spark, folder).join(read(spark, folder, "labels"), "doc_id")
+    kept = kept_by_quality(rated)
+    assert kept[0] < 0.25 and kept[1] > 0.995
+
+
+def test_fitted_bands_hold_for_documents_that_the_fit_did_not_see(spark):
+    folder = data_dir("sf0.1")
+    rated = read(spark, folder, "documents").join(read(spark, folder, "labels"), "doc_id")
+    rules = fit_quality_rules(rated.where("quality = 1 AND doc_id % 2 = 0"), QualityRules(language_column="lang"))
+    kept = kept_by_quality(apply_quality_rules(rated.where("doc_id % 2 = 1"), rules))
+    assert kept[0] < 0.25 and kept[1] > 0.99
+
+
+def test_bands_follow_the_examples_of_each_language(table):
+    def digits(seed, n_words):
+        draw = random.Random(seed)
+        return " ".join(str(draw.randrange(10**12)) for _ in range(n_words))
+
+    def letters(seed, n_words):
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n_words))
+
+    # Both languages are made up. One of the examples is noise that was wrongly rated good.
+    schema, unfitted = "lang string, text string", QualityRules(language_column="lang")
+    examples = [("soft", words(seed, 900)) for seed in range(150)] + [("soft", noise(200)), (None, None)]
+    examples += [("dense", letters(seed, 900)) for seed in range(40)]
+    rules = fit_quality_rules(table(schema, examples), unfitted)
+    verdicts = [
+        ("soft", words("new", 700), True),
+        ("soft", words("new", 30_000), True),
+        ("soft", letters("new", 700), False),
+        ("soft", letters("new", 30_000), False),
+        ("dense", letters("new", 700), True),
+        ("dense", words("new", 700), False),
+        ("dense", digits("new", 300), False),
+        ("unseen", letters("new", 700), True),
+        (None, words("new", 700), True),
+    ]
+    docs = table(f"{schema}, expected boolean", verdicts)
+    assert all(row.kept for row in apply_quality_rules(docs, unfitted).collect())
+    assert all(row.kept == row.expected for row in apply_quality_rules(docs, rules).collect())
+    assert fit_quality_rules(table(schema, examples[::-1] + examples[:1] * 500), unfitted) == rules
+    assert fit_quality_rules(table(schema, []), unfitted) == unfitted
+
+
 def test_each_rule_gives_its_reason(table):
     numbered = " ".join(f"row_of_the_very_same_generated_listing_{number}" for number in range(150))
     reasons = {
