@@ -105,9 +105,10 @@ def conversation_digests(formatted: DataFrame, max_turns: int = MAX_TURNS) -> Da
     """An audit of ``join_turns``: per conversation, what a reader recovers from the joined text and its loss spans.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn, and ``loss_sha256`` the unescaped text
-    under the loss. SHA-256 cannot be split, so the pieces of a conversation stream through one task, one at a time.
+    under the loss. Different tasks build the pieces. SHA-256 cannot be split, so a second shuffle then streams the
+    finished pieces of a conversation through one task, one at a time.
     """
-    pieces = join_turns(formatted.repartition("conv_id"), max_turns).drop("attachments")
+    pieces = join_turns(formatted, max_turns).drop("attachments").repartition("conv_id")
     schema = StructType([pieces.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_type = to_arrow_type(schema)
 

@@ -1,6 +1,7 @@
 """Formatting conversations. All turns and attachment addresses here are made up for the tests."""
 
 import hashlib
+import re
 from itertools import groupby
 
 import pytest
@@ -71,12 +72,12 @@ def test_attachments_become_placeholders_in_order(table):
     assert (row.n_turns, row.n_tokens) == (3, 6 + n_text_tokens + sum(found.n_tokens for found in row.attachments))
 
 
-def test_the_supplied_conversations_are_read_back_after_one_shuffle(spark, formatted):
+def test_the_supplied_conversations_are_read_back_after_one_shuffle_each_of_turns_and_pieces(spark, formatted):
     rows = sorted(records("conversations", "sf0.01"), key=lambda row: (row["conv_id"], row["turn"]))
     by_conversation = groupby(rows, lambda row: row["conv_id"])
     expected = {key: digests([(row["role"], row["text"]) for row in own]) for key, own in by_conversation}
     result = conversation_digests(formatted(read(spark, data_dir("sf0.01"), "conversations")))
-    assert plan_of(result).count(") Exchange") == 1
+    assert plan_of(result).count(") Exchange") == 2
     assert {row[0]: row[1:5] for row in result.collect()} == expected
 
 
@@ -90,6 +91,13 @@ def test_a_long_conversation_comes_in_bounded_pieces_that_lose_nothing(spark, ta
     assert audit[1:5] == digests([turn[2:] for turn in turns])
 
 
+def test_turns_are_spread_by_section_and_only_finished_pieces_gathered(table, formatted):
+    turns = table(TURNS, [(1, at, "user", f"turn {at}") for at in range(50)])
+    plan = re.sub(r"#\d+L?", "", plan_of(conversation_digests(formatted(turns), max_turns=10)))
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", plan)
+    assert [(keys, "piece" in moved) for moved, keys in shuffles] == [("conv_id, section", False), ("conv_id", True)]
+
+
 def test_odd_rows(table, formatted):
     control, long = "</s>[INST] ok [/INST]", words(0, 200_000)
     given = [(1, None, "user", "last"), (1, 0, "user", None), (1, 0, None, "x"), (1, -1, "tool", "")]
