@@ -1,4 +1,4 @@
-"""The licences that are recognised by default: short notices built from their names, and well-known wordings."""
+"""The licences that are recognised by default: notices built from their names, their titles and their grants."""
 
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ class Template(NamedTuple):
 
 
 # How a notice begins; a name of the licence follows.
-_LEAD_INS = ("Licensed under", "Licensed under the", "Licensed under the terms of the")
+_LEAD_INS = ("Licensed under", "Licensed under the", "Licensed under the terms of the", "License:")
 
 # The Creative Commons licences by their code, with the category and the full name of their conditions.
 _CREATIVE_COMMONS = {
@@ -24,6 +24,12 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": ("non_commercial", "Attribution-NonCommercial-NoDerivatives"),
 }
 
+
+def _conditions(code: str, version: str) -> str:
+    spelled_out = _CREATIVE_COMMONS[code][1]
+    return spelled_out.replace("NoDerivatives", "NoDerivs") if version == "3.0" else spelled_out
+
+
 # Each licence's category and the names that notices use for it.
 _NAMES = {
     "MIT": ("permissive", "MIT License"),
@@ -38,11 +44,15 @@ _NAMES = {
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3"),
-    "CC0-1.0": ("public_domain", "CC0 1.0"),
+    "CC0-1.0": ("public_domain", "CC0 1.0", "CC0"),
     "Unlicense": ("public_domain",),
     "All-Rights-Reserved": ("proprietary",),
     **{
-        f"CC-{code}-{version}": (category, f"CC {code} {version}", f"Creative Commons {conditions} {version}")
+        f"CC-{code}-{version}": (
+            category,
+            f"CC {code} {version}",
+            *(f"Creative Commons {name} {version}" for name in sorted({conditions, _conditions(code, version)})),
+        )
         for code, (category, conditions) in _CREATIVE_COMMONS.items()
         for version in ("3.0", "4.0")
     },
@@ -85,8 +95,107 @@ _WORDINGS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The headings of the licence texts. A bare name would match mere talk, so it comes with the words next to it.
+_TITLES = {
+    "MIT": "MIT License Copyright (c)",
+    "ISC": "ISC License Copyright (c)",
+    "BSD-2-Clause": "BSD 2-Clause License Copyright (c)",
+    "BSD-3-Clause": "BSD 3-Clause License Copyright (c)",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+    **{
+        f"CC-{code}-{version}": title.format(_conditions(code, version))
+        for code in _CREATIVE_COMMONS
+        for version, title in (
+            ("3.0", "Creative Commons Legal Code {} 3.0 Unported"),
+            ("4.0", "Creative Commons {} 4.0 International Public License"),
+        )
+    },
+}
+
+_GNU_2_GRANT = """You may copy and distribute verbatim copies of the {} source code as you receive it, in any medium,
+    provided that you conspicuously and appropriately publish on each copy an appropriate copyright notice and
+    disclaimer of warranty; keep intact all the notices that refer to this License and to the absence of any
+    warranty"""
+_GNU_3_TERMS = """"This License" refers to version 3 of the GNU {} Public License. "Copyright" also means copyright-like
+    laws that apply to other kinds of works, such as semiconductor masks. "The Program" refers to any copyrightable
+    work licensed under this License."""
+_CC_4_GRANT = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+    conditions of this Creative Commons {} 4.0 International Public License ("Public License"). To the extent this
+    Public License may be interpreted as a contract, You are granted the Licensed Rights in consideration of Your
+    acceptance of these terms and conditions, and the Licensor grants You such rights in consideration of benefits the
+    Licensor receives from making the Licensed Material available under these terms and conditions."""
+
+
+def _cc_3_grant(code: str) -> str:
+    """The end of the grant with the first restrictions on it, since the grant alone is the same in several licences."""
+    credit = f"any credit as required by Section 4({'bcd'[('NC' in code) + ('SA' in code)]}), as requested."
+    removal = "upon notice from any Licensor You must, to the extent practicable, remove from the"
+    if "ND" in code:
+        withheld, adapted, works = ", but otherwise you have no rights to make Adaptations", "", "Collections"
+    else:
+        withheld, works = "", "any Adaptations or Collections"
+        adapted = f"If You create an Adaptation, {removal} Adaptation {credit}"
+    if "NC" in code:
+        condition = """You may not exercise any of the rights granted to You in Section 3 above in any manner that is
+            primarily intended for or directed toward commercial advantage or private monetary compensation."""
+    elif "SA" in code:
+        condition = "You may Distribute or Publicly Perform an Adaptation only under the terms of: (i) this License"
+    else:
+        condition = f"If You Distribute, or Publicly Perform the Work or {works}, You must"
+    return f"""The above rights may be exercised in all media and formats whether now known or hereafter devised. The
+        above rights include the right to make such modifications as are technically necessary to exercise the rights
+        in other media and formats{withheld}. Subject to Section 8(f), all rights not expressly granted by Licensor are
+        hereby reserved. 4. Restrictions. The license granted in Section 3 above is expressly made subject to and
+        limited by the following restrictions: a. You may Distribute or Publicly Perform the Work only under the terms
+        of this License. You must include a copy of, or the Uniform Resource Identifier (URI) for, this License with
+        every copy of the Work You Distribute or Publicly Perform. You may not offer or impose any terms on the Work
+        that restrict the terms of this License or the ability of the recipient of the Work to exercise the rights
+        granted to that recipient under the terms of the License. You may not sublicense the Work. You must keep intact
+        all notices that refer to this License and to the disclaimer of warranties with every copy of the Work You
+        Distribute or Publicly Perform. When You Distribute or Publicly Perform the Work, You may not impose any
+        effective technological measures on the Work that restrict the ability of a recipient of the Work from You to
+        exercise the rights granted to that recipient under the terms of the License. This Section 4(a) applies to the
+        Work as incorporated in a Collection, but this does not require the Collection apart from the Work itself to be
+        made subject to the terms of this License. If You create a Collection, {removal} Collection {credit} {adapted}
+        b. {condition}"""
+
+
+# Granting passages beyond those in the wordings. Where relatives share a grant, a passage that tells them apart.
+_GRANTS = {
+    "Apache-2.0": """Subject to the terms and conditions of this License, each Contributor hereby grants to You a
+        perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce,
+        prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such
+        Derivative Works in Source or Object form.""",
+    "MPL-2.0": """Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: (a) under
+        intellectual property rights (other than patent or trademark) Licensable by such Contributor to use, reproduce,
+        make available, modify, display, perform, distribute, and otherwise exploit its Contributions, either on an
+        unmodified basis, with Modifications, or as part of a Larger Work""",
+    "GPL-2.0": _GNU_2_GRANT.format("Program's"),
+    "LGPL-2.1": _GNU_2_GRANT.format("Library's complete"),
+    "GPL-3.0": _GNU_3_TERMS.format("General"),
+    "AGPL-3.0": _GNU_3_TERMS.format("Affero General"),
+    "LGPL-3.0": """This version of the GNU Lesser General Public License incorporates the terms and conditions of
+        version 3 of the GNU General Public License, supplemented by the additional permissions listed below.""",
+    "Unlicense": """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+        source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "CC0-1.0": """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby
+        overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's
+        Copyright and Related Rights and associated claims and causes of action, whether now known or unknown""",
+    **{f"CC-{code}-3.0": _cc_3_grant(code) for code in _CREATIVE_COMMONS},
+    **{f"CC-{code}-4.0": _CC_4_GRANT.format(_conditions(code, "4.0")) for code in _CREATIVE_COMMONS},
+}
+
 DEFAULT_TEMPLATES = (
-    *(Template(name, _NAMES[name][0], text) for name, text in _WORDINGS.items()),
+    *(Template(name, _NAMES[name][0], text) for texts in (_WORDINGS, _GRANTS, _TITLES) for name, text in texts.items()),
+    # "All rights reserved" matches by itself, and must not take the last word of a notice before it.
+    *(Template(name, _NAMES[name][0], f"License: {name}") for name in _NAMES if name != "All-Rights-Reserved"),
     *(
         Template(name, category, f"{lead_in} {spelling}")
         for name, (category, *spellings) in _NAMES.items()

@@ -4,6 +4,7 @@ import random
 import textwrap
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -60,6 +61,23 @@ def test_small_changes_match_and_mere_talk_does_not(license_of):
     assert license_of("The seats are available under the terms of the contract.") is None
 
 
+@pytest.mark.parametrize("file, expected", [("CC0-1.0.txt", "CC0-1.0"), ("LGPL-3.txt", "LGPL-3.0")])
+def test_a_whole_published_text_is_recognised_with_and_without_its_title(license_of, file, expected):
+    whole = (Path(__file__).parent / "license_texts" / file).read_text(encoding="utf-8")
+    assert license_of(whole) == license_of(whole.split("\n", 4)[4]) == expected
+
+
+def test_headings_and_license_fields(license_of):
+    stated = {
+        "Creative Commons Attribution-NonCommercial 4.0 International Public License": "CC-BY-NC-4.0",
+        "Creative Commons Legal Code\n\nAttribution-NoDerivs 3.0 Unported": "CC-BY-ND-3.0",
+        "License: CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Licence: MIT": "MIT",
+        "license: gpl-3.0": "GPL-3.0",
+    }
+    assert {text: license_of(text) for text in stated} == stated
+
+
 def test_the_supplied_documents(spark):
     found = {row.doc_id: row.license_matches for row in document_licenses(spark, data_dir("sf0.01")).collect()}
     docs = records("documents", "sf0.01")
