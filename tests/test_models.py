@@ -86,6 +86,11 @@ def test_resampling_sets_the_class_sizes_and_weights_follow_them(train, prepared
         assert weights.tolist() == pytest.approx([training.sizes.total / 2] * 2)
 
 
+def test_oversampled_rows_are_stored_compressed(prepared):
+    stored = prepared.training_sets(Resampling("over", 0.5))[0].rows.inputFiles()
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)
+
+
 @pytest.mark.parametrize("c", [0.01, 100.0])
 def test_the_logistic_fit_reaches_the_minimum_despite_scale_and_collinearity(train, c):
     features = ["signal", "amount", "twice", "constant"]

@@ -78,6 +78,27 @@ def test_approximate_work_per_point_stays_level_as_the_points_grow_tenfold(point
     assert compared[1] < 1.2 * compared[0] < 1.3 * 128 * neighbors.PROJECTION_TREES
 
 
+def test_points_are_shuffled_only_as_often_as_their_shape_needs(points):
+    cloud, copies = np.random.default_rng(9).normal(size=(4000, 30)), []
+    for scales in (0.01 ** np.arange(30), 1):
+        blocks, _ = neighbors.region_blocks(points(cloud * scales)[1], 4000, 500, 3)
+        copies.append(blocks.selectExpr("sum(size(ids))").first()[0] / 4000)
+    assert copies[0] <= 2 and copies[1] == neighbors.PROJECTION_TREES
+
+
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_trees_that_share_regions_find_true_neighbors_in_any_layout(points, cloud):
+    ids, rows = points(CLOUDS[cloud], [0, 1] * 350)
+    found = nearest_neighbors(rows, 3, approximate=True, cell_points=12).cache()
+    distances, (_, true_distances) = found_for(ids, found, "distance"), brute_force_neighbors(ids, CLOUDS[cloud], 3)
+    others = np.argsort(ids)[found_for(ids, found, "neighbor_id") - ids.min()]
+    np.testing.assert_allclose(distances, np.linalg.norm(CLOUDS[cloud][others] - CLOUDS[cloud][:, None], axis=2))
+    np.testing.assert_array_equal(found_for(ids, found, "neighbor_label"), others % 2)
+    assert all(len({own, *row}) == 4 for own, row in enumerate(others))
+    assert (distances <= true_distances[:, -1:] * (1 + 1e-9)).mean() > 0.9
+    assert_same_table(nearest_neighbors(rows.repartition(3), 3, approximate=True, cell_points=12), found)
+
+
 @pytest.mark.parametrize("approximate", [False, True])
 @pytest.mark.parametrize(("n_points", "n_pairs"), [(0, 0), (1, 0), (3, 6)])
 def test_few_points_get_all_the_others(points, n_points, n_pairs, approximate):
