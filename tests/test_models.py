@@ -152,6 +152,12 @@ def test_trees_fitted_in_several_tasks_are_the_same_every_time(train, monkeypatc
     assert_same_table(*scores)
 
 
+def test_ten_times_the_rows_fill_the_tasks_of_a_fit_before_they_multiply_them():
+    small, large, huge = (training_set._task_count(n_rows * 71) for n_rows in (70_000, 700_000, 700_000_000))
+    assert 1 < small <= large < 2 * small
+    assert 700_000_000 * 71 / huge <= training_set.MAX_CELLS_PER_TASK
+
+
 def test_a_fit_to_one_class_fails_clearly(train):
     with pytest.raises(ValueError, match="Both classes"):
         TrainingSet.of(train.where("y = 0").select("*", assemble(["noise"])), ["noise"], "id", "y")
