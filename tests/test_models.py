@@ -11,7 +11,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Row
 
 from tabrisk.models import newton, training_set
-from tabrisk.models.learners import MODEL_KINDS, applied_parameters
+from tabrisk.models import trees as tree_models
+from tabrisk.models.learners import MODEL_KINDS, applied_parameters, fit_each
 from tabrisk.models.linear import LogisticModel
 from tabrisk.models.preparation import PreparedTable, recode_label
 from tabrisk.models.risk_model import RiskModel
@@ -158,6 +159,22 @@ def test_ten_times_the_rows_fill_the_tasks_of_a_fit_before_they_multiply_them():
     assert 700_000_000 * 71 / huge <= training_set.MAX_CELLS_PER_TASK
 
 
+def test_fits_that_are_too_large_to_be_cached_together_take_turns(prepared, monkeypatch):
+    running, crowds, fit = [], [], tree_models._Boosted.fit
+
+    def watched_fit(learner, rows):
+        running.append(learner)
+        crowds.append(len(running))
+        model = fit(learner, rows)
+        running.remove(learner)
+        return model
+
+    monkeypatch.setattr(tree_models._Boosted, "fit", watched_fit)
+    monkeypatch.setattr(tree_models, "FITTED_CELLS_PER_CORE", 1)
+    fit_each("boosted", [prepared.training_set()] * 3, {"n_trees": 1}, seed=1)
+    assert crowds == [1, 1, 1]
+
+
 def test_a_fit_to_one_class_fails_clearly(train):
     with pytest.raises(ValueError, match="Both classes"):
         TrainingSet.of(train.where("y = 0").select("*", assemble(["noise"])), ["noise"], "id", "y")
