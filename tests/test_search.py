@@ -2,11 +2,12 @@
 
 import json
 import re
+import threading
 
 import pytest
 
 from tabrisk.credit.recipe import QUICK, SEARCHES, SHIPPED
-from tabrisk.models import validation
+from tabrisk.models import trees, validation
 from tabrisk.models.learners import not_honoured
 from tabrisk.models.risk_model import RiskModel
 from tabrisk.models.search import draw_candidates, tune
@@ -91,6 +92,22 @@ def test_every_fit_and_every_scoring_reads_only_the_files_of_its_fold(spark, mon
     assert sorted(filtered) == list("001122") and plans.count(") Scan ") == 6
 
 
+def test_tree_trials_share_one_layout_of_each_fold_and_release_it(spark, monkeypatch):
+    layouts, fit, printing = [], trees._fit, threading.Lock()
+
+    def watched_fit(learner, training, class_weight):
+        with printing:
+            assert "InMemoryTableScan" in plan_of(training.vector_examples(class_weight))
+        layouts.append(training.layout)
+        return fit(learner, training, class_weight)
+
+    monkeypatch.setattr(trees, "_fit", watched_fit)
+    trials = {name: Trial("boosted", RECIPE, {"n_trees": 1}, hidden=[name]) for name in ("noise", "signal")}
+    cross_validate(planted_rows(spark, 300, seed=3), trials, RECIPE)
+    assert len(layouts) == 6 and len({layout.semanticHash() for layout in layouts}) == 3
+    assert not any(layout.storageLevel.useDisk for layout in layouts)
+
+
 def test_tuning_refits_the_best_candidate(spark):
     recipe = RECIPE.updated({"searches": {"forest": {"grid": {"max_depth": [0, 3]}}}})
     tuned = tune(planted_rows(spark, 900, seed=4), ["dummy", "forest"], recipe)
