@@ -61,7 +61,7 @@ def _loan_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def _matrix_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     preparation, matrix = Preparation.fit_transform(materialize(enriched_applicants(spark, data_dir)), SHIPPED)
     features = preparation.encoder.features
-    return as_points(matrix, APPLICANT, LABEL, features), features
+    return materialize(as_points(matrix, APPLICANT, LABEL, features)), features
 
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def enn_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def oversample_and_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Oversample the full matrix and judge all points by their neighbours. Stores the kept ones with all features."""
     points, features = _matrix_points(spark, data_dir)
-    judged = checkpoint(oversampling.oversample_and_clean(checkpoint(points), RATIO).withColumnRenamed("label", LABEL))
+    judged = materialize(oversampling.oversample_and_clean(points, RATIO).withColumnRenamed("label", LABEL))
     kept = judged.where("kept").selectExpr("is_synthetic", "row_no", LABEL, *point_columns(features))
     open_workspace(spark, output).table("resampled_matrix").replace(kept)
     return judged.select("is_synthetic", "row_no", LABEL, "base_id", "neighbor_id", "gap", "kept")

@@ -59,3 +59,8 @@ def test_row_level_results_never_pass_through_one_task(spark, query):
 
 def test_csv_lines_are_parsed_without_python(spark):
     assert operators(inputs.infer_csv_types(spark, data_dir("sf0.001")), "Python") == 0
+
+
+def test_the_verdicts_of_oversampling_are_read_without_their_points(spark):
+    plan = plan_of(sampling.oversample_and_clean(spark, data_dir("sf0.001")))
+    assert "Scan parquet" in plan and "point#" not in plan
