@@ -99,6 +99,16 @@ def test_trees_that_share_regions_find_true_neighbors_in_any_layout(points, clou
     assert_same_table(nearest_neighbors(rows.repartition(3), 3, approximate=True, cell_points=12), found)
 
 
+def test_only_crowds_of_identical_points_are_shuffled_to_be_numbered(points, monkeypatch):
+    cloud = CLOUDS["a third on one point"]
+    _, rows = points(cloud)
+    apart, n_apart, crowded = neighbors._split_off_crowds(rows, 3)
+    assert crowded.count() == (cloud == 5).all(axis=1).sum() == 700 - n_apart == 700 - apart.count()
+    found = nearest_neighbors(rows, 3, approximate=True)
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    assert_same_table(nearest_neighbors(rows, 3, approximate=True), found)
+
+
 @pytest.mark.parametrize("approximate", [False, True])
 @pytest.mark.parametrize(("n_points", "n_pairs"), [(0, 0), (1, 0), (3, 6)])
 def test_few_points_get_all_the_others(points, n_points, n_pairs, approximate):
