@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabrisk.credit.features import APPLICANT, LABEL, enrich, enrich_like
+from tabrisk.operators.lookup import KeyFilter
 from tabrisk.plans.workspace import StoredModel, Workspace
 from tabrisk.runtime import materialize
 from tabrisk.sources.csv import DIALECT, write_csv
@@ -14,7 +15,8 @@ from tabrisk.sources.tables import Inputs
 
 def enrich_new_batch(inputs: Inputs, schema: StructType = SCHEMAS["new_applications"]) -> DataFrame:
     """``new_applications`` enriched with their own typical tenure, and stored for the passes of cleaning."""
-    return materialize(enrich(inputs, inputs.read_as("new_applications", schema, repeatedly=True)).rows)
+    batch = inputs.read_as("new_applications", schema, repeatedly=True)
+    return materialize(enrich(inputs, batch, among=KeyFilter.of(batch, APPLICANT)).rows)
 
 
 def scoring_basis(inputs: Inputs, frozen: bool = False) -> dict[str, str | bool]:

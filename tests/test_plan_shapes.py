@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from tabrisk.credit.features import enrich
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.preparation import Preparation
+from tabrisk.plans import score
 from tabrisk.queries import features, inputs, metrics, sampling
 from tabrisk.queries.common import enriched_applicants
-from tests.support import data_dir, plan_of, session_settings
+from tabrisk.sources.tables import ParquetInputs
+from tests.support import assert_same_table, data_dir, plan_of, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -64,3 +67,11 @@ def test_csv_lines_are_parsed_without_python(spark):
 def test_the_verdicts_of_oversampling_are_read_without_their_points(spark):
     plan = plan_of(sampling.oversample_and_clean(spark, data_dir("sf0.001")))
     assert "Scan parquet" in plan and "point#" not in plan
+
+
+def test_a_new_batch_gets_the_same_features_without_rolling_up_other_people(spark, monkeypatch):
+    monkeypatch.setattr(score, "materialize", lambda rows: rows)
+    tables = ParquetInputs(spark, data_dir("sf0.001"))
+    enriched = score.enrich_new_batch(tables)
+    assert len(re.findall(r"Condition : .*sk_id_curr#\d+L >= ", plan_of(enriched))) >= 5
+    assert_same_table(enriched, enrich(tables, tables.read("new_applications")).rows)
