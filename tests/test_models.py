@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from itertools import permutations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -24,6 +25,7 @@ from tabrisk.operators import lookup
 from tabrisk.operators.encoding import EncodingRules
 from tabrisk.operators.frames import nan_to_null
 from tabrisk.operators.sampling import ClassSizes
+from tabrisk.plans import depths
 from tabrisk.plans.prune import judge_features
 from tabrisk.runtime import checkpoint, for_each
 from tests.planted import RECIPE, planted_rows
@@ -175,6 +177,20 @@ def test_fits_that_are_too_large_to_be_cached_together_take_turns(prepared, monk
     assert crowds == [1, 1, 1]
 
 
+def test_all_depths_are_fitted_to_one_kept_layout(spark, train, monkeypatch):
+    is_kept, fit = [], depths.fit_classifier
+
+    def watched_fit(kind, training, *rest):
+        is_kept.append(training.layout.storageLevel.useDisk)
+        return fit(kind, training, *rest)
+
+    monkeypatch.setattr(depths, "fit_classifier", watched_fit)
+    table = SimpleNamespace(train=train, validation=train)
+    workspace = SimpleNamespace(spark=spark, load_training_table=lambda: table, write_reports=lambda _, found: found)
+    recipe = RECIPE.updated({"searches": {"forest": {"grid": {"max_depth": [1, 2]}}}})
+    assert depths.compare_depths(workspace, recipe, {"forest": {}}).count() == 2 and is_kept == [True, True]
+
+
 def test_a_fit_to_one_class_fails_clearly(train):
     with pytest.raises(ValueError, match="Both classes"):
         TrainingSet.of(train.where("y = 0").select("*", assemble(["noise"])), ["noise"], "id", "y")
