@@ -7,11 +7,13 @@ import pytest
 from tabrisk.credit.features import enrich
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.preparation import Preparation
+from tabrisk.operators.rollup import combine_rollups
 from tabrisk.plans import score
 from tabrisk.queries import features, inputs, metrics, sampling
 from tabrisk.queries.common import enriched_applicants
+from tabrisk.runtime import materialize
 from tabrisk.sources.tables import ParquetInputs
-from tests.support import assert_same_table, data_dir, plan_of, session_settings
+from tests.support import assert_same_table, data_dir, plan_of, rows_of, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -75,3 +77,12 @@ def test_a_new_batch_gets_the_same_features_without_rolling_up_other_people(spar
     enriched = score.enrich_new_batch(tables)
     assert len(re.findall(r"Condition : .*sk_id_curr#\d+L >= ", plan_of(enriched))) >= 5
     assert_same_table(enriched, enrich(tables, tables.read("new_applications")).rows)
+
+
+def test_rows_are_stored_by_fold_without_a_sort(spark, tmp_path):
+    query = "SELECT id, int(id % 5) AS fold FROM range(100)"
+    assert_same_table(materialize(spark.sql(query), partition_by=["fold"]), spark.sql(query))
+    spark.sql(f"CREATE TABLE by_fold (id long, fold int) USING parquet PARTITIONED BY (fold) LOCATION '{tmp_path}'")
+    (plan,) = spark.sql(f"EXPLAIN INSERT INTO by_fold {query}").first()
+    spark.sql("DROP TABLE by_fold")
+    assert "WriteFiles" in plan and "Sort [" not in plan
