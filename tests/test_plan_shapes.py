@@ -86,3 +86,11 @@ def test_rows_are_stored_by_fold_without_a_sort(spark, tmp_path):
     (plan,) = spark.sql(f"EXPLAIN INSERT INTO by_fold {query}").first()
     spark.sql("DROP TABLE by_fold")
     assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+def test_combined_rollups_take_one_aggregate_each_however_wide_they_are(table):
+    loans = table("key long, a double, b long, c string", [(1, 0.5, None, "x"), (2, 1.5, 3, None)])
+    cards = table("key long, d double, e long", [(2, 2.5, 4), (3, None, 5)])
+    combined = combine_rollups("key", [loans, cards])
+    assert plan_of(combined).count("partial_max(") == 2
+    assert rows_of(combined) == [(1, 0.5, None, "x", None, None), (2, 1.5, 3, None, 2.5, 4), (3, *[None] * 4, 5)]
