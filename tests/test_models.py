@@ -249,6 +249,13 @@ def test_importance_is_the_mean_absolute_contribution(models, held_out):
     np.testing.assert_allclose(ranked.importance, strengths / strengths.max())
 
 
+def test_importance_is_summed_in_the_tasks_without_a_row_per_contribution(models, held_out, monkeypatch):
+    monkeypatch.setattr(tree_models.TreeEnsemble, "_with_contributions", None)
+    importance = models["forest"].feature_importance
+    assert_same_table(importance(held_out.where("id < 7").union(held_out.where("id >= 7"))), importance(held_out))
+    assert importance(held_out.limit(0)).isEmpty()
+
+
 def test_a_feature_is_redundant_only_beside_the_best_placed_kept_twin():
     importances = {"a": 1.0, "b": 0.9, "c": 0.8, "d": 0.01, "e": 0.009}
     ranking = [Row(feature=name, importance=importances[name], place=at) for at, name in enumerate(importances, 1)]
