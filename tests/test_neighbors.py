@@ -99,6 +99,14 @@ def test_trees_that_share_regions_find_true_neighbors_in_any_layout(points, clou
     assert_same_table(nearest_neighbors(rows.repartition(3), 3, approximate=True, cell_points=12), found)
 
 
+def test_more_points_bring_more_tasks_to_rank_their_finds(points, monkeypatch):
+    monkeypatch.setattr(neighbors, "FINDS_PER_TASK", 40, raising=False)
+    _, rows = points(CLOUDS["unequal scales"])
+    found = nearest_neighbors(rows, 3, approximate=True, cell_points=12)
+    per_task = found.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert per_task.sum() == 3 * 700 and per_task.max() <= 2 * 40
+
+
 def test_only_crowds_of_identical_points_are_shuffled_to_be_numbered(points, monkeypatch):
     cloud = CLOUDS["a third on one point"]
     _, rows = points(cloud)
