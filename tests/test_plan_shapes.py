@@ -7,8 +7,10 @@ import pytest
 from tabrisk.credit.features import enrich
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.preparation import Preparation
+from tabrisk.operators import lookup
 from tabrisk.operators.rollup import combine_rollups
 from tabrisk.plans import score
+from tabrisk.plans.prepare import without_copies
 from tabrisk.queries import features, inputs, metrics, sampling
 from tabrisk.queries.common import enriched_applicants
 from tabrisk.runtime import materialize
@@ -41,6 +43,17 @@ def test_enrichment_reduces_rows_before_every_shuffle_by_applicant(spark):
     assert all(re.match(r"\w*Aggregate|WindowGroupLimit", steps[str(number - 1)]) for number in by_applicant)
 
 
+def test_only_rows_of_repeated_keys_are_shuffled_to_find_copies(table, monkeypatch):
+    records = [(1, "a"), (2, "b"), (2, "b"), (2, "c"), (3, None), (3, None), (None, "d"), (None, "d"), (None, "e")]
+    rows = table("id long, x string", records)
+    kept = without_copies(rows, "id")
+    assert rows_of(kept) == rows_of(rows.distinct())
+    single, repeated = plan_of(without_copies(rows, "id")).split("\n\n")[0].split("+- HashAggregate", 1)
+    assert "LeftAnti" in single and " Exchange" not in single and "LeftSemi" in repeated
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    assert rows_of(without_copies(rows, "id")) == rows_of(kept)
+
+
 def test_one_split_of_the_training_table_reads_only_its_own_files(training_table):
     assert re.search(r"PartitionFilters: .*split#\d+ = validation", plan_of(training_table.validation))
 
