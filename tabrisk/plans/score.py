@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabrisk.credit.features import APPLICANT, LABEL, enrich, enrich_like
+from tabrisk.credit.features import APPLICANT, LABEL, Summarise, enrich, enrich_like, history_summaries
 from tabrisk.operators.lookup import KeyFilter
+from tabrisk.plans.summaries import StoredSummaries
 from tabrisk.plans.workspace import StoredModel, Workspace
 from tabrisk.runtime import materialize
 from tabrisk.sources.csv import DIALECT, write_csv
@@ -13,10 +14,12 @@ from tabrisk.sources.schemas import HISTORY_TABLES, SCHEMAS
 from tabrisk.sources.tables import Inputs
 
 
-def enrich_new_batch(inputs: Inputs, schema: StructType = SCHEMAS["new_applications"]) -> DataFrame:
+def enrich_new_batch(
+    inputs: Inputs, schema: StructType = SCHEMAS["new_applications"], summarise: Summarise = history_summaries
+) -> DataFrame:
     """``new_applications`` enriched with their own typical tenure, and stored for the passes of cleaning."""
     batch = inputs.read_as("new_applications", schema, repeatedly=True)
-    return materialize(enrich(inputs, batch, among=KeyFilter.of(batch, APPLICANT)).rows)
+    return materialize(enrich(inputs, batch, among=KeyFilter.of(batch, APPLICANT), summarise=summarise).rows)
 
 
 def scoring_basis(inputs: Inputs, frozen: bool = False) -> dict[str, str | bool]:
@@ -24,13 +27,15 @@ def scoring_basis(inputs: Inputs, frozen: bool = False) -> dict[str, str | bool]
     return {"inputs": inputs.state(["new_applications", *HISTORY_TABLES]), "frozen": frozen}
 
 
-def new_batch_matrix(inputs: Inputs, stored: StoredModel, frozen: bool = False) -> DataFrame:
+def new_batch_matrix(
+    inputs: Inputs, stored: StoredModel, frozen: bool = False, summarise: Summarise = history_summaries
+) -> DataFrame:
     """The model matrix of ``new_applications``, made with the batch's own statistics or the ``frozen`` ones."""
     if frozen:
         applicants = inputs.read_as("new_applications", stored.application_schema)
-        enriched = enrich_like(inputs, applicants, stored.typical_days_employed)
+        enriched = enrich_like(inputs, applicants, stored.typical_days_employed, summarise)
     else:
-        enriched = enrich_new_batch(inputs, stored.application_schema)
+        enriched = enrich_new_batch(inputs, stored.application_schema, summarise)
     return stored.model.preparation.matrix(enriched, frozen=frozen)
 
 
@@ -40,7 +45,7 @@ def score_batch(inputs: Inputs, workspace: Workspace, model_name: str, frozen: b
     The probability takes the label's column name. Returns the file as read back.
     """
     stored, basis = workspace.load_model(model_name), scoring_basis(inputs, frozen)
-    scored = stored.model.score_matrix(new_batch_matrix(inputs, stored, frozen))
+    scored = stored.model.score_matrix(new_batch_matrix(inputs, stored, frozen, StoredSummaries(workspace).current))
     with workspace.submission_output(model_name).publish(made_from=stored.version, basis=basis) as version:
         write_csv(scored.select(APPLICANT, F.col("score").alias(LABEL)), version.path)
     return read_submission(workspace, model_name)
@@ -55,4 +60,4 @@ def read_submission(workspace: Workspace, model_name: str) -> DataFrame:
 def explain_batch(inputs: Inputs, workspace: Workspace, model_name: str, frozen: bool = False) -> DataFrame:
     """The contribution of every feature to every new applicant's score under a stored tree model."""
     stored = workspace.load_model(model_name)
-    return stored.model.explain(new_batch_matrix(inputs, stored, frozen))
+    return stored.model.explain(new_batch_matrix(inputs, stored, frozen, StoredSummaries(workspace).current))

@@ -39,7 +39,7 @@ class StagedRun:
     def run(self, stage: str) -> None:
         """Run one stage, whether or not it has run before."""
         jobs = {
-            "prepare": lambda: prepare_training_table(self.inputs, self.workspace, self.settings),
+            "prepare": lambda: prepare_training_table(self.inputs, self.workspace, self.settings, keep_summaries=True),
             "train": lambda: train_model(self.workspace, self.kind, self.settings),
             "score": lambda: score_batch(self.inputs, self.workspace, self.kind),
         }

@@ -45,12 +45,11 @@ def read_csv(
         schema = _infer_schema(texts, missing)
     elif others and (remaining := undeclared(texts.schema, schema).names):
         schema = StructType([*schema, *_infer_schema(keep_columns(texts, remaining), missing)])
-    cells = {name.lower(): _unless_missing(sql.quoted(name), missing) for name in texts.columns}
+    cells = {name.lower(): sql.quoted(name) for name in texts.columns}
     if absent := [name for name in schema.names if name.lower() not in cells]:
         raise ValueError(f"{path} lacks the column(s) {', '.join(absent)}")
-    declared = texts.selectExpr(*(f"{cells[name.lower()]} AS {sql.quoted(name)}" for name in schema.names))
-    typed = (field for field in schema if not isinstance(field.dataType, StringType))
-    return with_expressions(declared, {field.name: _typed_or_fail(field) for field in typed})
+    typed = {field.name: _typed_or_fail(cells[field.name.lower()], field, missing) for field in schema}
+    return texts.selectExpr(*(f"{value} AS {sql.quoted(name)}" for name, value in typed.items()))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -65,17 +64,25 @@ def _infer_schema(texts: DataFrame, missing: Sequence[str]) -> StructType:
 
 
 def _unless_missing(cell: str, missing: Sequence[str] = MISSING_CELLS) -> str:
-    return f"IF({cell} IN ({', '.join(map(sql.literal, missing))}), NULL, {cell})"
+    return f"IF({_is_missing(cell, missing)}, NULL, {cell})"
 
 
-def _typed_or_fail(field: StructField) -> str:
-    cell, type_name = sql.quoted(field.name), field.dataType.simpleString()
+def _is_missing(cell: str, missing: Sequence[str]) -> str:
+    return f"{cell} IN ({', '.join(map(sql.literal, missing))})"
+
+
+def _typed_or_fail(cell: str, field: StructField, missing: Sequence[str]) -> str:
+    """SQL for a cell's value. It lists the missing spellings once, since every filter on the column repeats it."""
+    if isinstance(field.dataType, StringType):
+        return _unless_missing(cell, missing)
+    type_name = field.dataType.simpleString()
     complaint = sql.literal(f"Column {field.name} must hold {type_name} values, not: ")
     text = cell
     if isinstance(field.dataType, LongType):
         # Tools without nullable integers write 3 as 3.0 in a column with gaps.
         text = f"IF(endswith({cell}, '.0'), left({cell}, length({cell}) - 2), {cell})"
-    return f"IF({cell} IS NULL, NULL, coalesce(TRY_CAST({text} AS {type_name}), raise_error({complaint} || {cell})))"
+    value = f"coalesce(TRY_CAST({text} AS {type_name}), raise_error({complaint} || {cell}))"
+    return f"IF({cell} IS NULL OR {_is_missing(cell, missing)}, NULL, {value})"
 
 
 def split_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:

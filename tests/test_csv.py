@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tabrisk.sources.csv import parse_records, read_csv, write_csv
 from tabrisk.sources.tables import CsvInputs, ParquetInputs
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, plan_of, rows_of
 
 
 @pytest.fixture
@@ -33,6 +33,12 @@ def test_declared_columns_are_found_in_any_order_and_case(read):
     assert rows_of(rows) == [(None, None), (1, None), (2, "XNA")]
 
 
+def test_a_filter_looks_for_missing_spellings_once_per_cell(read):
+    rows = read("id\n1\nNone\n2.0\n", "id long").where("id IS NOT NULL")
+    (condition,) = (line for line in plan_of(rows).splitlines() if line.startswith("Condition"))
+    assert condition.count("None") == 1 and rows_of(rows) == [(1,), (2,)]
+
+
 def test_types_are_inferred_from_all_cells(read):
     rows = read("whole,gappy,decimal,text\n1,1,1,1\n2,NA,2.5,1d\n")
     assert [data_type for _, data_type in rows.dtypes] == ["bigint", "double", "double", "string"]

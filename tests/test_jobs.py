@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabrisk import cli
+from tabrisk.credit.features import history_summaries
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.plans import workspace as workspace_module
 from tabrisk.plans.score import read_submission, score_batch
 from tabrisk.plans.staged import STAGES, StagedRun
+from tabrisk.plans.summaries import StoredSummaries
 from tabrisk.plans.workspace import Workspace
 from tabrisk.queries.features import installment_features
 from tabrisk.queries.features_sql import ENRICHED_APPLICANTS
@@ -53,6 +55,19 @@ def finished(spark, delivered, tmp_path_factory):
     return Workspace(spark, root)
 
 
+@pytest.fixture
+def tables_read(monkeypatch):
+    """The name of every Parquet input that is read, once for each time."""
+    names, read_as = [], ParquetInputs.read_as
+
+    def watched(inputs, name, *arguments, **options):
+        names.append(name)
+        return read_as(inputs, name, *arguments, **options)
+
+    monkeypatch.setattr(ParquetInputs, "read_as", watched)
+    return names
+
+
 def test_the_training_table_holds_every_enriched_applicant_once(finished, delivered):
     table = finished.load_training_table()
     expected = run_sql(ENRICHED_APPLICANTS, delivered)
@@ -119,6 +134,28 @@ def test_changed_inputs_and_settings_redo_exactly_the_stages_that_depend_on_them
     assert still_finished() == []
 
 
+def test_a_run_reads_each_history_once(spark, finished, delivered, tmp_path, tables_read):
+    workspace = Workspace(spark, str(tmp_path))
+    list(StagedRun(ParquetInputs(spark, delivered), workspace, settings=SHIPPED.updated(SHORT_BOOSTING)).resume())
+    assert [tables_read.count(name) for name in HISTORY_TABLES] == [1] * 6
+    from_stored = read_submission(workspace, "boosted")
+    assert_same_table(score_batch(CsvInputs(spark, delivered, multiline=True), workspace, "boosted"), from_stored)
+
+
+def test_unfinished_or_outdated_summaries_are_not_used(spark, delivered, tmp_path, tables_read):
+    folder = Path(shutil.copytree(delivered, tmp_path / "inputs"))
+    inputs, stored = ParquetInputs(spark, str(folder)), StoredSummaries(Workspace(spark, str(tmp_path / "workspace")))
+    stored.replace(inputs)
+    manifest = next(tmp_path.glob("workspace/history_summaries/card_features/*/_manifest.json"))
+    draft = manifest.rename(manifest.with_suffix(".draft"))
+    stored.current(inputs)
+    draft.rename(manifest)
+    stored.current(inputs)
+    assert tables_read.count("bureau") == 2
+    pq.write_table(pq.read_table(folder / "pos_cash_balance.parquet")[:20], folder / "pos_cash_balance.parquet")
+    assert_same_table(stored.current(inputs)[-1], history_summaries(inputs)[-1])
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_further_columns_and_text_labels_reach_the_model(spark, delivered, tmp_path, file_format):
     def deliver(name, columns):
