@@ -7,6 +7,7 @@ import pytest
 from tabrisk.credit.features import enrich
 from tabrisk.credit.recipe import SHIPPED
 from tabrisk.models.preparation import Preparation
+from tabrisk.models.training_set import ASSEMBLED, feature_means
 from tabrisk.operators import lookup
 from tabrisk.operators.rollup import combine_rollups
 from tabrisk.plans import score
@@ -107,3 +108,10 @@ def test_combined_rollups_take_one_aggregate_each_however_wide_they_are(table):
     combined = combine_rollups("key", [loans, cards])
     assert plan_of(combined).count("partial_max(") == 2
     assert rows_of(combined) == [(1, 0.5, None, "x", None, None), (2, 1.5, 3, None, 2.5, 4), (3, *[None] * 4, 5)]
+
+
+def test_the_means_of_all_features_and_folds_take_one_aggregate(table):
+    records = [(0, [1.0, None] * 40), (0, [3.0, None] * 40), (1, [float("nan"), 4.0] * 40), (1, [5.0, 6.0] * 40)]
+    means = feature_means(table(f"batch_no int, {ASSEMBLED} array<double>", records), 2)
+    assert plan_of(means).count("partial_avg(") == 1
+    assert [row.mean for row in means.orderBy("batch_no", "place").collect()] == [2, None] * 40 + [5, 5] * 40
