@@ -16,6 +16,7 @@ from tabrisk.plans import workspace as workspace_module
 from tabrisk.plans.score import read_submission, score_batch
 from tabrisk.plans.staged import STAGES, StagedRun
 from tabrisk.plans.summaries import StoredSummaries
+from tabrisk.plans.train import train_and_score
 from tabrisk.plans.workspace import Workspace
 from tabrisk.queries.features import installment_features
 from tabrisk.queries.features_sql import ENRICHED_APPLICANTS
@@ -142,6 +143,11 @@ def test_a_run_reads_each_history_once(spark, finished, delivered, tmp_path, tab
     assert_same_table(score_batch(CsvInputs(spark, delivered, multiline=True), workspace, "boosted"), from_stored)
 
 
+def test_training_and_scoring_together_read_each_history_once(spark, delivered, tmp_path, tables_read):
+    train_and_score(ParquetInputs(spark, delivered), Workspace(spark, str(tmp_path)), "dummy", SHIPPED, "guess")
+    assert [tables_read.count(name) for name in HISTORY_TABLES] == [1] * 6
+
+
 def test_unfinished_or_outdated_summaries_are_not_used(spark, delivered, tmp_path, tables_read):
     folder = Path(shutil.copytree(delivered, tmp_path / "inputs"))
     inputs, stored = ParquetInputs(spark, str(folder)), StoredSummaries(Workspace(spark, str(tmp_path / "workspace")))

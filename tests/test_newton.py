@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tabrisk.models import newton
 from tabrisk.models.newton import Design, Problem, minimise
 from tabrisk.runtime import cached
 
@@ -23,6 +24,16 @@ def test_collinear_features_change_no_score(table, scale):
     np.testing.assert_allclose(padded @ many[:-1] + many[-1], plain @ few[:-1] + few[-1], atol=1e-5)
 
 
+def test_the_passes_read_a_few_blocks_rather_than_single_rows(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(newton, "cached", lambda rows: kept.append(rows) or cached(rows))
+    columns = "double(id % 8 < 2) AS label", "1D AS weight", "array(double(id % 2)) AS values"
+    design = Design(np.zeros(1, bool), np.zeros(1), np.array([2]))
+    (terms,) = minimise([Problem(spark.range(0, 4000, 1, 2).selectExpr(*columns), 2, design)], c=1.0, max_passes=15)
+    np.testing.assert_allclose(terms, [0, np.log(1 / 3)], atol=1e-9)
+    assert kept[0].count() == 2
+
+
 def test_equal_rows_stay_cached_until_their_last_user_ends_or_fails(spark):
     with pytest.raises(ZeroDivisionError), cached(spark.range(7)) as rows:
         with cached(spark.range(7)):
