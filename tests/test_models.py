@@ -94,6 +94,15 @@ def test_oversampled_rows_are_stored_compressed(prepared):
     assert stored and all(name.endswith(".zstd.parquet") for name in stored)
 
 
+def test_folds_are_stored_with_a_column_per_feature_and_read_back_unchanged(spark):
+    columns = "id", "id % 2 AS y", "int(id < 4) AS batch_no", "id / 3 AS a", "nullif(id, 5) AS b"
+    rows = spark.range(8).selectExpr(*columns).select("*", assemble(["a", "b"]))
+    first, _ = TrainingSet.of_batches(rows, ["a", "b"], "id", "y", [ClassSizes(2, 2)] * 2)
+    assert column_of(first.rows, training_set.ASSEMBLED) == [[n / 3, None if n == 5 else n] for n in range(4, 8)]
+    stored = spark.read.parquet(first.rows.inputFiles()[0])
+    assert [data_type for _, data_type in stored.dtypes] == ["bigint", "double", "double", "double"]
+
+
 @pytest.mark.parametrize("c", [0.01, 100.0])
 def test_the_logistic_fit_reaches_the_minimum_despite_scale_and_collinearity(train, c):
     features = ["signal", "amount", "twice", "constant"]
